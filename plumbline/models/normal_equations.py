@@ -1,0 +1,191 @@
+"""Least squares from one pass over the rows.
+
+Spark reduces the training rows to sums of products, whose number depends on the features and their levels but
+not on the rows. Sums from different folds or batches add up, and any number of penalties can be solved from
+them. Unlike MLlib's solvers this also settles dependent inputs, such as a full set of indicators, exactly:
+among equal fits it takes the one with the smallest coefficients.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.errors import DataError, TooFewRowsError
+from plumbline.functions.products import design_sums, typical_value
+from plumbline.operators.encoding import MAX_LEVELS
+from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
+from plumbline.runtime import checkpoint, collect_at_most
+from plumbline.settings import Features
+
+# Up to this many rows of sums are fetched. Beyond it, the counts of level pairs stay on the cluster.
+MAX_FETCHED_SUMS = 500_000
+# Up to this many inputs are solved by eigendecomposition, and more by conjugate gradients.
+MAX_DENSE_INPUTS = 1_500
+# Directions whose variance is below this share of the largest are dependencies between inputs.
+_NULL_VARIANCE = 1e-12
+_TOLERANCE = 1e-11
+
+Product = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class NormalEquations:
+    """The sums of one training set. Its dense columns are a constant 1, the numbers and the label."""
+
+    origin: Sequence[float]
+    levels: Sequence[tuple[int, str]]
+    dense_products: np.ndarray
+    level_sums: np.ndarray
+    times_pair_counts: Product
+    local: bool
+
+    @property
+    def rows(self) -> int:
+        return round(self.dense_products[0, 0])
+
+    def solve(self, penalty: float, scale_levels: bool) -> tuple[float, np.ndarray, int]:
+        """The intercept, the weights of the numbers and levels per unscaled unit, and the iterations used.
+
+        The penalty and the choice among equal fits apply to numbers at unit deviation, and to indicators
+        either at unit deviation too or as plain 0/1.
+        """
+        rows, counts = self.rows, self.level_sums[:, 0]
+        means = self.dense_products[0, 1:] / rows
+        dense = self.dense_products[1:, 1:] - rows * np.outer(means, means)
+        mixed = self.level_sums[:, 1:] - np.outer(counts, means)
+        width = len(means) - 1
+
+        variances = np.concatenate([np.diag(dense)[:width], counts * (rows - counts) / rows]) / rows
+        scale = np.divide(1, np.sqrt(np.abs(variances)), out=np.zeros_like(variances), where=variances > 0)
+        if not scale_levels:
+            scale[width:] = variances[width:] > 0
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            numbers, levels = np.split(scale * vector, [width])
+            among_levels = counts * (levels - counts @ levels / rows) + self.times_pair_counts(levels)
+            of_numbers = dense[:width, :width] @ numbers + levels @ mixed[:, :width]
+            return scale * np.concatenate([of_numbers, mixed[:, :width] @ numbers + among_levels])
+
+        with_label = scale * np.concatenate([dense[:width, width], mixed[:, width]])
+        solver = _by_eigenvalues if self.local and len(scale) <= MAX_DENSE_INPUTS else _by_conjugate_gradients
+        solution, iterations = solver(times, with_label, penalty)
+        weights, centres = scale * solution, means + self.origin
+        intercept = centres[width] - weights @ np.concatenate([centres[:width], counts / rows])
+        return float(intercept), weights, iterations
+
+
+def choose_origin(inputs: DataFrame, features: Features) -> list[float] | None:
+    """A point amid the numbers and label to take sums around; None without rows. It only affects rounding."""
+    glimpse = inputs.select(*number_inputs(features), LABEL).head(101)
+    return [typical_value(pa.array(values, pa.float64())) for values in zip(*glimpse)] or None
+
+
+def sums_schema(features: Features) -> str:
+    dense = ", ".join(f"{name} double" for name in _dense_columns(features))
+    return f"model_no long, kind string, term string, partner string, {dense}"
+
+
+def partial_sums(inputs: DataFrame, features: Features, origin: Sequence[float], model_no: str = "0") -> DataFrame:
+    """Each task's sums, separately for each value of the column `model_no`."""
+    dense, levels = _dense_columns(features), level_inputs(features)
+    shifted = inputs.selectExpr(
+        f"{model_no} AS model_no",
+        f"1D AS {dense[0]}",
+        *(f"{name} - {centre!r}D AS {name}" for name, centre in zip(dense[1:], origin)),
+        *(f"concat('{position}:', {name}) AS {name}" for position, name in enumerate(levels)),
+    )
+    return shifted.mapInArrow(partial(design_sums, numbers=dense, levels=levels), sums_schema(features))
+
+
+def add_up(sums: DataFrame, features: Features) -> DataFrame:
+    totals = [F.expr(f"sum({name}) AS {name}") for name in _dense_columns(features)]
+    return sums.groupBy("model_no", "kind", "term", "partner").agg(*totals)
+
+
+def gather(sums: DataFrame, features: Features, origin: Sequence[float], models: int = 1) -> list[NormalEquations]:
+    """Turn added-up sums into the equations of each model. A model with fewer than two rows is an error."""
+    fetched = sums.limit(MAX_FETCHED_SUMS + 1).toArrow()
+    local = fetched.num_rows <= MAX_FETCHED_SUMS
+    if not local:
+        sums = checkpoint(sums)
+        fetched = collect_at_most(sums.where("kind != 'pair'"), MAX_LEVELS, "levels to fit")
+    dense = _dense_columns(features)
+
+    def equations_of(model_no: int) -> NormalEquations:
+        numbers, levels, pairs = (
+            fetched.filter((pc.field("model_no") == model_no) & (pc.field("kind") == kind)).sort_by("term")
+            for kind in ("number", "level", "pair")
+        )
+        if not numbers.num_rows:
+            raise TooFewRowsError
+        products = _matrix(numbers.take(pc.index_in(pa.array(dense), numbers["term"])), dense)
+        if products[0, 0] < 2:
+            raise TooFewRowsError
+        if not np.isfinite(products).all():
+            raise DataError("The training rows hold numbers too large to be squared.")
+        terms = levels["term"]
+        parts = [term.split(":", 1) for term in terms.to_pylist()]
+        times = _fetched_pairs(pairs, terms) if local else _stored_pairs(sums.where(f"model_no = {model_no}"), terms)
+        named = [(int(position), level) for position, level in parts]
+        return NormalEquations(origin, named, products, _matrix(levels, dense), times, local)
+
+    return [equations_of(model_no) for model_no in range(models)]
+
+
+def _dense_columns(features: Features) -> list[str]:
+    return ["_one", *number_inputs(features), LABEL]
+
+
+def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in columns])
+
+
+def _fetched_pairs(pairs: pa.Table, terms: pa.ChunkedArray) -> Product:
+    """Multiplication by the sparse, symmetric matrix of how often two levels occur together."""
+    a, b = (pc.index_in(pairs[side], terms).to_numpy() for side in ("term", "partner"))
+    counts, size = pairs["_one"].to_numpy(), len(terms)
+    return lambda vector: np.bincount(a, counts * vector[b], size) + np.bincount(b, counts * vector[a], size)
+
+
+def _stored_pairs(sums: DataFrame, terms: pa.ChunkedArray) -> Product:
+    """The same multiplication as a Spark job; only vectors with one number per level travel."""
+    pairs = sums.where("kind = 'pair'").selectExpr("_one", "stack(2, term, partner, partner, term) AS (term, partner)")
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        factors = sums.sparkSession.createDataFrame(pa.table({"partner": terms, "factor": vector}))
+        joined = pairs.join(F.broadcast(factors), "partner")
+        totals = joined.groupBy("term").agg(F.expr("sum(_one * factor) AS total")).toArrow()
+        return np.bincount(pc.index_in(totals["term"], terms).to_numpy(), totals["total"].to_numpy(), len(terms))
+
+    return times
+
+
+def _by_eigenvalues(times: Product, target: np.ndarray, penalty: float) -> tuple[np.ndarray, int]:
+    values, directions = np.linalg.eigh(np.column_stack([times(unit) for unit in np.eye(len(target))]))
+    real = values > _NULL_VARIANCE * values[-1]
+    return directions[:, real] @ (target @ directions[:, real] / (values[real] + penalty)), 1
+
+
+def _by_conjugate_gradients(times: Product, target: np.ndarray, penalty: float) -> tuple[np.ndarray, int]:
+    """Starting from zero, the iteration never leaves the span of the data and so ends at the smallest solution."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    error = start = target @ target
+    if start == 0:
+        return solution, 1
+    for iteration in range(1, 20 * len(target) + 100):
+        image = times(direction) + penalty * direction
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        previous, error = error, residual @ residual
+        if error <= _TOLERANCE**2 * start:
+            return solution, iteration
+        direction = residual + error / previous * direction
+    raise DataError("The least-squares fit did not converge.")

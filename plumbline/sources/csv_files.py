@@ -1,0 +1,69 @@
+"""Tables of whole CSV files (`file_name`, `content`), in which every file has its own header and style."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.functions import csv_text
+from plumbline.operators.columns import with_columns_once
+
+RECORD_KEY = ("file_name", "line_no")
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add `header`, the array of names in the file's first record; it is empty without such a record."""
+    first = with_columns_once(files, {"_first": csv_text.first_record(F.col("content"))})
+    header = F.coalesce(csv_text.cells(F.col("_first")), F.array())
+    return with_columns_once(first, {"header": header}).drop("_first")
+
+
+def missing_columns(required: Sequence[str]) -> Column:
+    """The sorted array of the `required` names that `header` lacks. Names match exactly."""
+    return F.array_except(F.lit(sorted(required)), "header")
+
+
+def data_records(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per record after the header: `file_name`, `line_no` (the header is 1), `cells` and `keep`."""
+    numbered = F.posexplode(csv_text.records(F.col("content"))).alias("position", "record")
+    records = files.select("file_name", *keep, numbered).where("position > 0")
+    return records.select(
+        "file_name",
+        (F.col("position") + 1).cast("bigint").alias("line_no"),
+        F.explode(F.array(csv_text.cells(F.col("record")))).alias("cells"),
+        *keep,
+    )
+
+
+def named_records(
+    files: DataFrame, required: Sequence[str], optional: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
+    """The data records of the files that have all `required` columns, with cells taken by header name.
+
+    If a name repeats, its last column counts. A cell that a record or header lacks is null. `shape` tells
+    whether the record is 'short', 'long' or 'ok' for its header. `extras` may use `cells` and `width`.
+    """
+    names = [*required, *optional]
+    width = F.size("header")
+
+    def last_position(name: Column) -> Column:
+        from_end = F.array_position(F.reverse("header"), name)
+        return F.when(from_end > 0, width - from_end).cast("int")
+
+    usable = with_header(files).where(F.size(missing_columns(required)) == 0)
+    located = usable.withColumns({"width": width, "positions": F.transform(F.lit(names), last_position)})
+    surplus = F.size("cells") - F.col("width")
+    return data_records(located, "width", "positions").select(
+        *RECORD_KEY,
+        F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),
+        *(F.expr(f"get(cells, get(positions, {index}))").alias(name) for index, name in enumerate(names)),
+        *extras,
+    )
+
+
+def skipped_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The files that give no records for lack of columns, each with the names that it lacks."""
+    lacking = with_header(files).select("file_name", missing_columns(required).alias("missing_columns"))
+    return lacking.where(F.size("missing_columns") > 0)
