@@ -9,7 +9,7 @@ the plan for a wide table in one call per column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.names import quoted
+from plumbline.functions.names import column, quoted
 
 # Unicode's white space and the separators U+001C to U+001F. The last of them is U+3000.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
@@ -18,7 +18,7 @@ _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?+)?+|\.{_DIGITS})(?:e[+-]?{_DIGITS})?+"
 _NUMBER = rf"(?i)^{_SPACE}*+[+-]?(?:{_DECIMAL}|nan|inf(?:inity)?){_SPACE}*+\z"
-_INTEGER = r"^[+-]?[0-9]{1,18}\z"
+_INTEGER = rf"^{_SPACE}*+[+-]?[0-9]{{1,18}}+{_SPACE}*+\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _TIME = r"[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]"
 
@@ -41,7 +41,7 @@ def is_blank(name: str) -> Column:
 
 def is_integer(name: str) -> Column:
     """Whether the stripped cell is an optional sign and up to 18 digits, which always fit 64 bits."""
-    return stripped(name).rlike(_INTEGER)
+    return column(name).rlike(_INTEGER)
 
 
 def to_number(name: str) -> Column:
@@ -75,8 +75,8 @@ def to_timestamp(name: str) -> Column:
 
 def first_word_and_rest(name: str) -> tuple[Column, Column]:
     """The stripped cell cut at its first run of white space; a piece that it lacks is empty text."""
-    pieces = F.split(stripped(name), f"{_SPACE}++", 2)
-    return F.get(pieces, 0), F.coalesce(F.get(pieces, 1), F.lit(""))
+    pieces = f"(?s)^([^{_SPACE}]*+){_SPACE}*+(.*+)"
+    return F.regexp_extract(stripped(name), pieces, 1), F.regexp_extract(stripped(name), pieces, 2)
 
 
 def _opens_visibly(text: str) -> str:

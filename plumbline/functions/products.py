@@ -20,19 +20,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and ordered pair of columns: count, means and centred sums over rows that have both."""
+    """Per chunk and ordered pair of columns: count, means and centred sums over the rows that have both."""
     for chunk in _chunks(batches):
-        values = np.column_stack([column.to_numpy() for column in chunk.columns])
-        origin = np.array([typical_value(column) for column in chunk.columns])
-        present = np.isfinite(values).astype(float)
-        shifted = np.nan_to_num(values - origin)
-        counts, sums, squares = present.T @ present, shifted.T @ present, (shifted**2).T @ present
-        offsets = sums / np.maximum(counts, 1)
-        spread = squares - sums * offsets
-        spread[spread <= 1e-12 * squares] = 0.0
-        means, joint = offsets + origin[:, None], shifted.T @ shifted - sums * offsets.T
+        counts, means, spreads, joints, imprecise = _centred_sums(chunk)
+        for a, b in np.argwhere(np.triu(imprecise | imprecise.T, 1)).tolist():
+            _, *redone, _ = _centred_sums(chunk.select([a, b]).drop_null())
+            for matrix, exact in zip((means, spreads, joints), redone):
+                matrix[a, b], matrix[b, a] = exact[0, 1], exact[1, 0]
         a, b = np.nonzero(counts)
-        low, high = np.minimum(a, b), np.maximum(a, b)
         yield pa.record_batch(
             {
                 "a": a,
@@ -40,14 +35,16 @@ def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "rows": counts[a, b].astype(np.int64),
                 "mean_a": means[a, b],
                 "mean_b": means[b, a],
-                "spread_a": spread[a, b],
-                "spread_b": spread[b, a],
-                "joint": joint[low, high],
+                "spread_a": spreads[a, b],
+                "spread_b": spreads[b, a],
+                "joint": joints[np.minimum(a, b), np.maximum(a, b)],
             }
         )
 
 
-def design_sums(batches: Iterator[pa.RecordBatch], numbers: Sequence[str], levels: Sequence[str]):
+def design_sums(
+    batches: Iterator[pa.RecordBatch], numbers: Sequence[str], levels: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Per chunk and `model_no`: the sums from which least squares can be solved.
 
     Each output row sums all `numbers`. Rows of kind 'number' weight them by the number named in `term`;
@@ -73,6 +70,21 @@ def typical_value(values: pa.ChunkedArray) -> float:
     return pc.quantile(values, 0.5, interpolation="lower")[0].as_py() or 0.0
 
 
+def _centred_sums(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Pairwise counts, means, squares and products around the means, and where these have lost precision.
+
+    Sums are taken around each column's typical value. That fails only for a pair whose shared rows all lie
+    close together and far from that value.
+    """
+    values = np.column_stack([column.to_numpy() for column in table.columns])
+    origin = np.array([typical_value(column) for column in table.columns])
+    present, shifted = np.isfinite(values).astype(float), np.nan_to_num(values - origin)
+    counts, sums, squares = present.T @ present, shifted.T @ present, (shifted**2).T @ present
+    offsets = sums / np.maximum(counts, 1)
+    spreads, joints = squares - sums * offsets, shifted.T @ shifted - sums * offsets.T
+    return counts, offsets + origin[:, None], spreads, joints, spreads < 1e-4 * squares
+
+
 def _labelled(model_no: int, kind: str, terms: list, sums: dict) -> list[pa.RecordBatch]:
     size = len(terms[0])
     labels = {"model_no": pa.repeat(model_no, size), "kind": pa.repeat(kind, size)}

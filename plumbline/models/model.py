@@ -51,7 +51,7 @@ class Model:
         return self.regressor.predict(filled, self.features)
 
     def score(self, table: DataFrame) -> DataFrame:
-        """The usable rows with their columns unchanged, then any target as `actual_<target>`, then `predicted_<target>`."""
+        """The usable rows unchanged, but for any target moved last as `actual_<target>`, and `predicted_<target>`."""
         target = self.features.target
         actual = [column(target).alias(f"actual_{target}")] if target in table.columns else []
         others = [quoted(name) for name in table.columns if name != target]
@@ -116,4 +116,5 @@ def fit_model(inputs: DataFrame, features: Features, settings: ModelSettings) ->
         return Model(LINEAR, features, LinearRegressor.solve(equations, features))
     (fills,) = learn_fills(inputs, features)
     (equations,) = training_equations(fill_gaps(inputs, features, [fills]), features)
-    return Model(RIDGE, features, LinearRegressor.solve(equations, features, settings.ridge_alpha, scale_levels=False), fills)
+    ridge = LinearRegressor.solve(equations, features, settings.ridge_alpha, scale_levels=False)
+    return Model(RIDGE, features, ridge, fills)

@@ -23,16 +23,21 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def with_columns_once(rows: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
-    """Add new columns whose expressions are costly, such as parsed text, evaluating each once per row.
+    """Like `withColumns`, for costly expressions such as parsed text: each is evaluated once per row.
 
     Catalyst copies a projected expression into every filter that uses it; it does not do so for the output
     of a one-row generator. Taking a few expressions per generator also keeps each generated method below
     the size at which the JVM stops compiling it. Together this makes parsing about three times as fast.
     """
-    named = [expression.alias(name) for name, expression in expressions.items()]
+    present = rows.columns
+    held = {name: f"_new_{name}" if name in present else name for name in expressions}
+    named = [expression.alias(held[name]) for name, expression in expressions.items()]
     for start in range(0, len(named), _EXPRESSIONS_PER_STEP):
         rows = rows.select("*", F.inline(F.array(F.struct(*named[start : start + _EXPRESSIONS_PER_STEP]))))
-    return rows
+    if held.keys().isdisjoint(present):
+        return rows
+    names = dict.fromkeys([*present, *held])
+    return rows.selectExpr(*(f"{quoted(held.get(name, name))} AS {quoted(name)}" for name in names))
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:

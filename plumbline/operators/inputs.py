@@ -79,8 +79,8 @@ def input_entries(inputs: DataFrame, features: Features, *keep: str | Column) ->
     A number has no level. A category has the value 1 at the row's own level; its zeros are left out.
     """
     entries = stack(inputs, [*number_inputs(features), *(F.lit(1.0) for _ in features.categorical)], "*")
-    levels = enumerate(level_inputs(features), len(features.numeric))
-    level = F.coalesce(*(F.when(F.col("position") == at, F.col(name)) for at, name in levels), F.lit(None).cast("string"))
+    cases = "".join(f" WHEN {at} THEN {name}" for at, name in enumerate(level_inputs(features), len(features.numeric)))
+    level = F.expr(f"CASE position{cases} END" if cases else "string(NULL)")
     return entries.select(*keep, "position", level.alias("level"), "value")
 
 

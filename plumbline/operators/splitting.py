@@ -54,9 +54,26 @@ def split_by_key(rows: DataFrame, key: Sequence[str], test_share: float, seed: i
 
 
 def split_without_key(rows: DataFrame, test_share: float, seed: int) -> Split:
-    """Split any flat table. A row is known by its content and by its number among equal rows."""
-    split = split_by_key(checkpoint(_numbered_copies(rows)), ["_digest", "_copy"], test_share, seed)
-    return split._replace(rows=split.rows.drop("_digest", "_copy"))
+    """Split any flat table, even one with repeated rows. Copies of a row may fall on different sides."""
+    split = split_by_key(checkpoint(with_content_key(rows, "_key")), ["_key"], test_share, seed)
+    return split._replace(rows=split.rows.drop("_key"))
+
+
+def with_content_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique key that depends on no layout: a row's digest and its number among equal rows.
+
+    Equal rows are counted and then written out again, so they never have to be brought together.
+    """
+    # Grouping by a floating-point column would turn -0.0 into 0.0; the digest already tells them apart.
+    floats = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+    others = [quoted(other) for other in rows.columns if other not in floats]
+    groups = rows.groupBy(F.base64(row_digest(rows.schema, rows.columns)).alias("_digest"), *others).agg(
+        F.count("*").alias("_copies"), *(F.first(quoted(number)).alias(number) for number in floats)
+    )
+    runs = groups.withColumn("_start", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L))"))
+    numbers = F.expr(f"explode(sequence(_start, least(_start + {COPIES_PER_RUN - 1}, _copies)))")
+    copies = runs.repartition("_digest", "_start").withColumn("_copy", numbers)
+    return copies.select(*map(quoted, rows.columns), F.concat_ws(":", "_digest", "_copy").alias(name))
 
 
 def with_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int) -> DataFrame:
@@ -105,17 +122,3 @@ def _cutoff(hashes: DataFrame, share: float) -> tuple[int, int, str]:
         if rank == 0:
             return total, wanted, last_hash
     raise DataError("The table cannot be split exactly, because its key is not unique.")
-
-
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Add `_digest` and `_copy` by counting equal rows and writing them out again, so none are ranked."""
-    # Grouping by a floating-point column would turn -0.0 into 0.0; the digest already tells them apart.
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    others = [quoted(name) for name in rows.columns if name not in floats]
-    groups = rows.groupBy(F.base64(row_digest(rows.schema, rows.columns)).alias("_digest"), *others).agg(
-        F.count("*").alias("_copies"), *(F.first(quoted(name)).alias(name) for name in floats)
-    )
-    runs = groups.withColumn("_start", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L))"))
-    numbers = F.expr(f"explode(sequence(_start, least(_start + {COPIES_PER_RUN - 1}, _copies)))")
-    spread = runs.repartition("_digest", "_start")
-    return spread.select(*map(quoted, rows.columns), "_digest", numbers.alias("_copy"))

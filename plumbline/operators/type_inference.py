@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.cells import is_blank, is_integer, stripped, to_number
-from plumbline.functions.names import quoted
 from plumbline.operators.columns import stack, with_columns_once
 from plumbline.sources.csv_files import data_records, with_header
 
@@ -33,9 +32,7 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
         for position, name in enumerate(texts.columns)
         if types.get(position, "string") != "string"
     }
-    held = {name: f"_typed_{no}" for no, name in enumerate(converted)}
-    rows = with_columns_once(texts, {held[name]: value for name, value in converted.items()})
-    return rows.select(*(F.col(held[name]).alias(name) if name in held else quoted(name) for name in texts.columns))
+    return with_columns_once(texts, converted)
 
 
 def _inferred_type() -> Column:

@@ -51,7 +51,7 @@ def ingest(run: Run, store: FileStore, offers: DataFrame, fetch: Fetch | None =
 
 def load_records(run: Run, files: DataFrame) -> StoredTable:
     """Write the records of all files that have the needed columns as the raw table, and report the other files."""
-    columns = _raw_columns(run)
+    columns = needed_columns(run.settings.rules)
     jobs = [
         lambda: run.write(RAW, named_records(files, columns)),
         lambda: run.write("reports/skipped_files", skipped_files(files, columns)),
@@ -66,7 +66,7 @@ def validate_files(run: Run, files: DataFrame) -> tuple[Outcome, StoredTable]:
 
     def write_raw() -> StoredTable:
         passing = join_lookup(files, failed.select("file_name"), ["file_name"], how="anti")
-        return run.write(RAW, named_records(passing, _raw_columns(run)).drop("shape"))
+        return run.write(RAW, named_records(passing, needed_columns(run.settings.rules)).drop("shape"))
 
     totals = verdicts.rows.selectExpr(
         "count(row_count) AS valid_file_count",
@@ -84,10 +84,13 @@ def validate_files(run: Run, files: DataFrame) -> tuple[Outcome, StoredTable]:
     return Outcome(verdicts, record), raw
 
 
-def validate_rows(run: Run, raw: StoredTable, key: str) -> StoredTable:
-    """Write the report of every check on a raw table. `quality.enforce` is the gate to put behind it."""
+def validate_rows(run: Run, raw: StoredTable, key: str, compared: Sequence[str] = ()) -> StoredTable:
+    """Write the report of every check on a raw table. `quality.enforce` is the gate to put behind it.
+
+    Rows are duplicates if they agree in the `compared` columns, by default the required ones.
+    """
     rules = run.settings.rules
-    return run.write("reports/validation", validation_report(raw.rows, rules, key, rules.required))
+    return run.write("reports/validation", validation_report(raw.rows, rules, key, compared or rules.required))
 
 
 def quarantine(run: Run, raw: StoredTable, key: str) -> tuple[StoredTable, StoredTable]:
@@ -144,17 +147,17 @@ def transform(run: Run, raw: StoredTable, key: Sequence[str]) -> Outcome:
     return Outcome(ready, record)
 
 
-def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable, StoredTable, dict[str, Any]]:
+def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable, StoredTable]:
     """Write the train and test tables in one pass, and the record that later stages check their input against."""
     settings, target = run.settings.split, run.settings.features.target
     require_columns(table.rows, [target], "table to split")
     sides = split_by_key(table.rows, key, settings.test_share, settings.seed)
     if not (sides.train_rows and sides.test_rows):
-        raise DataError(f"The split would leave a side empty: {sides.train_rows} train and {sides.test_rows} test rows.")
+        raise DataError(f"A side of the split would be empty: {sides.train_rows} train, {sides.test_rows} test rows.")
     sides.rows.write.mode("overwrite").partitionBy("split_name").parquet(run.path(SPLIT))
     reader = run.spark.read.schema(table.rows.schema)
     train, test = (StoredTable(path, reader.parquet(path)) for path in map(run.path, (TRAIN_TABLE, TEST_TABLE)))
-    record = run.write_record(
+    run.write_record(
         "split",
         input_path=table.path,
         train_path=train.path,
@@ -167,8 +170,4 @@ def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable
         test_share=settings.test_share,
         seed=settings.seed,
     )
-    return train, test, record
-
-
-def _raw_columns(run: Run) -> list[str]:
-    return needed_columns(run.settings.rules)
+    return train, test

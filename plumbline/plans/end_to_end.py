@@ -6,21 +6,34 @@ the same folder reuses the landed files and replaces everything that is derived
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
+from plumbline.operators.columns import require_columns
+from plumbline.operators.quality import enforce, needed_columns
+from plumbline.operators.splitting import with_content_key
 from plumbline.plans import data_stages, model_stages
-from plumbline.plans.run import Run
+from plumbline.plans.run import Run, record_file
 from plumbline.runtime import small_frame
+from plumbline.sources import files
 from plumbline.sources.csv_files import RECORD_KEY
+from plumbline.sources.csv_tables import read_csv
 from plumbline.sources.landing import Fetch
 from plumbline.sources.tables import StoredTable
 
-STAGES = ("ingest", "validate", "quarantine", "transform", "split", "training", "evaluation", "scoring")
+log = logging.getLogger(__name__)
 
+CONTENT_KEY = "row_key"
+RUN_STAGES = ("ingest", "validate", "quarantine", "transform", "split")
+MODEL_STAGES = ("training", "evaluation", "scoring")
+
+_AUDIT = """stage string, model_name string, generated_at string, input_path string, input_row_count bigint,
+    output_row_count bigint, dropped_row_count bigint, rejected_row_count bigint, unusable_row_count bigint,
+    train_row_count bigint, test_row_count bigint, target_column string"""
 _SUMMARY = """model_name string, landed_files bigint, valid_files bigint, input_rows bigint, dropped_rows bigint,
     unusable_rows bigint, train_rows bigint, test_rows bigint, encoded_feature_count int, mae double, rmse double,
     r2 double, predicted_rows bigint"""
@@ -37,6 +50,17 @@ def run_from_table(run: Run, raw: StoredTable, key: Sequence[str]) -> None:
     build_model(run, prepare_rows(run, raw, key), key)
 
 
+def run_from_csv(run: Run, path: str, *, line_breaks: bool = False) -> None:
+    """The same for one CSV table of any size, which is validated as a whole: its first error stops the job."""
+    texts = read_csv(run.spark, path, line_breaks=line_breaks).rows
+    require_columns(texts, needed_columns(run.settings.rules), "CSV table")
+    raw = run.write(data_stages.RAW, with_content_key(texts, CONTENT_KEY))
+    report = data_stages.validate_rows(run, raw, CONTENT_KEY, compared=texts.columns)
+    for warning in enforce(report.rows):
+        log.warning(warning)
+    run_from_table(run, raw, [CONTENT_KEY])
+
+
 def prepare_files(run: Run, offers: DataFrame, fetch: Fetch | None = None) -> StoredTable:
     """Land the offered files, validate the stored copies, and return the model-ready table of those that pass."""
     store = data_stages.file_store(run)
@@ -53,8 +77,13 @@ def prepare_rows(run: Run, raw: StoredTable, key: Sequence[str]) -> StoredTable:
 
 
 def build_model(run: Run, ready: StoredTable, key: Sequence[str]) -> None:
-    """Split, train and save; then evaluate and score the test table with the reloaded model."""
-    train, test, split_record = data_stages.split(run, ready, key)
+    """Split the model-ready table, and train and test a model on its two sides."""
+    train_and_test(run, *data_stages.split(run, ready, key), key)
+
+
+def train_and_test(run: Run, train: StoredTable, test: StoredTable, key: Sequence[str]) -> None:
+    """Train and save, then evaluate and score with the reloaded model. Both tables must match the split record."""
+    split_record = run.read_record("split")
     model_stages.train(run, train, split_record)
     model = model_stages.load_model(run)
     model_stages.evaluate(run, model, test, key, split_record)
@@ -79,6 +108,15 @@ def summary(run: Run) -> DataFrame:
     return small_frame(run.spark, [row], _SUMMARY)
 
 
+def audit_trail(run: Run) -> DataFrame:
+    """The records of the stages that have run, as one table in stage order."""
+    names = [*RUN_STAGES, *(f"{stage}/*" for stage in MODEL_STAGES)]
+    paths = [path for name in names for path in files.find(run.spark, run.folder, record_file(name))]
+    records = run.spark.read.schema(_AUDIT).json(paths, multiLine=True)
+    stage_no = F.array_position(F.lit([*RUN_STAGES, *MODEL_STAGES]), F.col("stage")).cast("int")
+    return records.select(stage_no.alias("stage_no"), "*")
+
+
 def rows_per_file(run: Run) -> DataFrame:
     """Per file with any, its records in the stored train table, test table and predictions."""
     tables = {
@@ -88,6 +126,8 @@ def rows_per_file(run: Run) -> DataFrame:
     }
     run.require(*tables.values())
     reader = run.spark.read.schema("file_name string")
-    train, test, predicted = (reader.parquet(run.path(name)).withColumn("found_in", F.lit(label)) for label, name in tables.items())
+    train, test, predicted = (
+        reader.parquet(run.path(name)).withColumn("found_in", F.lit(label)) for label, name in tables.items()
+    )
     counts = [F.count_if(F.col("found_in") == label).alias(label) for label in tables]
     return train.union(test).union(predicted).groupBy("file_name").agg(*counts)

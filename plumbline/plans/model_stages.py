@@ -16,8 +16,9 @@ from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
 from plumbline.plans.data_stages import Outcome
-from plumbline.plans.run import Run
+from plumbline.plans.run import Run, record_file
 from plumbline.runtime import in_parallel, small_frame
+from plumbline.settings import MODEL_NAMES
 from plumbline.sources.tables import StoredTable
 
 MODELS, PREDICTIONS, SAMPLES = "models", "predictions", "sample_predictions"
@@ -100,16 +101,26 @@ def metrics_table(spark: SparkSession, records: Sequence[Mapping[str, Any]]) ->
     return small_frame(spark, [[record[name] for name in schema.names] for record in records], schema)
 
 
-def score(run: Run, model: Model, table: StoredTable) -> Outcome:
-    """Write a prediction beside every usable row, and set the others aside. The target is not required."""
+def stored_metrics(run: Run) -> DataFrame:
+    """The current metrics of every model that has been evaluated in this run."""
+    evaluated = [name for name in MODEL_NAMES if run.has(record_file(f"metrics/{name}"))]
+    return metrics_table(run.spark, [run.read_record(f"metrics/{name}") for name in evaluated])
+
+
+def score(run: Run, model: Model, table: StoredTable, batch: str | None = None) -> Outcome:
+    """Write a prediction beside every usable row, and set the others aside. The target is not required.
+
+    The model's earlier predictions are replaced; those of a named `batch` are kept apart from the others.
+    """
+    name = f"{model.name}.{batch}" if batch else model.name
     jobs = [
-        lambda: run.write(f"{PREDICTIONS}/{model.name}", model.score(table.rows)),
-        lambda: run.write(f"set_aside/scoring/{model.name}", model.rows_of(table.rows, labelled=False).set_aside()),
+        lambda: run.write(f"{PREDICTIONS}/{name}", model.score(table.rows)),
+        lambda: run.write(f"set_aside/scoring/{name}", model.rows_of(table.rows, labelled=False).set_aside()),
     ]
     predictions, rejected = in_parallel(run.spark, jobs)
     predicted, refused = in_parallel(run.spark, [predictions.rows.count, rejected.rows.count])
     record = run.write_record(
-        f"scoring/{model.name}",
+        f"scoring/{name}",
         **model.contract(),
         input_path=table.path,
         model_path=model_path(run),

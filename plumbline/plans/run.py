@@ -64,9 +64,12 @@ class Run:
     def read_record(self, name: str) -> dict[str, Any]:
         return files.read_json(self.spark, self.path(record_file(name)), f"{name} record")
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def require(self, *names: str) -> None:
         """Fail, naming all that are missing, unless the run has these outputs."""
-        missing = [name for name in names if not files.exists(self.spark, self.path(name))]
+        missing = [name for name in names if not self.has(name)]
         if missing:
             raise ArtifactError(f"The run in {self.folder} is missing: {', '.join(missing)}")
 

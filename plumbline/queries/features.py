@@ -87,7 +87,8 @@ def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_consensus_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Shortlist the 20 features that rank best on average by F statistic and binned information."""
-    return feature_scores.consensus_shortlist(feature_scores.univariate_scores(_complete_sales(spark, folder), FEATURES))
+    scores = feature_scores.univariate_scores(_complete_sales(spark, folder), FEATURES)
+    return feature_scores.consensus_shortlist(scores)
 
 
 def top_features(spark: SparkSession, folder: str) -> DataFrame:

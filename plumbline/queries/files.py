@@ -7,6 +7,7 @@ from plumbline.housing import SETTINGS
 from plumbline.operators.type_inference import file_column_types
 from plumbline.plans import data_stages, end_to_end
 from plumbline.plans.run import Run
+from plumbline.sources.csv_files import skipped_files
 from plumbline.sources.csv_tables import write_csv
 from plumbline.sources.tables import open_table, read_table
 
@@ -18,6 +19,19 @@ def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return data_stages.ingest(run, store, read_table(spark, folder, "source_files")).table.rows
 
 
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest likewise, and return the stored manifest: each available file's source, paths, size and SHA-256."""
+    store = data_stages.file_store(Run.fresh(spark, SETTINGS), inherited=read_table(spark, folder, "stored_files"))
+    store.ingest(read_table(spark, folder, "source_files"))
+    return store.manifest().drop("downloaded_at")
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, for each file whose header is incomplete, the raw columns that it lacks."""
+    skipped = skipped_files(read_table(spark, folder, "source_files"), SETTINGS.rules.required)
+    return skipped.select("file_name", F.explode("missing_columns").alias("missing_column"))
+
+
 def load_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files that have the raw columns, each by its own header, into one table of text."""
     return data_stages.load_records(Run.fresh(spark, SETTINGS), _files(spark, folder)).rows

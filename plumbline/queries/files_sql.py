@@ -12,11 +12,13 @@ _BY_NAME = ", ".join(
 PARSED_FILES = f"""
     lines AS (
         SELECT file_name, unnest(found) AS line, generate_subscripts(found, 1) AS line_no
-        FROM (SELECT file_name, list_filter(regexp_extract_all(content, '{_CELL}(?:,{_CELL})*'), lambda x: x <> '') AS found
+        FROM (SELECT file_name,
+                     list_filter(regexp_extract_all(content, '{_CELL}(?:,{_CELL})*'), lambda x: x <> '') AS found
               FROM source_files)),
     split AS (
         SELECT file_name, line_no, list_transform(regexp_extract_all(',' || line, ',({_CELL})', 1), lambda c:
-                   replace(regexp_extract(c, '^{_QUOTED}', 1), '""', '"') || regexp_replace(c, '^{_QUOTED}', '')) AS cells
+                   replace(regexp_extract(c, '^{_QUOTED}', 1), '""', '"')
+                   || regexp_replace(c, '^{_QUOTED}', '')) AS cells
         FROM lines),
     headers AS (
         SELECT f.*, coalesce(cells, []) AS header,
@@ -66,13 +68,21 @@ INGEST_STATUSES = f"""
                ON manifest.file_path = 'manifests/' || f.file_name || '.json' AND manifest.url = f.source_url
         LEFT JOIN stored_files named ON named.file_path = manifest.target)
     SELECT file_name,
-           CASE WHEN stored <> '' THEN 'already_available' WHEN used IS NULL THEN 'failed' ELSE 'downloaded' END AS status,
+           CASE WHEN stored <> '' THEN 'already_available' WHEN used IS NULL THEN 'failed' ELSE 'downloaded'
+           END AS status,
            CASE WHEN used IS NOT NULL THEN path END AS file_path, strlen(used) AS size_bytes, sha256(used) AS sha256
     FROM chosen"""
 
+MANIFEST_ENTRIES = f"""
+    SELECT file_name, source_name, source_url, file_path, 'cache/' || file_name AS cached_file_path, sha256, size_bytes
+    FROM ({INGEST_STATUSES}) JOIN source_files USING (file_name) WHERE status <> 'failed'"""
+
+MISSING_COLUMNS = f"WITH {PARSED_FILES} SELECT file_name, unnest(missing) AS missing_column FROM headers"
+
 CSV_RECORDS = f"""
     WITH {PARSED_FILES}
-    SELECT file_name, line_no, ['short', 'ok', 'long'][2 + sign(len(cells) - len(header))] AS shape, {RAW} FROM records"""
+    SELECT file_name, line_no, ['short', 'ok', 'long'][2 + sign(len(cells) - len(header))] AS shape, {RAW}
+    FROM records"""
 
 FILE_VERDICTS = f"WITH {_VERDICTS} SELECT * FROM verdicts"
 
@@ -83,7 +93,8 @@ CSV_COLUMN_TYPES = f"""
         FROM all_records)
     SELECT file_name, column_no, column_name, count(*) AS record_count, count(*) FILTER (cell = '') AS missing_count,
            CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]{{1,18}}')) THEN 'integer'
-                WHEN bool_and(cell = '' OR {number("cell")} IS NOT NULL) THEN 'double' ELSE 'string' END AS inferred_type
+                WHEN bool_and(cell = '' OR {number("cell")} IS NOT NULL) THEN 'double'
+                ELSE 'string' END AS inferred_type
     FROM (SELECT *, {strip("cells[column_no]")} AS cell FROM positions)
     GROUP BY file_name, column_no, column_name"""
 
@@ -104,7 +115,8 @@ FILES_ACROSS_TWO_RUNS = f"""
     WITH {_VERDICTS},
     sides AS (
         SELECT file_name,
-               row_number() OVER (ORDER BY sha256('42:' || file_name || ':' || line_no)) <= ceil(count(*) OVER () / 5) AS test
+               row_number() OVER (ORDER BY sha256('42:' || file_name || ':' || line_no))
+               <= ceil(count(*) OVER () / 5) AS test
         FROM records SEMI JOIN (FROM verdicts WHERE failed_rule IS NULL) USING (file_name)
         WHERE {number("price")} > 0 AND {each(RAW_NUMBERS, lambda name: f"isfinite({number(name)})", " AND ")})
     SELECT file_name,

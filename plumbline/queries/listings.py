@@ -8,7 +8,7 @@ from plumbline.functions.cells import to_number
 from plumbline.housing import RAW_COLUMNS, RAW_NUMBERS, SETTINGS, TEXT_COLUMNS
 from plumbline.operators import duplicates, profiling, sketches
 from plumbline.operators.columns import with_columns_once
-from plumbline.operators.prepare import coerce_types, judge_rows, kept_rows
+from plumbline.operators.prepare import coerce_types, judge_rows, kept_rows, outcome_counts, rows_set_aside
 from plumbline.operators.quality import apply_rule_table
 from plumbline.plans import data_stages, exploration
 from plumbline.plans.increments import DeliveryTables
@@ -73,6 +73,17 @@ def transform_custom_settings(spark: SparkSession, folder: str) -> DataFrame:
     return kept_rows(judge_rows(listings(spark, folder).rows, with_overrides(SETTINGS.transform, overrides), [KEY]))
 
 
+def rejected_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """List the listings that the transform cannot read, each with the first cell at fault, to send back to a feed."""
+    return rows_set_aside(judge_rows(listings(spark, folder).rows, SETTINGS.transform, [KEY]), [KEY]).drop("outcome")
+
+
+def retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how many listings the transform would keep, drop and reject, without writing anything."""
+    judged = judge_rows(listings(spark, folder).rows, SETTINGS.transform, [KEY])
+    return judged.agg(*outcome_counts()).drop("unusable_rows")
+
+
 def append_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the model-ready table in three runs, up to 2021, up to 2023 and to date; give each delivery's retention."""
     tables = DeliveryTables(Run.fresh(spark, SETTINGS), listings(spark, folder).rows, [KEY])

@@ -47,7 +47,8 @@ VALIDATION_REPORT = f"""
 
 RULE_TABLE_RESULTS = f"""
     WITH cells AS (
-        SELECT rule_id, rule_kind, expected_value, row_id, cell FROM quality_rules JOIN {LISTING_CELLS} USING (column_name)
+        SELECT rule_id, rule_kind, expected_value, row_id, cell
+        FROM quality_rules JOIN {LISTING_CELLS} USING (column_name)
         UNION ALL
         SELECT rule_id, rule_kind, expected_value, unnest((SELECT list(row_id) FROM listings_raw)), ''
         FROM quality_rules WHERE coalesce(column_name, '') NOT IN ({texts(RAW_COLUMNS)})),
@@ -92,10 +93,23 @@ DELIVERY_RETENTION = f"""
     SELECT delivery_id,
            CASE WHEN max(received_at) < '2021-01-01' THEN 1 WHEN max(received_at) < '2023-01-01' THEN 2 ELSE 3
            END AS run_no,
-           count(*) AS input_rows, count(*) FILTER ({IS_KEPT}) AS kept_rows, count(*) FILTER (price <= 0) AS dropped_rows,
+           count(*) AS input_rows, count(*) FILTER ({IS_KEPT}) AS kept_rows,
+           count(*) FILTER (price <= 0) AS dropped_rows,
            input_rows - kept_rows - dropped_rows AS rejected_rows, dropped_rows / input_rows AS drop_rate
     FROM {TYPED_LISTINGS} GROUP BY delivery_id"""
 
+OVERALL_RETENTION = f"""
+    SELECT count(*) AS input_rows, count(*) FILTER ({IS_KEPT}) AS kept_rows,
+           count(*) FILTER (price <= 0) AS dropped_rows, input_rows - kept_rows - dropped_rows AS rejected_rows,
+           dropped_rows / nullif(input_rows, 0) AS drop_rate
+    FROM {TYPED_LISTINGS}"""
+
+REJECTED_ROWS = f"""
+    SELECT row_id, column_name AS failed_column, cell AS raw_value
+    FROM {_BROKEN} ANTI JOIN (FROM {TYPED_LISTINGS} WHERE price <= 0) USING (row_id)
+    WHERE rule_kind IN ('numeric', 'datetime')
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY column_name <> 'price', column_no) = 1"""
+
 _COERCED = f"""(
     SELECT row_id, sold_at, {each(RAW_NUMBERS, "nullif({0}, 'nan') AS {0}".format)},
            {each(TEXT_COLUMNS, lambda name: f"CASE WHEN {strip(name)} <> '' THEN {name} END AS {name}")}
@@ -141,5 +155,6 @@ CITY_RANKINGS = f"""
         FROM {TYPED_LISTINGS} WHERE isfinite(price) AND price > 0 AND {strip("city")} <> '' GROUP BY 1)
     SELECT ranking, (row_number() OVER (PARTITION BY ranking ORDER BY score DESC, city))::INTEGER AS place,
            city, listings, median_price, mean_price
-    FROM (SELECT *, unnest(['listings', 'median_price']) AS ranking, unnest([listings, median_price]) AS score FROM cities)
+    FROM (SELECT *, unnest(['listings', 'median_price']) AS ranking, unnest([listings, median_price]) AS score
+          FROM cities)
     QUALIFY place <= 10"""

@@ -33,7 +33,8 @@ def largest_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Show each model's ten largest single errors, with the home they were made on."""
     errors = _errors(spark, folder, *REVIEW.context)
     misses = diagnostics.largest_errors(errors, ["prediction_id"], by=["model_name"])
-    return misses.select("model_name", "place", "prediction_id", *PRICES, "absolute_error", "ape_percent", *REVIEW.context)
+    shown = ["prediction_id", *PRICES, "absolute_error", "ape_percent", *REVIEW.context]
+    return misses.select("model_name", "place", *shown)
 
 
 def error_histogram(spark: SparkSession, folder: str) -> DataFrame:

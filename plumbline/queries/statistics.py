@@ -63,7 +63,7 @@ def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Store a repeatable split with exactly a fifth of the sales, rounded up, for testing; give each one's side."""
     homes = open_table(spark, folder, "sold_homes")
-    train, test, _ = data_stages.split(Run.fresh(spark, SETTINGS), homes, ["home_id"])
+    train, test = data_stages.split(Run.fresh(spark, SETTINGS), homes, ["home_id"])
     train_side = train.rows.select("home_id", F.lit(splitting.TRAIN).alias("split_name"))
     return train_side.union(test.rows.select("home_id", F.lit(splitting.TEST)))
 

@@ -71,7 +71,8 @@ def stream_linear_refit(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(
         spark,
         [(model.regressor.train_rows, len(model.regressor.encoded_names(FEATURES)), *metrics.values())],
-        "train_row_count bigint, encoded_feature_count int, evaluated_row_count bigint, mae double, rmse double, r2 double",
+        """train_row_count bigint, encoded_feature_count int, evaluated_row_count bigint,
+           mae double, rmse double, r2 double""",
     )
 
 

@@ -10,7 +10,7 @@ from plumbline.models import cross_validation
 from plumbline.models.boosting_curve import learning_curve
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
-from plumbline.operators.inputs import complete_inputs, level_inputs
+from plumbline.operators.inputs import complete_inputs, level_inputs, model_rows
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.runtime import small_frame
@@ -47,7 +47,8 @@ def wide_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     _, model = trained(spark, folder, features={"categorical": [*FEATURES.categorical, "zipcode"]})
     fit, error = model.regressor, _training_error(spark, folder, model)
     row = (fit.train_rows, len(fit.encoded_names(model.features)), error, fit.iterations)
-    return small_frame(spark, [row], "train_row_count bigint, encoded_feature_count int, train_rmse double, iterations int")
+    schema = "train_row_count bigint, encoded_feature_count int, train_rmse double, iterations int"
+    return small_frame(spark, [row], schema)
 
 
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +58,19 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return model_stages.metrics_table(spark, [metrics])
 
 
+def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluate likewise, and return the stored sample: ten homes as actual price, predicted price and features."""
+    run, model = trained(spark, folder)
+    model_stages.evaluate(run, model, open_table(spark, folder, "holdout_homes"), KEY)
+    return run.open(run.of_model(model_stages.SAMPLES)).rows
+
+
+def unscorable_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """List the requests that no price can be given for, each with its first feature that is no finite number."""
+    requests = model_rows(read_table(spark, folder, "score_requests"), FEATURES, labelled=False)
+    return requests.set_aside().select("request_id", "failed_column", "raw_value")
+
+
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Price the requested homes, whose cells are still text, and keep every input column as it came."""
     run, model = trained(spark, folder)
@@ -121,7 +135,8 @@ def cv_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Train the default model and both tree challengers, and place them by each metric on the held-out homes."""
     sold, held_out = (open_table(spark, folder, name) for name in ("sold_homes", "holdout_homes"))
-    return model_selection.compare_on_holdout(Run.fresh(spark, SETTINGS), [LINEAR, FOREST, BOOSTING], sold, held_out, KEY)
+    run = Run.fresh(spark, SETTINGS)
+    return model_selection.compare_on_holdout(run, [LINEAR, FOREST, BOOSTING], sold, held_out, KEY)
 
 
 def _training_error(spark: SparkSession, folder: str, model: Model) -> float:

@@ -1,6 +1,15 @@
-"""DuckDB SQL for the one job in `training` whose model has a closed form."""
+"""DuckDB SQL for the jobs in `training` that need no model or one with a closed form."""
 
-from plumbline.queries.sql_fragments import number, strip
+from plumbline.housing import FEATURES
+from plumbline.queries.sql_fragments import each, finite, number, strip, texts
+
+UNUSABLE_REQUESTS = f"""
+    SELECT request_id, [{texts(FEATURES.numeric)}][first_bad] AS failed_column,
+           [{each(FEATURES.numeric)}][first_bad] AS raw_value
+    FROM (SELECT *, list_position([{each(FEATURES.numeric, lambda name: f"{finite(number(name))} IS NULL")}], true)
+                    AS first_bad
+          FROM score_requests)
+    WHERE first_bad IS NOT NULL"""
 
 # With one number and one category, the slope is that of the data centred within each city (Frisch and Waugh,
 # 1933). The intercept with the smallest scaled coefficients is the mean city offset, weighted by variance.

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from plumbline.errors import ArtifactError
-from plumbline.functions.names import column
 from plumbline.functions.numbers import plain_text
+from plumbline.operators.columns import with_columns_once
 from plumbline.sources import files
 from plumbline.sources.tables import StoredTable
 
@@ -40,16 +38,9 @@ def write_csv(rows: DataFrame, path: str) -> StoredTable:
 
     Columns keep their order, numbers are plain digits with at most six decimals, and null is empty text.
     """
-    texts = [
-        plain_text(field.name).alias(field.name)
-        if isinstance(field.dataType, (DoubleType, FloatType))
-        else column(field.name).cast("string")
-        for field in rows.schema
-    ]
-    rows.select(texts).write.options(**_DIALECT, lineSep="\n", emptyValue="").mode("overwrite").csv(path)
+    fractions = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+    schema = StructType([StructField(name, StringType()) for name in rows.columns])
+    texts = with_columns_once(rows, {name: plain_text(name) for name in fractions}).to(schema)
+    texts.write.options(**_DIALECT, lineSep="\n", emptyValue="").mode("overwrite").csv(path)
     reader = rows.sparkSession.read.options(**_DIALECT, lineSep="\n", multiLine=True)
-    return StoredTable(path, reader.schema(_text_schema(rows.columns)).csv(path).fillna(""))
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    return StoredTable(path, reader.schema(schema).csv(path).fillna(""))

@@ -113,7 +113,8 @@ class FileStore:
         direct = copies.where(area.isin(LANDED, CACHE) & F.col("stored_path").contains("/")).withColumns(
             {"file_name": name, "preference": F.when(area == LANDED, 1).otherwise(2)}
         )
-        manifests = listing.dropna(subset="manifest").select(F.left(name, F.length(name) - 5).alias("file_name"), "manifest")
+        described_file = F.left(name, F.length(name) - len(".json")).alias("file_name")
+        manifests = listing.dropna(subset="manifest").select(described_file, "manifest")
         named = (
             with_json_fields(manifests, "manifest", {"source_url": TEXT, "file_path": TEXT})
             .join(offers, ["file_name", "source_url"], "semi")
@@ -164,8 +165,7 @@ def _files(available: DataFrame, *areas: str) -> DataFrame:
 
     def stored_in(area: str) -> Column:
         content = F.to_json(manifest) if area == MANIFESTS else F.col("content")
-        return F.struct(
-            _path_in(area).alias("file_path"), content.alias("content"), "size_bytes", "sha256", F.lit(area).alias("area")
-        )
+        path = _path_in(area).alias("file_path")
+        return F.struct(path, content.alias("content"), "size_bytes", "sha256", F.lit(area).alias("area"))
 
     return available.select(F.inline(F.array(*map(stored_in, areas))))

@@ -49,7 +49,8 @@ def file_ingestion(run: Run, offers: DataFrame) -> StreamJob[DataFrame]:
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(checked(batch).drop("header")) as files:
             landed = files.where(F.col("status") == LANDED).select(offers.columns)
-            jobs = [partial(store.land, landed, batch_no), partial(raw.write, named_records(landed, required), batch_no)]
+            records = named_records(landed, required)
+            jobs = [partial(store.land, landed, batch_no), partial(raw.write, records, batch_no)]
             in_parallel(batch.sparkSession, jobs)
             manifest.upsert(files.drop("content"), batch_no)
 
