@@ -6,6 +6,8 @@ byte comparisons and leaves only unusual cells to the full rule. They are writte
 the plan for a wide table in one call per column.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,17 @@ def to_number(name: str) -> Column:
     )
 
 
+def all_plain_numbers(names: Iterable[str], positive: Iterable[str] = ()) -> Column:
+    """Whether all cells are short, unsigned decimals, and those in `positive` at least 1.
+
+    This screens a whole row with one match, so that only the few other rows have their cells checked singly.
+    """
+    patterns = {name: "[0-9]" for name in names} | {name: "[1-9]" for name in positive}
+    cells = ", ".join(f"{quoted(name)}, ','" for name in patterns)
+    pattern = "".join(rf"{first_digit}[0-9]{{0,18}}+(?:,|\.[0-9]*+,)" for first_digit in patterns.values())
+    return F.expr(rf"coalesce(concat({cells}) RLIKE r'^{pattern}\z', false)")
+
+
 def to_timestamp(name: str) -> Column:
     """The time that `year-month-day hour:minute:second` names, without a zone, or null if it names none."""
     cell = quoted(name)

@@ -17,7 +17,7 @@ from plumbline.functions.names import column, quoted
 from plumbline.models.linear import PREDICTION, LinearRegressor, training_equations
 from plumbline.models.trees import TreeRegressor, fit_boosting, fit_forest
 from plumbline.operators.imputation import Fills, fill_gaps, learn_fills
-from plumbline.operators.inputs import LABEL, ModelRows, model_rows
+from plumbline.operators.inputs import LABEL, ModelRows
 from plumbline.settings import BOOSTING, FOREST, LINEAR, RIDGE, Features, ModelSettings
 from plumbline.sources import files
 
@@ -43,7 +43,7 @@ class Model:
 
     def rows_of(self, table: DataFrame, *, labelled: bool) -> ModelRows:
         """Check `table` against the model's own columns, and divide it into usable rows and the rest."""
-        return model_rows(table, self.features, labelled=labelled, gaps=self.fills is not None)
+        return ModelRows(table, self.features, labelled=labelled, gaps=self.fills is not None)
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add `PREDICTION` to usable rows."""
@@ -102,7 +102,7 @@ class Model:
 
 def training_rows(table: DataFrame, features: Features, settings: ModelSettings) -> ModelRows:
     """The rows a model can learn from: ridge fills gaps and needs only the label, the others need every number."""
-    return model_rows(table, features, gaps=settings.name == RIDGE)
+    return ModelRows(table, features, gaps=settings.name == RIDGE)
 
 
 def fit_model(inputs: DataFrame, features: Features, settings: ModelSettings) -> Model:

@@ -27,7 +27,7 @@ from plumbline.models.linear import PREDICTION
 from plumbline.operators.columns import stack
 from plumbline.operators.encoding import MAX_LEVELS, learn_levels, with_level_values
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
-from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame
+from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame, task_count
 from plumbline.settings import BoostingSettings, Features, ForestSettings
 from plumbline.sources import files
 
@@ -39,7 +39,7 @@ _SMOOTHING_ROWS = 10
 # each task ships fewer of them, which measures more than twice as fast as growing all trees at once.
 _GROVE_TREES = 25
 # Every task allocates and ships the statistics of all open nodes, so it should have this many rows to add.
-_TASK_ROWS = 100_000
+_SMALLEST_FOREST_TASK = 100_000
 # Boosting has few open nodes and runs alone, so it pays to share even a small table among the cores.
 _SMALLEST_BOOSTING_TASK = 15_000
 
@@ -139,9 +139,7 @@ def fit_boosting(inputs: DataFrame, features: Features, settings: BoostingSettin
 
 def laid_out_for_boosting(vectors: DataFrame, rows: int) -> DataFrame:
     """Store `vectors` in as many partitions as keep the many short passes of boosting efficient."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / _TASK_ROWS), min(cores, math.ceil(rows / _SMALLEST_BOOSTING_TASK)))
-    return checkpoint(vectors.repartition(tasks))
+    return checkpoint(vectors.repartition(task_count(vectors.sparkSession, rows, _SMALLEST_BOOSTING_TASK)))
 
 
 def forest_importances(inputs: DataFrame, features: Features, settings: ForestSettings, seed: int) -> DataFrame:
@@ -177,7 +175,8 @@ def _with_indicator_vector(inputs: DataFrame, level: str, slots: dict[str, int],
 
 def _grow_groves(vectors: DataFrame, rows: int, settings: ForestSettings, seed: int) -> list:
     # Bootstrap weights are drawn by row position, so the rows are stored first: a retry then sees the same order.
-    tasks = math.ceil(rows / _TASK_ROWS)
+    spark = vectors.sparkSession
+    tasks = task_count(spark, rows, _SMALLEST_FOREST_TASK)
     training = checkpoint(vectors.select(VECTOR, LABEL).repartition(tasks))
     sizes = [min(_GROVE_TREES, settings.trees - grown) for grown in range(0, settings.trees, _GROVE_TREES)]
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
@@ -197,6 +196,5 @@ def _grow_groves(vectors: DataFrame, rows: int, settings: ForestSettings, seed:
             seed=seeds[no],
         ).fit(training)
 
-    spark = vectors.sparkSession
     at_once = max(2, math.ceil(1.5 * spark.sparkContext.defaultParallelism / tasks))
     return in_parallel(spark, [partial(grow, no) for no in range(len(sizes))], at_once)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.digests import cells_digest
-from plumbline.operators.columns import name_at, stack
-from plumbline.operators.quality import ERROR_KINDS, Check, breaks_check, cell_checks, needed_columns
+from plumbline.functions.names import quoted
+from plumbline.operators.columns import name_at
+from plumbline.operators.csv_files import RECORD_KEY, missing_columns, named_records, with_header
+from plumbline.operators.quality import ERROR_KINDS, breaks_check, cell_checks, may_break, needed_columns
 from plumbline.settings import QualityRules
-from plumbline.sources.csv_files import RECORD_KEY, missing_columns, named_records, with_header
 
 
 def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
@@ -22,12 +21,11 @@ def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
     that has `row_count`, `column_count` and `warnings`, a map from '<kind>:<column>' to the records warned of.
     """
     checks = cell_checks(rules)
-    required = needed_columns(rules)
     headers = with_header(files).select(
         "file_name",
         F.col("content").isNotNull().alias("found"),
         F.size("header").alias("width"),
-        missing_columns(required).alias("missing"),
+        missing_columns(needed_columns(rules)).alias("missing"),
     )
     rule = (
         F.when(~F.col("found"), "not_found")
@@ -36,7 +34,7 @@ def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
         .when(F.col("error_position") < 0, "duplicate")
         .otherwise(name_at([check.kind for check in checks], "error_position"))
     )
-    judged = headers.join(_findings(files, required, checks), "file_name", "left").withColumn("failed_rule", rule)
+    judged = headers.join(_findings(files, rules), "file_name", "left").withColumn("failed_rule", rule)
     passed = F.col("failed_rule").isNull()
     return judged.select(
         "file_name",
@@ -52,23 +50,24 @@ def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _findings(files: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+def _findings(files: DataFrame, rules: QualityRules) -> DataFrame:
     """Per file with records: their number, the first error (position -1 for duplicates) and the warnings.
 
-    A record's digest is stacked behind its cells, so one pass over the text serves all rules. Only digests
+    A record's digest is stacked ahead of its cells, so one pass over the text serves all rules. Only digests
     and offending cells are shuffled. Copies are ranked within one file, which bounds their number.
     """
+    checks, required = cell_checks(rules), needed_columns(rules)
     optional = sorted({check.column for check in checks} - set(required))
     digest = F.base64(cells_digest(F.slice("cells", 1, F.col("width")))).alias("_digest")
     records = named_records(files, required, optional, extras=[digest])
-    is_digest = F.col("position") == len(checks)
-    stacked = stack(records, [*(check.column for check in checks), "_digest"], *RECORD_KEY)
+    all_cells = F.array("_digest", *(quoted(check.column) for check in checks))
+    cells = F.when(may_break(rules, records.columns), all_cells).otherwise(F.array("_digest"))
+    stacked = records.select(*RECORD_KEY, F.posexplode(cells).alias("index", "value"))
+
+    is_digest = F.col("position") < 0
+    found = stacked.withColumn("position", F.col("index") - 1).where(is_digest | breaks_check(checks))
     copy_no = F.row_number().over(Window.partitionBy("file_name", "position", "value").orderBy("line_no"))
-    marked = stacked.where(is_digest | breaks_check(checks)).select(
-        "file_name",
-        F.when(is_digest, -1).otherwise(F.col("position")).alias("position"),
-        F.when(~is_digest | (copy_no > 1), F.col("line_no")).alias("offending_line"),
-    )
+    marked = found.withColumn("offending_line", F.when(~is_digest | (copy_no > 1), F.col("line_no")))
     per_check = marked.groupBy("file_name", "position").agg(
         F.count("*").alias("rows"),
         F.count("offending_line").alias("violations"),

@@ -6,13 +6,15 @@ missing, and categories as stripped text that is empty where blank. Source colum
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.cells import stripped, to_number
+from plumbline.functions.cells import all_plain_numbers, stripped, to_number
 from plumbline.functions.names import column, quoted
 from plumbline.functions.numbers import finite_or_null
 from plumbline.operators.columns import name_at, require_columns, stack, with_columns_once
@@ -30,60 +32,88 @@ def level_inputs(features: Features) -> list[str]:
     return [f"_level_{position}" for position in range(len(features.categorical))]
 
 
-class ModelRows(NamedTuple):
-    """A table with its inputs added, and the inputs that a usable row must have, by source column."""
+@dataclass(frozen=True)
+class ModelRows:
+    """A table divided by whether a model can use its rows.
 
-    rows: DataFrame
-    source_columns: Sequence[str]
-    needed: dict[str, str]
+    A usable row has its label if the rows are `labelled`, every number unless `gaps` are allowed, and no null
+    in the `also_needed` columns.
+    """
+
+    table: DataFrame
+    features: Features
+    labelled: bool = True
+    gaps: bool = False
+    also_needed: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        require_columns(self.table, [*self._numbers(), *self.features.categorical, *self.also_needed], "model's input")
 
     def usable(self) -> DataFrame:
-        return self.rows.where(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in self.needed.values())]))
+        """The usable rows with their inputs."""
+        return self._with_inputs(self.table).where(self._is_usable())
 
     def set_aside(self) -> DataFrame:
         """The other rows as they came, each with its first offending column and that cell."""
-        lacking = self.rows.where(" OR ".join(["false", *(f"{name} IS NULL" for name in self.needed.values())]))
-        failed_column = first_failing({source: F.isnotnull(name) for source, name in self.needed.items()})
-        reasoned = with_raw_value(lacking, failed_column, list(self.needed) or self.source_columns[:1])
-        return reasoned.select(*map(quoted, self.source_columns), *REASON)
-
-
-def model_rows(rows: DataFrame, features: Features, *, labelled: bool = True, gaps: bool = False) -> ModelRows:
-    """Add the inputs. A usable row has its label if `labelled`, and every number unless `gaps` are allowed."""
-    numbers = dict(zip(features.numeric, number_inputs(features)))
-    label = {features.target: LABEL} if labelled else {}
-    require_columns(rows, [*label, *features.columns], "model's input")
-    texts = {name for name, kind in rows.dtypes if kind == "string"}
-
-    parsing = {name: to_number(source) for source, name in (numbers | label).items() if source in texts}
-    inputs = {name: finite_or_null(name if name in parsing else source) for source, name in (numbers | label).items()}
-    for source, name in zip(features.categorical, level_inputs(features)):
-        inputs[name] = stripped(source) if source in texts else F.coalesce(column(source).cast("string"), F.lit(""))
-    typed = with_columns_once(rows, parsing).withColumns(inputs)
-    return ModelRows(typed, rows.columns, label if gaps else numbers | label)
+        needed, candidates = self._needed(), self.table
+        if self._numbers().keys() <= self._text_columns():
+            doubts = [~all_plain_numbers(self._numbers()), *(column(name).isNull() for name in self.also_needed)]
+            candidates = candidates.where(reduce(operator.or_, doubts))
+        lacking = self._with_inputs(candidates).where(~self._is_usable())
+        failed_column = first_failing({source: F.isnotnull(name) for source, name in needed.items()})
+        return with_raw_value(lacking, failed_column, list(needed)).select(*map(quoted, self.table.columns), *REASON)
+
+    def _numbers(self) -> dict[str, str]:
+        """The input that each numeric source column becomes."""
+        label = {self.features.target: LABEL} if self.labelled else {}
+        return dict(zip(self.features.numeric, number_inputs(self.features))) | label
+
+    def _needed(self) -> dict[str, str]:
+        """The columns that must not be null, by the source column to blame if they are."""
+        numbers = {source: name for source, name in self._numbers().items() if name == LABEL or not self.gaps}
+        return {name: quoted(name) for name in self.also_needed} | numbers
+
+    def _is_usable(self) -> Column:
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self._needed().values()) or "true")
+
+    def _text_columns(self) -> set[str]:
+        return {name for name, kind in self.table.dtypes if kind == "string"}
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        numbers, texts = self._numbers(), self._text_columns()
+        parsed = {name: to_number(source) for source, name in numbers.items() if source in texts}
+        inputs = {name: finite_or_null(name if name in parsed else source) for source, name in numbers.items()}
+        for source, name in zip(self.features.categorical, level_inputs(self.features)):
+            inputs[name] = stripped(source) if source in texts else F.coalesce(column(source).cast("string"), F.lit(""))
+        return with_columns_once(rows, parsed).withColumns(inputs)
 
 
 def complete_inputs(rows: DataFrame, features: Features) -> DataFrame:
     """The rows that miss neither the label nor a number, with their inputs."""
-    return model_rows(rows, features).usable()
+    return ModelRows(rows, features).usable()
 
 
 def all_inputs(rows: DataFrame, features: Features) -> DataFrame:
     """Every row with its inputs, whatever it misses."""
-    return model_rows(rows, features, labelled=False).rows
+    return ModelRows(rows, features, labelled=False, gaps=True).usable()
 
 
 def input_entries(inputs: DataFrame, features: Features, *keep: str | Column) -> DataFrame:
     """The sparse form of the inputs: per row and feature column, its `position`, `level` and `value`.
 
-    A number has no level. A category has the value 1 at the row's own level; its zeros are left out.
+    A number has an empty level. A category has the value 1 at the row's own level; its zeros are left out.
     """
     entries = stack(inputs, [*number_inputs(features), *(F.lit(1.0) for _ in features.categorical)], "*")
     cases = "".join(f" WHEN {at} THEN {name}" for at, name in enumerate(level_inputs(features), len(features.numeric)))
-    level = F.expr(f"CASE position{cases} END" if cases else "string(NULL)")
+    level = F.expr(f"CASE position{cases} ELSE '' END" if cases else "''")
     return entries.select(*keep, "position", level.alias("level"), "value")
 
 
+def is_number_entry(features: Features) -> Column:
+    return F.col("position") < len(features.numeric)
+
+
 def entry_name(features: Features, separator: str) -> Column:
     """The encoded feature of an entry: a number's column, or a category's column, `separator` and level."""
-    return F.concat_ws(separator, name_at(features.columns), "level").alias("feature")
+    level = F.when(~is_number_entry(features), F.col("level"))
+    return F.concat_ws(separator, name_at(features.columns), level).alias("feature")

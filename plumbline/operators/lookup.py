@@ -15,17 +15,23 @@ _SALTS = 1024
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "inner",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `lookup`, which has one row per value of `on`, to `rows`.
+    """Join a `lookup` table to `rows` without bringing the rows of one key together.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of each key are salted by the
-    `spread_by` columns, and a lookup row is repeated only for the salts that its key really has. Rows
-    that are themselves unique in `on` need no `spread_by`.
+    The lookup is measured, unless its size is given, and broadcast if it is small. Otherwise the rows of each
+    key are salted by the `spread_by` columns, and a lookup row is repeated only for the salts that its key
+    really has. Without `spread_by` it is a plain join, whose skewed partitions adaptive execution splits.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if lookup_bytes is None:
+        lookup = checkpoint(lookup)
+        lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return rows.join(lookup, list(on), how)

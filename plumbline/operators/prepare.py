@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.cells import first_word_and_rest, is_blank, stripped, to_number, to_timestamp
+from plumbline.functions.cells import (
+    all_plain_numbers,
+    first_word_and_rest,
+    is_blank,
+    stripped,
+    to_number,
+    to_timestamp,
+)
 from plumbline.functions.names import column, quoted
 from plumbline.functions.numbers import is_finite, six_decimals
 from plumbline.operators.columns import require_columns, with_columns_once
@@ -64,6 +71,12 @@ def rows_set_aside(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     return judged.where(F.col("outcome").isin(REJECTED, UNUSABLE)).select(*map(quoted, keep), "outcome", *REASON)
 
 
+def find_rows_to_set_aside(raw: DataFrame, settings: TransformSettings, keep: Sequence[str]) -> DataFrame:
+    """The same straight from raw rows, without parsing the many that are plainly sound."""
+    sound = all_plain_numbers([settings.target, *settings.numeric]) & to_timestamp(settings.date).isNotNull()
+    return rows_set_aside(judge_rows(raw.where(~sound), settings, keep), keep)
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates over judged rows: `input_rows`, `<outcome>_rows` for each outcome, and the `drop_rate`."""
     counts = {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}
@@ -102,7 +115,7 @@ def first_failing(conditions: dict[str, Column]) -> Column:
 
 def with_raw_value(rows: DataFrame, failed_column: Column, candidates: Sequence[str]) -> DataFrame:
     """Add the `REASON` columns: `failed_column`, which is null or one of `candidates`, and that cell as text."""
-    cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in candidates)})")
-    position = F.array_position(F.lit(list(candidates)), F.col("failed_column")).cast("int")
-    cell = F.when(F.isnotnull("failed_column"), F.element_at(cells, position))
-    return with_columns_once(rows.withColumn("failed_column", failed_column), {"raw_value": cell})
+    cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in candidates)})").cast("array<string>")
+    position = F.array_position(F.lit(list(candidates)).cast("array<string>"), F.col("failed_column"))
+    with_column = with_columns_once(rows, {"failed_column": failed_column})
+    return with_column.withColumn("raw_value", F.when(position > 0, F.element_at(cells, position.cast("int"))))

@@ -17,6 +17,7 @@ from plumbline.operators.lookup import join_lookup
 from plumbline.operators.ordering import top_rows, with_running_total
 from plumbline.operators.prepare import coerce_types
 from plumbline.operators.quantiles import exact_percentiles
+from plumbline.runtime import checkpoint
 from plumbline.settings import Features
 
 PERCENTS = (25, 50, 75, 90, 95)
@@ -50,10 +51,16 @@ def profile_text_columns(raw: DataFrame, columns: Sequence[str], numbers: Sequen
     )
 
 
+def first_rows(rows: DataFrame, key: str, count: int, among: DataFrame | None = None) -> DataFrame:
+    """The `count` rows of smallest key, of all or `among` some keys. Only their row groups are read in full."""
+    smallest = (rows if among is None else among).select(key).orderBy(key).head(count)
+    return rows.where(F.col(key).isin([row[0] for row in smallest]))
+
+
 def non_positive_rows(raw: DataFrame, name: str, key: str, show: int) -> DataFrame:
     """The first `show` rows by key whose cell `name` is a number <= 0, each with the count of all such rows."""
-    offending = raw.where(to_number(name) <= 0)
-    return offending.orderBy(key).limit(show).withColumn("violating_rows", offending.agg(F.count("*")).scalar())
+    offending = checkpoint(raw.where(to_number(name) <= 0).select(key))
+    return first_rows(raw, key, show, offending).withColumn("violating_rows", offending.agg(F.count("*")).scalar())
 
 
 def summarize_quality(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
-from plumbline.functions.cells import is_blank, stripped, to_number, to_timestamp
+from plumbline.functions.cells import all_plain_numbers, is_blank, stripped, to_number, to_timestamp
 from plumbline.operators.columns import name_at, require_columns, stack, with_columns_once
 from plumbline.operators.duplicates import first_repeat, repeated_rows
 from plumbline.runtime import collect_at_most, small_frame
@@ -42,6 +42,18 @@ def needed_columns(rules: QualityRules) -> list[str]:
     return list(dict.fromkeys([*rules.required, *checked]))
 
 
+def may_break(rules: QualityRules, columns: Sequence[str]) -> Column:
+    """A quick test on a row with these `columns` that is true for every row that breaks a cell rule."""
+    positive = [*rules.positive, *rules.warn_non_positive]
+    doubts = [~all_plain_numbers(rules.numeric, positive)]
+    for check in cell_checks(rules):
+        if check.column not in columns:
+            doubts.append(F.lit(check.expected != ""))
+        elif check.kind in ("datetime", "warn_constant") or check.column not in (*rules.numeric, *positive):
+            doubts.append(_breaks(check.kind, check.column, F.lit(check.expected)))
+    return reduce(operator.or_, doubts)
+
+
 def breaks_check(checks: Sequence[Check]) -> Column:
     """For cells stacked in the order of `checks`: whether `value` breaks the check at its `position`."""
     expected = name_at([check.expected for check in checks])
@@ -64,7 +76,7 @@ def with_kind_flags(rows: DataFrame, rules: QualityRules) -> DataFrame:
     checks = cell_checks(rules)
     absent = {check.column: F.lit("") for check in checks if check.column not in rows.columns}
     flags = {
-        f"_broken_{position}": _breaks(check.kind, check.column, F.lit(check.expected))
+        f"_broken_{position}": F.col("_doubtful") & _breaks(check.kind, check.column, F.lit(check.expected))
         for position, check in enumerate(checks)
     }
 
@@ -73,7 +85,8 @@ def with_kind_flags(rows: DataFrame, rules: QualityRules) -> DataFrame:
         return reduce(operator.or_, of_kind, F.lit(False)).eqNullSafe(True)
 
     by_kind = {f"breaks_{kind}": any_broken(kind) for kind in (*ERROR_KINDS, *WARNING_KINDS)}
-    return with_columns_once(rows.withColumns(absent), flags).withColumns(by_kind).drop(*flags, *absent)
+    screened = with_columns_once(rows.withColumns(absent), {"_doubtful": may_break(rules, rows.columns)})
+    return with_columns_once(screened, flags).withColumns(by_kind).drop("_doubtful", *flags, *absent)
 
 
 def validation_report(rows: DataFrame, rules: QualityRules, key: str, compared: Sequence[str]) -> DataFrame:
@@ -92,7 +105,8 @@ def validation_report(rows: DataFrame, rules: QualityRules, key: str, compared:
     )
     empty = rows.agg(F.lit(1).alias("check_no"), (F.count("*") == 0).cast("bigint").alias("violations"))
     repeated = first_repeat(rows, key, compared).selectExpr("2 AS check_no", "repeats AS violations", "first_key")
-    cells = _violation_counts(rows, checks, key).withColumn("check_no", F.col("position") + 3)
+    doubtful = rows.where(may_break(rules, rows.columns))
+    cells = _violation_counts(doubtful, checks, key).withColumn("check_no", F.col("position") + 3)
     found = cells.unionByName(empty, allowMissingColumns=True).unionByName(repeated, allowMissingColumns=True)
 
     failing = F.when((F.col("severity") == "error") & (F.col("violations") > 0), F.col("check_no"))
@@ -163,7 +177,8 @@ def failing_rows(rows: DataFrame, rules: QualityRules, key: str, compared: Seque
     checks = [check for check in cell_checks(rules) if check.kind in ERROR_KINDS]
     checked_columns = [check.column for check in checks]
     repeats = repeated_rows(rows, key, compared).select(key, F.lit(-1).alias("position"))
-    faults = violations(rows, checks, key).unionByName(repeats, allowMissingColumns=True)
+    doubtful = rows.where(may_break(rules, rows.columns))
+    faults = violations(doubtful, checks, key).unionByName(repeats, allowMissingColumns=True)
     per_row = faults.groupBy(key).agg(
         F.min("position").alias("first"),
         F.min_by("value", "position").alias("raw_value"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.cells import is_blank, is_integer, stripped, to_number
 from plumbline.operators.columns import stack, with_columns_once
-from plumbline.sources.csv_files import data_records, with_header
+from plumbline.operators.csv_files import data_records, with_header
 
 
 def file_column_types(files: DataFrame) -> DataFrame:

@@ -6,20 +6,20 @@ import logging
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
 from plumbline.functions.names import quoted
 from plumbline.operators.columns import require_columns
+from plumbline.operators.csv_files import named_records, skipped_files
 from plumbline.operators.file_quality import file_verdicts
 from plumbline.operators.lookup import join_lookup
-from plumbline.operators.prepare import judge_rows, kept_rows, outcome_counts, rows_set_aside
+from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
 from plumbline.operators.quality import failing_rows, needed_columns, validation_report
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key
 from plumbline.plans.run import Run
-from plumbline.runtime import cached, in_parallel
-from plumbline.sources.csv_files import named_records, skipped_files
+from plumbline.runtime import in_parallel
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
 from plumbline.sources.tables import StoredTable
 
@@ -119,15 +119,18 @@ def quarantine(run: Run, raw: StoredTable, key: str) -> tuple[StoredTable, Store
 def transform(run: Run, raw: StoredTable, key: Sequence[str]) -> Outcome:
     """Write the model-ready table and set the rejected rows aside. If no row is kept, fail and replace nothing."""
     settings = run.settings.transform
-    with cached(judge_rows(raw.rows, settings, key)) as judged:
-        (counts,) = judged.agg(*outcome_counts()).collect()
-        if not counts.kept_rows:
-            raise DataError(f"The transform kept none of the {counts.input_rows} rows in {raw.path}.")
-        jobs = [
-            lambda: run.write(READY, kept_rows(judged)),
-            lambda: run.write("set_aside/transform", rows_set_aside(judged, key)),
-        ]
-        ready, rejected = in_parallel(run.spark, jobs)
+    judged, observed = judge_rows(raw.rows, settings, key), Observation()
+    nothing_kept = DataError(f"The transform kept none of the rows in {raw.path}.")
+    if run.has(READY) and kept_rows(judged).isEmpty():
+        raise nothing_kept
+    jobs = [
+        lambda: run.write(READY, kept_rows(judged.observe(observed, *outcome_counts()))),
+        lambda: run.write("set_aside/transform", find_rows_to_set_aside(raw.rows, settings, key)),
+    ]
+    ready, rejected = in_parallel(run.spark, jobs)
+    counts = Row(**observed.get)
+    if not counts.kept_rows:
+        raise nothing_kept
     record = run.write_record(
         "transform",
         input_path=raw.path,

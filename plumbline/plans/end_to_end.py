@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
 from plumbline.operators.columns import require_columns
+from plumbline.operators.csv_files import RECORD_KEY
 from plumbline.operators.quality import enforce, needed_columns
 from plumbline.operators.splitting import with_content_key
 from plumbline.plans import data_stages, model_stages
 from plumbline.plans.run import Run, record_file
 from plumbline.runtime import small_frame
 from plumbline.sources import files
-from plumbline.sources.csv_files import RECORD_KEY
 from plumbline.sources.csv_tables import read_csv
 from plumbline.sources.landing import Fetch
 from plumbline.sources.tables import StoredTable

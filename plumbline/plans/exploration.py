@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.cells import first_word_and_rest
 from plumbline.functions.names import column
-from plumbline.operators.profiling import non_positive_rows, profile_text_columns, summarize_quality, value_counts
+from plumbline.operators.profiling import (
+    first_rows,
+    non_positive_rows,
+    profile_text_columns,
+    summarize_quality,
+    value_counts,
+)
 from plumbline.plans.run import Run
 from plumbline.settings import RunSettings
 
@@ -22,7 +28,7 @@ def explore(run: Run, raw: DataFrame, key: str) -> dict[str, DataFrame]:
     return run.write_reports(
         "exploration",
         columns=lambda: profile_text_columns(raw, settings.rules.required, settings.rules.numeric),
-        preview=lambda: raw.orderBy(key).limit(PREVIEW_ROWS),
+        preview=lambda: first_rows(raw, key, PREVIEW_ROWS),
         non_positive_target=lambda: non_positive_rows(raw, settings.transform.target, key, OFFENDING_ROWS),
         value_counts=lambda: common_values(raw, settings),
     )

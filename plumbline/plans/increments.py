@@ -13,7 +13,7 @@ from plumbline.operators import history
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.prepare import judge_rows, kept_rows, outcome_counts, rows_set_aside
 from plumbline.plans.run import Run
-from plumbline.runtime import cached, in_parallel
+from plumbline.runtime import cached, checkpoint, in_parallel
 from plumbline.sources.loads import LOAD_NO, GrowingTable, KeyedTable
 
 
@@ -34,11 +34,15 @@ class DeliveryTables:
 
     def append_new(self, received_before: datetime | None = None) -> None:
         """Transform the deliveries not yet in the ledger whose latest `received_at` is before the given time."""
-        deliveries = self._raw.groupBy("delivery_id").agg(F.max("received_at").alias("received_at"))
+        received = F.col("received_at")
+        deliveries = self._raw.groupBy("delivery_id").agg(F.min(received).alias("start"), F.max(received).alias("end"))
         if received_before is not None:
-            deliveries = deliveries.where(F.col("received_at") < received_before.isoformat(" "))
-        pending = deliveries.join(self._ledger.read(), "delivery_id", "anti").select("delivery_id")
-        new_rows = join_lookup(self._raw, pending, ["delivery_id"], spread_by=self._keep, how="semi")
+            deliveries = deliveries.where(F.col("end") < received_before.isoformat(" "))
+        pending = checkpoint(deliveries.join(self._ledger.read(), "delivery_id", "anti"))
+        # The time span reaches the scan, which then skips what earlier runs have processed.
+        span = pending.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+        recent = self._raw.where(received.between(*span))
+        new_rows = join_lookup(recent, pending.select("delivery_id"), ["delivery_id"], self._keep, how="semi")
 
         load_no = self._ledger.next_load()
         with cached(self._judge(new_rows)) as judged:

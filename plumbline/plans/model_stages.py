@@ -14,7 +14,7 @@ from plumbline.errors import DataError
 from plumbline.functions.names import quoted
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
-from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
+from plumbline.operators.inputs import LABEL, ModelRows, level_inputs, number_inputs
 from plumbline.plans.data_stages import Outcome
 from plumbline.plans.run import Run, record_file
 from plumbline.runtime import in_parallel, small_frame
@@ -30,11 +30,7 @@ def train(run: Run, table: StoredTable, split_record: Mapping[str, Any] | None =
     features, settings = run.settings.features, run.settings.model
     rows = training_rows(table.rows, features, settings)
     given = _checked_count(table, split_record, "train_row_count")
-    jobs = [
-        lambda: fit_model(rows.usable(), features, settings),
-        lambda: run.write(run.of_model("set_aside/training"), rows.set_aside()),
-    ]
-    model, rejected = in_parallel(run.spark, jobs)
+    model = fit_model(rows.usable(), features, settings)
     model.save(run.spark, model_path(run))
     encoded = model.regressor.encoded_names(features)
     return run.write_record(
@@ -42,10 +38,9 @@ def train(run: Run, table: StoredTable, split_record: Mapping[str, Any] | None =
         **model.contract(),
         input_path=table.path,
         model_path=model_path(run),
-        rejected_path=rejected.path,
         input_row_count=given,
         train_row_count=model.regressor.train_rows,
-        rejected_row_count=given - model.regressor.train_rows,
+        **_set_aside(run, f"training/{model.name}", rows, given - model.regressor.train_rows),
         test_row_count=(split_record or {}).get("test_row_count"),
         encoded_feature_count=len(encoded),
         encoded_feature_names=encoded,
@@ -66,31 +61,20 @@ def evaluate(
     run: Run, model: Model, table: StoredTable, key: Sequence[str], split_record: Mapping[str, Any] | None = None
 ) -> dict[str, Any]:
     """Measure a model on labelled rows, store the first predictions by key as a sample, and return the metrics."""
-    features = model.features
     rows = model.rows_of(table.rows, labelled=True)
     given = _checked_count(table, split_record, "test_row_count")
-    inputs = [*number_inputs(features), *level_inputs(features)]
-    sample = model.predict(rows.usable().orderBy(*map(quoted, key)).limit(SAMPLE_ROWS)).select(
-        F.col(LABEL).alias(f"actual_{features.target}"),
-        F.col(PREDICTION).alias(f"predicted_{features.target}"),
-        *(F.expr(f"{name} AS {quoted(source)}") for name, source in zip(inputs, features.columns)),
-    )
-    jobs = [
-        lambda: model.measure(rows.usable()),
-        lambda: run.write(f"{SAMPLES}/{model.name}", sample),
-        lambda: run.write(f"set_aside/evaluation/{model.name}", rows.set_aside()),
-    ]
-    metrics, samples, rejected = in_parallel(run.spark, jobs)
+    usable = rows.usable()
+    jobs = [lambda: model.measure(usable), lambda: run.write(f"{SAMPLES}/{model.name}", _sample(model, usable, key))]
+    metrics, samples = in_parallel(run.spark, jobs)
     run.write_record(
         f"evaluation/{model.name}",
         **model.contract(),
         input_path=table.path,
         model_path=model_path(run),
         sample_path=samples.path,
-        rejected_path=rejected.path,
         input_row_count=given,
         output_row_count=metrics["evaluated_row_count"],
-        rejected_row_count=given - metrics["evaluated_row_count"],
+        **_set_aside(run, f"evaluation/{model.name}", rows, given - metrics["evaluated_row_count"]),
     )
     return run.write_record(f"metrics/{model.name}", model_name=model.name, **metrics)
 
@@ -113,28 +97,40 @@ def score(run: Run, model: Model, table: StoredTable, batch: str | None = None)
     The model's earlier predictions are replaced; those of a named `batch` are kept apart from the others.
     """
     name = f"{model.name}.{batch}" if batch else model.name
-    jobs = [
-        lambda: run.write(f"{PREDICTIONS}/{name}", model.score(table.rows)),
-        lambda: run.write(f"set_aside/scoring/{name}", model.rows_of(table.rows, labelled=False).set_aside()),
-    ]
-    predictions, rejected = in_parallel(run.spark, jobs)
-    predicted, refused = in_parallel(run.spark, [predictions.rows.count, rejected.rows.count])
+    predictions = run.write(f"{PREDICTIONS}/{name}", model.score(table.rows))
+    given, predicted = in_parallel(run.spark, [table.rows.count, predictions.rows.count])
     record = run.write_record(
         f"scoring/{name}",
         **model.contract(),
         input_path=table.path,
         model_path=model_path(run),
         output_path=predictions.path,
-        rejected_path=rejected.path,
         input_columns=table.rows.columns,
         target_present=model.features.target in table.rows.columns,
-        input_row_count=predicted + refused,
+        input_row_count=given,
         output_row_count=predicted,
-        rejected_row_count=refused,
+        **_set_aside(run, f"scoring/{name}", model.rows_of(table.rows, labelled=False), given - predicted),
     )
     return Outcome(predictions, record)
 
 
+def _sample(model: Model, usable: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first rows by key as actual value, prediction and the features as the model saw them."""
+    features = model.features
+    inputs = [*number_inputs(features), *level_inputs(features)]
+    return model.predict(usable.orderBy(*map(quoted, key)).limit(SAMPLE_ROWS)).select(
+        F.col(LABEL).alias(f"actual_{features.target}"),
+        F.col(PREDICTION).alias(f"predicted_{features.target}"),
+        *(F.col(name).alias(source) for name, source in zip(inputs, features.columns)),
+    )
+
+
+def _set_aside(run: Run, name: str, rows: ModelRows, count: int) -> dict[str, Any]:
+    """Store the `count` unusable rows, without a scan if there are none, and return their part of the record."""
+    stored = run.write(f"set_aside/{name}", rows.set_aside() if count else rows.set_aside().limit(0))
+    return {"rejected_path": stored.path, "rejected_row_count": count}
+
+
 def _checked_count(table: StoredTable, split_record: Mapping[str, Any] | None, field: str) -> int:
     """The table's row count, which must equal the one in the split record if that gives one."""
     rows = table.rows.count()

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.housing import SETTINGS
+from plumbline.operators.csv_files import skipped_files
 from plumbline.operators.type_inference import file_column_types
 from plumbline.plans import data_stages, end_to_end
 from plumbline.plans.run import Run
-from plumbline.sources.csv_files import skipped_files
 from plumbline.sources.csv_tables import write_csv
+from plumbline.sources.loads import LOAD_NO
 from plumbline.sources.tables import open_table, read_table
 
 
@@ -16,7 +17,7 @@ def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land each offered file that earlier storage has no usable copy of; give its status, size and SHA-256."""
     run = Run.fresh(spark, SETTINGS)
     store = data_stages.file_store(run, inherited=read_table(spark, folder, "stored_files"))
-    return data_stages.ingest(run, store, read_table(spark, folder, "source_files")).table.rows
+    return data_stages.ingest(run, store, read_table(spark, folder, "source_files")).table.rows.drop(LOAD_NO)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:

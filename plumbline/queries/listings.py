@@ -8,7 +8,7 @@ from plumbline.functions.cells import to_number
 from plumbline.housing import RAW_COLUMNS, RAW_NUMBERS, SETTINGS, TEXT_COLUMNS
 from plumbline.operators import duplicates, profiling, sketches
 from plumbline.operators.columns import with_columns_once
-from plumbline.operators.prepare import coerce_types, judge_rows, kept_rows, outcome_counts, rows_set_aside
+from plumbline.operators.prepare import coerce_types, find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
 from plumbline.operators.quality import apply_rule_table
 from plumbline.plans import data_stages, exploration
 from plumbline.plans.increments import DeliveryTables
@@ -75,7 +75,7 @@ def transform_custom_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, folder: str) -> DataFrame:
     """List the listings that the transform cannot read, each with the first cell at fault, to send back to a feed."""
-    return rows_set_aside(judge_rows(listings(spark, folder).rows, SETTINGS.transform, [KEY]), [KEY]).drop("outcome")
+    return find_rows_to_set_aside(listings(spark, folder).rows, SETTINGS.transform, [KEY]).drop("outcome")
 
 
 def retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from plumbline.operators import diagnostics
 from plumbline.operators.history import MODEL
 from plumbline.operators.profiling import histogram
 from plumbline.plans.business_review import ERROR_BINS
+from plumbline.runtime import checkpoint
 from plumbline.sources.tables import read_table
 
 PRICES = ("actual_price", "predicted_price")
@@ -39,7 +40,8 @@ def largest_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Bin each model's signed errors into 30 bins of equal width."""
-    return histogram(_errors(spark, folder), "signed_error", "model_name", ERROR_BINS)
+    errors = checkpoint(_errors(spark, folder).select("model_name", "signed_error"))
+    return histogram(errors, "signed_error", "model_name", ERROR_BINS)
 
 
 def prediction_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,8 @@ def prediction_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def errors_by_price_band(spark: SparkSession, folder: str) -> DataFrame:
     """Show where each model overshoots or undershoots, by city and quartile of the actual price."""
-    bands = diagnostics.errors_by_band(_errors(spark, folder, "city"), "actual_price", "city", by=["model_name"])
+    errors = checkpoint(_errors(spark, folder, "city").drop("prediction_id", "predicted_price", "ape_percent"))
+    bands = diagnostics.errors_by_band(errors, "actual_price", "city", by=["model_name"])
     return bands.withColumnRenamed("band", "price_band")
 
 

@@ -10,7 +10,7 @@ from plumbline.models import cross_validation
 from plumbline.models.boosting_curve import learning_curve
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
-from plumbline.operators.inputs import complete_inputs, level_inputs, model_rows
+from plumbline.operators.inputs import ModelRows, complete_inputs, level_inputs
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.runtime import small_frame
@@ -67,14 +67,14 @@ def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unscorable_requests(spark: SparkSession, folder: str) -> DataFrame:
     """List the requests that no price can be given for, each with its first feature that is no finite number."""
-    requests = model_rows(read_table(spark, folder, "score_requests"), FEATURES, labelled=False)
+    requests = ModelRows(read_table(spark, folder, "score_requests"), FEATURES, labelled=False)
     return requests.set_aside().select("request_id", "failed_column", "raw_value")
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Price the requested homes, whose cells are still text, and keep every input column as it came."""
     run, model = trained(spark, folder)
-    return model_stages.score(run, model, open_table(spark, folder, "score_requests")).table.rows
+    return model_stages.score(run, model, open_table(spark, folder, "score_requests").spread()).table.rows
 
 
 def score_labelled_batch(spark: SparkSession, folder: str) -> DataFrame:

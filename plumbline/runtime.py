@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -26,6 +27,8 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 1000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -76,6 +79,11 @@ def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
+def task_count(spark: SparkSession, rows: int, smallest: int, largest: int = 1_000_000) -> int:
+    """Into how many tasks to cut `rows`: one per core, as long as each has between `smallest` and `largest` rows."""
+    return max(math.ceil(rows / largest), min(spark.sparkContext.defaultParallelism, math.ceil(rows / smallest)), 1)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Settings or fitted parameters as a DataFrame of known size that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -26,6 +26,7 @@ ALREADY_AVAILABLE, DOWNLOADED, FAILED = "already_available", "downloaded", "fail
 OFFER = ["file_name", "source_name", "source_url"]
 
 _STORED = "file_path string, content string, size_bytes bigint, sha256 string, area string"
+_REPORT = ["file_name", "status", "file_path", "size_bytes", "sha256", LOAD_NO]
 _MANIFEST = dict.fromkeys([*OFFER, "file_path", "cached_file_path", "sha256", "downloaded_at"], TEXT)
 
 # Adds `content` to the offers that it is given; null where a file cannot be had.
@@ -40,32 +41,33 @@ class FileStore:
         self._inherited = inherited
 
     def ingest(self, offers: DataFrame, fetch: Fetch | None = None) -> DataFrame:
-        """Make every offered file available, and report its `status`, `file_path`, `size_bytes` and `sha256`.
+        """Make every offered file available, and report its `status` and the path, size, hash and load of its copy.
 
         A file's stored copy is the first that exists of the landed one, the cached one, and the one that its
         manifest names for the same address. If there is none or it is empty, the file is fetched: by `fetch`,
         or else from the offer's own `content`. Hashes are taken from the bytes, never from a manifest.
         """
         load_no = self._table.next_load()
-        if load_no == 1 and self._inherited is None:
+        if self._inherited is None and not self._table.loads():
             self.land(fetch(offers) if fetch else offers, load_no)
             return self._report_downloads(offers, load_no)
 
         located = checkpoint(self._locate(offers.select(OFFER)))
-        available, wanted = located.where("size_bytes > 0"), located.where("size_bytes = 0").select(OFFER)
+        wanted = located.where("size_bytes = 0").select(OFFER)
         fetched = fetch(wanted) if fetch else join_lookup(offers, wanted.select("file_name"), ["file_name"], how="semi")
-
-        in_cache = F.col("stored_path") == _path_in(CACHE)
-        used = available.withColumn("file_path", F.when(in_cache, _path_in(LANDED)).otherwise(F.col("stored_path")))
-        restored = self._with_content(used.where(in_cache))
-        new_files = [
-            _files(_measured(fetched), LANDED, CACHE, MANIFESTS),
-            _files(restored, LANDED),
-            _files(used, MANIFESTS),
-        ]
-        self._table.write(new_files[0].union(new_files[1]).union(new_files[2]), load_no, folders=["area"])
-        reused = used.select("file_name", F.lit(ALREADY_AVAILABLE).alias("status"), "file_path", "size_bytes", "sha256")
-        return reused.unionByName(self._report_downloads(wanted, load_no))
+        available, in_cache = located.where("size_bytes > 0"), F.col("file_path") == _path_in(CACHE)
+        restored = self._with_content(available.where(in_cache), CACHE)
+        reused = available.withColumns(
+            {
+                "status": F.lit(ALREADY_AVAILABLE),
+                "file_path": F.when(in_cache, _path_in(LANDED)).otherwise(F.col("file_path")),
+                LOAD_NO: F.when(in_cache, load_no).otherwise(F.col(LOAD_NO)),
+            }
+        )
+        downloads = _files(_measured(fetched), LANDED, CACHE, MANIFESTS)
+        new_files = downloads.union(_files(restored, LANDED)).union(_files(reused, MANIFESTS))
+        self._table.write(new_files, load_no, folders=["area"])
+        return reused.select(_REPORT).union(self._report_downloads(wanted, load_no))
 
     def land(self, offers: DataFrame, load_no: int) -> None:
         """Store the non-empty contents of `offers`, their cache copies and their manifests as one load."""
@@ -73,10 +75,11 @@ class FileStore:
 
     def contents(self, report: DataFrame) -> DataFrame:
         """`file_name` and the stored `content` of each file in an ingest report; null for one that failed."""
-        newest = self._versions().groupBy("file_path").agg(F.max(LOAD_NO).alias(LOAD_NO))
-        stored = report.join(newest, "file_path").select("file_name", F.col("file_path").alias("stored_path"), LOAD_NO)
+        stored = report.dropna(subset="file_path").select("file_name", "file_path", LOAD_NO)
         failed = report.where(F.col("status") == FAILED).select("file_name")
-        return self._with_content(stored).select("file_name", "content").unionByName(failed, allowMissingColumns=True)
+        # Only an inherited manifest can name a copy outside the landing area.
+        with_content = self._with_content(stored, LANDED if self._inherited is None else None)
+        return with_content.select("file_name", "content").unionByName(failed, allowMissingColumns=True)
 
     def files(self) -> DataFrame:
         """The current `content` of every stored `file_path`."""
@@ -88,54 +91,51 @@ class FileStore:
         current = latest_per_key(entries, ["file_path"], F.col(LOAD_NO)).select("content")
         return with_json_fields(current, "content", _MANIFEST | {"size_bytes": INTEGER}).drop("readable")
 
-    def _versions(self) -> DataFrame:
-        """Every version of every stored file; inherited files count as load 0."""
-        own = self._table.read().select("file_path", "content", LOAD_NO)
+    def _versions(self, area: str | None = None) -> DataFrame:
+        """Every version of every stored file, or of those in one area. Inherited files come before all loads."""
+        own = self._table.read().where(F.col("area") == area if area else "true")
+        versions = own.select("file_path", "content", LOAD_NO)
         if self._inherited is None:
-            return own
-        return own.unionByName(self._inherited.select("file_path", "content", F.lit(0).alias(LOAD_NO)))
+            return versions
+        inherited = self._inherited.where(F.col("file_path").startswith(f"{area}/" if area else ""))
+        return versions.union(inherited.select("file_path", "content", F.lit(-1)))
 
     def _locate(self, offers: DataFrame) -> DataFrame:
-        """Add `stored_path`, `load_no`, `size_bytes` and `sha256` of each offer's copy; the size is 0 without one."""
-        path = F.col("file_path")
-        described = self._versions().select(
-            path.alias("stored_path"),
-            LOAD_NO,
-            *(value.alias(name) for name, value in _size_and_hash().items()),
-            F.when(path.startswith(f"{MANIFESTS}/") & path.endswith(".json"), F.col("content")).alias("manifest"),
-        )
+        """Add `file_path`, `load_no`, `size_bytes` and `sha256` of each offer's copy; the size is 0 without one."""
+        area, name = F.regexp_extract("file_path", "^([^/]*)/", 1), _name_in_area()
+        is_manifest = (area == MANIFESTS) & name.endswith(".json")
+        details = _size_and_hash() | {"manifest": F.when(is_manifest, F.col("content"))}
+        described = self._versions().withColumns(details)
         # Contents are hashed where they are read; only this listing is shuffled.
-        listing = checkpoint(latest_per_key(described, ["stored_path"], F.col(LOAD_NO)))
+        listing = checkpoint(latest_per_key(described.drop("content"), ["file_path"], F.col(LOAD_NO)))
         copies = listing.drop("manifest")
 
-        area = F.substring_index("stored_path", "/", 1)
-        name = F.expr("substring(stored_path, instr(stored_path, '/') + 1)")
-        direct = copies.where(area.isin(LANDED, CACHE) & F.col("stored_path").contains("/")).withColumns(
+        direct = copies.where(area.isin(LANDED, CACHE)).withColumns(
             {"file_name": name, "preference": F.when(area == LANDED, 1).otherwise(2)}
         )
         described_file = F.left(name, F.length(name) - len(".json")).alias("file_name")
-        manifests = listing.dropna(subset="manifest").select(described_file, "manifest")
+        manifests = listing.where(is_manifest).select(described_file, "manifest")
         named = (
             with_json_fields(manifests, "manifest", {"source_url": TEXT, "file_path": TEXT})
             .join(offers, ["file_name", "source_url"], "semi")
-            .select("file_name", path.alias("stored_path"), F.lit(3).alias("preference"))
-            .join(copies, "stored_path")
+            .select("file_name", "file_path", F.lit(3).alias("preference"))
+            .join(copies, "file_path")
         )
         preferred = latest_per_key(direct.unionByName(named), ["file_name"], -F.col("preference"))
         return offers.join(preferred.drop("preference"), "file_name", "left").fillna(0, ["size_bytes"])
 
-    def _with_content(self, copies: DataFrame) -> DataFrame:
-        """Add `content` to rows that name a stored version by `stored_path` and `load_no`."""
-        return self._versions().withColumnRenamed("file_path", "stored_path").join(copies, ["stored_path", LOAD_NO])
+    def _with_content(self, copies: DataFrame, area: str | None) -> DataFrame:
+        """Add `content` to rows that name a stored version by `file_path` and `load_no`."""
+        return join_lookup(self._versions(area), copies, ["file_path", LOAD_NO])
 
     def _report_downloads(self, wanted: DataFrame, load_no: int) -> DataFrame:
-        landed = self._table.read([load_no]).where(F.col("area") == LANDED)
-        arrivals = landed.select(
-            F.substring("file_path", len(LANDED) + 2, 2**31 - 1).alias("file_name"), "file_path", "size_bytes", "sha256"
-        )
-        status = F.when(F.isnull("sha256"), FAILED).otherwise(DOWNLOADED).alias("status")
+        arrivals = self._table.read([load_no]).where(F.col("area") == LANDED).withColumn("file_name", _name_in_area())
         joined = wanted.select("file_name").join(arrivals, "file_name", "left")
-        return joined.select("file_name", status, "file_path", "size_bytes", "sha256")
+        return joined.withColumn("status", F.when(F.isnull("sha256"), FAILED).otherwise(DOWNLOADED)).select(_REPORT)
+
+
+def _name_in_area() -> Column:
+    return F.expr("substring(file_path, instr(file_path, '/') + 1)")
 
 
 def _path_in(area: str) -> Column:

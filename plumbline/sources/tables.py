@@ -17,14 +17,18 @@ class StoredTable(NamedTuple):
     path: str
     rows: DataFrame
 
+    def fills_cores(self) -> bool:
+        """Whether the scan has splits for at least half of the cores."""
+        return 2 * self.rows.rdd.getNumPartitions() >= self.rows.sparkSession.sparkContext.defaultParallelism
+
     def spread(self, *key: str) -> StoredTable:
-        """Give every core a share of a table that is too small for Spark to split, by its unique `key`.
+        """Give every core a share of a table that is too small for Spark to split, by a unique `key` if given.
 
         This pays where the work per row is heavy. A table with enough splits is left as it is.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        if 2 * self.rows.rdd.getNumPartitions() >= cores:
+        if self.fills_cores():
             return self
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return StoredTable(self.path, self.rows.repartition(cores, *map(quoted, key)))
 
 

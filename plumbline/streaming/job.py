@@ -28,15 +28,20 @@ _SPILLING_STATE = {
 
 
 def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a Parquet file, or of a folder to which files keep being added, as a stream."""
-    reader = spark.readStream.schema(open_parquet(spark, path).rows.schema)
+    """The rows of a Parquet file, or of a folder to which files keep being added, as a stream.
+
+    If the table is too small to occupy the cores, its batches are spread over them.
+    """
+    table, cores = open_parquet(spark, path), spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(table.rows.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     # The file source takes a single file only as a glob, and by default skips files that look a week old.
     folder, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
+    rows = reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
+    return rows if table.fills_cores() else rows.repartition(cores)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from plumbline.operators.inputs import complete_inputs
 from plumbline.operators.ordering import latest_per_key
 from plumbline.plans.model_stages import load_model, model_path
 from plumbline.plans.run import Run
-from plumbline.runtime import cached, in_parallel
+from plumbline.runtime import in_parallel
 from plumbline.settings import LINEAR
 from plumbline.sources import files
 from plumbline.sources.loads import LOAD_NO, GrowingTable, KeyedTable
@@ -31,24 +32,23 @@ log = logging.getLogger(__name__)
 def latest_predictions(run: Run, requests: DataFrame, subject: str, newest_by: Sequence[str]) -> StreamJob[DataFrame]:
     """Score requests with the run's saved model, and keep the prediction of each `subject`'s newest usable one."""
     folder, model = run.path("streams/scoring"), load_model(run)
-    rows = model.rows_of(requests, labelled=False)
-    rows = rows._replace(needed={subject: subject, **rows.needed})
 
-    def scored(usable: DataFrame) -> DataFrame:
+    def divided(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = replace(model.rows_of(batch, labelled=False), also_needed=[subject])
         prediction = F.col(PREDICTION).alias(f"predicted_{model.features.target}")
-        return model.predict(usable).select(subject, *newest_by, prediction)
+        return model.predict(rows.usable()).select(subject, *newest_by, prediction), rows.set_aside()
 
-    latest = KeyedTable(run.spark, f"{folder}/table", scored(rows.usable()).schema, [subject], newest_by)
-    refused = GrowingTable(run.spark, f"{folder}/set_aside", rows.set_aside().schema)
+    scored_schema, refused_schema = (rows.schema for rows in divided(requests))
+    latest = KeyedTable(run.spark, f"{folder}/table", scored_schema, [subject], newest_by)
+    refused = GrowingTable(run.spark, f"{folder}/set_aside", refused_schema)
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            arrived = rows._replace(rows=batch)
-            newest = latest_per_key(scored(arrived.usable()), [subject], F.struct(*newest_by))
-            jobs = [lambda: latest.upsert(newest, batch_no), lambda: refused.write(arrived.set_aside(), batch_no)]
-            in_parallel(batch.sparkSession, jobs)
+        scored, unusable = divided(batch)
+        newest = latest_per_key(scored, [subject], F.struct(*newest_by))
+        jobs = [lambda: latest.upsert(newest, batch_no), lambda: refused.write(unusable, batch_no)]
+        in_parallel(batch.sparkSession, jobs)
 
-    return StreamJob(folder, rows.rows, store_batch, latest.read)
+    return StreamJob(folder, requests, store_batch, latest.read)
 
 
 def monthly_metrics(run: Run, predictions: DataFrame) -> StreamJob[DataFrame]:

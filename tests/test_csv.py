@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import ArtifactError
 from plumbline.functions import csv_text
+from plumbline.operators.csv_files import named_records, skipped_files
 from plumbline.operators.type_inference import with_inferred_types
 from plumbline.runtime import small_frame
-from plumbline.sources.csv_files import named_records, skipped_files
 from plumbline.sources.csv_tables import read_csv, write_csv
 from tests.odd_data import ODD_TEXTS
 from tests.support import tuples

@@ -38,7 +38,7 @@ def test_downloads_and_cached_files_are_landed_and_empty_copies_replaced(spark,
 def test_a_second_run_downloads_nothing_and_gives_the_same_hashes(spark, tmp_path, odd_tables, either_size):
     offered, inherited = (read_table(spark, odd_tables, name) for name in ("source_files", "stored_files"))
     first = FileStore(spark, str(tmp_path), inherited).ingest(offered)
-    assert_same(first, run_sql(odd_tables, files_sql.INGEST_STATUSES))
+    assert_same(first.drop("load_no"), run_sql(odd_tables, files_sql.INGEST_STATUSES))
     store = FileStore(spark, str(tmp_path), inherited)
     second = store.ingest(offered)
     assert_same(second, first.replace("downloaded", "already_available", "status"))
@@ -68,11 +68,11 @@ def test_real_files_are_fetched_once_with_their_bytes_unchanged(spark, tmp_path)
     source.parent.mkdir()
     source.write_bytes(content)
     store = FileStore(spark, str(tmp_path / "store"))
-    landed = (f"landed/{source.name}", len(content), hashlib.sha256(content).hexdigest())
+    landed = (f"landed/{source.name}", len(content), hashlib.sha256(content).hexdigest(), 1)
     first = store.ingest(offers_in_folder(spark, str(source.parent), "feed"), download)
     assert tuples(first) == [(source.name, "downloaded", *landed)]
 
     source.write_bytes(b"changed")
     urls = [source.as_uri(), (tmp_path / "missing.csv").as_uri()]
     second = store.ingest(offers_at_urls(spark, urls, "feed"), download)
-    assert tuples(second) == [("missing.csv", "failed", None, None, None), (source.name, "already_available", *landed)]
+    assert tuples(second) == [("missing.csv", "failed", *[None] * 4), (source.name, "already_available", *landed)]

@@ -47,8 +47,10 @@ def test_rows_that_no_model_can_use_may_be_set_aside(spark, run):
 
 
 def test_a_failing_transform_leaves_the_earlier_table(spark, run):
+    with pytest.raises(DataError, match="kept none of the rows"):
+        data_stages.transform(run, raw_table(spark), ["row_id"])
     data_stages.transform(run, raw_table(spark, {}), ["row_id"])
-    with pytest.raises(DataError, match="kept none of the 2 rows"):
+    with pytest.raises(DataError, match="kept none of the rows"):
         data_stages.transform(run, raw_table(spark, {"price": "0"}, {"date": ""}), ["row_id"])
     narrow = StoredTable("made-up", raw_table(spark).rows.drop("statezip", "date", "street"))
     with pytest.raises(DataError, match="missing required columns: date, statezip"):
