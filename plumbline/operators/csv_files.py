@@ -12,6 +12,10 @@ from plumbline.operators.columns import with_columns_once
 
 RECORD_KEY = ("file_name", "line_no")
 
+BLOCK_RECORDS = 2_000
+# A file is one value and so below 2 GB, which is this many of Spark's input splits.
+_SPLITS_IN_LARGEST_FILE = 16
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add `header`, the array of names in the file's first record; it is empty without such a record."""
@@ -26,13 +30,23 @@ def missing_columns(required: Sequence[str]) -> Column:
 
 
 def data_records(files: DataFrame, *keep: str) -> DataFrame:
-    """One row per record after the header: `file_name`, `line_no` (the header is 1), `cells` and `keep`."""
-    numbered = F.posexplode(csv_text.records(F.col("content"))).alias("position", "record")
-    records = files.select("file_name", *keep, numbered).where("position > 0")
-    return records.select(
+    """One row per record after the header: `file_name`, `line_no` (the header is 1), `cells` and `keep`.
+
+    Where one file could be much of the input, records are dealt out to the cores in blocks before their cells
+    are parsed. In a larger input no file can hold up the others, and nothing is shuffled.
+    """
+    lines = with_columns_once(files, {"_lines": csv_text.records(F.col("content"))}).where("size(_lines) > 1")
+    starts = F.expr(f"explode(sequence(2, size(_lines), {BLOCK_RECORDS}))")
+    blocks = lines.withColumn("_start", starts).select(
+        "file_name", *keep, "_start", F.slice("_lines", F.col("_start"), BLOCK_RECORDS).alias("_block")
+    )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming and files.rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores:
+        blocks = blocks.repartition(cores, "file_name", "_start")
+    return blocks.select("*", F.posexplode("_block").alias("_offset", "_record")).select(
         "file_name",
-        (F.col("position") + 1).cast("bigint").alias("line_no"),
-        F.explode(F.array(csv_text.cells(F.col("record")))).alias("cells"),
+        (F.col("_start") + F.col("_offset")).cast("bigint").alias("line_no"),
+        F.explode(F.array(csv_text.cells(F.col("_record")))).alias("cells"),
         *keep,
     )
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
@@ -20,15 +21,18 @@ from plumbline.operators.quality import failing_rows, needed_columns, validation
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
+from plumbline.settings import TransformSettings
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
 from plumbline.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 STORE, RAW, READY, SPLIT = "store", "raw", "model_ready", "split"
-INGEST_REPORT = "reports/ingest"
+INGEST_REPORT, REJECTED_ROWS = "reports/ingest", "set_aside/transform"
 TRAIN_TABLE, TEST_TABLE = (f"{SPLIT}/split_name={side}" for side in (TRAIN, TEST))
 
+Store = Callable[[DataFrame], object]
+
 
 class Outcome(NamedTuple):
     """A stage's main table, as stored, and its record."""
@@ -119,28 +123,23 @@ def quarantine(run: Run, raw: StoredTable, key: str) -> tuple[StoredTable, Store
 def transform(run: Run, raw: StoredTable, key: Sequence[str]) -> Outcome:
     """Write the model-ready table and set the rejected rows aside. If no row is kept, fail and replace nothing."""
     settings = run.settings.transform
-    judged, observed = judge_rows(raw.rows, settings, key), Observation()
     nothing_kept = DataError(f"The transform kept none of the rows in {raw.path}.")
-    if run.has(READY) and kept_rows(judged).isEmpty():
+    if run.has(READY) and kept_rows(judge_rows(raw.rows, settings, key)).isEmpty():
         raise nothing_kept
-    jobs = [
-        lambda: run.write(READY, kept_rows(judged.observe(observed, *outcome_counts()))),
-        lambda: run.write("set_aside/transform", find_rows_to_set_aside(raw.rows, settings, key)),
-    ]
-    ready, rejected = in_parallel(run.spark, jobs)
-    counts = Row(**observed.get)
-    if not counts.kept_rows:
+    counts = store_transformed(raw.rows, settings, key, partial(run.write, READY), partial(run.write, REJECTED_ROWS))
+    if not counts["kept_rows"]:
         raise nothing_kept
+    ready = run.open(READY)
     record = run.write_record(
         "transform",
         input_path=raw.path,
         output_path=ready.path,
-        rejected_path=rejected.path,
-        input_row_count=counts.input_rows,
-        output_row_count=counts.kept_rows,
-        dropped_row_count=counts.dropped_rows,
-        rejected_row_count=counts.rejected_rows,
-        unusable_row_count=counts.unusable_rows,
+        rejected_path=run.path(REJECTED_ROWS),
+        input_row_count=counts["input_rows"],
+        output_row_count=counts["kept_rows"],
+        dropped_row_count=counts["dropped_rows"],
+        rejected_row_count=counts["rejected_rows"],
+        unusable_row_count=counts["unusable_rows"],
         key_columns=list(key),
         target_column=settings.target,
         feature_columns=[name for name in settings.output_columns if name != settings.target],
@@ -150,6 +149,19 @@ def transform(run: Run, raw: StoredTable, key: Sequence[str]) -> Outcome:
     return Outcome(ready, record)
 
 
+def store_transformed(
+    raw: DataFrame, settings: TransformSettings, key: Sequence[str], store_kept: Store, store_rejected: Store
+) -> dict[str, Any]:
+    """Hand the kept and the rejected rows to their stores, and return the outcome counts taken on the way."""
+    counts = Observation()
+    jobs = [
+        lambda: store_kept(kept_rows(judge_rows(raw, settings, key).observe(counts, *outcome_counts()))),
+        lambda: store_rejected(find_rows_to_set_aside(raw, settings, key)),
+    ]
+    in_parallel(raw.sparkSession, jobs)
+    return counts.get
+
+
 def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable, StoredTable]:
     """Write the train and test tables in one pass, and the record that later stages check their input against."""
     settings, target = run.settings.split, run.settings.features.target

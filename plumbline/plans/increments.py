@@ -47,8 +47,8 @@ class DeliveryTables:
         load_no = self._ledger.next_load()
         with cached(self._judge(new_rows)) as judged:
             kept, rejected, counts = self._outputs(judged)
-            jobs = [lambda: self._ready.write(kept, load_no), lambda: self._rejected.write(rejected, load_no)]
-            in_parallel(self._run.spark, jobs)
+            self._ready.write(kept, load_no)
+            self._rejected.write(rejected, load_no)
             self._ledger.write(counts, load_no)
 
     def ledger(self) -> DataFrame:

@@ -61,7 +61,7 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     (modes,) = learn_modes(sold, FEATURES)
     flags = {f"{source}_was_blank": F.col(name) == "" for name, source in _LEVELS.items()}
     filled = fill_gaps(held_out.withColumns(flags), FEATURES, [Fills(modes=modes)])
-    return filled.select(KEY, *_LEVELS, *flags).withColumnsRenamed(_LEVELS)
+    return filled.select(KEY, *_LEVELS, *flags).replace("", None).withColumnsRenamed(_LEVELS)
 
 
 def f_regression_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,12 +35,12 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files that have the raw columns, each by its own header, into one table of text."""
-    return data_stages.load_records(Run.fresh(spark, SETTINGS), _files(spark, folder)).rows
+    return data_stages.load_records(Run.fresh(spark, SETTINGS), read_table(spark, folder, "source_files")).rows
 
 
 def validate_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail each file by the first rule it breaks; a passing file gets its shape and its warnings."""
-    verdicts, _ = data_stages.validate_files(Run.fresh(spark, SETTINGS), _files(spark, folder))
+    verdicts, _ = data_stages.validate_files(Run.fresh(spark, SETTINGS), read_table(spark, folder, "source_files"))
     warnings = {"non_positive_prices": "warn_non_positive:price", "other_countries": "warn_constant:country"}
     counts = {
         name: F.when(F.isnull("failed_rule"), F.coalesce(F.col("warnings")[check], F.lit(0)))
@@ -51,7 +51,7 @@ def validate_source_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """Infer the type of every column of every file from all its records, to show where schemas drift."""
-    return file_column_types(_files(spark, folder))
+    return file_column_types(read_table(spark, folder, "source_files"))
 
 
 def export_model_ready_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +63,12 @@ def export_model_ready_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the offered files to stored predictions, and sum the run up in one row."""
-    return end_to_end.run_from_files(Run.fresh(spark, SETTINGS), _files(spark, folder))
+    return end_to_end.run_from_files(Run.fresh(spark, SETTINGS), read_table(spark, folder, "source_files"))
 
 
 def rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run on the files of before 2022 after its transform, run again on all, and follow each file."""
-    offers, first = _files(spark, folder), Run.fresh(spark, SETTINGS)
+    offers, first = read_table(spark, folder, "source_files"), Run.fresh(spark, SETTINGS)
     end_to_end.prepare_files(first, offers.where("published_at < TIMESTAMP_NTZ '2022-01-01 00:00:00'"))
     statuses = first.open(data_stages.INGEST_REPORT).rows.select("file_name", F.col("status").alias("first_status"))
     first_statuses = first.write("reports/first_ingest", statuses).rows
@@ -84,7 +84,3 @@ def rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_name", "first_status", F.col("status").alias("second_status"), "sha256", *counts)
         .fillna(0, counts)
     )
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return open_table(spark, folder, "source_files").spread("file_name").rows

@@ -15,11 +15,13 @@ from plumbline.functions.digests import row_digest
 from plumbline.functions.numbers import is_finite
 from plumbline.operators.columns import with_columns_once
 from plumbline.operators.csv_files import missing_columns, named_records, with_header
-from plumbline.operators.prepare import judge_rows, kept_rows, outcome_counts, rows_set_aside
+from plumbline.operators.prepare import judge_rows, kept_rows, rows_set_aside
 from plumbline.operators.profiling import by_category
 from plumbline.operators.quality import ERROR_KINDS, WARNING_KINDS, needed_columns, with_kind_flags
+from plumbline.plans.data_stages import store_transformed
 from plumbline.plans.run import Run
-from plumbline.runtime import cached, in_parallel
+from plumbline.runtime import in_parallel
+from plumbline.sources.files import write_json
 from plumbline.sources.landing import FAILED, LANDED, FileStore
 from plumbline.sources.loads import LOAD_NO, GrowingTable, KeyedTable
 from plumbline.streaming.job import StreamJob, keep_aggregate
@@ -47,35 +49,30 @@ def file_ingestion(run: Run, offers: DataFrame) -> StreamJob[DataFrame]:
     manifest = KeyedTable(run.spark, f"{folder}/manifest", entry, ["file_name"])
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(checked(batch).drop("header")) as files:
-            landed = files.where(F.col("status") == LANDED).select(offers.columns)
-            records = named_records(landed, required)
-            jobs = [partial(store.land, landed, batch_no), partial(raw.write, records, batch_no)]
-            in_parallel(batch.sparkSession, jobs)
-            manifest.upsert(files.drop("content"), batch_no)
+        files = checked(batch)
+        jobs = [
+            partial(store.land, files.where(F.col("status") == LANDED), batch_no),
+            partial(raw.write, named_records(batch, required), batch_no),
+        ]
+        in_parallel(batch.sparkSession, jobs)
+        manifest.upsert(files.drop("content", "header"), batch_no)
 
     return StreamJob(folder, offers, store_batch, manifest.read)
 
 
 def row_transformation(run: Run, raw: DataFrame, key: Sequence[str]) -> StreamJob[DataFrame]:
-    """Append each batch's model-ready rows, its rejected rows and its counts to tables of their own."""
-    folder, judged = run.path("streams/transform"), judge_rows(raw, run.settings.transform, key)
-
-    def outputs(rows: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "model_ready": kept_rows(rows),
-            "set_aside": rows_set_aside(rows, key),
-            "batch_counts": rows.agg(*outcome_counts()),
-        }
-
-    tables = {name: GrowingTable(run.spark, f"{folder}/{name}", rows.schema) for name, rows in outputs(judged).items()}
+    """Append each batch's model-ready and rejected rows to their tables, and write a record of its counts."""
+    folder, settings = run.path("streams/transform"), run.settings.transform
+    template = judge_rows(raw, settings, key)
+    ready = GrowingTable(run.spark, f"{folder}/model_ready", kept_rows(template).schema)
+    rejected = GrowingTable(run.spark, f"{folder}/set_aside", rows_set_aside(template, key).schema)
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            jobs = [partial(tables[name].write, rows, batch_no) for name, rows in outputs(batch).items()]
-            in_parallel(batch.sparkSession, jobs)
+        stores = [partial(table.write, load_no=batch_no) for table in (ready, rejected)]
+        counts = store_transformed(batch, settings, key, *stores)
+        write_json(run.spark, f"{folder}/batch_counts/{batch_no}.json", {"batch_no": batch_no, **counts})
 
-    return StreamJob(folder, judged, store_batch, lambda: tables["model_ready"].read().drop(LOAD_NO))
+    return StreamJob(folder, raw, store_batch, lambda: ready.read().drop(LOAD_NO))
 
 
 def daily_quality(run: Run, raw: DataFrame, received: str) -> StreamJob[DataFrame]:

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from plumbline.functions import neighbours
 from plumbline.housing import FEATURES
 from plumbline.operators import feature_scores
 from plumbline.operators.inputs import complete_inputs
@@ -96,3 +97,11 @@ def test_neighbour_information_of_home_sales(spark, tables):
     scores = dict(tuples(mutual_information_knn(spark, tables)))
     assert scores == pytest.approx(expected, abs=0.03 + 2 / math.sqrt(len(homes)))
     assert min(scores.values()) >= 0
+
+
+@pytest.mark.parametrize("size", [4, 15, 16, 17, 1000])
+def test_the_neighbour_search_within_a_strip_is_exact(size):
+    random = np.random.default_rng(size)
+    points = np.stack([random.integers(0, 3, size) + 1e-9 * random.random(size), random.lognormal(size=size).round(1)])
+    all_pairs = np.abs(points[:, :, None] - points[:, None, :]).max(axis=0)
+    assert (neighbours.neighbour_distances(points) == np.sort(all_pairs)[:, 3]).all()

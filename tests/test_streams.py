@@ -56,7 +56,7 @@ def test_rows_are_transformed_once(run, interrupted, odd_tables):
     assert_same(ready, run_sql(odd_tables, listings_sql.MODEL_READY_ROWS))
     rejected = run.open("streams/transform/set_aside").rows.drop("outcome", "load_no")
     assert_same(rejected, run_sql(odd_tables, listings_sql.REJECTED_ROWS))
-    batches = run.open("streams/transform/batch_counts").rows
+    batches = run.spark.read.json(run.path("streams/transform/batch_counts"), multiLine=True)
     expected = run_sql(odd_tables, listings_sql.OVERALL_RETENTION)
     assert batches.count() == 3
     assert tuples(batches.groupBy().sum(*expected.column_names[:4])) == tuples(expected.drop_columns("drop_rate"))
