@@ -14,6 +14,7 @@ from plumbline.errors import PlumblineError, SettingsError
 from plumbline.plans import business_review, data_stages, end_to_end, model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.settings import MODEL_NAMES, load_settings
+from plumbline.sources import files
 from plumbline.sources.csv_tables import read_csv, write_csv
 from plumbline.sources.offers import download, offers_at_urls, offers_in_folder
 from plumbline.sources.tables import open_parquet, write_table
@@ -24,6 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("plumbline").getOrCreate()
     try:
+        target = options.to_parquet or options.to_csv
+        if target and files.exists(spark, target):
+            raise SettingsError(f"{target} exists already; name a new path for the result.")
         result = options.command(spark, options)
         if options.to_parquet:
             write_table(result, options.to_parquet)
@@ -96,7 +100,7 @@ def _open_run(spark: SparkSession, options: argparse.Namespace) -> Run:
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     target = output.add_mutually_exclusive_group()
-    target.add_argument("--to-parquet", metavar="PATH", help="write the result here instead of showing it")
+    target.add_argument("--to-parquet", metavar="PATH", help="write the result to this new path instead of showing it")
     target.add_argument("--to-csv", metavar="PATH", help="the same as CSV")
 
     in_run = argparse.ArgumentParser(add_help=False, parents=[output])

@@ -7,6 +7,7 @@ weight. Here every tree is shrunk by the learning rate, and training waits sever
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from plumbline.models.trees import VECTOR, LevelMeans, laid_out_for_boosting
 from plumbline.operators.inputs import LABEL
 from plumbline.operators.splitting import TRAIN, split_by_key
-from plumbline.runtime import checkpoint, small_frame
+from plumbline.runtime import checkpoint, in_parallel, small_frame
 from plumbline.settings import BoostingSettings, Features
 
 _CURVE = "round_no int, train_rows bigint, validation_rows bigint, train_rmse double, validation_rmse double"
@@ -46,13 +47,18 @@ def learning_curve(
         seed=seed,
     )
 
-    errors = [_errors(rows)]
-    while len(errors) <= settings.rounds and not has_stalled([error for _, error in errors], settings.patience):
-        stepped = learner.fit(rows.where("trains")).transform(rows)
-        rows = stepped.selectExpr(VECTOR, "trains", f"residual - {settings.learning_rate!r}D * step AS residual")
+    errors: list[tuple[float, float]] = []
+    for round_no in range(settings.rounds + 1):
+        # The next tree is grown while this round is measured, and thrown away if the curve ends here.
+        jobs = [partial(_errors, rows), partial(learner.fit, rows.where("trains"))]
+        measured, tree = in_parallel(inputs.sparkSession, jobs)
+        errors.append(measured)
+        if round_no == settings.rounds or has_stalled([validation for _, validation in errors], settings.patience):
+            break
+        residual = f"residual - {settings.learning_rate!r}D * step AS residual"
+        rows = tree.transform(rows).selectExpr(VECTOR, "trains", residual)
         if len(errors) % _ROUNDS_PER_CHECKPOINT == 0:
             rows = checkpoint(rows)
-        errors.append(_errors(rows))
 
     best = min(range(len(errors)), key=lambda round_no: errors[round_no][1])
     curve = [(no, split.train_rows, split.test_rows, *pair, no == best) for no, pair in enumerate(errors)]
@@ -65,5 +71,6 @@ def has_stalled(errors: Sequence[float], patience: int) -> bool:
 
 
 def _errors(rows: DataFrame) -> tuple[float, float]:
+    """The root mean squared residual of the train rows and of the validation rows."""
     sides = [f"sqrt(avg(residual * residual) FILTER (WHERE {side}))" for side in ("trains", "NOT trains")]
     return tuple(rows.selectExpr(*sides).collect()[0])

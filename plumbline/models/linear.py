@@ -33,6 +33,7 @@ class LinearRegressor:
     def solve(
         cls, equations: NormalEquations, features: Features, penalty: float = 0.0, scale_levels: bool = True
     ) -> LinearRegressor:
+        """Minimise the sum of squared errors plus `penalty` times the sum of squared, scaled weights."""
         intercept, weights, iterations = equations.solve(penalty, scale_levels)
         width = len(features.numeric)
         level_weights: list[dict[str, float]] = [{} for _ in features.categorical]
@@ -48,19 +49,24 @@ class LinearRegressor:
         return dict(sorted(named.items()))
 
     def encoded_names(self, features: Features) -> list[str]:
+        """The names of the model's inputs."""
         return list(self.coefficients(features))
 
     def fits(self, features: Features) -> bool:
+        """Whether there are weights for just these features."""
         return (len(self.number_weights), len(self.level_weights)) == (len(features.numeric), len(features.categorical))
 
     def predict(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add `PREDICTION` to complete inputs."""
         return predict_with_each(inputs, features, [self], "0")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights as JSON, which keeps every digit."""
         files.write_json(spark, f"{folder}/weights.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearRegressor:
+        """Read what `save` wrote."""
         return cls(**files.read_json(spark, f"{folder}/weights.json", "model's weights"))
 
 

@@ -63,6 +63,7 @@ class Model:
         return self.predict(inputs).agg(*regression_metrics(LABEL, PREDICTION)).collect()[0].asDict()
 
     def contract(self) -> dict[str, Any]:
+        """The model's name, target and feature lists, as they are saved and cited in stage records."""
         return {
             "model_name": self.name,
             "target_column": self.features.target,

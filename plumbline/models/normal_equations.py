@@ -49,6 +49,7 @@ class NormalEquations:
 
     @property
     def rows(self) -> int:
+        """The number of training rows."""
         return round(self.dense_products[0, 0])
 
     def solve(self, penalty: float, scale_levels: bool) -> tuple[float, np.ndarray, int]:
@@ -63,8 +64,10 @@ class NormalEquations:
         mixed = self.level_sums[:, 1:] - np.outer(counts, means)
         width = len(means) - 1
 
-        variances = np.concatenate([np.diag(dense)[:width], counts * (rows - counts) / rows]) / rows
-        scale = np.divide(1, np.sqrt(np.abs(variances)), out=np.zeros_like(variances), where=variances > 0)
+        # A constant input gets the scale 0, and with it the weight 0.
+        spreads = np.where(np.diag(dense) > _NULL_VARIANCE * np.diag(self.dense_products)[1:], np.diag(dense), 0)
+        variances = np.concatenate([spreads[:width], counts * (rows - counts) / rows]) / rows
+        scale = np.divide(1, np.sqrt(variances), out=np.zeros_like(variances), where=variances > 0)
         if not scale_levels:
             scale[width:] = variances[width:] > 0
 
@@ -89,6 +92,7 @@ def choose_origin(inputs: DataFrame, features: Features) -> list[float] | None:
 
 
 def sums_schema(features: Features) -> str:
+    """The columns of a table of sums."""
     dense = ", ".join(f"{name} double" for name in _dense_columns(features))
     return f"model_no long, kind string, term string, partner string, {dense}"
 
@@ -106,6 +110,7 @@ def partial_sums(inputs: DataFrame, features: Features, origin: Sequence[float],
 
 
 def add_up(sums: DataFrame, features: Features) -> DataFrame:
+    """Merge sums from any tasks or batches that were taken around the same origin."""
     totals = [F.expr(f"sum({name}) AS {name}") for name in _dense_columns(features)]
     return sums.groupBy("model_no", "kind", "term", "partner").agg(*totals)
 

@@ -54,6 +54,7 @@ class LevelMeans:
 
     @classmethod
     def learn(cls, inputs: DataFrame, features: Features) -> LevelMeans:
+        """Take the means from complete, labelled inputs in one scan."""
         # The constant at position 0 gathers all rows.
         cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL)
         sums = cells.groupBy("position", "value").agg(F.count("*"), F.sum(LABEL))
@@ -68,6 +69,7 @@ class LevelMeans:
         return cls(train_rows, overall, by_level)
 
     def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add `VECTOR`: the numbers, then each category as the mean of its level."""
         means = [f"{name}_mean" for name in level_inputs(features)]
         for name, mean, values in zip(level_inputs(features), means, self.by_level):
             inputs = with_level_values(inputs, name, values, mean, "double").fillna(self.overall, [mean])
@@ -83,16 +85,20 @@ class TreeRegressor:
 
     @property
     def train_rows(self) -> int:
+        """The number of training rows."""
         return self.level_means.train_rows
 
     def encoded_names(self, features: Features) -> list[str]:
+        """The names of the model's inputs, one for each feature column."""
         return list(features.columns)
 
     def fits(self, features: Features) -> bool:
+        """Whether the trees were grown on just these features."""
         shape = (self.members[0].numFeatures, len(self.level_means.by_level))
         return shape == (len(features.columns), len(features.categorical))
 
     def predict(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add `PREDICTION` to complete inputs."""
         rows = self.level_means.with_vector(inputs, features)
         for member in self.members:
             rows = member.transform(rows)
@@ -101,6 +107,7 @@ class TreeRegressor:
         return rows.withColumn(PREDICTION, F.expr(f"({weighted}) / {sum(trees.values())}")).drop(VECTOR, *trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the members in MLlib's format, and the level means beside them."""
         in_parallel(spark, [partial(member.save, f"{folder}/member-{no}") for no, member in enumerate(self.members)])
         boosted = isinstance(self.members[0], GBTRegressionModel)
         record = {"boosted": boosted, "members": len(self.members), "level_means": asdict(self.level_means)}
@@ -108,6 +115,7 @@ class TreeRegressor:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeRegressor:
+        """Read what `save` wrote."""
         record = files.read_json(spark, f"{folder}/ensemble.json", "model's ensemble")
         kind = GBTRegressionModel if record["boosted"] else RandomForestRegressionModel
         members = in_parallel(spark, [partial(kind.load, f"{folder}/member-{no}") for no in range(record["members"])])
@@ -115,6 +123,7 @@ class TreeRegressor:
 
 
 def fit_forest(inputs: DataFrame, features: Features, settings: ForestSettings, seed: int) -> TreeRegressor:
+    """Grow a random forest on complete, labelled inputs."""
     means = LevelMeans.learn(inputs, features)
     return TreeRegressor(means, _grow_groves(means.with_vector(inputs, features), means.train_rows, settings, seed))
 
@@ -139,7 +148,7 @@ def fit_boosting(inputs: DataFrame, features: Features, settings: BoostingSettin
 
 def laid_out_for_boosting(vectors: DataFrame, rows: int) -> DataFrame:
     """Store `vectors` in as many partitions as keep the many short passes of boosting efficient."""
-    return checkpoint(vectors.repartition(task_count(vectors.sparkSession, rows, _SMALLEST_BOOSTING_TASK)))
+    return _laid_out(vectors, task_count(vectors.sparkSession, rows, _SMALLEST_BOOSTING_TASK))
 
 
 def forest_importances(inputs: DataFrame, features: Features, settings: ForestSettings, seed: int) -> DataFrame:
@@ -173,11 +182,16 @@ def _with_indicator_vector(inputs: DataFrame, level: str, slots: dict[str, int],
     return OneHotEncoder(inputCol="_slot", outputCol=name).fit(indexed).transform(indexed).drop("_slot")
 
 
+def _laid_out(vectors: DataFrame, tasks: int) -> DataFrame:
+    """MLlib draws its samples by row position, so rows are stored in a fixed order that a retry sees again."""
+    return checkpoint(vectors.repartition(tasks).sortWithinPartitions(*reversed(vectors.columns)))
+
+
 def _grow_groves(vectors: DataFrame, rows: int, settings: ForestSettings, seed: int) -> list:
-    # Bootstrap weights are drawn by row position, so the rows are stored first: a retry then sees the same order.
+    """Grow the forest's groves, as many at a time as keep the cores busy."""
     spark = vectors.sparkSession
     tasks = task_count(spark, rows, _SMALLEST_FOREST_TASK)
-    training = checkpoint(vectors.select(VECTOR, LABEL).repartition(tasks))
+    training = _laid_out(vectors.select(VECTOR, LABEL), tasks)
     sizes = [min(_GROVE_TREES, settings.trees - grown) for grown in range(0, settings.trees, _GROVE_TREES)]
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.digests import cells_digest
 from plumbline.functions.names import quoted
+from plumbline.operators.checks import ERROR_KINDS, breaks_check, cell_checks, may_break, needed_columns
 from plumbline.operators.columns import name_at
 from plumbline.operators.csv_files import RECORD_KEY, missing_columns, named_records, with_header
-from plumbline.operators.quality import ERROR_KINDS, breaks_check, cell_checks, may_break, needed_columns
 from plumbline.settings import QualityRules
 
 

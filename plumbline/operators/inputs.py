@@ -25,10 +25,12 @@ LABEL = "_label"
 
 
 def number_inputs(features: Features) -> list[str]:
+    """The columns that hold the numeric inputs, in the order of the features."""
     return [f"_number_{position}" for position in range(len(features.numeric))]
 
 
 def level_inputs(features: Features) -> list[str]:
+    """The columns that hold the categorical inputs, in the order of the features."""
     return [f"_level_{position}" for position in range(len(features.categorical))]
 
 
@@ -110,6 +112,7 @@ def input_entries(inputs: DataFrame, features: Features, *keep: str | Column) ->
 
 
 def is_number_entry(features: Features) -> Column:
+    """Whether an entry belongs to a numeric feature."""
     return F.col("position") < len(features.numeric)
 
 

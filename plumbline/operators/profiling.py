@@ -161,33 +161,40 @@ def top_by_each(rows: DataFrame, measures: Sequence[str], name: str, count: int)
     return top_rows(entered, [F.desc("score"), quoted(name)], count, by=["ranking"])
 
 
-def histogram(rows: DataFrame, value: str, by: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Per group, `bins` bins of equal width over its finite values, empty bins included.
 
     A value on an inner edge belongs to the upper bin and the maximum to the last. If all values are equal,
     the bins span half a unit to either side.
     """
-    values = rows.select(quoted(by), finite_or_null(value).alias("_value")).dropna()
+    groups = [quoted(name) for name in by]
+    values = rows.select(*groups, finite_or_null(value).alias("_value")).dropna()
     margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(quoted(by)).agg(
+    ranges = values.groupBy(groups).agg(
         (F.min("_value") - margin).alias("_low"), (F.max("_value") + margin).alias("_high")
     )
+    if by:
+        ranged = join_lookup(values, ranges, by, spread_by=["_value"])
+    else:
+        ends = ranges.first().asDict()
+        ranged = values.withColumns({name: F.lit(end).cast("double") for name, end in ends.items()})
+
     low, span = F.col("_low"), F.col("_high") - F.col("_low")
     bin_no = F.least(F.floor(F.try_divide(bins * (F.col("_value") - low), span)), F.lit(bins - 1)).cast("int")
-    group = [quoted(by), "_low", "_high"]
-    counts = join_lookup(values, ranges, [by], spread_by=["_value"]).groupBy(*group, bin_no.alias("_bin")).count()
-    filled = counts.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_bin", "count"))).alias("_bins"))
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        quoted(by),
+    counts = ranged.groupBy(*groups, "_low", "_high", bin_no.alias("_bin")).count()
+    by_bin = F.map_from_entries(F.collect_list(F.struct("_bin", "count")))
+    per_group = counts.groupBy(*groups, "_low", "_high").agg(by_bin.alias("_counts"))
+    return per_group.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        *groups,
         "bin_no",
         (low + F.col("bin_no") * span / bins).alias("lower_edge"),
         (low + (F.col("bin_no") + 1) * span / bins).alias("upper_edge"),
-        F.coalesce(F.try_element_at("_bins", F.col("bin_no")), F.lit(0)).alias("listings"),
+        F.coalesce(F.try_element_at("_counts", F.col("bin_no")), F.lit(0)).alias("listings"),
     )
 
 
 def plain_and_log_histograms(rows: DataFrame, value: str, bins: int) -> DataFrame:
     """Histograms of a skewed column and of its clipped logarithm, told apart by `measure`."""
     both = stack(rows.where(is_finite(value)), [column(value).cast("double"), clipped_log10(value)])
-    binned = histogram(both, "value", "position", bins)
+    binned = histogram(both, "value", bins, by=["position"])
     return binned.select(name_at([value, f"log10_{value}"]).alias("measure"), "*").drop("position")

@@ -1,94 +1,32 @@
-"""Data-quality rules on raw text rows: reports of all violations, a gate, and verdicts per row."""
+"""Validating raw text rows: the report of all violations, the gate behind it, and verdicts per row."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
-from plumbline.functions.cells import all_plain_numbers, is_blank, stripped, to_number, to_timestamp
-from plumbline.operators.columns import name_at, require_columns, stack, with_columns_once
+from plumbline.operators.checks import (
+    ERROR_KINDS,
+    WARNING_KINDS,
+    Check,
+    cell_checks,
+    doubtful_rows,
+    needed_columns,
+    violation_counts,
+    violations,
+)
+from plumbline.operators.columns import name_at, require_columns
 from plumbline.operators.duplicates import first_repeat, repeated_rows
-from plumbline.runtime import collect_at_most, small_frame
+from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame
 from plumbline.settings import QualityRules
 
-ERROR_KINDS = ("non_empty", "numeric", "datetime", "positive")
-WARNING_KINDS = ("warn_non_positive", "warn_constant")
+# The distinct checks of a rule table become one expression, so their number is checked against this.
 MAX_CHECKS = 10_000
 
 
-class Check(NamedTuple):
-    """One kind of rule applied to one column."""
-
-    kind: str
-    column: str
-    expected: str = ""
-
-
-def cell_checks(rules: QualityRules) -> list[Check]:
-    """The rules as single checks, in the order in which they decide: errors first, then warnings."""
-    listed = [Check(kind, name) for kind in (*ERROR_KINDS, "warn_non_positive") for name in getattr(rules, kind)]
-    return listed + [Check("warn_constant", name, expected) for name, expected in rules.warn_constant.items()]
-
-
-def needed_columns(rules: QualityRules) -> list[str]:
-    """The columns without which the rules cannot be applied. An absent constant only warns."""
-    checked = [check.column for check in cell_checks(rules) if check.kind != "warn_constant"]
-    return list(dict.fromkeys([*rules.required, *checked]))
-
-
-def may_break(rules: QualityRules, columns: Sequence[str]) -> Column:
-    """A quick test on a row with these `columns` that is true for every row that breaks a cell rule."""
-    positive = [*rules.positive, *rules.warn_non_positive]
-    doubts = [~all_plain_numbers(rules.numeric, positive)]
-    for check in cell_checks(rules):
-        if check.column not in columns:
-            doubts.append(F.lit(check.expected != ""))
-        elif check.kind in ("datetime", "warn_constant") or check.column not in (*rules.numeric, *positive):
-            doubts.append(_breaks(check.kind, check.column, F.lit(check.expected)))
-    return reduce(operator.or_, doubts)
-
-
-def breaks_check(checks: Sequence[Check]) -> Column:
-    """For cells stacked in the order of `checks`: whether `value` breaks the check at its `position`."""
-    expected = name_at([check.expected for check in checks])
-    verdict = F.lit(False)
-    for kind in reversed(dict.fromkeys(check.kind for check in checks)):
-        positions = ", ".join(str(position) for position, check in enumerate(checks) if check.kind == kind)
-        verdict = F.when(F.expr(f"position IN ({positions})"), _breaks(kind, "value", expected)).otherwise(verdict)
-    return verdict
-
-
-def violations(rows: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
-    """One row per broken check and row: its `key`, the check's `position`, and the cell as `value`."""
-    cells = [check.column if check.column in rows.columns else F.lit("") for check in checks]
-    return stack(rows, cells or [F.lit("")], key).where(breaks_check(checks))
-
-
-def with_kind_flags(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add `breaks_<kind>` for every kind of cell rule: whether the row breaks it in any column."""
-    require_columns(rows, needed_columns(rules), "table to check")
-    checks = cell_checks(rules)
-    absent = {check.column: F.lit("") for check in checks if check.column not in rows.columns}
-    flags = {
-        f"_broken_{position}": F.col("_doubtful") & _breaks(check.kind, check.column, F.lit(check.expected))
-        for position, check in enumerate(checks)
-    }
-
-    def any_broken(kind: str) -> Column:
-        of_kind = [F.col(name) for name, check in zip(flags, checks) if check.kind == kind]
-        return reduce(operator.or_, of_kind, F.lit(False)).eqNullSafe(True)
-
-    by_kind = {f"breaks_{kind}": any_broken(kind) for kind in (*ERROR_KINDS, *WARNING_KINDS)}
-    screened = with_columns_once(rows.withColumns(absent), {"_doubtful": may_break(rules, rows.columns)})
-    return with_columns_once(screened, flags).withColumns(by_kind).drop("_doubtful", *flags, *absent)
-
-
 def validation_report(rows: DataFrame, rules: QualityRules, key: str, compared: Sequence[str]) -> DataFrame:
     """One row per check, with its violations and the first of them by `key`.
 
@@ -97,17 +35,22 @@ def validation_report(rows: DataFrame, rules: QualityRules, key: str, compared:
     """
     require_columns(rows, needed_columns(rules), "table to validate")
     checks = cell_checks(rules)
-    listed = [("no_rows", None), ("duplicate", None), *((check.kind, check.column) for check in checks)]
+    listed = [Check("no_rows", None), Check("duplicate", None), *checks]
     catalogue = small_frame(
         rows.sparkSession,
-        [(no, *check, "warning" if check[0] in WARNING_KINDS else "error") for no, check in enumerate(listed, 1)],
+        [(check_no, check.kind, check.column, check.severity) for check_no, check in enumerate(listed, 1)],
         "check_no int, rule_kind string, column_name string, severity string",
     )
-    empty = rows.agg(F.lit(1).alias("check_no"), (F.count("*") == 0).cast("bigint").alias("violations"))
-    repeated = first_repeat(rows, key, compared).selectExpr("2 AS check_no", "repeats AS violations", "first_key")
-    doubtful = rows.where(may_break(rules, rows.columns))
-    cells = _violation_counts(doubtful, checks, key).withColumn("check_no", F.col("position") + 3)
-    found = cells.unionByName(empty, allowMissingColumns=True).unionByName(repeated, allowMissingColumns=True)
+    jobs = [
+        lambda: first_repeat(rows, key, compared),
+        lambda: checkpoint(violation_counts(doubtful_rows(rows, rules), checks, key)),
+    ]
+    repeats, cells = in_parallel(rows.sparkSession, jobs)
+    found = (
+        cells.selectExpr("position + 3 AS check_no", "violations", "first_key", "first_value")
+        .union(rows.selectExpr("1", "bigint(count(*) = 0)", "NULL", "NULL"))
+        .union(repeats.selectExpr("2", "repeats", "first_key", "NULL"))
+    )
 
     failing = F.when((F.col("severity") == "error") & (F.col("violations") > 0), F.col("check_no"))
     return catalogue.join(F.broadcast(found), "check_no", "left").select(
@@ -158,7 +101,7 @@ def apply_rule_table(rows: DataFrame, rule_table: DataFrame, key: str, columns:
         [(position, *check) for position, check in enumerate(checks)],
         "position int, rule_kind string, _column string, _expected string",
     )
-    found = _violation_counts(rows, checks, key).join(F.broadcast(catalogue), "position")
+    found = violation_counts(rows, checks, key).join(F.broadcast(catalogue), "position")
     broken = F.when(kind.isin(*WARNING_KINDS), "warning").otherwise("failed")
     return rules.join(F.broadcast(found), on, "left").select(
         *rule_table.columns,
@@ -177,8 +120,7 @@ def failing_rows(rows: DataFrame, rules: QualityRules, key: str, compared: Seque
     checks = [check for check in cell_checks(rules) if check.kind in ERROR_KINDS]
     checked_columns = [check.column for check in checks]
     repeats = repeated_rows(rows, key, compared).select(key, F.lit(-1).alias("position"))
-    doubtful = rows.where(may_break(rules, rows.columns))
-    faults = violations(doubtful, checks, key).unionByName(repeats, allowMissingColumns=True)
+    faults = violations(doubtful_rows(rows, rules), checks, key).unionByName(repeats, allowMissingColumns=True)
     per_row = faults.groupBy(key).agg(
         F.min("position").alias("first"),
         F.min_by("value", "position").alias("raw_value"),
@@ -191,29 +133,3 @@ def failing_rows(rows: DataFrame, rules: QualityRules, key: str, compared: Seque
         "raw_value",
         "bad_cells",
     )
-
-
-def _violation_counts(rows: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
-    """Per broken check: its `position`, `violations`, and the smallest key with its stripped cell."""
-    counts = violations(rows, checks, key).groupBy("position")
-    return counts.agg(
-        F.count("*").alias("violations"),
-        F.min(key).alias("first_key"),
-        F.min_by(stripped("value"), key).alias("first_value"),
-    )
-
-
-def _breaks(kind: str, cell: str, expected: Column) -> Column:
-    """True where the cell breaks a rule of this kind, otherwise false or null. NaN is never <= 0."""
-    match kind:
-        case "non_empty":
-            return is_blank(cell)
-        case "numeric":
-            return to_number(cell).isNull()
-        case "datetime":
-            return to_timestamp(cell).isNull()
-        case "positive" | "warn_non_positive":
-            return to_number(cell) <= 0
-        case "warn_constant":
-            return stripped(cell) != expected
-    raise ValueError(f"Unknown kind of rule: {kind}")

@@ -38,6 +38,7 @@ class Split(NamedTuple):
     test_rows: int
 
     def side(self, name: str) -> DataFrame:
+        """The train or the test rows, with their own columns only."""
         return self.rows.where(F.col("split_name") == name).drop("split_name")
 
 

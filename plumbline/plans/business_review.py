@@ -47,7 +47,7 @@ def review(run: Run) -> dict[str, DataFrame]:
         target_histograms=lambda: plain_and_log_histograms(ready, target, TARGET_BINS),
         target_by_category=lambda: segment_stats(by_category(ready, segments.category), segments.category, target),
         target_by_number=lambda: segment_stats(ready, segments.number, target),
-        error_histogram=lambda: histogram(errors, "signed_error", "model_name", ERROR_BINS),
+        error_histogram=lambda: histogram(errors, "signed_error", ERROR_BINS),
         worst_segments=lambda: worst_segments(errors, segments.category),
         largest_misses=lambda: largest_errors(errors, key).select(*map(quoted, shown)),
         prediction_range=lambda: joint_range(errors, *compared),
@@ -56,9 +56,9 @@ def review(run: Run) -> dict[str, DataFrame]:
 
 
 def run_errors(run: Run) -> DataFrame:
-    """The stored predictions of the run's model, with `model_name` and their errors."""
+    """The stored predictions of the run's model, with their errors."""
     target = run.settings.features.target
-    predictions = run.open(run.of_model(PREDICTIONS)).rows.withColumn("model_name", F.lit(run.settings.model.name))
+    predictions = run.open(run.of_model(PREDICTIONS)).rows
     return with_errors(predictions, f"actual_{target}", f"predicted_{target}")
 
 

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
 from plumbline.functions.names import quoted
+from plumbline.operators.checks import needed_columns
 from plumbline.operators.columns import require_columns
 from plumbline.operators.csv_files import named_records, skipped_files
 from plumbline.operators.file_quality import file_verdicts
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
-from plumbline.operators.quality import failing_rows, needed_columns, validation_report
+from plumbline.operators.quality import failing_rows, validation_report
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
 from plumbline.settings import TransformSettings
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
-from plumbline.sources.tables import StoredTable
+from plumbline.sources.tables import StoredTable, replacing
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ class Outcome(NamedTuple):
 
 
 def file_store(run: Run, inherited: DataFrame | None = None) -> FileStore:
+    """The store in which the run lands its files."""
     return FileStore(run.spark, run.path(STORE), inherited)
 
 
@@ -169,7 +171,7 @@ def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable
     sides = split_by_key(table.rows, key, settings.test_share, settings.seed)
     if not (sides.train_rows and sides.test_rows):
         raise DataError(f"A side of the split would be empty: {sides.train_rows} train, {sides.test_rows} test rows.")
-    sides.rows.write.mode("overwrite").partitionBy("split_name").parquet(run.path(SPLIT))
+    replacing(sides.rows, run.path(SPLIT)).partitionBy("split_name").parquet(run.path(SPLIT))
     reader = run.spark.read.schema(table.rows.schema)
     train, test = (StoredTable(path, reader.parquet(path)) for path in map(run.path, (TRAIN_TABLE, TEST_TABLE)))
     run.write_record(

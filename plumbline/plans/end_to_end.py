@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
+from plumbline.operators.checks import needed_columns
 from plumbline.operators.columns import require_columns
 from plumbline.operators.csv_files import RECORD_KEY
-from plumbline.operators.quality import enforce, needed_columns
+from plumbline.operators.quality import enforce
 from plumbline.operators.splitting import with_content_key
 from plumbline.plans import data_stages, model_stages
 from plumbline.plans.run import Run, record_file

@@ -56,9 +56,11 @@ class DeliveryTables:
         return self._ledger.read().withColumn("run_no", F.col(LOAD_NO).cast("int")).drop(LOAD_NO)
 
     def model_ready(self) -> DataFrame:
+        """The kept rows of all processed deliveries."""
         return self._ready.read(self._ledger.loads()).drop(LOAD_NO)
 
     def rejected(self) -> DataFrame:
+        """Their rejected rows, each with its reason."""
         return self._rejected.read(self._ledger.loads()).drop(LOAD_NO)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ class LatestMetrics:
             in_parallel(records.sparkSession, jobs)
 
     def read(self) -> DataFrame:
+        """One row per run and model."""
         return self._table.read()
 
     def set_aside(self) -> DataFrame:
+        """The records that no load could use, each once."""
         return self._refused.read().drop(LOAD_NO).distinct()

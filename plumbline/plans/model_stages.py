@@ -49,6 +49,7 @@ def train(run: Run, table: StoredTable, split_record: Mapping[str, Any] | None =
 
 
 def model_path(run: Run) -> str:
+    """The folder of the model that the run's settings name."""
     return run.path(run.of_model(MODELS))
 
 

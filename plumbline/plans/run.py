@@ -35,6 +35,7 @@ class Run:
         return replace(self, settings=with_overrides(self.settings, overrides))
 
     def path(self, name: str) -> str:
+        """Where the output of this name lies."""
         return f"{self.folder.rstrip('/')}/{name}"
 
     def of_model(self, name: str) -> str:
@@ -42,6 +43,7 @@ class Run:
         return f"{name}/{self.settings.model.name}"
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
+        """Store a table in place of the earlier one of this name."""
         return write_table(rows, self.path(name))
 
     def write_reports(self, topic: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -53,6 +55,7 @@ class Run:
         return dict(zip(builders, in_parallel(self.spark, [partial(build, name) for name in builders])))
 
     def open(self, name: str) -> StoredTable:
+        """A table that the run has stored."""
         return open_parquet(self.spark, self.path(name))
 
     def write_record(self, name: str, **fields: Any) -> dict[str, Any]:
@@ -62,9 +65,11 @@ class Run:
         return record
 
     def read_record(self, name: str) -> dict[str, Any]:
+        """The record of a stage, which must have run."""
         return files.read_json(self.spark, self.path(record_file(name)), f"{name} record")
 
     def has(self, name: str) -> bool:
+        """Whether the run has an output of this name."""
         return files.exists(self.spark, self.path(name))
 
     def require(self, *names: str) -> None:
@@ -75,4 +80,5 @@ class Run:
 
 
 def record_file(name: str) -> str:
+    """The output name of a stage's record."""
     return f"records/{name}.json"

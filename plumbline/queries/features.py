@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.housing import FEATURES, SETTINGS
 from plumbline.models.trees import forest_importances
-from plumbline.operators import encoding, feature_scores
+from plumbline.operators import encoding, feature_ranking, feature_scores, mutual_information
 from plumbline.operators.imputation import Fills, fill_gaps, learn_medians, learn_modes
 from plumbline.operators.inputs import all_inputs, complete_inputs, level_inputs, number_inputs
 from plumbline.operators.profiling import top_by_each
@@ -71,12 +71,13 @@ def f_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def mutual_information_binned(spark: SparkSession, folder: str) -> DataFrame:
     """Score each by its exact mutual information with the price over 16 bins of equal frequency."""
-    return feature_scores.binned_information(_complete_sales(spark, folder), FEATURES)
+    return mutual_information.binned_information(_complete_sales(spark, folder), FEATURES)
 
 
 def mutual_information_knn(spark: SparkSession, folder: str) -> DataFrame:
     """Score each by a nearest-neighbour estimate of that information, which needs no bins."""
-    return feature_scores.neighbour_information(_complete_sales(spark, folder), FEATURES, [KEY], SETTINGS.model.seed)
+    sold = _complete_sales(spark, folder)
+    return mutual_information.neighbour_information(sold, FEATURES, [KEY], SETTINGS.model.seed)
 
 
 def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +88,13 @@ def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_consensus_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Shortlist the 20 features that rank best on average by F statistic and binned information."""
-    scores = feature_scores.univariate_scores(_complete_sales(spark, folder), FEATURES)
-    return feature_scores.consensus_shortlist(scores)
+    scores = feature_ranking.univariate_scores(_complete_sales(spark, folder), FEATURES)
+    return feature_ranking.consensus_shortlist(scores)
 
 
 def top_features(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten best features by each of those two scores on its own."""
-    scores = feature_scores.univariate_scores(_complete_sales(spark, folder), FEATURES)
+    scores = feature_ranking.univariate_scores(_complete_sales(spark, folder), FEATURES)
     methods = scores.withColumnRenamed("f_score", "f_regression")
     ranked = top_by_each(methods, ["f_regression", "mutual_information"], "feature", 10)
     return ranked.selectExpr("ranking AS method", "place", "feature", "score")

@@ -41,7 +41,7 @@ def largest_misses(spark: SparkSession, folder: str) -> DataFrame:
 def error_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Bin each model's signed errors into 30 bins of equal width."""
     errors = checkpoint(_errors(spark, folder).select("model_name", "signed_error"))
-    return histogram(errors, "signed_error", "model_name", ERROR_BINS)
+    return histogram(errors, "signed_error", ERROR_BINS, by=["model_name"])
 
 
 def prediction_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,21 +11,25 @@ _TIME = rf"\d{{4}}-\d\d?-\d\d?{SPACE}+\d\d?:\d\d?:\d\d?"
 
 
 def strip(cell: str) -> str:
+    """The cell without white space at its ends, and empty for null."""
     return f"regexp_replace(coalesce({cell}, ''), '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def number(cell: str) -> str:
+    """The number in the cell, or null."""
     text = strip(cell)
     return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN try_cast(replace({text}, '_', '') AS DOUBLE) END"
 
 
 def time(cell: str) -> str:
+    """The timestamp in the cell, or null."""
     text = strip(cell)
     return f"""CASE WHEN regexp_full_match({text}, '{_TIME}') AND {text} NOT LIKE '0000%'
                     THEN try_strptime(regexp_replace({text}, '{SPACE}+', ' '), '%Y-%m-%d %H:%M:%S') END"""
 
 
 def finite(value: str) -> str:
+    """The value as a double, or null unless it is finite."""
     return f"CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END"
 
 
@@ -35,6 +39,7 @@ def each(names: Iterable[str], template: Callable[[str], str] = str, separator:
 
 
 def texts(names: Iterable[str]) -> str:
+    """The names as a list of text literals."""
     return ", ".join(f"'{name}'" for name in names)
 
 

@@ -59,10 +59,12 @@ class TransformSettings:
 
     @property
     def derived_columns(self) -> list[str]:
+        """The columns made from the compound column and the date."""
         return [*self.compound_parts, *self.date_parts]
 
     @property
     def output_columns(self) -> list[str]:
+        """The model-ready columns in their order, each once."""
         listed = dict.fromkeys([*self.numeric, *self.categorical, *self.derived_columns, self.target])
         return [name for name in listed if name not in self.drop]
 
@@ -98,6 +100,7 @@ class Features:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All feature columns, numeric ones first."""
         return (*self.numeric, *self.categorical)
 
 

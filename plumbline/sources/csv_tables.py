@@ -9,7 +9,7 @@ from plumbline.errors import ArtifactError
 from plumbline.functions.numbers import plain_text
 from plumbline.operators.columns import with_columns_once
 from plumbline.sources import files
-from plumbline.sources.tables import StoredTable
+from plumbline.sources.tables import StoredTable, replacing
 
 # Quotes are escaped by doubling them, and padding belongs to the cell.
 _DIALECT = {
@@ -41,6 +41,6 @@ def write_csv(rows: DataFrame, path: str) -> StoredTable:
     fractions = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     schema = StructType([StructField(name, StringType()) for name in rows.columns])
     texts = with_columns_once(rows, {name: plain_text(name) for name in fractions}).to(schema)
-    texts.write.options(**_DIALECT, lineSep="\n", emptyValue="").mode("overwrite").csv(path)
+    replacing(texts, path).options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
     reader = rows.sparkSession.read.options(**_DIALECT, lineSep="\n", multiLine=True)
     return StoredTable(path, reader.schema(schema).csv(path).fillna(""))

@@ -16,10 +16,17 @@ from plumbline.errors import ArtifactError
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder with nothing in it."""
+    file_system, location = _locate(spark, path)
+    return len(file_system.listStatus(location)) == 0
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in `folder` that match a glob pattern."""
     literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from plumbline.operators.ordering import latest_per_key
 from plumbline.runtime import small_frame
 from plumbline.sources import files
+from plumbline.sources.tables import replacing
 
 LOAD_NO = "load_no"
 
@@ -34,13 +35,13 @@ class GrowingTable:
         return sorted(int(mark.split("/")[-2].removeprefix(f"{LOAD_NO}=")) for mark in marks)
 
     def next_load(self) -> int:
+        """The number after the last complete load, and so that of a load which was stopped."""
         return max(self.loads(), default=0) + 1
 
     def write(self, rows: DataFrame, load_no: int, folders: Sequence[str] = ()) -> None:
         """Write one load, in subfolders by the columns named in `folders`."""
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-        writer = rows.write.options(**options).mode("overwrite").partitionBy(*folders)
-        writer.parquet(f"{self.path}/{LOAD_NO}={load_no}")
+        path = f"{self.path}/{LOAD_NO}={load_no}"
+        replacing(rows, path).partitionBy(*folders).parquet(path)
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all complete ones, each with its `load_no`."""
@@ -75,6 +76,7 @@ class KeyedTable:
             self._part("snapshots").write(self.read(), load_no)
 
     def read(self) -> DataFrame:
+        """The current rows, from the last snapshot and the upserts since."""
         snapshots, changes = self._part("snapshots"), self._part("changes")
         base = snapshots.loads()[-1:]
         later = [load_no for load_no in changes.loads() if not base or load_no > base[0]]

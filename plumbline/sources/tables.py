@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from plumbline.errors import ArtifactError
 from plumbline.functions.names import quoted
 from plumbline.sources import files
 
+# Whatever the cluster's defaults are, a finished write leaves its mark and replaces all partitions.
+_MARKED_AND_WHOLE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 class StoredTable(NamedTuple):
     """Rows together with the path they are read from, which stage records cite."""
@@ -33,10 +36,12 @@ class StoredTable(NamedTuple):
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table of this name lies in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def open_parquet(spark: SparkSession, path: str) -> StoredTable:
+    """The Parquet file or folder at `path`, which must exist."""
     if not files.exists(spark, path):
         raise ArtifactError(f"No table was found at {path}.")
     return StoredTable(path, spark.read.parquet(path))
@@ -48,10 +53,23 @@ def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of `open_table`."""
     return open_table(spark, folder, name).rows
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at `path`. Anything else that lies there is an error."""
+    spark = rows.sparkSession
+    if files.exists(spark, path) and not (files.is_empty_folder(spark, path) or _was_written_by_spark(spark, path)):
+        raise ArtifactError(f"{path} is not an earlier output and will not be replaced.")
+    return rows.write.mode("overwrite").options(**_MARKED_AND_WHOLE)
+
+
 def write_table(rows: DataFrame, path: str) -> StoredTable:
     """Write `rows` in place of any earlier table, and return the written table for later steps to read."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return StoredTable(path, rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+
+def _was_written_by_spark(spark: SparkSession, path: str) -> bool:
+    return any(files.exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary"))

@@ -13,11 +13,11 @@ from plumbline.functions import csv_text
 from plumbline.functions.cells import to_number, to_timestamp
 from plumbline.functions.digests import row_digest
 from plumbline.functions.numbers import is_finite
+from plumbline.operators.checks import ERROR_KINDS, WARNING_KINDS, needed_columns, with_kind_flags
 from plumbline.operators.columns import with_columns_once
 from plumbline.operators.csv_files import missing_columns, named_records, with_header
 from plumbline.operators.prepare import judge_rows, kept_rows, rows_set_aside
 from plumbline.operators.profiling import by_category
-from plumbline.operators.quality import ERROR_KINDS, WARNING_KINDS, needed_columns, with_kind_flags
 from plumbline.plans.data_stages import store_transformed
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel

@@ -5,7 +5,15 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from plumbline.functions.cells import WHITE_SPACE, first_word_and_rest, is_blank, stripped, to_number, to_timestamp
+from plumbline.functions.cells import (
+    WHITE_SPACE,
+    all_plain_numbers,
+    first_word_and_rest,
+    is_blank,
+    stripped,
+    to_number,
+    to_timestamp,
+)
 from plumbline.functions.numbers import clipped_log10, finite_or_null, plain_text, six_decimals
 from plumbline.runtime import small_frame
 from tests import brute_force
@@ -82,3 +90,11 @@ def test_missing_numbers_stay_missing(spark):
     numbers = [None, math.nan, -math.inf, -3.0]
     assert evaluate(spark, finite_or_null(NAME), numbers, "double") == [None, None, None, -3.0]
     assert evaluate(spark, clipped_log10(NAME), [None, -3.0, 0.5, 100.0], "double") == [None, 0.0, 0.0, 2.0]
+
+
+def test_the_row_screen_passes_nothing_that_a_cell_check_would_fault(spark):
+    cells = [*ODD_NUMBERS, *BLANKS, "1", "12.50", "0.0", "1,", ",1"]
+    pairs = small_frame(spark, [(a, b) for a in cells for b in cells], "a string, b string")
+    passed = {tuple(row) for row in pairs.where(all_plain_numbers(["a"], positive=["b"])).collect()}
+    assert ("0.0", "12.50") in passed
+    assert all(math.isfinite(brute_force.number(a)) and brute_force.number(b) > 0 for a, b in passed)

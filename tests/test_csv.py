@@ -52,6 +52,14 @@ def test_an_export_replaces_the_one_before_and_is_ordinary_csv(spark, tmp_path):
     assert [part.read_text() for part in Path(path).glob("*.csv")] == ['price,city,year\n10000000," a""",\n']
 
 
+def test_an_export_never_replaces_what_is_no_earlier_output(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ArtifactError, match="will not be replaced"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_table_is_read_as_text_and_typed_from_all_its_cells(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('whole,gappy,real,word,none\n 1,2,1_0,"say ""hi""\nagain",\n-3,,.5,4,\n')

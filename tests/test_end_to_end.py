@@ -156,7 +156,9 @@ def test_the_command_line_runs_any_flat_table_from_its_settings(spark, tmp_path)
     assert cli.main(["review", *common, "business"]) == 0
 
 
-def test_the_command_line_runs_ready_made_jobs(spark, small_tables, capsys):
+def test_the_command_line_runs_ready_made_jobs(spark, small_tables, tmp_path, capsys):
     assert cli.main(["job", "statistics.price_by_bedrooms", small_tables]) == 0
     assert "median_price" in capsys.readouterr().out
     assert cli.main(["job", "statistics.nothing", small_tables]) == 1
+    assert cli.main(["job", "statistics.price_by_bedrooms", small_tables, "--to-csv", str(tmp_path)]) == 1
+    assert "exists already" in capsys.readouterr().err

@@ -7,7 +7,7 @@ import pytest
 
 from plumbline.functions import neighbours
 from plumbline.housing import FEATURES
-from plumbline.operators import feature_scores
+from plumbline.operators import feature_ranking, feature_scores, mutual_information
 from plumbline.operators.inputs import complete_inputs
 from plumbline.queries.features import mutual_information_knn
 from plumbline.runtime import small_frame
@@ -23,7 +23,7 @@ def inputs_of(spark, y, kind=None, **numbers):
 
 
 def neighbour_scores(inputs, features) -> dict[str, float]:
-    return dict(tuples(feature_scores.neighbour_information(inputs, features, ["id"], seed=42)))
+    return dict(tuples(mutual_information.neighbour_information(inputs, features, ["id"], seed=42)))
 
 
 def test_f_scores_of_perfect_and_constant_features(spark):
@@ -45,7 +45,7 @@ def test_a_table_that_tells_nothing_scores_zero(spark, y):
 def test_binned_information_sees_only_the_order_of_values(spark, either_size):
     x = np.arange(320.0)
     inputs = inputs_of(spark, x**3, same=x, bent=np.exp(x / 50), halves=x // 160, mostly_zero=np.maximum(x, 300))
-    scores = {name: rest for name, *rest in tuples(feature_scores.binned_information(*inputs))}
+    scores = {name: rest for name, *rest in tuples(mutual_information.binned_information(*inputs))}
     assert scores["same"] == scores["bent"] == [16, pytest.approx(math.log(16))]
     assert scores["halves"] == [2, pytest.approx(math.log(2))]
     assert scores["mostly_zero"][0] == 2
@@ -54,14 +54,14 @@ def test_binned_information_sees_only_the_order_of_values(spark, either_size):
 def test_equal_scores_share_a_rank_and_absent_ones_count_as_zero(spark):
     f = small_frame(spark, [("a", 9.0), ("b", 9.0), ("c", 1.0)], "feature string, f_score double")
     information = small_frame(spark, [("c", 0.5), ("d", 0.2)], "feature string, mutual_information double")
-    shortlist = feature_scores.consensus_shortlist(feature_scores.merge_scores(f, information), count=3)
+    shortlist = feature_ranking.consensus_shortlist(feature_ranking.merge_scores(f, information), count=3)
     ranks = shortlist.select("place", "feature", "f_rank", "information_rank")
     assert tuples(ranks) == [(1, "a", 1, 3), (2, "b", 1, 3), (3, "c", 3, 1)]
 
 
 def test_neighbour_information_of_gaussians_is_the_known_one(spark, monkeypatch, either_size):
-    monkeypatch.setattr(feature_scores, "STRIP_ROWS", 250)
-    monkeypatch.setattr(feature_scores, "DISTRIBUTION_KNOTS", 200)
+    monkeypatch.setattr(mutual_information, "STRIP_ROWS", 250)
+    monkeypatch.setattr(mutual_information, "DISTRIBUTION_KNOTS", 200)
     y, noise = np.random.default_rng(1).standard_normal((2, 3000))
     scores = neighbour_scores(*inputs_of(spark, y, np.where(y > 0, "up", ""), close=0.9 * y + math.sqrt(0.19) * noise))
     assert scores == pytest.approx({"close": -math.log(0.19) / 2, "kind_up": math.log(2)}, abs=0.05)
@@ -69,7 +69,7 @@ def test_neighbour_information_of_gaussians_is_the_known_one(spark, monkeypatch,
 
 @pytest.mark.parametrize("copies", ["none", "every row", "one row"])
 def test_strips_give_the_estimate_of_the_whole_table(spark, monkeypatch, copies):
-    monkeypatch.setattr(feature_scores, "STRIP_ROWS", 400)
+    monkeypatch.setattr(mutual_information, "STRIP_ROWS", 400)
     random = np.random.default_rng(2)
     x, coarse = random.standard_normal(4000), random.integers(0, 5, 4000)
     kind = random.choice(3, 4000, p=[0.6, 0.39, 0.01])

@@ -38,7 +38,7 @@ def test_columns_with_few_or_no_values_are_described(spark):
 
 def test_histogram_edges(spark, either_size):
     values = [("wide", value) for value in (0.0, 1.0, 1.0, 4.0, None)] + [("flat", 7.0)]
-    bins = histogram(small_frame(spark, values, "name string, x double"), "x", "name", bins=4).drop("upper_edge")
+    bins = histogram(small_frame(spark, values, "name string, x double"), "x", 4, by=["name"]).drop("upper_edge")
     assert [row[2:] for row in tuples(bins)] == [(6.5, 0), (6.75, 0), (7, 1), (7.25, 0), (0, 1), (1, 2), (2, 0), (3, 1)]
 
 

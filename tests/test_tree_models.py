@@ -1,6 +1,6 @@
 """Tree models have no fixed values, so they are held to their laws and to their accuracy on held-out rows.
 
-The ensembles here are small ones, set through the same settings that a user would change.
+Most ensembles here are small ones, set through the same settings that a user would change.
 """
 
 import numpy as np
@@ -14,6 +14,7 @@ from plumbline.models.model import Model, fit_model
 from plumbline.operators.inputs import complete_inputs
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
+from plumbline.queries import features, training
 from plumbline.runtime import small_frame
 from plumbline.settings import BOOSTING, FOREST, LINEAR, MODEL_NAMES, RIDGE, BoostingSettings, with_overrides
 from plumbline.sources.tables import open_table, read_table
@@ -37,8 +38,8 @@ def sold(spark, odd_tables):
 @pytest.fixture(scope="module")
 def reviewed(spark, small_tables, tmp_path_factory):
     run = Run(spark, str(tmp_path_factory.mktemp("review")), SMALL)
-    training, holdout = (open_table(spark, small_tables, name) for name in ("sold_homes", "holdout_homes"))
-    return run, model_selection.review(run, training, holdout, ["home_id"])
+    sold, holdout = (open_table(spark, small_tables, name) for name in ("sold_homes", "holdout_homes"))
+    return run, model_selection.review(run, sold, holdout, ["home_id"])
 
 
 @pytest.mark.parametrize("name", [FOREST, BOOSTING])
@@ -133,3 +134,25 @@ def test_a_challenger_must_win_twice_to_be_recommended(spark, holdout_rmse, winn
     others = ["evaluated_row_count", "mae", "r2", "mae_place", "rmse_place", "r2_place"]
     comparison = models.drop("cv_rmse_mean", "place").withColumns(dict.fromkeys(others, F.lit(0)))
     assert model_selection.recommend(ranking, comparison).where("is_recommended").first().model_name == winner
+
+
+@pytest.mark.parametrize("job", [training.random_forest_predictions, training.gradient_boosting_predictions])
+def test_a_full_size_challenger_prices_every_complete_home_well(spark, small_tables, job):
+    sold, held_out = (brute_force.complete(read_rows(small_tables, name)) for name in ("sold_homes", "holdout_homes"))
+    ids, actual, predicted = map(np.array, zip(*tuples(job(spark, small_tables))))
+    assert list(zip(ids, actual)) == sorted((row["home_id"], row["price"]) for row in held_out)
+    mean = np.mean([row["price"] for row in sold])
+    assert np.abs(predicted - actual).mean() <= 0.8 * np.abs(mean - actual).mean()
+
+
+def test_the_full_size_forest_gives_a_constant_no_importance(spark, odd_tables):
+    shares = dict(tuples(features.forest_importance(spark, odd_tables).drop("place")))
+    assert shares["waterfront"] == 0 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_the_full_size_learning_curve_falls(spark, small_tables):
+    curve = dicts(training.boosting_early_stopping(spark, small_tables).orderBy("round_no"))
+    train_errors, errors = ([row[name] for row in curve] for name in ("train_rmse", "validation_rmse"))
+    assert train_errors == sorted(train_errors, reverse=True)
+    assert train_errors[-1] < 0.9 * train_errors[0] < train_errors[1]
+    assert len(curve) == 101 or min(errors[-10:]) >= errors[-11]
