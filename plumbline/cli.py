@@ -5,20 +5,29 @@ from __future__ import annotations
 import argparse
 import importlib
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import housing
 from plumbline.errors import PlumblineError, SettingsError
-from plumbline.plans import business_review, data_stages, end_to_end, model_selection, model_stages
+from plumbline.operators import history
+from plumbline.plans import business_review, data_stages, end_to_end, exploration, model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.settings import MODEL_NAMES, load_settings
 from plumbline.sources import files
 from plumbline.sources.csv_tables import read_csv, write_csv
 from plumbline.sources.offers import download, offers_at_urls, offers_in_folder
+from plumbline.sources.run_records import read_run_records
 from plumbline.sources.tables import open_parquet, write_table
 
+_HISTORY_REPORTS = {
+    "metrics": history.metrics_records,
+    "health": history.health,
+    "readiness": history.readiness,
+    "winners": history.winners_per_run,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show or store its result, and return the exit code."""
@@ -81,6 +90,18 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return model_selection.review(run, train, test, run.read_record("transform")["key_columns"])["recommendation"]
 
 
+def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take a first look at a raw CSV table, before any rule is enforced."""
+    run = _open_run(spark, options)
+    raw = data_stages.load_csv_table(run, options.csv, line_breaks=options.line_breaks)
+    return exploration.explore(run, raw.rows, data_stages.CONTENT_KEY)["columns"].orderBy("column_no")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report on all runs in a folder."""
+    return _HISTORY_REPORTS[options.report](read_run_records(spark, options.runs)).orderBy("run_id")
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made job, such as listings.top_cities, on a folder of home-sales tables."""
     module, _, function = options.name.partition(".")
@@ -112,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: object, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[parent], help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -135,6 +156,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("review", _review, in_run).add_argument("topic", choices=["business", "models"])
 
+    add("explore", _explore, in_run).add_argument("--csv", metavar="PATH", required=True)
+
+    past = add("history", _history, output)
+    past.add_argument("runs", help="the folder that holds the run folders")
+    past.add_argument("report", choices=_HISTORY_REPORTS)
+
     job = add("job", _job, output)
     job.add_argument("name")
     job.add_argument("tables")

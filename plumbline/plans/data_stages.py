@@ -19,18 +19,27 @@ from plumbline.operators.file_quality import file_verdicts
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
 from plumbline.operators.quality import failing_rows, validation_report
-from plumbline.operators.splitting import TEST, TRAIN, split_by_key
+from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
 from plumbline.settings import TransformSettings
+from plumbline.sources.csv_tables import read_csv
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
 from plumbline.sources.tables import StoredTable, replacing
 
 log = logging.getLogger(__name__)
 
-STORE, RAW, READY, SPLIT = "store", "raw", "model_ready", "split"
-INGEST_REPORT, REJECTED_ROWS = "reports/ingest", "set_aside/transform"
-TRAIN_TABLE, TEST_TABLE = (f"{SPLIT}/split_name={side}" for side in (TRAIN, TEST))
+# The names of outputs within a run's folder.
+STORE = "store"
+INGEST_REPORT = "reports/ingest"
+RAW = "raw"
+READY = "model_ready"
+REJECTED_ROWS = "set_aside/transform"
+SPLIT = "split"
+TRAIN_TABLE = f"{SPLIT}/split_name={TRAIN}"
+TEST_TABLE = f"{SPLIT}/split_name={TEST}"
+
+CONTENT_KEY = "row_key"
 
 Store = Callable[[DataFrame], object]
 
@@ -65,6 +74,13 @@ def load_records(run: Run, files: DataFrame) -> StoredTable:
     return in_parallel(run.spark, jobs)[0]
 
 
+def load_csv_table(run: Run, path: str, *, line_breaks: bool = False) -> StoredTable:
+    """Write a CSV table of any size as the raw table. Its rows have no ids, so each gets a `CONTENT_KEY`."""
+    texts = read_csv(run.spark, path, line_breaks=line_breaks).rows
+    require_columns(texts, needed_columns(run.settings.rules), "CSV table")
+    return run.write(RAW, with_content_key(texts, CONTENT_KEY))
+
+
 def validate_files(run: Run, files: DataFrame) -> tuple[Outcome, StoredTable]:
     """Pass or fail each file. Return the verdicts, and the raw table with the records of the passing files only."""
     verdicts = run.write("reports/file_verdicts", file_verdicts(files, run.settings.rules))

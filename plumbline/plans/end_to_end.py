@@ -13,22 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
-from plumbline.operators.checks import needed_columns
-from plumbline.operators.columns import require_columns
 from plumbline.operators.csv_files import RECORD_KEY
 from plumbline.operators.quality import enforce
-from plumbline.operators.splitting import with_content_key
 from plumbline.plans import data_stages, model_stages
 from plumbline.plans.run import Run, record_file
 from plumbline.runtime import small_frame
 from plumbline.sources import files
-from plumbline.sources.csv_tables import read_csv
 from plumbline.sources.landing import Fetch
 from plumbline.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
-CONTENT_KEY = "row_key"
 RUN_STAGES = ("ingest", "validate", "quarantine", "transform", "split")
 MODEL_STAGES = ("training", "evaluation", "scoring")
 
@@ -53,13 +48,11 @@ def run_from_table(run: Run, raw: StoredTable, key: Sequence[str]) -> None:
 
 def run_from_csv(run: Run, path: str, *, line_breaks: bool = False) -> None:
     """The same for one CSV table of any size, which is validated as a whole: its first error stops the job."""
-    texts = read_csv(run.spark, path, line_breaks=line_breaks).rows
-    require_columns(texts, needed_columns(run.settings.rules), "CSV table")
-    raw = run.write(data_stages.RAW, with_content_key(texts, CONTENT_KEY))
-    report = data_stages.validate_rows(run, raw, CONTENT_KEY, compared=texts.columns)
+    raw, key = data_stages.load_csv_table(run, path, line_breaks=line_breaks), data_stages.CONTENT_KEY
+    report = data_stages.validate_rows(run, raw, key, compared=raw.rows.drop(key).columns)
     for warning in enforce(report.rows):
         log.warning(warning)
-    run_from_table(run, raw, [CONTENT_KEY])
+    run_from_table(run, raw, [key])
 
 
 def prepare_files(run: Run, offers: DataFrame, fetch: Fetch | None = None) -> StoredTable:

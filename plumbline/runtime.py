@@ -56,7 +56,8 @@ def new_work_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to `rows` can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

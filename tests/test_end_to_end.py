@@ -9,13 +9,15 @@ import pytest
 
 from plumbline import cli
 from plumbline.errors import ArtifactError, DataError
-from plumbline.housing import RAW_NUMBERS
+from plumbline.housing import FEATURES, RAW_NUMBERS
+from plumbline.operators import history
 from plumbline.plans import business_review, data_stages, end_to_end
 from plumbline.queries import files, files_sql, listings_sql, reviews
+from plumbline.sources.run_records import read_run_records
 from plumbline.sources.tables import open_table, read_table
 from tests.brute_force import DenseLinear, complete, in_hash_order, number
 from tests.odd_data import csv_text, listing
-from tests.support import dicts, keyed, only, read_rows, run_sql
+from tests.support import dicts, keyed, only, read_rows, run_sql, tuples
 
 
 def split_and_fit(rows: list[dict], *key: str) -> tuple[DenseLinear, list[dict]]:
@@ -133,6 +135,15 @@ def test_the_command_line_runs_from_a_folder_of_files(spark, tmp_path, capsys):
     assert cli.main(["train", folder, "--model", "ridge"]) == 0
     assert {"ridge", "linear_regression"} <= set(capsys.readouterr().out.replace("|", " ").split())
 
+    records = read_run_records(spark, str(tmp_path))
+    models = [("run", "linear_regression"), ("run", "ridge")]
+    assert tuples(history.health(records).dropna().select(*history.MODEL, "train_row_count", "test_row_count")) == [
+        (*model, 32, 8) for model in models
+    ]
+    assert tuples(history.artifact_status(records, FEATURES.columns)) == [(*model, "ok", None) for model in models]
+    assert cli.main(["history", str(tmp_path), "readiness"]) == 0
+    assert "street, country, statezip, date" in capsys.readouterr().out
+
 
 def test_the_command_line_runs_any_flat_table_from_its_settings(spark, tmp_path):
     (tmp_path / "settings.yaml").write_text(
@@ -149,6 +160,7 @@ def test_the_command_line_runs_any_flat_table_from_its_settings(spark, tmp_path)
     (tmp_path / "rents.csv").write_text("\n".join(["when,rent,area m2,kind,place", *rows]))
     (tmp_path / "new.csv").write_text("kind,area m2\nb,55.5\n")
     common = [str(tmp_path / "run"), "--settings", str(tmp_path / "settings.yaml")]
+    assert cli.main(["explore", *common, "--csv", str(tmp_path / "rents.csv")]) == 0
     assert cli.main(["run", *common, "--csv", str(tmp_path / "rents.csv")]) == 0
     assert cli.main(["score", *common, "--csv", str(tmp_path / "new.csv"), "--to-csv", str(tmp_path / "priced")]) == 0
     (priced,) = (tmp_path / "priced").glob("*.csv")

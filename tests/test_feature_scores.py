@@ -51,7 +51,10 @@ def test_binned_information_sees_only_the_order_of_values(spark, either_size):
     assert scores["mostly_zero"][0] == 2
 
 
-def test_equal_scores_share_a_rank_and_absent_ones_count_as_zero(spark):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_equal_scores_share_a_rank_and_absent_ones_count_as_zero(spark, adaptive):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     f = small_frame(spark, [("a", 9.0), ("b", 9.0), ("c", 1.0)], "feature string, f_score double")
     information = small_frame(spark, [("c", 0.5), ("d", 0.2)], "feature string, mutual_information double")
     shortlist = feature_ranking.consensus_shortlist(feature_ranking.merge_scores(f, information), count=3)
