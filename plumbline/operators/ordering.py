@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import quoted
+from plumbline.operators.lookup import join_lookup
 from plumbline.runtime import checkpoint
 
 # The most rows that one task is asked to order.
@@ -33,12 +34,16 @@ def with_running_total(
 
     # Range borders come from a sample, so the slices are stored before they are read twice.
     ranged = rows.repartitionByRange(slices, *groups, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.struct(*groups, F.spark_partition_id().alias("_no"))))
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_sum"), F.count("*").alias("_rows"))
-    offsets = subtotals.withColumns(_totals(F.col("_sum"), F.col("_rows"), groups, ["_slice._no"]))
-    inside = _totals(amount, F.lit(1), ["_slice"], order)["before"]
-    joined = sliced.join(offsets.select("_slice", "before", "total", "members"), "_slice")
-    return joined.withColumn("before", F.col("before") + inside).drop("_slice")
+    offsets = subtotals.withColumns(_totals(F.col("_sum"), F.col("_rows"), groups, ["_slice"]))
+    within_slice = _totals(amount, F.lit(1), ["_slice", *groups], order)["before"]
+    summed = sliced.repartitionById(slices, "_slice").withColumn("_within", within_slice)
+
+    # As a struct, the join key also matches a group whose name is null.
+    part = F.struct("_slice", *groups).alias("_part")
+    joined = join_lookup(summed.select("*", part), offsets.select(part, "before", "total", "members"), ["_part"])
+    return joined.withColumn("before", F.col("before") + F.col("_within")).drop("_part", "_slice", "_within")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int, by: Sequence[str] = ()) -> DataFrame:
