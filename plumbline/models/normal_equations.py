@@ -22,7 +22,7 @@ from plumbline.errors import DataError, TooFewRowsError
 from plumbline.functions.products import design_sums, typical_value
 from plumbline.operators.encoding import MAX_LEVELS
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
-from plumbline.runtime import checkpoint, collect_at_most
+from plumbline.runtime import checkpoint
 from plumbline.settings import Features
 
 # Up to this many rows of sums are fetched. Beyond it, the counts of level pairs stay on the cluster.
@@ -38,7 +38,13 @@ Product = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class NormalEquations:
-    """The sums of one training set. Its dense columns are a constant 1, the numbers and the label."""
+    """The sums of one training set.
+
+    Its dense columns are a constant 1, then the numbers and the label less their `origin`. `dense_products` sums
+    their products over all rows, and `level_sums` sums them over the rows of each of `levels`, which are given by
+    feature position and text. `times_pair_counts` multiplies a vector by how often two levels occur together;
+    it runs a Spark job unless the equations are `local`.
+    """
 
     origin: Sequence[float]
     levels: Sequence[tuple[int, str]]
@@ -117,32 +123,35 @@ def add_up(sums: DataFrame, features: Features) -> DataFrame:
 
 def gather(sums: DataFrame, features: Features, origin: Sequence[float], models: int = 1) -> list[NormalEquations]:
     """Turn added-up sums into the equations of each model. A model with fewer than two rows is an error."""
-    fetched = sums.limit(MAX_FETCHED_SUMS + 1).toArrow()
-    local = fetched.num_rows <= MAX_FETCHED_SUMS
-    if not local:
-        sums = checkpoint(sums)
-        fetched = collect_at_most(sums.where("kind != 'pair'"), MAX_LEVELS, "levels to fit")
-    dense = _dense_columns(features)
-
-    def equations_of(model_no: int) -> NormalEquations:
-        numbers, levels, pairs = (
-            fetched.filter((pc.field("model_no") == model_no) & (pc.field("kind") == kind)).sort_by("term")
-            for kind in ("number", "level", "pair")
-        )
-        if not numbers.num_rows:
-            raise TooFewRowsError
-        products = _matrix(numbers.take(pc.index_in(pa.array(dense), numbers["term"])), dense)
-        if products[0, 0] < 2:
-            raise TooFewRowsError
-        if not np.isfinite(products).all():
-            raise DataError("The training rows hold numbers too large to be squared.")
-        terms = levels["term"]
-        parts = [term.split(":", 1) for term in terms.to_pylist()]
-        times = _fetched_pairs(pairs, terms) if local else _stored_pairs(sums.where(f"model_no = {model_no}"), terms)
-        named = [(int(position), level) for position, level in parts]
-        return NormalEquations(origin, named, products, _matrix(levels, dense), times, local)
-
-    return [equations_of(model_no) for model_no in range(models)]
+    fetched, stored = sums.limit(MAX_FETCHED_SUMS + 1).toArrow(), None
+    if fetched.num_rows > MAX_FETCHED_SUMS:
+        stored = checkpoint(sums)
+        without_pairs = stored.where("kind != 'pair'")
+        if without_pairs.count() > MAX_LEVELS:
+            raise DataError(f"There are more than {MAX_LEVELS:,} levels to fit.")
+        fetched = without_pairs.toArrow()
+    return [_equations(model_no, fetched, stored, features, origin) for model_no in range(models)]
+
+
+def _equations(
+    model_no: int, fetched: pa.Table, stored: DataFrame | None, features: Features, origin: Sequence[float]
+) -> NormalEquations:
+    """One model's equations. The counts of level pairs are among the `fetched` sums unless they are `stored`."""
+    own, dense = fetched.filter(pc.field("model_no") == model_no).sort_by("term"), _dense_columns(features)
+    numbers, levels, pairs = (own.filter(pc.equal(own["kind"], kind)) for kind in ("number", "level", "pair"))
+    products = _matrix(numbers.take(pc.index_in(pa.array(dense), numbers["term"])), dense)
+    if not numbers.num_rows or products[0, 0] < 2:
+        raise TooFewRowsError
+    if not np.isfinite(products).all():
+        raise DataError("The training rows hold numbers too large to be squared.")
+
+    terms = levels["term"]
+    named = [(int(position), level) for position, level in (term.split(":", 1) for term in terms.to_pylist())]
+    if stored is None:
+        times_pair_counts = _fetched_pairs(pairs, terms)
+    else:
+        times_pair_counts = _stored_pairs(stored.where(F.col("model_no") == model_no), terms)
+    return NormalEquations(origin, named, products, _matrix(levels, dense), times_pair_counts, local=stored is None)
 
 
 def _dense_columns(features: Features) -> list[str]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from plumbline.errors import TooFewRowsError
 from plumbline.models.linear import PREDICTION
 from plumbline.operators.columns import stack
-from plumbline.operators.encoding import MAX_LEVELS, learn_levels, with_level_values
+from plumbline.operators.encoding import MAX_LEVELS, indicator_levels, with_level_values
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
 from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame, task_count
 from plumbline.settings import BoostingSettings, Features, ForestSettings
@@ -58,7 +58,7 @@ class LevelMeans:
         # The constant at position 0 gathers all rows.
         cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL)
         sums = cells.groupBy("position", "value").agg(F.count("*"), F.sum(LABEL))
-        groups = sorted(zip(*collect_at_most(sums, MAX_LEVELS, "levels to encode").to_pydict().values()))
+        groups = sorted(collect_at_most(sums, MAX_LEVELS, "levels to encode"))
         train_rows, total = groups[0][2:] if groups else (0, 0.0)
         if train_rows < 2:
             raise TooFewRowsError
@@ -157,8 +157,8 @@ def forest_importances(inputs: DataFrame, features: Features, settings: ForestSe
     An importance is the feature's share of a tree's reduction in squared error, averaged over the trees.
     """
     names, parts, vectors = list(features.numeric), number_inputs(features), inputs
-    for source, name, counts in zip(features.categorical, level_inputs(features), learn_levels(inputs, features)):
-        slots = {level: slot for slot, level in enumerate(filter(None, counts))}
+    for source, name, levels in zip(features.categorical, level_inputs(features), indicator_levels(inputs, features)):
+        slots = {level: slot for slot, level in enumerate(levels)}
         if slots:
             names += [f"{source}_{level}" for level in slots]
             parts.append(f"{name}_indicators")

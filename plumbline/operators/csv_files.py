@@ -56,8 +56,8 @@ def named_records(
 ) -> DataFrame:
     """The data records of the files that have all `required` columns, with cells taken by header name.
 
-    If a name repeats, its last column counts. A cell that a record or header lacks is null. `shape` tells
-    whether the record is 'short', 'long' or 'ok' for its header. `extras` may use `cells` and `width`.
+    If a name repeats, its last column counts. A cell that a record or header lacks is null. The
+    `extras`, which come before the cells, may use a record's `cells` and its header's `width`.
     """
     names = [*required, *optional]
     width = F.size("header")
@@ -68,15 +68,20 @@ def named_records(
 
     usable = with_header(files).where(F.size(missing_columns(required)) == 0)
     located = usable.withColumns({"width": width, "positions": F.transform(F.lit(names), last_position)})
-    surplus = F.size("cells") - F.col("width")
     return data_records(located, "width", "positions").select(
         *RECORD_KEY,
-        F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),
-        *(F.expr(f"get(cells, get(positions, {index}))").alias(name) for index, name in enumerate(names)),
         *extras,
+        *(F.expr(f"get(cells, get(positions, {index}))").alias(name) for index, name in enumerate(names)),
     )
 
 
+def shaped_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """`named_records` with `shape`, which tells whether a record is 'short', 'long' or 'ok' for its header."""
+    surplus = F.size("cells") - F.col("width")
+    shape = F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok")
+    return named_records(files, required, extras=[shape.alias("shape")])
+
+
 def skipped_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """The files that give no records for lack of columns, each with the names that it lacks."""
     lacking = with_header(files).select("file_name", missing_columns(required).alias("missing_columns"))

@@ -100,12 +100,13 @@ def all_inputs(rows: DataFrame, features: Features) -> DataFrame:
     return ModelRows(rows, features, labelled=False, gaps=True).usable()
 
 
-def input_entries(inputs: DataFrame, features: Features, *keep: str | Column) -> DataFrame:
+def input_entries(inputs: DataFrame, features: Features, *keep: str) -> DataFrame:
     """The sparse form of the inputs: per row and feature column, its `position`, `level` and `value`.
 
     A number has an empty level. A category has the value 1 at the row's own level; its zeros are left out.
     """
-    entries = stack(inputs, [*number_inputs(features), *(F.lit(1.0) for _ in features.categorical)], "*")
+    values = [*number_inputs(features), *(F.lit(1.0) for _ in features.categorical)]
+    entries = stack(inputs, values, *keep, *level_inputs(features))
     cases = "".join(f" WHEN {at} THEN {name}" for at, name in enumerate(level_inputs(features), len(features.numeric)))
     level = F.expr(f"CASE position{cases} ELSE '' END" if cases else "''")
     return entries.select(*keep, "position", level.alias("level"), "value")

@@ -25,22 +25,25 @@ REASON = ("failed_column", "raw_value")
 
 
 def judge_rows(raw: DataFrame, settings: TransformSettings, keep: Sequence[str]) -> DataFrame:
-    """Every raw row with its `keep` columns, its model-ready values, its `outcome` and any `REASON`.
+    """Every raw row with its `keep` columns, its model-ready values, its `_outcome` and any `REASON`.
 
     The target is judged first: a row is rejected if that is no number, and dropped if it is not positive,
     whatever else is wrong. Then a bad date or number rejects it. With `finite_only`, NaN or an infinity
     makes it unusable. All other rows are kept.
     """
-    numbers = {name: f"_number_{no}" for no, name in enumerate(dict.fromkeys([settings.target, *settings.numeric]))}
-    needed = [*keep, *numbers, *settings.categorical, settings.date, settings.compound]
+    numeric = list(dict.fromkeys([settings.target, *settings.numeric]))
+    needed = [*keep, *numeric, *settings.categorical, settings.date, settings.compound]
     require_columns(raw, needed, "table to transform")
 
+    numbers = {name: f"_number_{no}" for no, name in enumerate(numeric)}
     parsing = {typed: to_number(name) for name, typed in numbers.items()}
     parsed = with_columns_once(raw, parsing | {"_time": to_timestamp(settings.date)})
     in_order = {settings.target: numbers[settings.target], settings.date: "_time", **numbers}
-    faults = {"_unparsed": first_failing({name: F.isnotnull(typed) for name, typed in in_order.items()})}
-    finite = {name: is_finite(typed) for name, typed in numbers.items() if settings.finite_only}
-    faults["_not_finite"] = first_failing(finite)
+    must_be_finite = numbers if settings.finite_only else {}
+    faults = {
+        "_unparsed": first_failing({name: F.isnotnull(typed) for name, typed in in_order.items()}),
+        "_not_finite": first_failing({name: is_finite(typed) for name, typed in must_be_finite.items()}),
+    }
 
     dropped = F.lit(settings.drop_non_positive_target) & (F.col(numbers[settings.target]) <= 0)
     outcome = F.when(dropped, DROPPED).when(F.isnotnull("_unparsed"), REJECTED)
@@ -56,19 +59,20 @@ def judge_rows(raw: DataFrame, settings: TransformSettings, keep: Sequence[str])
     return judged.select(
         *map(quoted, keep),
         *(values[name].alias(name) for name in settings.output_columns),
-        outcome.when(F.isnotnull("_not_finite"), UNUSABLE).otherwise(KEPT).alias("outcome"),
+        outcome.when(F.isnotnull("_not_finite"), UNUSABLE).otherwise(KEPT).alias("_outcome"),
         *REASON,
     )
 
 
 def kept_rows(judged: DataFrame) -> DataFrame:
     """The model-ready table among judged rows."""
-    return judged.where(F.col("outcome") == KEPT).drop("outcome", *REASON)
+    return judged.where(F.col("_outcome") == KEPT).drop("_outcome", *REASON)
 
 
 def rows_set_aside(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The rejected and unusable rows, each with its first offending column and that cell."""
-    return judged.where(F.col("outcome").isin(REJECTED, UNUSABLE)).select(*map(quoted, keep), "outcome", *REASON)
+    """The rejected and unusable rows, each with its `outcome`, its first offending column and that cell."""
+    refused = judged.where(F.col("_outcome").isin(REJECTED, UNUSABLE))
+    return refused.select(*map(quoted, keep), F.col("_outcome").alias("outcome"), *REASON)
 
 
 def find_rows_to_set_aside(raw: DataFrame, settings: TransformSettings, keep: Sequence[str]) -> DataFrame:
@@ -79,7 +83,7 @@ def find_rows_to_set_aside(raw: DataFrame, settings: TransformSettings, keep: Se
 
 def outcome_counts() -> list[Column]:
     """Aggregates over judged rows: `input_rows`, `<outcome>_rows` for each outcome, and the `drop_rate`."""
-    counts = {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}
+    counts = {name: F.count_if(F.col("_outcome") == name) for name in OUTCOMES}
     return [
         F.count("*").alias("input_rows"),
         *(count.alias(f"{name}_rows") for name, count in counts.items()),

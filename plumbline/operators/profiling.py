@@ -141,10 +141,10 @@ def by_category(rows: DataFrame, name: str) -> DataFrame:
 
 def segment_stats(rows: DataFrame, segment: str, value: str) -> DataFrame:
     """Per segment: `listings`, the number of finite values, and their exact median and mean."""
-    values = rows.select(quoted(segment), finite_or_null(value).alias("_value"))
-    summary = exact_percentiles(values, "_value", {"median": 0.5}, by=[segment])
+    values = rows.select(column(segment).alias("segment"), finite_or_null(value).alias("number"))
+    summary = exact_percentiles(values, "number", {"median": 0.5}, by=["segment"])
     return summary.select(
-        quoted(segment),
+        F.col("segment").alias(segment),
         F.col("value_count").alias("listings"),
         F.col("median").alias(f"median_{value}"),
         F.col("mean_value").alias(f"mean_{value}"),

@@ -95,7 +95,7 @@ def apply_rule_table(rows: DataFrame, rule_table: DataFrame, key: str, columns:
     )
     on = ["rule_kind", "_column", "_expected"]
     distinct = rules.where(F.col("_fault").isNull() & (kind != "required")).select(on).distinct()
-    checks = sorted(Check(*rule.values()) for rule in collect_at_most(distinct, MAX_CHECKS, "checks").to_pylist())
+    checks = sorted(Check(*rule) for rule in collect_at_most(distinct, MAX_CHECKS, "checks"))
     catalogue = small_frame(
         rows.sparkSession,
         [(position, *check) for position, check in enumerate(checks)],

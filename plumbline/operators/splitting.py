@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from fractions import Fraction
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +18,7 @@ from plumbline.errors import DataError
 from plumbline.functions.digests import row_digest, shuffle_key
 from plumbline.functions.names import quoted
 from plumbline.operators.columns import require_columns, with_columns_once
-from plumbline.runtime import checkpoint
+from plumbline.runtime import as_tuples, checkpoint, task_count
 
 TRAIN, TEST = "train", "test"
 
@@ -29,6 +27,9 @@ FINAL_BUCKET_ROWS = 100_000
 # Copies of one row are written out in runs of this length, and the runs are spread over tasks.
 COPIES_PER_RUN = 100_000
 
+_HASH_DIGITS = 64
+_DIGITS_PER_PASS = 3
+
 
 class Split(NamedTuple):
     """All rows with their `split_name`, and the size of each side."""
@@ -45,18 +46,23 @@ class Split(NamedTuple):
 def split_by_key(rows: DataFrame, key: Sequence[str], test_share: float, seed: int) -> Split:
     """Make the first ceil(test_share * n) rows in hash order the test side. `key` must be unique.
 
-    Only the hash of the last test row is searched for; labelling is then a comparison without a shuffle.
+    The product is taken in floating point, as is usual for such splits. Only the hash of the last test row is
+    searched for; labelling is then a comparison without a shuffle.
     """
     require_columns(rows, key, "table to split")
     order = shuffle_key(seed, key)
-    total, test_rows, last_test_hash = _cutoff(rows.select(order.alias("hash")), test_share)
+    hashes = rows.select(order.alias("hash"))
+    buckets = _bucket_sizes(hashes, prefix="", digits=_DIGITS_PER_PASS)
+    total = sum(buckets.values())
+    test_rows = math.ceil(test_share * total)
+    last_test_hash = _hash_at_rank(hashes, buckets, test_rows) if total else ""
     labelled = rows.withColumn("split_name", F.when(order <= last_test_hash, TEST).otherwise(TRAIN))
     return Split(labelled, total - test_rows, test_rows)
 
 
 def split_without_key(rows: DataFrame, test_share: float, seed: int) -> Split:
     """Split any flat table, even one with repeated rows. Copies of a row may fall on different sides."""
-    split = split_by_key(checkpoint(with_content_key(rows, "_key")), ["_key"], test_share, seed)
+    split = split_by_key(with_content_key(rows, "_key"), ["_key"], test_share, seed)
     return split._replace(rows=split.rows.drop("_key"))
 
 
@@ -68,13 +74,19 @@ def with_content_key(rows: DataFrame, name: str) -> DataFrame:
     # Grouping by a floating-point column would turn -0.0 into 0.0; the digest already tells them apart.
     floats = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     others = [quoted(other) for other in rows.columns if other not in floats]
-    groups = rows.groupBy(F.base64(row_digest(rows.schema, rows.columns)).alias("_digest"), *others).agg(
-        F.count("*").alias("_copies"), *(F.first(quoted(number)).alias(number) for number in floats)
-    )
-    runs = groups.withColumn("_start", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L))"))
-    numbers = F.expr(f"explode(sequence(_start, least(_start + {COPIES_PER_RUN - 1}, _copies)))")
-    copies = runs.repartition("_digest", "_start").withColumn("_copy", numbers)
-    return copies.select(*map(quoted, rows.columns), F.concat_ws(":", "_digest", "_copy").alias(name))
+    digest = F.base64(row_digest(rows.schema, rows.columns)).alias("_digest")
+    values = [F.first(quoted(number)).alias(number) for number in floats]
+    groups = checkpoint(rows.groupBy(digest, *others).agg(F.count("*").alias("_copies"), *values))
+
+    runs = groups.withColumn("_start", F.lit(1).cast("bigint"))
+    frequent = groups.where(F.col("_copies") > COPIES_PER_RUN)
+    if copies := frequent.agg(F.sum("_copies")).first()[0]:
+        later_starts = F.expr(f"explode(sequence({COPIES_PER_RUN + 1}L, _copies, {COPIES_PER_RUN}L))")
+        tasks = task_count(rows.sparkSession, copies, COPIES_PER_RUN)
+        runs = runs.union(checkpoint(frequent.withColumn("_start", later_starts).repartition(tasks)))
+    copy_no = F.expr(f"explode(sequence(_start, least(_start + {COPIES_PER_RUN - 1}, _copies)))")
+    key = F.concat_ws(":", "_digest", "_copy_no").alias(name)
+    return runs.withColumn("_copy_no", copy_no).select(*map(quoted, rows.columns), key)
 
 
 def with_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int) -> DataFrame:
@@ -94,32 +106,25 @@ def with_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int) -> Da
     return placed.select(*map(quoted, rows.columns), (position % folds).cast("int").alias("fold"))
 
 
-def _cutoff(hashes: DataFrame, share: float) -> tuple[int, int, str]:
-    """The number of hashes, the number in the leading `share`, and the last of those.
+def _hash_at_rank(hashes: DataFrame, buckets: dict[str, int], rank: int) -> str:
+    """The `rank`-th smallest of the hashes in `buckets`, counted from 1.
 
-    Each pass counts the hashes by three more digits, at most 4,096 counts, and keeps the bucket with the
-    wanted rank. One pass serves 400 million rows and two serve more than a trillion.
+    Each pass divides the bucket that holds the rank into 4,096 smaller ones, until it is small enough to be
+    listed. Two passes in all serve 400 million rows, and three serve more than a trillion.
     """
-    prefix = ""
-    for digits in count(3, 3):
-        inside = hashes.where(F.col("hash").startswith(prefix))
-        buckets = inside.groupBy(F.substring("hash", 1, digits)).count().toArrow()
-        sizes = sorted(zip(*buckets.to_pydict().values()))
-        if not prefix:
-            total = sum(size for _, size in sizes)
-            wanted = rank = math.ceil(Fraction(str(share)) * total)
-        if not sizes:
-            return 0, 0, ""
-        for prefix, size in sizes:
-            if rank <= size:
-                break
-            rank -= size
-        if size <= FINAL_BUCKET_ROWS or len(prefix) < digits:
+    for prefix, size in sorted(buckets.items()):
+        if rank <= size:
             break
-
-    bucket = hashes.where(F.col("hash").startswith(prefix)).groupBy("hash").count()
-    for last_hash, copies in sorted(bucket.collect()):
-        rank -= copies
-        if rank == 0:
-            return total, wanted, last_hash
-    raise DataError("The table cannot be split exactly, because its key is not unique.")
+        rank -= size
+    if len(prefix) < _HASH_DIGITS:
+        digits = _HASH_DIGITS if size <= FINAL_BUCKET_ROWS else len(prefix) + _DIGITS_PER_PASS
+        return _hash_at_rank(hashes, _bucket_sizes(hashes, prefix, digits), rank)
+    if rank < size:
+        raise DataError("The table cannot be split exactly, because its key is not unique.")
+    return prefix
+
+
+def _bucket_sizes(hashes: DataFrame, prefix: str, digits: int) -> dict[str, int]:
+    """Count the hashes that start with `prefix` by their first `digits` digits."""
+    inside = hashes.where(F.col("hash").startswith(prefix))
+    return dict(as_tuples(inside.groupBy(F.substring("hash", 1, digits)).count().toArrow()))

@@ -14,7 +14,7 @@ from plumbline.errors import DataError
 from plumbline.functions.names import quoted
 from plumbline.operators.checks import needed_columns
 from plumbline.operators.columns import require_columns
-from plumbline.operators.csv_files import named_records, skipped_files
+from plumbline.operators.csv_files import named_records, shaped_records, skipped_files
 from plumbline.operators.file_quality import file_verdicts
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
@@ -68,7 +68,7 @@ def load_records(run: Run, files: DataFrame) -> StoredTable:
     """Write the records of all files that have the needed columns as the raw table, and report the other files."""
     columns = needed_columns(run.settings.rules)
     jobs = [
-        lambda: run.write(RAW, named_records(files, columns)),
+        lambda: run.write(RAW, shaped_records(files, columns)),
         lambda: run.write("reports/skipped_files", skipped_files(files, columns)),
     ]
     return in_parallel(run.spark, jobs)[0]
@@ -88,7 +88,7 @@ def validate_files(run: Run, files: DataFrame) -> tuple[Outcome, StoredTable]:
 
     def write_raw() -> StoredTable:
         passing = join_lookup(files, failed.select("file_name"), ["file_name"], how="anti")
-        return run.write(RAW, named_records(passing, needed_columns(run.settings.rules)).drop("shape"))
+        return run.write(RAW, named_records(passing, needed_columns(run.settings.rules)))
 
     totals = verdicts.rows.selectExpr(
         "count(row_count) AS valid_file_count",

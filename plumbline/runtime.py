@@ -92,9 +92,14 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[tuple]:
     """Fetch a table that has to be small, such as a vocabulary. A larger one is an error, never cut short."""
     table = rows.limit(limit + 1).toArrow()
     if table.num_rows > limit:
         raise DataError(f"There are more than {limit:,} {what}.")
-    return table
+    return as_tuples(table)
+
+
+def as_tuples(table: pa.Table) -> list[tuple]:
+    """The rows of a fetched table."""
+    return list(zip(*(column.to_pylist() for column in table.columns)))

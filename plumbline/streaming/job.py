@@ -61,7 +61,9 @@ class StreamJob(Generic[Result]):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, for instance with `processingTime="1 minute"`."""
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store_batch).trigger(**trigger)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
         with _session_options(self.updates.sparkSession, _SPILLING_STATE if self.state_grows else {}):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 

@@ -15,7 +15,7 @@ from plumbline.functions.digests import row_digest
 from plumbline.functions.numbers import is_finite
 from plumbline.operators.checks import ERROR_KINDS, WARNING_KINDS, needed_columns, with_kind_flags
 from plumbline.operators.columns import with_columns_once
-from plumbline.operators.csv_files import missing_columns, named_records, with_header
+from plumbline.operators.csv_files import missing_columns, shaped_records, with_header
 from plumbline.operators.prepare import judge_rows, kept_rows, rows_set_aside
 from plumbline.operators.profiling import by_category
 from plumbline.plans.data_stages import store_transformed
@@ -44,7 +44,7 @@ def file_ingestion(run: Run, offers: DataFrame) -> StreamJob[DataFrame]:
         )
 
     store = FileStore(run.spark, f"{folder}/store")
-    raw = GrowingTable(run.spark, f"{folder}/raw", named_records(offers, required).schema)
+    raw = GrowingTable(run.spark, f"{folder}/raw", shaped_records(offers, required).schema)
     entry = checked(offers).drop("content", "header").schema
     manifest = KeyedTable(run.spark, f"{folder}/manifest", entry, ["file_name"])
 
@@ -52,7 +52,7 @@ def file_ingestion(run: Run, offers: DataFrame) -> StreamJob[DataFrame]:
         files = checked(batch)
         jobs = [
             partial(store.land, files.where(F.col("status") == LANDED), batch_no),
-            partial(raw.write, named_records(batch, required), batch_no),
+            partial(raw.write, shaped_records(batch, required), batch_no),
         ]
         in_parallel(batch.sparkSession, jobs)
         manifest.upsert(files.drop("content", "header"), batch_no)

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from plumbline.runtime import as_tuples
+
 
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -32,7 +34,7 @@ def only(frame: DataFrame) -> dict:
 def tuples(frame: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that does not depend on the engine."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
+    return sorted(as_tuples(table), key=_order)
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

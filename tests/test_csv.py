@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import ArtifactError
 from plumbline.functions import csv_text
-from plumbline.operators.csv_files import named_records, skipped_files
+from plumbline.operators.csv_files import shaped_records, skipped_files
 from plumbline.operators.type_inference import with_inferred_types
 from plumbline.runtime import small_frame
 from plumbline.sources.csv_tables import read_csv, write_csv
@@ -29,7 +29,7 @@ def test_text_is_cut_as_the_standard_library_cuts_it(spark, contents):
 def test_each_file_is_read_by_its_own_header(spark):
     contents = {"plain": "a,b\n1,2\n\n3\n4,5,6", "turned": 'b,a,x,a\r"7\r",0,0,', "upper": "A,b\n1,2", "absent": None}
     files = small_frame(spark, list(contents.items()), "file_name string, content string")
-    assert tuples(named_records(files, ["a", "b"])) == [
+    assert tuples(shaped_records(files, ["a", "b"])) == [
         ("plain", 2, "ok", "1", "2"),
         ("plain", 3, "short", "3", None),
         ("plain", 4, "long", "4", "5"),

@@ -145,27 +145,33 @@ def test_the_command_line_runs_from_a_folder_of_files(spark, tmp_path, capsys):
     assert "street, country, statezip, date" in capsys.readouterr().out
 
 
-def test_the_command_line_runs_any_flat_table_from_its_settings(spark, tmp_path):
+def test_the_command_line_runs_any_flat_table_whatever_its_columns_are_called(spark, tmp_path):
     (tmp_path / "settings.yaml").write_text(
         """
-        rules: {required: [when, rent, area m2, kind, place], non_empty: [kind], numeric: [rent, area m2],
-                datetime: [when], positive: [area m2], warn_non_positive: [], warn_constant: {}}
-        transform: {target: rent, date: when, compound: place, numeric: [area m2], categorical: [kind], drop: []}
-        features: {target: rent, numeric: [area m2], categorical: [kind]}
-        review: {category: kind, number: area m2, context: [kind]}
-        split: {test_share: 0.25}
+        rules: {required: [when, outcome, area m.2, value, position, shape], non_empty: [value],
+                numeric: [outcome, area m.2], datetime: [when], positive: [area m.2], warn_non_positive: [],
+                warn_constant: {}}
+        transform: {target: outcome, date: when, compound: shape, numeric: [area m.2, position],
+                    categorical: [value], drop: []}
+        features: {target: outcome, numeric: [area m.2, position], categorical: [value]}
+        split: {test_share: 0.25, folds: 2}
+        model: {forest: {trees: 2, depth: 2}, boosting: {rounds: 1}}
+        review: {category: value, number: area m.2, context: [value, area m.2],
+                 candidate_forest: {trees: 2, depth: 2}, importance_forest: {trees: 2, depth: 2}}
         """
     )
-    rows = [f"2020-01-02 00:00:00,{10 * area + 100 * (area % 2)},{area},{'ab'[area % 2]},QV 1" for area in range(1, 41)]
-    (tmp_path / "rents.csv").write_text("\n".join(["when,rent,area m2,kind,place", *rows]))
-    (tmp_path / "new.csv").write_text("kind,area m2\nb,55.5\n")
+    rows = [f"2020-1-2 0:0:0,{10 * area + 100 * (area % 2)},{area},{'ab'[area % 2]},1,QV 1" for area in range(1, 41)]
+    (tmp_path / "rents.csv").write_text("\n".join(["when,outcome,area m.2,value,position,shape", *rows]))
+    (tmp_path / "new.csv").write_text("value,area m.2,position\nb,55.5,1\n")
     common = [str(tmp_path / "run"), "--settings", str(tmp_path / "settings.yaml")]
     assert cli.main(["explore", *common, "--csv", str(tmp_path / "rents.csv")]) == 0
+    assert cli.main(["run", *common, "--url", (tmp_path / "rents.csv").as_uri()]) == 0
     assert cli.main(["run", *common, "--csv", str(tmp_path / "rents.csv")]) == 0
     assert cli.main(["score", *common, "--csv", str(tmp_path / "new.csv"), "--to-csv", str(tmp_path / "priced")]) == 0
     (priced,) = (tmp_path / "priced").glob("*.csv")
-    assert priced.read_text() == "kind,area m2,predicted_rent\nb,55.5,655\n"
+    assert priced.read_text() == "value,area m.2,position,predicted_outcome\nb,55.5,1,655\n"
     assert cli.main(["review", *common, "business"]) == 0
+    assert cli.main(["review", *common, "models"]) == 0
 
 
 def test_the_command_line_runs_ready_made_jobs(spark, small_tables, tmp_path, capsys):

@@ -75,7 +75,7 @@ def test_the_latest_row_is_taken_whole(spark):
 
 
 def test_a_table_that_must_be_small_is_never_cut_short(spark):
-    assert collect_at_most(spark.range(5), 5, "numbers").num_rows == 5
+    assert sorted(collect_at_most(spark.range(5), 5, "numbers")) == [(no,) for no in range(5)]
     with pytest.raises(DataError, match="more than 4 numbers"):
         collect_at_most(spark.range(5), 4, "numbers")
 

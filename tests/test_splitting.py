@@ -18,7 +18,9 @@ def hash_order(count: int, seed: int) -> list[int]:
     return [row["id"] for row in in_hash_order([{"id": no} for no in range(count)], "id", seed=seed)]
 
 
-@pytest.mark.parametrize(("count", "share", "test_rows"), [(8, 0.25, 2), (4091, 0.2, 819), (100, 0.07, 7), (0, 0.2, 0)])
+@pytest.mark.parametrize(
+    ("count", "share", "test_rows"), [(8, 0.25, 2), (4091, 0.2, 819), (35, 0.2, 7), (100, 0.07, 8), (0, 0.2, 0)]
+)
 def test_the_test_side_is_the_exact_head_of_the_hash_order(spark, count, share, test_rows):
     split = split_by_key(spark.range(count), ["id"], share, seed=7)
     assert (split.train_rows, split.test_rows) == (count - test_rows, test_rows)
