@@ -45,7 +45,7 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> D
     parsed = with_columns_once(rows, {"_object": parse_object(column(text), fields)})
     document = F.col("_object")
     typed = {name: typed_field(document[name], kind) for name, kind in fields.items()}
-    return parsed.withColumns({"readable": document.isNotNull(), **typed}).drop("_object", text)
+    return with_columns_once(parsed, {"readable": document.isNotNull(), **typed}).drop("_object", text)
 
 
 def stack(rows: DataFrame, values: Sequence[str | Column], *keep: str | Column) -> DataFrame:

@@ -151,7 +151,7 @@ def segment_stats(rows: DataFrame, segment: str, value: str) -> DataFrame:
     )
 
 
-def top_by_each(rows: DataFrame, measures: Sequence[str], name: str, count: int) -> DataFrame:
+def top_by_each(rows: DataFrame, measures: Sequence[str], name: str, count: int = 10) -> DataFrame:
     """The `count` greatest rows by each measure, with `ranking`, `score` and `place`; ties go by `name`."""
     entries = [
         F.struct(F.lit(measure).alias("ranking"), column(measure).cast("double").alias("score"))

@@ -96,7 +96,7 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten best features by each of those two scores on its own."""
     scores = feature_ranking.univariate_scores(_complete_sales(spark, folder), FEATURES)
     methods = scores.withColumnRenamed("f_score", "f_regression")
-    ranked = top_by_each(methods, ["f_regression", "mutual_information"], "feature", 10)
+    ranked = top_by_each(methods, ["f_regression", "mutual_information"], "feature")
     return ranked.selectExpr("ranking AS method", "place", "feature", "score")
 
 

@@ -124,7 +124,7 @@ def raw_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the ten cities with the most valid sales and the ten with the highest median price."""
     cities = profiling.segment_stats(_city_prices(spark, folder), "city", "price")
-    ranked = profiling.top_by_each(cities, ["listings", "median_price"], "city", 10)
+    ranked = profiling.top_by_each(cities, ["listings", "median_price"], "city")
     return ranked.select("ranking", "place", *cities.columns)
 
 

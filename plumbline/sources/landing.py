@@ -119,9 +119,9 @@ class FileStore:
             with_json_fields(manifests, "manifest", {"source_url": TEXT, "file_path": TEXT})
             .join(offers, ["file_name", "source_url"], "semi")
             .select("file_name", "file_path", F.lit(3).alias("preference"))
-            .join(copies, "file_path")
         )
-        preferred = latest_per_key(direct.unionByName(named), ["file_name"], -F.col("preference"))
+        candidates = direct.unionByName(join_lookup(named, copies, ["file_path"], spread_by=["file_name"]))
+        preferred = latest_per_key(candidates, ["file_name"], -F.col("preference"))
         return offers.join(preferred.drop("preference"), "file_name", "left").fillna(0, ["size_bytes"])
 
     def _with_content(self, copies: DataFrame, area: str | None) -> DataFrame:

@@ -12,7 +12,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.errors import ArtifactError
 from plumbline.runtime import small_frame
+from plumbline.sources import files
 
 _OFFER = "file_name string, source_name string, source_url string"
 _TIMEOUT_SECONDS = 120
@@ -20,6 +22,8 @@ _TIMEOUT_SECONDS = 120
 
 def offers_in_folder(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
     """One offer per non-empty file directly in `folder`."""
+    if not files.exists(spark, folder):
+        raise ArtifactError(f"No folder of files was found at {folder}.")
     listing = spark.read.format("binaryFile").load(folder)
     return listing.select(
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.errors import ArtifactError
+from plumbline.sources import files
+
 # <run>/records/<kind>.json, <run>/records/<kind>/<model>.json and <run>/models/<model>/contract.json
 _FILES = "{records/*.json,records/*/*.json,models/*/contract.json}"
 _PARTS = r"([^/]+)/(?:records/([^/.]+)|models)(?:/([^/.]+))?(?:/contract|\.[^/]*)?\.json$"
@@ -10,7 +13,10 @@ _PARTS = r"([^/]+)/(?:records/([^/.]+)|models)(?:/([^/.]+))?(?:/contract|\.[^/]*
 
 def read_run_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stage record and model contract of the runs in `folder`. A run's id is its folder's name."""
-    found = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*/{_FILES}")
+    paths = files.find(spark, folder, f"*/{_FILES}")
+    if not paths:
+        raise ArtifactError(f"No runs were found in {folder}.")
+    found = spark.read.format("binaryFile").load(paths)
     run, kind, model = (F.nullif(F.regexp_extract("path", _PARTS, group), F.lit("")) for group in (1, 2, 3))
     return found.select(
         F.xxhash64("path").alias("record_id"),

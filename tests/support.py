@@ -44,7 +44,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order; floating-point values may differ by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)

@@ -180,3 +180,9 @@ def test_the_command_line_runs_ready_made_jobs(spark, small_tables, tmp_path, ca
     assert cli.main(["job", "statistics.nothing", small_tables]) == 1
     assert cli.main(["job", "statistics.price_by_bedrooms", small_tables, "--to-csv", str(tmp_path)]) == 1
     assert "exists already" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["history {} winners", "run {}/run --files {}", "run {}/run --files-table {}"])
+def test_the_command_line_names_an_input_that_is_not_there(spark, tmp_path, capsys, command):
+    assert cli.main([word.format(tmp_path / "nowhere") for word in command.split()]) == 1
+    assert "found" in capsys.readouterr().err

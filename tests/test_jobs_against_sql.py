@@ -1,5 +1,7 @@
 """Each ready-made job that SQL can state, against DuckDB, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plumbline.queries import (
@@ -90,6 +92,16 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected jobs four at a time; on tables this small each spends most of its time being planned."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["job"], request.getfixturevalue(params["tables"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(lambda job, folder: job(spark, folder).toArrow(), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, tables, job):
-    assert_same(job(spark, tables), run_sql(tables, STATED[job]))
+def test_job_returns_what_its_sql_states(results, tables, job):
+    assert_same(results[job, tables].result(), run_sql(tables, STATED[job]))

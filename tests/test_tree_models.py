@@ -15,7 +15,7 @@ from plumbline.operators.inputs import complete_inputs
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.queries import features, training
-from plumbline.runtime import small_frame
+from plumbline.runtime import in_parallel, small_frame
 from plumbline.settings import BOOSTING, FOREST, LINEAR, MODEL_NAMES, RIDGE, BoostingSettings, with_overrides
 from plumbline.sources.tables import open_table, read_table
 from tests import brute_force
@@ -136,22 +136,34 @@ def test_a_challenger_must_win_twice_to_be_recommended(spark, holdout_rmse, winn
     assert model_selection.recommend(ranking, comparison).where("is_recommended").first().model_name == winner
 
 
-@pytest.mark.parametrize("job", [training.random_forest_predictions, training.gradient_boosting_predictions])
-def test_a_full_size_challenger_prices_every_complete_home_well(spark, small_tables, job):
+@pytest.fixture(scope="module")
+def full_size(spark, small_tables, odd_tables):
+    """The ready-made jobs with their own settings. They are long chains of short passes, so they run side by side."""
+    jobs = {
+        FOREST: lambda: training.random_forest_predictions(spark, small_tables),
+        BOOSTING: lambda: training.gradient_boosting_predictions(spark, small_tables),
+        "curve": lambda: training.boosting_early_stopping(spark, small_tables),
+        "importances": lambda: features.forest_importance(spark, odd_tables),
+    }
+    return dict(zip(jobs, in_parallel(spark, list(jobs.values()))))
+
+
+@pytest.mark.parametrize("name", [FOREST, BOOSTING])
+def test_a_full_size_challenger_prices_every_complete_home_well(full_size, small_tables, name):
     sold, held_out = (brute_force.complete(read_rows(small_tables, name)) for name in ("sold_homes", "holdout_homes"))
-    ids, actual, predicted = map(np.array, zip(*tuples(job(spark, small_tables))))
+    ids, actual, predicted = map(np.array, zip(*tuples(full_size[name])))
     assert list(zip(ids, actual)) == sorted((row["home_id"], row["price"]) for row in held_out)
     mean = np.mean([row["price"] for row in sold])
     assert np.abs(predicted - actual).mean() <= 0.8 * np.abs(mean - actual).mean()
 
 
-def test_the_full_size_forest_gives_a_constant_no_importance(spark, odd_tables):
-    shares = dict(tuples(features.forest_importance(spark, odd_tables).drop("place")))
+def test_the_full_size_forest_gives_a_constant_no_importance(full_size):
+    shares = dict(tuples(full_size["importances"].drop("place")))
     assert shares["waterfront"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
-def test_the_full_size_learning_curve_falls(spark, small_tables):
-    curve = dicts(training.boosting_early_stopping(spark, small_tables).orderBy("round_no"))
+def test_the_full_size_learning_curve_falls(full_size):
+    curve = dicts(full_size["curve"].orderBy("round_no"))
     train_errors, errors = ([row[name] for row in curve] for name in ("train_rmse", "validation_rmse"))
     assert train_errors == sorted(train_errors, reverse=True)
     assert train_errors[-1] < 0.9 * train_errors[0] < train_errors[1]
