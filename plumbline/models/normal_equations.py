@@ -66,9 +66,11 @@ class NormalEquations:
         """
         rows, counts = self.rows, self.level_sums[:, 0]
         means = self.dense_products[0, 1:] / rows
+        width = len(means) - 1
+
+        # Centring the sums takes the intercept out of the problem. The label is at index `width`.
         dense = self.dense_products[1:, 1:] - rows * np.outer(means, means)
         mixed = self.level_sums[:, 1:] - np.outer(counts, means)
-        width = len(means) - 1
 
         # A constant input gets the scale 0, and with it the weight 0.
         spreads = np.where(np.diag(dense) > _NULL_VARIANCE * np.diag(self.dense_products)[1:], np.diag(dense), 0)
@@ -78,6 +80,7 @@ class NormalEquations:
             scale[width:] = variances[width:] > 0
 
         def times(vector: np.ndarray) -> np.ndarray:
+            """Multiply by the scaled, centred products of all inputs, without forming their matrix."""
             numbers, levels = np.split(scale * vector, [width])
             among_levels = counts * (levels - counts @ levels / rows) + self.times_pair_counts(levels)
             of_numbers = dense[:width, :width] @ numbers + levels @ mixed[:, :width]

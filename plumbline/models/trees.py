@@ -58,14 +58,15 @@ class LevelMeans:
         # The constant at position 0 gathers all rows.
         cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL)
         sums = cells.groupBy("position", "value").agg(F.count("*"), F.sum(LABEL))
-        groups = sorted(collect_at_most(sums, MAX_LEVELS, "levels to encode"))
-        train_rows, total = groups[0][2:] if groups else (0, 0.0)
+        groups = collect_at_most(sums, MAX_LEVELS, "levels to encode")
+        totals = {(position, level): (rows, total) for position, level, rows, total in groups}
+        train_rows, grand_total = totals.pop((0, ""), (0, 0.0))
         if train_rows < 2:
             raise TooFewRowsError
-        overall = total / train_rows
+        overall = grand_total / train_rows
         by_level: list[dict[str, float]] = [{} for _ in features.categorical]
-        for position, level, rows, subtotal in groups[1:]:
-            by_level[position - 1][level] = (subtotal + _SMOOTHING_ROWS * overall) / (rows + _SMOOTHING_ROWS)
+        for (position, level), (rows, total) in totals.items():
+            by_level[position - 1][level] = (total + _SMOOTHING_ROWS * overall) / (rows + _SMOOTHING_ROWS)
         return cls(train_rows, overall, by_level)
 
     def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:

@@ -32,9 +32,10 @@ class Check(NamedTuple):
 
 
 def cell_checks(rules: QualityRules) -> list[Check]:
-    """The rules as single checks, in the order in which they decide: errors first, then warnings."""
+    """The rules as distinct checks, in the order in which they decide: errors first, then warnings."""
     listed = [Check(kind, name) for kind in (*ERROR_KINDS, "warn_non_positive") for name in getattr(rules, kind)]
-    return listed + [Check("warn_constant", name, expected) for name, expected in rules.warn_constant.items()]
+    constants = [Check("warn_constant", name, expected) for name, expected in rules.warn_constant.items()]
+    return list(dict.fromkeys(listed + constants))
 
 
 def needed_columns(rules: QualityRules) -> list[str]:

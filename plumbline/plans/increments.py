@@ -21,7 +21,8 @@ class DeliveryTables:
     """The model-ready rows of a raw table that grows by `delivery_id`, and the ledger of processed deliveries.
 
     Each run is one load, and the ledger is written last. Rows count only once their load is in the ledger,
-    and a run that stopped before that is written again under the same number, so nothing is doubled.
+    and a run that stopped before that is written again under the same number, so nothing is doubled. A delivery
+    is processed once, so it must be complete when it is offered.
     """
 
     def __init__(self, run: Run, raw: DataFrame, key: Sequence[str]) -> None:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path`, which must exist, is a folder with nothing in it."""
     file_system, location = _locate(spark, path)

@@ -53,7 +53,7 @@ def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The rows of `open_table`."""
+    """The rows of the table `<folder>/<name>.parquet`."""
     return open_table(spark, folder, name).rows
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.plans.run import Run
+from plumbline.sources import files
 from plumbline.sources.loads import KeyedTable
 from plumbline.sources.tables import open_parquet
 
@@ -38,9 +39,8 @@ def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None =
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
-    # The file source takes a single file only as a glob, and by default skips files that look a week old.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    rows = reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
+    # By default the source skips a file that looks a week older than the newest one.
+    rows = reader.option("maxFileAge", "36500d").parquet(path if files.is_folder(spark, path) else _as_glob(path))
     return rows if table.fills_cores() else rows.repartition(cores)
 
 
@@ -82,6 +82,12 @@ def keep_aggregate(
     return StreamJob(folder, aggregate, table.upsert, table.read, state_grows)
 
 
+def _as_glob(path: str) -> str:
+    """A pattern that matches just this file, which is the only way to give the file source a single one."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 @contextmanager
 def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options just while a stream starts; it takes its own copy of them."""
