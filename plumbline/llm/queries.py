@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from plumbline.llm import curriculum, sharding
 from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.exact_dedup import exact_duplicates
+from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import LanguageModel
 from plumbline.llm.line_dedup import drop_common_lines
+from plumbline.llm.substring_dedup import PassageSearch, remove_passages
+from plumbline.llm.toxicity import ToxicityModel
 from plumbline.sources.tables import read_table
 
 SHARDS = sharding.shard_names(64)
@@ -33,6 +36,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from the labels of two thirds of the documents, and score all documents."""
+    docs = _texts(spark, folder)
+    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return model.score(docs, threshold=0.7).select("doc_id", held_out(), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources to average weights of 1, 2, 3, 1, ..., and list the documents by their first position."""
     docs = read_table(spark, folder, "documents")
@@ -43,6 +53,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return listed.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 or more between their three-word shingles."""
+    return JaccardJoin(_texts(spark, folder), n=3, percent=90).components()
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict the language of all."""
     docs = read_table(spark, folder, "documents")
@@ -50,6 +65,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(docs.select("doc_id", "text")).select("doc_id", held_out(), "lang_pred", "score")
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that one with a smaller id has too, or nearly so."""
+    docs = _texts(spark, folder)
+    cleaned = remove_passages(docs, PassageSearch().find(docs))
+    return cleaned.select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        (F.col("n_removed") > 0).alias("has_repeat"),
+        "source_ids",
+        F.sha2("clean_text", 256).alias("clean_sha256"),
+    )
+
+
 def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose texts are identical, and keep the one with the largest id."""
     return exact_duplicates(_texts(spark, folder), keep="largest")
