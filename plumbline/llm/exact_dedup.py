@@ -13,7 +13,7 @@ from plumbline.llm.frames import hot_keys, stored, text_or_empty
 # Spark gathers its sample of splitters in one place, so they hold only this many leading bytes, and then a hash.
 _SPLITTER_BYTES = 32
 _ID_ORDERS = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
-_RUN = ["hash", "salt", "run"]
+_RUN = ["lead", "hash", "salt", "run"]
 
 
 def fold_case_and_space(text: Column) -> Column:
@@ -47,7 +47,7 @@ def exact_duplicates(
     runs = _sort_and_compare(salted, ["hash", "salt"], best_first).withColumns(
         {"text_sha256": F.sha2("content", 256), "content": F.when(is_split & F.col("kept"), F.col("content"))}
     )
-    runs = stored(_with_group(runs, ["hash", "salt"]).drop("lead", "copies"))
+    runs = stored(_with_group(runs, ["hash", "salt"]).drop("copies"))
 
     leaders = runs.where(is_split & F.col("kept")).select(
         "doc_id", "content", "hash", F.col("group_size").alias("copies"), F.struct(*_RUN).alias("origin")
