@@ -96,7 +96,7 @@ def chains(runs: list[Run]) -> Iterator[list[Run]]:
 
 
 def align(chain: list[Run], text: list[int], source: list[int], edit_share: float) -> Iterator[Passage]:
-    """Close a chain's gaps with the fewest edits, and extend its ends while at most `edit_share` of the words differ."""
+    """Close a chain's gaps with the fewest edits, and extend its ends while at most `edit_share` of words differ."""
     pieces = []
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length

@@ -31,13 +31,15 @@ def format_turns(conversations: DataFrame, trained_roles: Sequence[str] = ("assi
     Each turn is written as `<|im_start|>role`, a line feed, its text, `<|im_end|>` and a line feed. Roles and texts
     are escaped with backslashes, so none can open or close a turn. Spans are half-open and count code points.
 
-    A null role or text is empty. Null turns give a null text and mask, and no turns give empty ones. Nothing is shuffled.
+    A null role or text is empty. Null turns give a null text and mask, and no turns give empty ones. Rows are
+    formatted one by one, without a shuffle.
     """
 
     def piece(turn: Column) -> Column:
         head = F.concat(F.lit(TURN_START), _escaped(turn["role"], _ROLE_ESCAPES), F.lit("\n"))
         trained = turn["role"].isin(*trained_roles)
-        return F.struct(head.alias("head"), _escaped(turn["text"], _TEXT_ESCAPES).alias("body"), trained.alias("trained"))
+        body = _escaped(turn["text"], _TEXT_ESCAPES)
+        return F.struct(head.alias("head"), body.alias("body"), trained.alias("trained"))
 
     def advance(so_far: Column, piece: Column) -> Column:
         start = so_far["length"] + F.length(piece["head"])

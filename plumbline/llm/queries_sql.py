@@ -43,7 +43,8 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
 FROM judged GROUP BY doc_id"""
 
 SHINGLE_COMPONENTS = rf"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_FOLDED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_FOLDED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
            unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle

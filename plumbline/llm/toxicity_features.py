@@ -37,7 +37,7 @@ _USUAL_WORDS, _MOST_EVIDENCE = 300, 3
 
 
 class Vocabulary:
-    """The words of some texts, with stand-ins read as letters. `terms` has hashes of each distinct word and its stems."""
+    """The words of some texts, with stand-ins read as letters. `terms` hashes each distinct word and its stems."""
 
     def __init__(self, texts: list[bytes]) -> None:
         plain = bytes.maketrans(_STAND_INS, _LETTERS)
@@ -103,7 +103,7 @@ def dense_features(texts: list[bytes], terms: np.ndarray, weights: np.ndarray, l
 
 
 def _surface_rates(texts: list[bytes]) -> list[np.ndarray]:
-    """Per ASCII letter: capitals, punctuation, exclamation and question marks, and stand-ins or stars between letters."""
+    """Per ASCII letter: capitals, punctuation, exclamation and question marks, and stand-ins between letters."""
     data = b" ".join([b"", *texts, b""])
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
 
