@@ -1,4 +1,4 @@
-"""Partial sums of column products, taken inside Spark tasks.
+"""Sums of column products and QR factors, taken inside Spark tasks.
 
 Sixteen columns have 136 products. One matrix multiplication per chunk of rows is several times faster
 than as many aggregates, and Spark then only has to merge a few rows per chunk.
@@ -6,7 +6,7 @@ than as many aggregates, and Spark then only has to merge a few rows per chunk.
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,49 +20,62 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and ordered pair of columns: count, means and centred sums over the rows that have both."""
-    for chunk in _chunks(batches):
-        counts, means, spreads, joints, imprecise = _centred_sums(chunk)
-        for a, b in np.argwhere(np.triu(imprecise | imprecise.T, 1)).tolist():
-            _, *redone, _ = _centred_sums(chunk.select([a, b]).drop_null())
-            for matrix, exact in zip((means, spreads, joints), redone):
-                matrix[a, b], matrix[b, a] = exact[0, 1], exact[1, 0]
-        a, b = np.nonzero(counts)
-        yield pa.record_batch(
-            {
-                "a": a,
-                "b": b,
-                "rows": counts[a, b].astype(np.int64),
-                "mean_a": means[a, b],
-                "mean_b": means[b, a],
-                "spread_a": spreads[a, b],
-                "spread_b": spreads[b, a],
-                "joint": joints[np.minimum(a, b), np.maximum(a, b)],
-            }
-        )
-
-
-def design_sums(
+    """Per task and ordered pair of columns: count, means and centred sums over the rows that have both."""
+    counts, means, spreads, joints = reduce(_merged_moments, map(_chunk_moments, _chunks(batches)), np.zeros((4, 1, 1)))
+    a, b = np.nonzero(counts)
+    yield pa.record_batch(
+        {
+            "a": a,
+            "b": b,
+            "rows": counts[a, b].astype(np.int64),
+            "mean_a": means[a, b],
+            "mean_b": means[b, a],
+            "spread_a": spreads[a, b],
+            "spread_b": spreads[b, a],
+            "joint": joints[np.minimum(a, b), np.maximum(a, b)],
+        }
+    )
+
+
+def cell_means_and_factor(
     batches: Iterator[pa.RecordBatch], numbers: Sequence[str], levels: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Per chunk and `model_no`: the sums from which least squares can be solved.
+    """Per chunk and `model_no`: the mean of each combination of `levels`, and the factor of the scatter around them.
 
-    Each output row sums all `numbers`. Rows of kind 'number' weight them by the number named in `term`;
-    rows of kind 'level' and 'pair' sum over the input rows that have one level, or two levels together.
+    The rows come and go in the form that `models.reduced_rows` describes; plain rows need no offsets.
     """
+    offsets = [f"{name}_offset" for name in numbers]
     for chunk in _chunks(batches):
-        for model_no in pc.unique(chunk["model_no"]).to_pylist():
-            rows = chunk.filter(pc.equal(chunk["model_no"], model_no))
-            matrix = np.column_stack([rows[name].to_numpy() for name in numbers])
-            yield from _labelled(model_no, "number", [list(numbers)], dict(zip(numbers, matrix.T @ matrix)))
-            for terms in [*combinations(levels, 1), *combinations(levels, 2)]:
-                sums = rows.group_by(terms, use_threads=False).aggregate([(name, "sum") for name in numbers])
-                yield from _labelled(
-                    model_no,
-                    "level" if len(terms) == 1 else "pair",
-                    [sums[name] for name in terms],
-                    {name: sums[f"{name}_sum"] for name in numbers},
-                )
+        for model_no in pc.unique(chunk["model_no"]):
+            own = chunk.filter(pc.equal(chunk["model_no"], model_no))
+            lines, rows = (own.filter(test(own["rows"], 0)) for test in (pc.equal, pc.greater))
+            first, cell = _cells(rows, levels)
+            weights, values = rows["rows"].to_numpy(), as_matrix(rows, numbers)
+            shifted = values - values[first][cell] + (as_matrix(rows, offsets) if offsets[0] in own.schema.names else 0)
+            sizes = np.bincount(cell, weights)
+            means = np.column_stack([np.bincount(cell, weights * column) for column in shifted.T]) / sizes[:, None]
+            scatter = np.vstack([as_matrix(lines, numbers), (shifted - means[cell]) * np.sqrt(weights)[:, None]])
+            factor = np.linalg.qr(scatter, mode="r")
+
+            dense = np.block([[sizes[:, None], values[first], means], [np.pad(factor, [(0, 0), (1, len(numbers))])]])
+            names = {name: [*rows[name].take(first).to_pylist(), *[""] * len(factor)] for name in levels}
+            columns = names | dict(zip(["rows", *numbers, *offsets], dense.T))
+            yield pa.record_batch({"model_no": pa.repeat(model_no, len(dense)), **columns})
+
+
+def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The triangular factor of a QR decomposition of all rows of a task."""
+    factor = []
+    for batch in batches:
+        names = batch.schema.names
+        factor = [np.linalg.qr(np.vstack([*factor, as_matrix(batch, names)]), mode="r")]
+    if factor:
+        yield pa.record_batch(dict(zip(names, factor[0].T)))
+
+
+def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """These columns side by side."""
+    return np.column_stack([table[name].to_numpy() for name in columns])
 
 
 def typical_value(values: pa.ChunkedArray) -> float:
@@ -70,6 +83,22 @@ def typical_value(values: pa.ChunkedArray) -> float:
     return pc.quantile(values, 0.5, interpolation="lower")[0].as_py() or 0.0
 
 
+def _chunk_moments(chunk: pa.Table) -> np.ndarray:
+    counts, means, spreads, joints, imprecise = _centred_sums(chunk)
+    for a, b in np.argwhere(np.triu(imprecise | imprecise.T, 1)).tolist():
+        _, *redone, _ = _centred_sums(chunk.select([a, b]).drop_null())
+        for matrix, exact in zip((means, spreads, joints), redone):
+            matrix[a, b], matrix[b, a] = exact[0, 1], exact[1, 0]
+    return np.stack([counts, means, spreads, joints])
+
+
+def _merged_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    counts, gap = one[0] + other[0], other[1] - one[1]
+    step = gap * (other[0] / np.maximum(counts, 1))
+    between = one[0] * step
+    return np.stack([counts, one[1] + step, one[2] + other[2] + between * gap, one[3] + other[3] + between * gap.T])
+
+
 def _centred_sums(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Pairwise counts, means, squares and products around the means, and where these have lost precision.
 
@@ -85,10 +114,13 @@ def _centred_sums(table: pa.Table) -> tuple[np.ndarray, ...]:
     return counts, offsets + origin[:, None], spreads, joints, spreads < 1e-4 * squares
 
 
-def _labelled(model_no: int, kind: str, terms: list, sums: dict) -> list[pa.RecordBatch]:
-    size = len(terms[0])
-    labels = {"model_no": pa.repeat(model_no, size), "kind": pa.repeat(kind, size)}
-    return pa.table({**labels, "term": terms[0], "partner": terms[-1], **sums}).to_batches()
+def _cells(rows: pa.Table, levels: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each combination of `levels`, and the number of each row's combination."""
+    first, cell = np.arange(min(len(rows), 1)), np.zeros(len(rows), np.int64)
+    for name in levels:
+        level = rows[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, first, cell = np.unique(cell * len(rows) + level, return_index=True, return_inverse=True)
+    return first, cell
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

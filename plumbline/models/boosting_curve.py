@@ -1,4 +1,4 @@
-"""Boosting one tree at a time, watching a validation set, to see how many rounds are worth their cost.
+"""Boosting one tree at a time, for as long as the error on a validation set falls.
 
 MLlib's own boosting can only stop at the first round without progress and takes its first tree at full
 weight. Here every tree is shrunk by the learning rate, and training waits several rounds before it gives up.
@@ -6,63 +6,84 @@ weight. Here every tree is shrunk by the learning rate, and training waits sever
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.models.trees import VECTOR, LevelMeans, laid_out_for_boosting
+from plumbline.models.linear import PREDICTION
+from plumbline.models.trees import COLUMNS, VECTOR, LevelMeans, TreeRegressor, laid_out
 from plumbline.operators.inputs import LABEL
-from plumbline.operators.splitting import TRAIN, split_by_key
-from plumbline.runtime import checkpoint, in_parallel, small_frame
+from plumbline.operators.splitting import TRAIN, Split, split_by_key, split_without_key
+from plumbline.runtime import cached, small_frame
 from plumbline.settings import BoostingSettings, Features
 
 _CURVE = "round_no int, train_rows bigint, validation_rows bigint, train_rmse double, validation_rmse double"
-_ROUNDS_PER_CHECKPOINT = 5
 
 
-def learning_curve(
+class StoppedBoosting(NamedTuple):
+    """The model of the best round, and the train and validation error after each round; round 0 is the mean."""
+
+    regressor: TreeRegressor
+    validation_rows: int
+    errors: list[tuple[float, float]]
+    best_round: int
+
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """One row per round, with the sizes of both sides, their errors and `is_best`."""
+        sizes = (self.regressor.train_rows, self.validation_rows)
+        rounds = [(no, *sizes, *pair, no == self.best_round) for no, pair in enumerate(self.errors)]
+        return small_frame(spark, rounds, f"{_CURVE}, is_best boolean")
+
+    def summary(self) -> dict[str, float]:
+        """What a training record says about the stop."""
+        return {
+            "validation_row_count": self.validation_rows,
+            "best_round": self.best_round,
+            "last_round": len(self.errors) - 1,
+            "validation_rmse": self.errors[self.best_round][1],
+        }
+
+
+def validation_split(inputs: DataFrame, key: Sequence[str], settings: BoostingSettings, seed: int) -> Split:
+    """The rows to boost on, and on the test side those to watch. Without a `key`, rows are told apart by content."""
+    if key:
+        return split_by_key(inputs, key, settings.validation_share, seed)
+    return split_without_key(inputs, settings.validation_share, seed)
+
+
+def boost_until_stalled(
     inputs: DataFrame, features: Features, key: Sequence[str], settings: BoostingSettings, seed: int
-) -> DataFrame:
-    """The train and validation error after each boosting round; round 0 predicts the training mean.
+) -> StoppedBoosting:
+    """Boost for `settings.rounds`, or until `settings.patience` rounds in a row have not beaten the one before them.
 
-    The curve ends after `settings.rounds`, or once `settings.patience` rounds in a row have not beaten the
-    round before them. `is_best` marks the earliest round with the lowest validation error.
+    The best round is the earliest with the lowest validation error. The rows are stored once; each round derives its
+    residuals from them and keeps these on the executors only while its tree is grown.
     """
-    split = split_by_key(inputs, key, settings.validation_share, seed)
+    split = validation_split(inputs, key, settings, seed)
     means = LevelMeans.learn(split.side(TRAIN), features)
-    start = means.with_vector(split.rows, features).select(
-        VECTOR, (F.col("split_name") == TRAIN).alias("trains"), (F.col(LABEL) - means.overall).alias("residual")
-    )
-    rows = laid_out_for_boosting(start, split.train_rows + split.test_rows)
+    rows = laid_out(split.rows, features, means, split.train_rows + split.test_rows, "split_name")
     learner = DecisionTreeRegressor(
-        featuresCol=VECTOR,
-        labelCol="residual",
-        predictionCol="step",
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.leaf_rows,
-        seed=seed,
+        maxDepth=settings.depth, maxBins=settings.bins, minInstancesPerNode=settings.leaf_rows, seed=seed, **COLUMNS
     )
 
-    errors: list[tuple[float, float]] = []
-    for round_no in range(settings.rounds + 1):
-        # The next tree is grown while this round is measured, and thrown away if the curve ends here.
-        jobs = [partial(_errors, rows), partial(learner.fit, rows.where("trains"))]
-        measured, tree = in_parallel(inputs.sparkSession, jobs)
-        errors.append(measured)
-        if round_no == settings.rounds or has_stalled([validation for _, validation in errors], settings.patience):
-            break
-        residual = f"residual - {settings.learning_rate!r}D * step AS residual"
-        rows = tree.transform(rows).selectExpr(VECTOR, "trains", residual)
-        if len(errors) % _ROUNDS_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
+    trees, errors = _Trees(inputs.sparkSession, settings.learning_rate, len(features.columns)), []
+    predicted = rows.withColumn(PREDICTION, F.lit(0.0))
+    while True:
+        residual = (F.col(LABEL) - means.overall - F.col(PREDICTION)).alias(LABEL)
+        with cached(predicted.select(VECTOR, residual, (F.col("split_name") == TRAIN).alias("trains"))) as residuals:
+            errors.append(_errors(residuals))
+            watched = [validation for _, validation in errors]
+            if len(errors) > settings.rounds or has_stalled(watched, settings.patience):
+                break
+            trees.add(learner.fit(residuals.where("trains")))
+        predicted = trees.first(len(errors)).transform(rows)
 
-    best = min(range(len(errors)), key=lambda round_no: errors[round_no][1])
-    curve = [(no, split.train_rows, split.test_rows, *pair, no == best) for no, pair in enumerate(errors)]
-    return small_frame(inputs.sparkSession, curve, f"{_CURVE}, is_best boolean")
+    best = watched.index(min(watched))
+    return StoppedBoosting(TreeRegressor(means, trees.first(best), means.overall), split.test_rows, errors, best)
 
 
 def has_stalled(errors: Sequence[float], patience: int) -> bool:
@@ -70,7 +91,28 @@ def has_stalled(errors: Sequence[float], patience: int) -> bool:
     return len(errors) > patience and min(errors[-patience:]) >= errors[-patience - 1]
 
 
-def _errors(rows: DataFrame) -> tuple[float, float]:
+class _Trees:
+    """Single trees gathered into MLlib's boosted model, whose constructor only its JVM side has."""
+
+    def __init__(self, spark: SparkSession, learning_rate: float, width: int) -> None:
+        self._spark, self._learning_rate, self._width, self._trees = spark, learning_rate, width, []
+
+    def add(self, tree: DecisionTreeRegressionModel) -> None:
+        self._trees.append(tree)
+
+    def first(self, count: int) -> GBTRegressionModel:
+        """The shrunk sum of so many trees. A model needs a tree, so none is the first one at weight 0."""
+        jvm, new_array = self._spark._jvm, self._spark.sparkContext._gateway.new_array
+        chosen = self._trees[: count or 1]
+        classes = jvm.org.apache.spark.ml.regression
+        trees, weights = (new_array(kind, len(chosen)) for kind in (classes.DecisionTreeRegressionModel, jvm.double))
+        for no, tree in enumerate(chosen):
+            trees[no], weights[no] = tree._java_obj, self._learning_rate if count else 0.0
+        model = GBTRegressionModel(classes.GBTRegressionModel(uuid.uuid4().hex, trees, weights, self._width))
+        return model.setFeaturesCol(VECTOR).setPredictionCol(PREDICTION)
+
+
+def _errors(residuals: DataFrame) -> tuple[float, float]:
     """The root mean squared residual of the train rows and of the validation rows."""
-    sides = [f"sqrt(avg(residual * residual) FILTER (WHERE {side}))" for side in ("trains", "NOT trains")]
-    return tuple(rows.selectExpr(*sides).collect()[0])
+    sides = [f"sqrt(avg({LABEL} * {LABEL}) FILTER (WHERE {side}))" for side in ("trains", "NOT trains")]
+    return tuple(residuals.selectExpr(*sides).collect()[0])

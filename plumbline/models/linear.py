@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.errors import TooFewRowsError
 from plumbline.functions.numbers import picked
-from plumbline.models.normal_equations import NormalEquations, add_up, choose_origin, gather, partial_sums
-from plumbline.operators.encoding import with_level_values
+from plumbline.models import least_squares
+from plumbline.models.designs import Design, designs
+from plumbline.models.reduced_rows import merge, reduce_rows
+from plumbline.operators.columns import name_at
 from plumbline.operators.inputs import level_inputs, number_inputs
+from plumbline.operators.levels import LevelTable, join_each, value_columns
+from plumbline.runtime import small_frame
 from plumbline.settings import Features
 from plumbline.sources import files
 
@@ -25,59 +28,61 @@ class LinearRegressor:
 
     intercept: float
     number_weights: Sequence[float]
-    level_weights: Sequence[dict[str, float]]
+    level_weights: LevelTable
     train_rows: int
     iterations: int
 
     @classmethod
-    def solve(
-        cls, equations: NormalEquations, features: Features, penalty: float = 0.0, scale_levels: bool = True
-    ) -> LinearRegressor:
+    def solve(cls, design: Design, penalty: float = 0.0) -> LinearRegressor:
         """Minimise the sum of squared errors plus `penalty` times the sum of squared, scaled weights."""
-        intercept, weights, iterations = equations.solve(penalty, scale_levels)
-        width = len(features.numeric)
-        level_weights: list[dict[str, float]] = [{} for _ in features.categorical]
-        for (position, level), weight in zip(equations.levels, weights[width:].tolist()):
-            level_weights[position][level] = weight
-        return cls(intercept, weights[:width].tolist(), level_weights, equations.rows, iterations)
+        return cls(*least_squares.solve(design, penalty))
+
+    def coefficient_table(self, features: Features) -> DataFrame:
+        """The `coefficient` of each encoded `feature`, which is a number's column or 'column=level'."""
+        numbers, levels = list(zip(features.numeric, self.number_weights)), self._named_levels(features)
+        return small_frame(levels.sparkSession, numbers, "feature string, coefficient double").union(levels)
 
     def coefficients(self, features: Features) -> dict[str, float]:
-        """The weight of each encoded feature, a number's column or 'column=level', in order of their names."""
-        named = dict(zip(features.numeric, self.number_weights))
-        for name, weights in zip(features.categorical, self.level_weights):
-            named.update({f"{name}={level}": weight for level, weight in weights.items()})
-        return dict(sorted(named.items()))
+        """The same in order of the names, for a model that is small enough to be looked at."""
+        return dict(sorted([*zip(features.numeric, self.number_weights), *self._named_levels(features).collect()]))
+
+    def encoded_count(self, features: Features) -> int:
+        """The number of the model's inputs."""
+        return len(features.numeric) + sum(self.level_weights.counts)
 
     def encoded_names(self, features: Features) -> list[str]:
-        """The names of the model's inputs."""
+        """Their names."""
         return list(self.coefficients(features))
 
     def fits(self, features: Features) -> bool:
         """Whether there are weights for just these features."""
-        return (len(self.number_weights), len(self.level_weights)) == (len(features.numeric), len(features.categorical))
+        shape = (len(self.number_weights), len(self.level_weights.counts))
+        return shape == (len(features.numeric), len(features.categorical))
 
     def predict(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add `PREDICTION` to complete inputs."""
         return predict_with_each(inputs, features, [self], "0")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the weights as JSON, which keeps every digit."""
-        files.write_json(spark, f"{folder}/weights.json", asdict(self))
+        """Write the weights of the levels as a table, and the rest as JSON, which keeps every digit."""
+        record = vars(self) | {"level_weights": self.level_weights.save(folder)}
+        files.write_json(spark, f"{folder}/weights.json", record)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearRegressor:
         """Read what `save` wrote."""
-        return cls(**files.read_json(spark, f"{folder}/weights.json", "model's weights"))
+        record = files.read_json(spark, f"{folder}/weights.json", "model's weights")
+        return cls(**record | {"level_weights": LevelTable.load(spark, folder, record["level_weights"])})
+
+    def _named_levels(self, features: Features) -> DataFrame:
+        return self.level_weights.rows.select(F.concat_ws("=", name_at(features.categorical), "level"), "value")
 
 
-def training_equations(
-    inputs: DataFrame, features: Features, model_no: str = "0", models: int = 1
-) -> list[NormalEquations]:
-    """The equations of complete, labelled inputs; of several `models` if the column `model_no` divides them."""
-    origin = choose_origin(inputs, features)
-    if origin is None:
-        raise TooFewRowsError
-    return gather(add_up(partial_sums(inputs, features, origin, model_no), features), features, origin, models)
+def training_designs(
+    inputs: DataFrame, features: Features, *, scale_levels: bool, model_no: str = "0", models: int = 1
+) -> list[Design]:
+    """The problem of complete, labelled inputs, from one pass; of several `models` if the column `model_no` says so."""
+    return designs(merge(reduce_rows(inputs, features, model_no), features), features, scale_levels, models)
 
 
 def predict_with_each(
@@ -85,15 +90,12 @@ def predict_with_each(
 ) -> DataFrame:
     """Add `PREDICTION` from the regressor that the column `choice` picks, and `<level input>_seen` flags.
 
-    This is arithmetic and broadcast lookups only, so it needs no shuffle and also runs on streams.
+    This is arithmetic and lookups only, so it needs no shuffle while the weights are few enough to be broadcast.
     """
     terms = [picked([regressor.intercept for regressor in regressors], choice)]
     for name, weights in zip(number_inputs(features), zip(*(each.number_weights for each in regressors))):
         terms.append(f"{name} * {picked(weights, choice)}")
-    seen = {}
-    for name, tables in zip(level_inputs(features), zip(*(each.level_weights for each in regressors))):
-        weights = {level: [table.get(level) for table in tables] for level in set().union(*tables)}
-        inputs = with_level_values(inputs, name, weights, f"{name}_weights", "array<double>")
-        terms.append(f"coalesce(get({name}_weights, {choice}), 0D)")
-        seen[f"{name}_seen"] = F.expr(f"get({name}_weights, {choice}) IS NOT NULL")
-    return inputs.withColumns({PREDICTION: F.expr(" + ".join(terms)), **seen})
+    terms += [f"coalesce({weight}, 0D)" for weight in value_columns(features)]
+    seen = {f"{name}_seen": F.isnotnull(value) for name, value in zip(level_inputs(features), value_columns(features))}
+    weighted = join_each([each.level_weights for each in regressors], inputs, features, choice)
+    return weighted.withColumns({PREDICTION: F.expr(" + ".join(terms)), **seen})

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from plumbline.errors import ArtifactError, SettingsError
 from plumbline.functions.metrics import regression_metrics
 from plumbline.functions.names import column, quoted
-from plumbline.models.linear import PREDICTION, LinearRegressor, training_equations
-from plumbline.models.trees import TreeRegressor, fit_boosting, fit_forest
+from plumbline.models.boosting_curve import boost_until_stalled
+from plumbline.models.linear import PREDICTION, LinearRegressor, training_designs
+from plumbline.models.trees import TreeRegressor
 from plumbline.operators.imputation import Fills, fill_gaps, learn_fills
 from plumbline.operators.inputs import LABEL, ModelRows
 from plumbline.settings import BOOSTING, FOREST, LINEAR, RIDGE, Features, ModelSettings
@@ -34,12 +36,16 @@ _REGRESSORS = {LINEAR: LinearRegressor, RIDGE: LinearRegressor, FOREST: TreeRegr
 
 @dataclass(frozen=True)
 class Model:
-    """A regressor and the columns it reads. With `fills`, it also takes rows that have gaps."""
+    """A regressor and the columns it reads. With `fills`, it also takes rows that have gaps.
+
+    `stopping` tells how a model that has just been fitted with early stopping came to its end.
+    """
 
     name: str
     features: Features
     regressor: LinearRegressor | TreeRegressor
     fills: Fills | None = None
+    stopping: Mapping[str, float] = field(default_factory=dict)
 
     def rows_of(self, table: DataFrame, *, labelled: bool) -> ModelRows:
         """Check `table` against the model's own columns, and divide it into usable rows and the rest."""
@@ -106,16 +112,19 @@ def training_rows(table: DataFrame, features: Features, settings: ModelSettings)
     return ModelRows(table, features, gaps=settings.name == RIDGE)
 
 
-def fit_model(inputs: DataFrame, features: Features, settings: ModelSettings) -> Model:
-    """Fit the model that `settings` names on the usable ones of its `training_rows`."""
-    if settings.name == FOREST:
-        return Model(FOREST, features, fit_forest(inputs, features, settings.forest, settings.seed))
-    if settings.name == BOOSTING:
-        return Model(BOOSTING, features, fit_boosting(inputs, features, settings.boosting, settings.seed))
+def fit_model(inputs: DataFrame, features: Features, settings: ModelSettings, key: Sequence[str] = ()) -> Model:
+    """Fit the model that `settings` names on the usable ones of its `training_rows`.
+
+    Early stopping picks its validation rows by their `key`.
+    """
+    if settings.name == BOOSTING and settings.boosting.early_stopping:
+        stopped = boost_until_stalled(inputs, features, key, settings.boosting, settings.seed)
+        return Model(BOOSTING, features, stopped.regressor, stopping=stopped.summary())
+    if settings.name in (FOREST, BOOSTING):
+        return Model(settings.name, features, TreeRegressor.fit(inputs, features, settings))
     if settings.name == LINEAR:
-        (equations,) = training_equations(inputs, features)
-        return Model(LINEAR, features, LinearRegressor.solve(equations, features))
+        (design,) = training_designs(inputs, features, scale_levels=True)
+        return Model(LINEAR, features, LinearRegressor.solve(design))
     (fills,) = learn_fills(inputs, features)
-    (equations,) = training_equations(fill_gaps(inputs, features, [fills]), features)
-    ridge = LinearRegressor.solve(equations, features, settings.ridge_alpha, scale_levels=False)
-    return Model(RIDGE, features, ridge, fills)
+    (design,) = training_designs(fill_gaps(inputs, features, [fills]), features, scale_levels=False)
+    return Model(RIDGE, features, LinearRegressor.solve(design, settings.ridge_alpha), fills)

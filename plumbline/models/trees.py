@@ -1,17 +1,10 @@
-"""Random forests and gradient boosting, grown by MLlib.
-
-A category enters a tree as one number, the smoothed mean target of its level. Ordering levels by that mean
-lets a single split part many levels at once, and keeps the cost of a split the same for any number of levels.
-"""
+"""Random forests and gradient boosting, grown by MLlib."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -23,133 +16,162 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
+from plumbline.functions.names import quoted
 from plumbline.models.linear import PREDICTION
-from plumbline.operators.columns import stack
-from plumbline.operators.encoding import MAX_LEVELS, indicator_levels, with_level_values
+from plumbline.operators.columns import name_at, stack
+from plumbline.operators.encoding import indicator_numbers
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
-from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame, task_count
-from plumbline.settings import BoostingSettings, Features, ForestSettings
+from plumbline.operators.levels import LevelTable, value_columns
+from plumbline.operators.ordering import with_running_total
+from plumbline.runtime import checkpoint, small_frame
+from plumbline.settings import FOREST, Features, ForestSettings, ModelSettings
 from plumbline.sources import files
 
 VECTOR = "_vector"
+COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
 
 # A level's mean is drawn towards the overall mean as if it had this many more, average rows.
 _SMOOTHING_ROWS = 10
-# A forest is grown in groves of this many trees. Their split statistics stay within processor caches and
-# each task ships fewer of them, which measures more than twice as fast as growing all trees at once.
-_GROVE_TREES = 25
-# Every task allocates and ships the statistics of all open nodes, so it should have this many rows to add.
-_SMALLEST_FOREST_TASK = 100_000
-# Boosting has few open nodes and runs alone, so it pays to share even a small table among the cores.
-_SMALLEST_BOOSTING_TASK = 15_000
+# The number of partitions follows from the rows alone: up to _FEW_TASKS small ones, and beyond that large ones.
+SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _FEW_TASKS = 15_000, 1_000_000, 8
+# The memory in which each task gathers split statistics. The more there is, the fewer passes a forest takes.
+_STATISTICS_MB = 256
+
+Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
 
 @dataclass(frozen=True)
 class LevelMeans:
-    """The smoothed mean target of every training level. An unseen level gets the overall mean."""
+    """A category as one number, the smoothed mean target of its level. An unseen level gets the overall mean.
+
+    Ordering levels by that mean lets a single split part many of them, and costs the same for any number of levels.
+    """
 
     train_rows: int
     overall: float
-    by_level: Sequence[dict[str, float]]
+    by_level: LevelTable
 
     @classmethod
     def learn(cls, inputs: DataFrame, features: Features) -> LevelMeans:
-        """Take the means from complete, labelled inputs in one scan."""
+        """Take the means from complete, labelled inputs in one scan, to ten digits, which no order of adding moves."""
         # The constant at position 0 gathers all rows.
-        cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL)
-        sums = cells.groupBy("position", "value").agg(F.count("*"), F.sum(LABEL))
-        groups = collect_at_most(sums, MAX_LEVELS, "levels to encode")
-        totals = {(position, level): (rows, total) for position, level, rows, total in groups}
-        train_rows, grand_total = totals.pop((0, ""), (0, 0.0))
+        cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL).groupBy("position", "value")
+        sums = checkpoint(cells.agg(F.count("*").alias("rows"), F.sum(LABEL).alias("total")))
+        train_rows, total = sums.where("position = 0").select("rows", "total").first() or (0, 0.0)
         if train_rows < 2:
             raise TooFewRowsError
-        overall = grand_total / train_rows
-        by_level: list[dict[str, float]] = [{} for _ in features.categorical]
-        for (position, level), (rows, total) in totals.items():
-            by_level[position - 1][level] = (total + _SMOOTHING_ROWS * overall) / (rows + _SMOOTHING_ROWS)
-        return cls(train_rows, overall, by_level)
+        overall = float(f"{total / train_rows:.9e}")
+        mean = (F.col("total") + _SMOOTHING_ROWS * overall) / (F.col("rows") + _SMOOTHING_ROWS)
+        means = sums.where("position > 0").select(F.col("position") - 1, "value", F.format_string("%.9e", mean))
+        return cls(train_rows, overall, LevelTable.of_rows(means.toDF("position", "level", "value"), features))
 
     def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add `VECTOR`: the numbers, then each category as the mean of its level."""
-        means = [f"{name}_mean" for name in level_inputs(features)]
-        for name, mean, values in zip(level_inputs(features), means, self.by_level):
-            inputs = with_level_values(inputs, name, values, mean, "double").fillna(self.overall, [mean])
-        return VectorAssembler(inputCols=[*number_inputs(features), *means], outputCol=VECTOR).transform(inputs)
+        means = {name: F.coalesce(name, F.lit(self.overall)) for name in value_columns(features)}
+        assembler = VectorAssembler(inputCols=[*number_inputs(features), *means], outputCol=VECTOR)
+        return assembler.transform(self.by_level.join(inputs, features).withColumns(means))
+
+
+@dataclass(frozen=True)
+class LevelIndicators:
+    """A category as one sparse indicator per non-blank training level. A blank or unseen level is all zeros."""
+
+    numbers: LevelTable
+
+    @classmethod
+    def learn(cls, inputs: DataFrame, features: Features) -> LevelIndicators:
+        """Number the levels of the inputs."""
+        return cls(indicator_numbers(inputs, features))
+
+    def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add `VECTOR`: the numbers, then the indicators in the order of their numbers."""
+        rows, parts, first = self.numbers.join(inputs, features), number_inputs(features), 1
+        for name, count in zip(value_columns(features), self.numbers.counts):
+            if count:
+                # Other levels take a last slot, which the encoder drops.
+                slot, slots = F.coalesce(F.col(name) - first, F.lit(count)), {"type": "nominal", "num_vals": count + 1}
+                rows = rows.withColumn(name, slot).withMetadata(name, {"ml_attr": slots})
+                parts.append(f"{name}_indicators")
+                rows = OneHotEncoder(inputCol=name, outputCol=parts[-1]).fit(rows).transform(rows)
+            first += count
+        return VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(rows)
 
 
 @dataclass(frozen=True)
 class TreeRegressor:
-    """The groves of a forest, averaged by their number of trees, or a single boosted ensemble."""
+    """A forest or a boosted ensemble on numbers and level means, whose prediction is added to `base`."""
 
     level_means: LevelMeans
-    members: Sequence[RandomForestRegressionModel | GBTRegressionModel]
+    ensemble: Ensemble
+    base: float = 0.0
+
+    @classmethod
+    def fit(cls, inputs: DataFrame, features: Features, settings: ModelSettings) -> TreeRegressor:
+        """Grow the ensemble that `settings` names on complete, labelled inputs."""
+        means = LevelMeans.learn(inputs, features)
+        return cls(means, grow(laid_out(inputs, features, means, means.train_rows), settings))
 
     @property
     def train_rows(self) -> int:
         """The number of training rows."""
         return self.level_means.train_rows
 
+    def encoded_count(self, features: Features) -> int:
+        """The number of the model's inputs, one for each feature column."""
+        return len(features.columns)
+
     def encoded_names(self, features: Features) -> list[str]:
-        """The names of the model's inputs, one for each feature column."""
+        """Their names."""
         return list(features.columns)
 
     def fits(self, features: Features) -> bool:
         """Whether the trees were grown on just these features."""
-        shape = (self.members[0].numFeatures, len(self.level_means.by_level))
+        shape = (self.ensemble.numFeatures, len(self.level_means.by_level.counts))
         return shape == (len(features.columns), len(features.categorical))
 
     def predict(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add `PREDICTION` to complete inputs."""
-        rows = self.level_means.with_vector(inputs, features)
-        for member in self.members:
-            rows = member.transform(rows)
-        trees = {member.getPredictionCol(): member.getNumTrees for member in self.members}
-        weighted = " + ".join(f"{count}D * {name}" for name, count in trees.items())
-        return rows.withColumn(PREDICTION, F.expr(f"({weighted}) / {sum(trees.values())}")).drop(VECTOR, *trees)
+        predicted = self.ensemble.transform(self.level_means.with_vector(inputs, features))
+        return predicted.withColumn(PREDICTION, F.col(PREDICTION) + self.base).drop(VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the members in MLlib's format, and the level means beside them."""
-        in_parallel(spark, [partial(member.save, f"{folder}/member-{no}") for no, member in enumerate(self.members)])
-        boosted = isinstance(self.members[0], GBTRegressionModel)
-        record = {"boosted": boosted, "members": len(self.members), "level_means": asdict(self.level_means)}
+        """Write the ensemble in MLlib's format, and the level means beside it."""
+        self.ensemble.save(f"{folder}/trees")
+        means = vars(self.level_means) | {"by_level": self.level_means.by_level.save(folder)}
+        record = {"boosted": isinstance(self.ensemble, GBTRegressionModel), "base": self.base, "level_means": means}
         files.write_json(spark, f"{folder}/ensemble.json", record)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeRegressor:
         """Read what `save` wrote."""
         record = files.read_json(spark, f"{folder}/ensemble.json", "model's ensemble")
-        kind = GBTRegressionModel if record["boosted"] else RandomForestRegressionModel
-        members = in_parallel(spark, [partial(kind.load, f"{folder}/member-{no}") for no in range(record["members"])])
-        return cls(LevelMeans(**record["level_means"]), members)
-
-
-def fit_forest(inputs: DataFrame, features: Features, settings: ForestSettings, seed: int) -> TreeRegressor:
-    """Grow a random forest on complete, labelled inputs."""
-    means = LevelMeans.learn(inputs, features)
-    return TreeRegressor(means, _grow_groves(means.with_vector(inputs, features), means.train_rows, settings, seed))
-
-
-def fit_boosting(inputs: DataFrame, features: Features, settings: BoostingSettings, seed: int) -> TreeRegressor:
-    """Boost for all rounds. MLlib starts from one full tree and then fits twice the residual, hence half the step."""
-    means = LevelMeans.learn(inputs, features)
-    vectors = means.with_vector(inputs, features).select(VECTOR, LABEL)
-    learner = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol="_boosted",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.leaf_rows,
-        seed=seed,
-    )
-    return TreeRegressor(means, [learner.fit(laid_out_for_boosting(vectors, means.train_rows))])
+        kind, means = GBTRegressionModel if record["boosted"] else RandomForestRegressionModel, record["level_means"]
+        level_means = LevelMeans(**means | {"by_level": LevelTable.load(spark, folder, means["by_level"])})
+        return cls(level_means, kind.load(f"{folder}/trees"), record["base"])
 
 
-def laid_out_for_boosting(vectors: DataFrame, rows: int) -> DataFrame:
-    """Store `vectors` in as many partitions as keep the many short passes of boosting efficient."""
-    return _laid_out(vectors, task_count(vectors.sparkSession, rows, _SMALLEST_BOOSTING_TASK))
+def laid_out(
+    inputs: DataFrame, features: Features, encoding: LevelMeans | LevelIndicators, rows: int, *keep: str
+) -> DataFrame:
+    """Store the vectors and labels of so many `rows` in an order that follows from a hash of each row alone.
+
+    MLlib draws its samples by position, so they are then the same for any files, cores and retries.
+    """
+    tasks = max(math.ceil(rows / _LARGE_TASK_ROWS), min(math.ceil(rows / SMALL_TASK_ROWS), _FEW_TASKS))
+    drawn = inputs.withColumn("_draw", F.xxhash64(*map(quoted, inputs.columns)))
+    vectors = encoding.with_vector(drawn, features).select("_draw", VECTOR, LABEL, *keep)
+    dealt = vectors.repartitionById(tasks, F.pmod("_draw", F.lit(tasks)).cast("int"))
+    return checkpoint(dealt.sortWithinPartitions("_draw").drop("_draw"))
+
+
+def grow(vectors: DataFrame, settings: ModelSettings) -> Ensemble:
+    """One MLlib fit on rows that are `laid_out`. Its boosting fits twice the residual, hence half the step."""
+    own = settings.forest if settings.name == FOREST else settings.boosting
+    shape = {"maxDepth": own.depth, "maxBins": own.bins, "minInstancesPerNode": own.leaf_rows, "seed": settings.seed}
+    if settings.name != FOREST:
+        return GBTRegressor(maxIter=own.rounds, stepSize=own.learning_rate / 2, **shape, **COLUMNS).fit(vectors)
+    sampling = {"numTrees": own.trees, "featureSubsetStrategy": "all", "bootstrap": True}
+    return RandomForestRegressor(maxMemoryInMB=_STATISTICS_MB, **sampling, **shape, **COLUMNS).fit(vectors)
 
 
 def forest_importances(inputs: DataFrame, features: Features, settings: ForestSettings, seed: int) -> DataFrame:
@@ -157,59 +179,16 @@ def forest_importances(inputs: DataFrame, features: Features, settings: ForestSe
 
     An importance is the feature's share of a tree's reduction in squared error, averaged over the trees.
     """
-    names, parts, vectors = list(features.numeric), number_inputs(features), inputs
-    for source, name, levels in zip(features.categorical, level_inputs(features), indicator_levels(inputs, features)):
-        slots = {level: slot for slot, level in enumerate(levels)}
-        if slots:
-            names += [f"{source}_{level}" for level in slots]
-            parts.append(f"{name}_indicators")
-            vectors = _with_indicator_vector(vectors, name, slots, parts[-1])
-    rows = inputs.count()
-    shares = np.zeros(len(names))
+    spark, indicators, rows, used = inputs.sparkSession, LevelIndicators.learn(inputs, features), inputs.count(), []
     if rows > 1:
-        vectors = VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(vectors)
-        groves = _grow_groves(vectors, rows, settings, seed)
-        shares = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in groves)
-    ranked = sorted(zip(names, (shares / (shares.sum() or 1)).tolist()), key=lambda entry: (-entry[1], entry[0]))
-    placed = [(*entry, place) for place, entry in enumerate(ranked, 1)]
-    return small_frame(inputs.sparkSession, placed, "feature string, importance double, place int")
-
-
-def _with_indicator_vector(inputs: DataFrame, level: str, slots: dict[str, int], name: str) -> DataFrame:
-    """Add a sparse vector with a 1 in the level's slot. Other levels take a last slot, which the encoder drops."""
-    slot = F.coalesce("_slot", F.lit(len(slots)))
-    described = slot.alias("_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}})
-    indexed = with_level_values(inputs, level, slots, "_slot", "int").withColumn("_slot", described)
-    return OneHotEncoder(inputCol="_slot", outputCol=name).fit(indexed).transform(indexed).drop("_slot")
-
-
-def _laid_out(vectors: DataFrame, tasks: int) -> DataFrame:
-    """MLlib draws its samples by row position, so rows are stored in a fixed order that a retry sees again."""
-    return checkpoint(vectors.repartition(tasks).sortWithinPartitions(*reversed(vectors.columns)))
-
-
-def _grow_groves(vectors: DataFrame, rows: int, settings: ForestSettings, seed: int) -> list:
-    """Grow the forest's groves, as many at a time as keep the cores busy."""
-    spark = vectors.sparkSession
-    tasks = task_count(spark, rows, _SMALLEST_FOREST_TASK)
-    training = _laid_out(vectors.select(VECTOR, LABEL), tasks)
-    sizes = [min(_GROVE_TREES, settings.trees - grown) for grown in range(0, settings.trees, _GROVE_TREES)]
-    seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
-
-    def grow(no: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            predictionCol=f"_grove_{no}",
-            numTrees=sizes[no],
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            minInstancesPerNode=settings.leaf_rows,
-            featureSubsetStrategy="all",
-            bootstrap=True,
-            cacheNodeIds=True,
-            seed=seeds[no],
-        ).fit(training)
-
-    at_once = max(2, math.ceil(1.5 * spark.sparkContext.defaultParallelism / tasks))
-    return in_parallel(spark, [partial(grow, no) for no in range(len(sizes))], at_once)
+        forest = grow(laid_out(inputs, features, indicators, rows), ModelSettings(FOREST, seed, forest=settings))
+        shares = forest.featureImportances
+        used = list(zip(shares.indices.tolist(), shares.values.tolist()))
+    numbers = small_frame(spark, list(enumerate(features.numeric)), "slot int, feature string")
+    levels = indicators.numbers.rows.select(
+        (F.col("value") + len(features.numeric) - 1).cast("int"),
+        F.concat_ws("_", name_at(features.categorical), "level"),
+    )
+    scored = numbers.union(levels).join(small_frame(spark, used, "slot int, importance double"), "slot", "left")
+    placed = with_running_total(scored.fillna(0.0, ["importance"]), [], [F.desc("importance"), "feature"])
+    return placed.selectExpr("feature", "importance", "int(before + 1) AS place")

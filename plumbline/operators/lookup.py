@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import quoted
@@ -20,17 +20,18 @@ def join_lookup(
     on: Sequence[str],
     spread_by: Sequence[str] = (),
     how: str = "inner",
-    lookup_bytes: int | None = None,
+    lookup_bytes: float | None = None,
 ) -> DataFrame:
     """Join a `lookup` table to `rows` without bringing the rows of one key together.
 
-    The lookup is measured, unless its size is given, and broadcast if it is small. Otherwise the rows of each
-    key are salted by the `spread_by` columns, and a lookup row is repeated only for the salts that its key
-    really has. Without `spread_by` it is a plain join, whose skewed partitions adaptive execution splits.
+    Unless a bound on its size is given, the lookup is stored and measured in one pass. It is broadcast if it is small.
+    Otherwise the rows of each key are salted by the `spread_by` columns, and a lookup row is repeated only for the
+    salts that its key really has. Without `spread_by` it is a plain join, for keys that cannot be hot.
     """
     if lookup_bytes is None:
-        lookup = checkpoint(lookup)
-        lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size = Observation()
+        lookup = checkpoint(lookup.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
+        lookup_bytes = size.get["bytes"] or 0
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.errors import DataError
+from plumbline.functions.metrics import regression_metrics
 from plumbline.functions.names import quoted
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
+from plumbline.operators.columns import require_columns
 from plumbline.operators.inputs import LABEL, ModelRows, level_inputs, number_inputs
 from plumbline.plans.data_stages import Outcome
 from plumbline.plans.run import Run, record_file
@@ -23,16 +26,25 @@ from plumbline.sources.tables import StoredTable
 
 MODELS, PREDICTIONS, SAMPLES = "models", "predictions", "sample_predictions"
 SAMPLE_ROWS = 10
+# A training record lists up to this many encoded features by name. The saved model has all of them.
+LISTED_NAMES = 100_000
 
 
-def train(run: Run, table: StoredTable, split_record: Mapping[str, Any] | None = None) -> dict[str, Any]:
+def train(
+    run: Run, table: StoredTable, split_record: Mapping[str, Any] | None = None, key: Sequence[str] = ()
+) -> dict[str, Any]:
     """Fit and save the model, set aside the rows that it cannot learn from, and return the training record."""
     features, settings = run.settings.features, run.settings.model
     rows = training_rows(table.rows, features, settings)
     given = _checked_count(table, split_record, "train_row_count")
-    model = fit_model(rows.usable(), features, settings)
-    model.save(run.spark, model_path(run))
-    encoded = model.regressor.encoded_names(features)
+    model = fit_model(rows.usable(), features, settings, key)
+    unusable = given - model.regressor.train_rows - model.stopping.get("validation_row_count", 0)
+    jobs = [
+        partial(model.save, run.spark, model_path(run)),
+        partial(_set_aside, run, run.of_model("training"), rows, unusable),
+    ]
+    _, set_aside = in_parallel(run.spark, jobs)
+    encoded = model.regressor.encoded_count(features)
     return run.write_record(
         run.of_model("training"),
         **model.contract(),
@@ -40,10 +52,11 @@ def train(run: Run, table: StoredTable, split_record: Mapping[str, Any] | None =
         model_path=model_path(run),
         input_row_count=given,
         train_row_count=model.regressor.train_rows,
-        **_set_aside(run, f"training/{model.name}", rows, given - model.regressor.train_rows),
+        **model.stopping,
+        **set_aside,
         test_row_count=(split_record or {}).get("test_row_count"),
-        encoded_feature_count=len(encoded),
-        encoded_feature_names=encoded,
+        encoded_feature_count=encoded,
+        encoded_feature_names=model.regressor.encoded_names(features) if encoded <= LISTED_NAMES else None,
         settings=asdict(settings),
     )
 
@@ -61,23 +74,24 @@ def load_model(run: Run) -> Model:
 def evaluate(
     run: Run, model: Model, table: StoredTable, key: Sequence[str], split_record: Mapping[str, Any] | None = None
 ) -> dict[str, Any]:
-    """Measure a model on labelled rows, store the first predictions by key as a sample, and return the metrics."""
+    """Measure a model on labelled rows, store the first predictions by key as a sample, and return the metrics.
+
+    Without a usable row it fails, and earlier metrics stay.
+    """
     rows = model.rows_of(table.rows, labelled=True)
     given = _checked_count(table, split_record, "test_row_count")
-    usable = rows.usable()
-    jobs = [lambda: model.measure(usable), lambda: run.write(f"{SAMPLES}/{model.name}", _sample(model, usable, key))]
-    metrics, samples = in_parallel(run.spark, jobs)
-    run.write_record(
-        f"evaluation/{model.name}",
-        **model.contract(),
-        input_path=table.path,
-        model_path=model_path(run),
-        sample_path=samples.path,
-        input_row_count=given,
-        output_row_count=metrics["evaluated_row_count"],
-        **_set_aside(run, f"evaluation/{model.name}", rows, given - metrics["evaluated_row_count"]),
-    )
-    return run.write_record(f"metrics/{model.name}", model_name=model.name, **metrics)
+    return _record_evaluation(run, model, table, given, model.predict(rows.usable()), key)
+
+
+def score_and_evaluate(
+    run: Run, model: Model, table: StoredTable, key: Sequence[str], split_record: Mapping[str, Any] | None = None
+) -> dict[str, Any]:
+    """`score` and `evaluate` with one prediction per row: the metrics are those of the written predictions."""
+    target, given = model.features.target, _checked_count(table, split_record, "test_row_count")
+    require_columns(table.rows, [target], "model's input")
+    written = _write_predictions(run, model, table, given, model.name).table.rows
+    labelled = written.withColumnsRenamed({f"actual_{target}": target, f"predicted_{target}": PREDICTION})
+    return _record_evaluation(run, model, table, given, model.rows_of(labelled, labelled=True).usable(), key)
 
 
 def metrics_table(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -96,10 +110,17 @@ def score(run: Run, model: Model, table: StoredTable, batch: str | None = None)
     """Write a prediction beside every usable row, and set the others aside. The target is not required.
 
     The model's earlier predictions are replaced; those of a named `batch` are kept apart from the others.
+    An empty table is an error, and so is one without a usable row if there are predictions to lose.
     """
-    name = f"{model.name}.{batch}" if batch else model.name
-    predictions = run.write(f"{PREDICTIONS}/{name}", model.score(table.rows))
-    given, predicted = in_parallel(run.spark, [table.rows.count, predictions.rows.count])
+    return _write_predictions(run, model, table, table.rows.count(), f"{model.name}.{batch}" if batch else model.name)
+
+
+def _write_predictions(run: Run, model: Model, table: StoredTable, given: int, name: str) -> Outcome:
+    rows, output = model.rows_of(table.rows, labelled=False), f"{PREDICTIONS}/{name}"
+    if not given or (run.has(output) and rows.usable().isEmpty()):
+        raise DataError(f"There are no usable rows to score in {table.path}.")
+    predictions = run.write(output, model.score(table.rows))
+    predicted = predictions.rows.count()
     record = run.write_record(
         f"scoring/{name}",
         **model.contract(),
@@ -110,16 +131,41 @@ def score(run: Run, model: Model, table: StoredTable, batch: str | None = None)
         target_present=model.features.target in table.rows.columns,
         input_row_count=given,
         output_row_count=predicted,
-        **_set_aside(run, f"scoring/{name}", model.rows_of(table.rows, labelled=False), given - predicted),
+        **_set_aside(run, f"scoring/{name}", rows, given - predicted),
     )
     return Outcome(predictions, record)
 
 
-def _sample(model: Model, usable: DataFrame, key: Sequence[str]) -> DataFrame:
+def _record_evaluation(
+    run: Run, model: Model, table: StoredTable, given: int, predicted: DataFrame, key: Sequence[str]
+) -> dict[str, Any]:
+    measured, sample = predicted.agg(*regression_metrics(LABEL, PREDICTION)), _sample(model.features, predicted, key)
+    (metrics,), first_rows = in_parallel(run.spark, [measured.collect, sample.collect])
+    evaluated, name = metrics.evaluated_row_count, f"evaluation/{model.name}"
+    if not evaluated:
+        raise DataError(f"There are no usable rows to evaluate in {table.path}.")
+    jobs = [
+        partial(run.write, f"{SAMPLES}/{model.name}", small_frame(run.spark, first_rows, sample.schema).coalesce(1)),
+        partial(_set_aside, run, name, model.rows_of(table.rows, labelled=True), given - evaluated),
+    ]
+    samples, set_aside = in_parallel(run.spark, jobs)
+    run.write_record(
+        name,
+        **model.contract(),
+        input_path=table.path,
+        model_path=model_path(run),
+        sample_path=samples.path,
+        input_row_count=given,
+        output_row_count=evaluated,
+        **set_aside,
+    )
+    return run.write_record(f"metrics/{model.name}", model_name=model.name, **metrics.asDict())
+
+
+def _sample(features: Features, predicted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first rows by key as actual value, prediction and the features as the model saw them."""
-    features = model.features
     inputs = [*number_inputs(features), *level_inputs(features)]
-    return model.predict(usable.orderBy(*map(quoted, key)).limit(SAMPLE_ROWS)).select(
+    return predicted.orderBy(*map(quoted, key)).limit(SAMPLE_ROWS).select(
         F.col(LABEL).alias(f"actual_{features.target}"),
         F.col(PREDICTION).alias(f"predicted_{features.target}"),
         *(F.col(name).alias(source) for name, source in zip(inputs, features.columns)),

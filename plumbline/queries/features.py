@@ -1,5 +1,7 @@
 """Preparing and ranking features. Everything is learned on the sold homes and applied to the held-out ones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ def preprocess_features(spark: SparkSession, folder: str) -> DataFrame:
 def dummy_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales with a 0/1 column per city and state, and list those columns with their counts."""
     sold = all_inputs(open_table(spark, folder, "sold_homes").spread(KEY).rows, FEATURES)
-    wide, indicators = encoding.indicator_table(sold, FEATURES, keep=[KEY, *FEATURES.numeric])
-    return encoding.indicator_counts(Run.fresh(spark, SETTINGS).write("indicators", wide).rows, indicators)
+    run, counts = Run.fresh(spark, SETTINGS), []
+    for wide, indicators in encoding.indicator_tables(sold, FEATURES, [KEY], keep=FEATURES.numeric):
+        counts.append(encoding.indicator_counts(run.write(f"indicators/{len(counts)}", wide).rows, indicators))
+    return reduce(DataFrame.union, counts)
 
 
 def standardize_numeric_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from plumbline.housing import FEATURES, SETTINGS
 from plumbline.models import cross_validation
-from plumbline.models.boosting_curve import learning_curve
+from plumbline.models.boosting_curve import boost_until_stalled, validation_split
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import Model, fit_model, training_rows
 from plumbline.operators.inputs import ModelRows, complete_inputs, level_inputs
+from plumbline.operators.ordering import with_running_total
+from plumbline.operators.splitting import TEST
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
 from plumbline.runtime import small_frame
@@ -24,7 +26,7 @@ RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 def trained(spark: SparkSession, folder: str, **overrides: Any) -> tuple[Run, Model]:
     """Train and save a model in a fresh run, and return the run with the model as it loads again."""
     run = Run.fresh(spark, SETTINGS).using(**overrides)
-    model_stages.train(run, open_table(spark, folder, "sold_homes"))
+    model_stages.train(run, open_table(spark, folder, "sold_homes"), key=KEY)
     return run, model_stages.load_model(run)
 
 
@@ -32,13 +34,14 @@ def train_linear_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the default linear model, and give the price effect of each of its inputs."""
     _, model = trained(spark, folder)
     fit = model.regressor
-    summary = (model.name, fit.intercept, fit.train_rows, _training_error(spark, folder, model))
-    weights = enumerate(fit.coefficients(model.features).items())
-    return small_frame(
-        spark,
-        [(feature, index, weight, *summary) for index, (feature, weight) in weights],
-        """feature string, feature_index int, coefficient double, model_name string, intercept double,
-           train_row_count bigint, train_rmse double""",
+    return with_running_total(fit.coefficient_table(model.features), by=[], order=["feature"]).select(
+        "feature",
+        F.col("before").cast("int").alias("feature_index"),
+        "coefficient",
+        F.lit(model.name).alias("model_name"),
+        F.lit(fit.intercept).alias("intercept"),
+        F.lit(fit.train_rows).cast("bigint").alias("train_row_count"),
+        F.lit(_training_error(spark, folder, model)).alias("train_rmse"),
     )
 
 
@@ -46,7 +49,7 @@ def wide_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the linear model with postal codes too, thousands of sparse inputs, and report how it converged."""
     _, model = trained(spark, folder, features={"categorical": [*FEATURES.categorical, "zipcode"]})
     fit, error = model.regressor, _training_error(spark, folder, model)
-    row = (fit.train_rows, len(fit.encoded_names(model.features)), error, fit.iterations)
+    row = (fit.train_rows, fit.encoded_count(model.features), error, fit.iterations)
     schema = "train_row_count bigint, encoded_feature_count int, train_rmse double, iterations int"
     return small_frame(spark, [row], schema)
 
@@ -113,7 +116,23 @@ def gradient_boosting_predictions(spark: SparkSession, folder: str) -> DataFrame
 def boosting_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """Boost until the error on a tenth of the sales stops falling, and return the learning curve."""
     sold = complete_inputs(read_table(spark, folder, "sold_homes"), FEATURES)
-    return learning_curve(sold, FEATURES, KEY, SETTINGS.model.boosting, SETTINGS.model.seed)
+    return boost_until_stalled(sold, FEATURES, KEY, SETTINGS.model.boosting, SETTINGS.model.seed).curve(spark)
+
+
+def train_with_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Boost likewise, save the best round's model, and price the watched and the held-out homes after reloading it."""
+    run, model = trained(spark, folder, model={"name": BOOSTING, "boosting": {"early_stopping": True}})
+    settings, record = run.settings.model, run.read_record(run.of_model("training"))
+    held_out = open_table(spark, folder, "holdout_homes")
+    model_stages.evaluate(run, model, held_out, KEY)
+    sold = complete_inputs(read_table(spark, folder, "sold_homes"), FEATURES)
+    sets = {
+        "validation": validation_split(sold, KEY, settings.boosting, settings.seed).side(TEST),
+        "holdout": complete_inputs(held_out.rows, FEATURES),
+    }
+    watched, others = (_priced(model, rows).select(F.lit(name).alias("row_set"), "*") for name, rows in sets.items())
+    stop = {name: F.lit(record[name]) for name in ("best_round", "last_round", "validation_rmse")}
+    return watched.union(others).withColumns(stop)
 
 
 def cross_validate_linear_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +166,11 @@ def _challenger_predictions(spark: SparkSession, folder: str, name: str) -> Data
     run, model = trained(spark, folder, model={"name": name})
     held_out = open_table(spark, folder, "holdout_homes").spread(*KEY)
     model_stages.evaluate(run, model, held_out, KEY)
-    predicted = model.predict(model.rows_of(held_out.rows, labelled=True).usable())
-    return predicted.select(*KEY, F.col("price").alias("actual_price"), F.col(PREDICTION).alias("predicted_price"))
+    return _priced(model, model.rows_of(held_out.rows, labelled=True).usable())
+
+
+def _priced(model: Model, inputs: DataFrame) -> DataFrame:
+    return model.predict(inputs).selectExpr(*KEY, "price AS actual_price", f"{PREDICTION} AS predicted_price")
 
 
 def _folds(spark: SparkSession, folder: str) -> cross_validation.Folds:

@@ -27,6 +27,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", 1000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -80,6 +81,12 @@ def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that `rows` are made from. Asking for it takes no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(no).stats().sizeInBytes())) for no in range(sources.size()))
+
+
 def task_count(spark: SparkSession, rows: int, smallest: int, largest: int = 1_000_000) -> int:
     """Into how many tasks to cut `rows`: one per core, as long as each has between `smallest` and `largest` rows."""
     return max(math.ceil(rows / largest), min(spark.sparkContext.defaultParallelism, math.ceil(rows / smallest)), 1)

@@ -116,16 +116,25 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient boosting on squared error. Depth 5 allows 32 leaves."""
+    """Gradient boosting on squared error. Depth 5 allows 32 leaves.
+
+    With `early_stopping`, the `validation_share` of the rows is only watched. Boosting ends once their error has not
+    fallen for `patience` rounds, and the model is that of the best round.
+    """
 
     rounds: int = 100
     learning_rate: float = 0.1
     depth: int = 5
     bins: int = 255
     leaf_rows: int = 20
+    early_stopping: bool = False
     validation_share: float = 0.1
     patience: int = 10
 
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.patience) < 1:
+            raise SettingsError("Boosting takes at least one round, and a patience of at least one.")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -156,7 +165,7 @@ class ReviewSettings:
     number: str
     context: tuple[str, ...] = ()
     candidate_forest: ForestSettings = ForestSettings(trees=300)
-    importance_forest: ForestSettings = ForestSettings(trees=300, depth=5)
+    importance_forest: ForestSettings = ForestSettings(trees=300)
 
 
 @dataclass(frozen=True)

@@ -13,16 +13,16 @@ from pyspark.sql.types import StructType
 from plumbline.errors import TooFewRowsError
 from plumbline.functions.metrics import regression_metrics
 from plumbline.functions.numbers import is_finite
+from plumbline.models.designs import designs
 from plumbline.models.linear import PREDICTION, LinearRegressor
 from plumbline.models.model import Model
-from plumbline.models.normal_equations import add_up, choose_origin, gather, partial_sums, sums_schema
+from plumbline.models.reduced_rows import merge, reduce_rows, reduced_schema
 from plumbline.operators.inputs import complete_inputs
 from plumbline.operators.ordering import latest_per_key
 from plumbline.plans.model_stages import load_model, model_path
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
 from plumbline.settings import LINEAR
-from plumbline.sources import files
 from plumbline.sources.loads import LOAD_NO, GrowingTable, KeyedTable
 from plumbline.streaming.job import StreamJob, keep_aggregate
 
@@ -65,29 +65,20 @@ def monthly_metrics(run: Run, predictions: DataFrame) -> StreamJob[DataFrame]:
 def linear_refit(run: Run, labelled: DataFrame) -> StreamJob[Model]:
     """Keep the saved linear model equal to one fit on all complete rows so far, new levels included.
 
-    Each batch adds its sums of products to those of the batch before, so no row is read twice.
+    Each batch is reduced together with what the batches before were reduced to, so no row is read twice.
     """
     run = run.using(model={"name": LINEAR})
     spark, folder, features = run.spark, run.path("streams/refit"), run.settings.features
-    totals = GrowingTable(spark, f"{folder}/sums", StructType.fromDDL(sums_schema(features)))
-    origin_path = f"{folder}/origin.json"
+    reduced = GrowingTable(spark, f"{folder}/reduced", StructType.fromDDL(reduced_schema(features)))
 
     def store_batch(inputs: DataFrame, batch_no: int) -> None:
-        # All batches must take their sums around the same point; the first that has rows chooses it.
-        earlier = [load_no for load_no in totals.loads() if load_no < batch_no][-1:]
-        if earlier:
-            origin = files.read_json(spark, origin_path, "origin of the sums")["origin"]
-        elif origin := choose_origin(inputs, features):
-            files.write_json(spark, origin_path, {"origin": origin})
-        else:
-            return
-        sums = partial_sums(inputs, features, origin).union(totals.read(earlier).drop(LOAD_NO))
-        totals.write(add_up(sums, features), batch_no)
+        earlier = reduced.read([load_no for load_no in reduced.loads() if load_no < batch_no][-1:]).drop(LOAD_NO)
+        reduced.write(merge(reduce_rows(inputs, features).union(earlier), features), batch_no)
         try:
-            (equations,) = gather(totals.read([batch_no]), features, origin)
+            (design,) = designs(reduced.read([batch_no]), features, scale_levels=True)
         except TooFewRowsError:
             log.info("Batch %d: still too few rows for a model.", batch_no)
             return
-        Model(LINEAR, features, LinearRegressor.solve(equations, features)).save(spark, model_path(run))
+        Model(LINEAR, features, LinearRegressor.solve(design)).save(spark, model_path(run))
 
     return StreamJob(folder, complete_inputs(labelled, features), store_batch, lambda: load_model(run))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import statistics
 from collections import Counter
+from decimal import Decimal, localcontext
 
 import numpy as np
 
@@ -61,9 +62,7 @@ class DenseLinear:
         scale = np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0), 1.0)
         if fill:
             scale[len(features.numeric) :] = 1
-        design = np.vstack([(matrix - matrix.mean(axis=0)) / scale, math.sqrt(alpha) * np.eye(len(scale))])
-        wanted = np.concatenate([labels - labels.mean(), np.zeros(len(scale))])
-        self.weights = np.linalg.lstsq(design, wanted, rcond=1e-10)[0] / scale
+        self.weights = self._solve(matrix, labels, scale, alpha)
         self.intercept = labels.mean() - matrix.mean(axis=0) @ self.weights
 
     def predict(self, rows: list[dict]) -> np.ndarray:
@@ -72,6 +71,11 @@ class DenseLinear:
     def measure(self, rows: list[dict]) -> dict:
         return metrics([row[self.features.target] for row in rows], self.predict(rows))
 
+    def _solve(self, matrix: np.ndarray, labels: np.ndarray, scale: np.ndarray, alpha: float) -> np.ndarray:
+        design = np.vstack([(matrix - matrix.mean(axis=0)) / scale, math.sqrt(alpha) * np.eye(len(scale))])
+        wanted = np.concatenate([labels - labels.mean(), np.zeros(len(scale))])
+        return np.linalg.lstsq(design, wanted, rcond=1e-10)[0] / scale
+
     def _level(self, row: dict, name: str) -> str:
         return level(row, name) or self.fills.get(name, "")
 
@@ -84,12 +88,34 @@ class DenseLinear:
         return np.array([encoded(row) for row in rows], dtype=float)
 
 
-def fold_scores(rows: list[dict], alpha: float) -> list[dict]:
+class ExactLinear(DenseLinear):
+    """The same in 150 digits, for rows on which a decomposition in doubles is itself imprecise.
+
+    A vanishing penalty picks the smallest weights among equal fits.
+    """
+
+    def _solve(self, matrix: np.ndarray, labels: np.ndarray, scale: np.ndarray, alpha: float) -> np.ndarray:
+        with localcontext(prec=150):
+            size = len(scale) + 1
+            system = np.full((size + 1, size + 1), Decimal(0))
+            for row in np.column_stack([np.ones(len(labels)), matrix, labels]):
+                values = np.array([Decimal(value) for value in row[row != 0]])
+                system[np.ix_(row != 0, row != 0)] += np.outer(values, values)
+            for at, unit in enumerate(scale, 1):
+                system[at, at] += Decimal(alpha or 1e-60) * Decimal(unit) ** 2
+            for at in range(size):
+                pivot = system[at] / system[at, at]
+                system -= np.outer(system[:, at], pivot)
+                system[at] = pivot
+        return system[1:size, -1].astype(float)
+
+
+def fold_scores(rows: list[dict], alpha: float, model: type[DenseLinear] = DenseLinear) -> list[dict]:
     ordered = in_hash_order([row for row in rows if is_finite(row["price"])], "home_id")
     scores = []
     for fold in range(5):
         training, testing = [row for at, row in enumerate(ordered) if at % 5 != fold], ordered[fold::5]
-        measured = DenseLinear(training, alpha=alpha, fill=True).measure(testing)
+        measured = model(training, alpha=alpha, fill=True).measure(testing)
         scores.append({"train_rows": len(training), "test_rows": len(testing), **measured})
     return scores
 

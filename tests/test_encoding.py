@@ -2,16 +2,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from plumbline.errors import DataError
-from plumbline.housing import FEATURES
 from plumbline.operators import encoding
 from plumbline.operators.imputation import Fills, learn_fills
 from plumbline.operators.inputs import all_inputs
 from plumbline.queries import features, features_sql, training, training_sql
 from plumbline.runtime import small_frame
 from plumbline.settings import Features
-from plumbline.sources.tables import read_table
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, tuples
 
 
 def test_fills_are_the_middle_and_the_smallest_commonest_value(spark):
@@ -47,7 +44,17 @@ def test_encodings_and_weights_are_applied_whether_or_not_they_can_be_broadcast(
     assert_same(predictions, run_sql(odd_tables, training_sql.AREA_AND_CITY_PREDICTIONS))
 
 
-def test_too_many_indicator_columns_are_an_error(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATOR_COLUMNS", 5)
-    with pytest.raises(DataError, match="more than 5 levels"):
-        encoding.indicator_table(all_inputs(read_table(spark, odd_tables, "sold_homes"), FEATURES), FEATURES, [])
+def test_indicators_are_the_same_in_one_table_or_several(spark, odd_tables, monkeypatch):
+    in_one = features.dummy_columns(spark, odd_tables)
+    monkeypatch.setattr(encoding, "INDICATORS_PER_TABLE", 5)
+    assert_same(features.dummy_columns(spark, odd_tables), in_one)
+
+
+def test_twelve_thousand_cities_get_a_column_each(spark):
+    columns = Features("y", ("x",), ("city",))
+    homes = all_inputs(spark.range(12_000).selectExpr("id", "id AS x", "format_string('%05d', id) AS city"), columns)
+    tables = list(encoding.indicator_tables(homes, columns, ["id"], keep=["x"]))
+    assert [each.feature for _, listed in tables for each in listed] == [f"city_{no:05}" for no in range(12_000)]
+    (first, _), (last, indicators) = tables[0], tables[-1]
+    assert first.columns[:2] == ["id", "x"] and last.columns == ["id", *(each.stored_name for each in indicators)]
+    assert tuples(last.where(f"{indicators[-1].stored_name} = 1").select("id")) == [(11_999,)]

@@ -1,20 +1,23 @@
 import random
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from plumbline.errors import DataError, TooFewRowsError
-from plumbline.housing import FEATURES
-from plumbline.models import normal_equations
+from plumbline.functions import products
+from plumbline.housing import ATTRIBUTES, FEATURES
+from plumbline.models import designs
 from plumbline.models.cross_validation import Folds
 from plumbline.models.model import fit_model, training_rows
-from plumbline.queries import training
+from plumbline.queries import streams, training
+from plumbline.runtime import in_parallel
 from plumbline.settings import LINEAR, RIDGE, Features, ModelSettings, SplitSettings
 from tests import brute_force
-from tests.brute_force import DenseLinear, complete, is_finite
-from tests.odd_data import home
+from tests.brute_force import DenseLinear, ExactLinear, complete, is_finite
+from tests.odd_data import home, write_tables
 from tests.support import dicts, keyed, only, read_rows, same_value, tuples
 
 
@@ -57,15 +60,55 @@ def test_a_column_far_from_zero_loses_no_precision(spark):
     assert_same_fit(fitted(spark, rows, features), DenseLinear(rows, features))
 
 
-@pytest.mark.parametrize("limit", ["MAX_DENSE_INPUTS", "MAX_FETCHED_SUMS"])
-@pytest.mark.parametrize("name", [LINEAR, RIDGE])
-def test_the_solvers_for_large_problems_reach_the_same_model(spark, monkeypatch, limit, name):
-    monkeypatch.setattr(normal_equations, limit, 1)
+def with_placeholder(rows: list[dict], value: float) -> list[dict]:
+    """Adds a made-up row in which a feed has filled every attribute with a placeholder."""
+    return [*rows, complete(rows)[0] | dict.fromkeys(ATTRIBUTES, value) | {"home_id": -1}]
+
+
+def test_a_problem_too_large_to_fetch_gives_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(designs, "FETCHED_ROWS", 1)
     generator, features = random.Random(5), replace(FEATURES, numeric=("sqft_living", "sqft_above", "sqft_basement"))
-    rows = [home(generator) for _ in range(200)]
-    model = fitted(spark, rows, features, name)
-    assert model.regressor.iterations > 1
-    assert_same_fit(model, DenseLinear(rows, features, alpha=float(name == RIDGE), fill=name == RIDGE))
+    rows = [row for row in (home(generator) for _ in range(300)) if row["city"][0] in "ABF"]
+    hostile, distinct = with_placeholder(rows, 999_999_999), replace(features, numeric=("sqft_lot", "view", "floors"))
+    cases = [(rows, features, LINEAR), (rows, features, RIDGE), (hostile, distinct, LINEAR)]
+    models = in_parallel(spark, [partial(fitted, spark, *each) for each in cases])
+    for model, (given, columns, name) in zip(models, cases):
+        assert model.regressor.iterations > 1
+        assert_same_fit(model, ExactLinear(given, columns, alpha=float(name == RIDGE), fill=name == RIDGE))
+
+
+@pytest.mark.parametrize("placeholder", [99_999_999.0, 999_999_999.0])
+def test_one_extreme_row_hides_nothing_from_any_fit(spark, small_tables, tmp_path, monkeypatch, placeholder):
+    monkeypatch.setattr(products, "CHUNK_ROWS", 1)
+    homes = with_placeholder(read_rows(small_tables, "sold_homes"), placeholder)
+    held_out = read_rows(small_tables, "holdout_homes")
+    write_tables(tmp_path, {"sold_homes": homes, "holdout_homes": held_out})
+    jobs = [
+        training.train_linear_model,
+        training.wide_linear_fit,
+        training.cross_validate_linear_models,
+        streams.stream_linear_refit,
+    ]
+    plain, wide, folds, streamed = in_parallel(spark, [partial(job, spark, str(tmp_path)) for job in jobs])
+
+    sold, found = complete(homes), keyed(plain, "feature")
+    expected = ExactLinear(sold)
+    assert expected.measure(sold) == pytest.approx(DenseLinear(sold).measure(sold))
+    assert found["waterfront"]["train_rmse"] == pytest.approx(expected.measure(sold)["rmse"])
+    # How the three dependent areas share their weight rests on the last digits that doubles have beside such a row.
+    for name, weight in zip(expected.names, expected.weights):
+        assert found[name]["coefficient"] == pytest.approx(weight, rel=1e-4, abs=2 if "sqft" in name else 0.1)
+    widest = DenseLinear(sold, replace(FEATURES, categorical=("city", "state", "zipcode")))
+    assert only(wide)["train_rmse"] == pytest.approx(widest.measure(sold)["rmse"])
+    errors = [row["mae"] for row in dicts(folds.where(f"model_name = '{LINEAR}'").orderBy("fold"))]
+    assert errors == pytest.approx([fold["mae"] for fold in brute_force.fold_scores(homes, 0.0, ExactLinear)], rel=1e-5)
+    assert only(streamed)["mae"] == pytest.approx(expected.measure(complete(held_out))["mae"], rel=1e-5)
+
+
+def test_a_number_that_its_category_fixes_shares_its_weight_with_the_levels(spark):
+    generator = random.Random(3)
+    rows = [row | {"view": float(len(row["city"]))} for row in (home(generator) for _ in range(200))]
+    assert_same_fit(fitted(spark, rows), DenseLinear(rows))
 
 
 def test_what_cannot_be_fitted_is_an_error(spark):
@@ -79,8 +122,7 @@ def test_what_cannot_be_fitted_is_an_error(spark):
         Folds(spark.createDataFrame(pa.Table.from_pylist([home(generator)])), FEATURES, ["zipcode"], SplitSettings())
 
 
-def test_postal_codes_are_fitted_to_the_optimum(spark, tables, monkeypatch):
-    monkeypatch.setattr(normal_equations, "MAX_DENSE_INPUTS", 10)
+def test_postal_codes_are_fitted_to_the_optimum(spark, tables):
     sold = complete(read_rows(tables, "sold_homes"))
     expected = DenseLinear(sold, replace(FEATURES, categorical=("city", "state", "zipcode")))
     found = only(training.wide_linear_fit(spark, tables))

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,23 @@ def test_scoring_needs_no_target_and_sets_bad_rows_aside(spark, trained, odd_tab
         model_stages.score(trained, model, requests._replace(rows=requests.rows.drop("state")))
 
 
+@pytest.mark.parametrize("nothing_usable", ["false", "sqft_lot IS NULL"])
+def test_an_input_without_usable_rows_leaves_earlier_metrics_and_predictions(trained, sold, nothing_usable):
+    def outputs() -> list:
+        names = map(trained.of_model, (model_stages.PREDICTIONS, model_stages.SAMPLES))
+        tables = (trained.open(name).rows for name in names)
+        return [tuples(model_stages.stored_metrics(trained)), *(table.count() for table in tables)]
+
+    model, useless = model_stages.load_model(trained), sold._replace(rows=sold.rows.where(nothing_usable))
+    model_stages.score_and_evaluate(trained, model, sold, ["home_id"])
+    before = outputs()
+    with pytest.raises(DataError, match="no usable rows to evaluate"):
+        model_stages.evaluate(trained, model, useless, ["home_id"])
+    with pytest.raises(DataError, match="no usable rows to score"):
+        model_stages.score(trained, model, useless)
+    assert outputs() == before and all(before)
+
+
 def test_padding_postal_code_and_price_do_not_move_a_prediction(trained, sold):
     model = model_stages.load_model(trained)
     changed = sold.rows.withColumns({"city": F.concat(F.lit("\t"), "city"), "zipcode": F.lit("1"), "price": F.lit(2.0)})
@@ -78,7 +96,9 @@ def test_a_saved_model_loads_as_it_was_and_replaces_the_one_before(spark, run, t
     run = run.using(model={"name": "ridge"})
     linear = model_stages.load_model(trained)
     linear.save(spark, model_stages.model_path(run))
-    assert model_stages.load_model(run) == linear
+    loaded = model_stages.load_model(run)
+    assert loaded.regressor.coefficients(FEATURES) == linear.regressor.coefficients(FEATURES)
+    assert replace(loaded, regressor=replace(loaded.regressor, level_weights=linear.regressor.level_weights)) == linear
     model_stages.train(run, sold)
     ridge = model_stages.load_model(run)
     assert (ridge.name, ridge.features) == ("ridge", FEATURES)

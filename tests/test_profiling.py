@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import products
 from plumbline.housing import FEATURES, MODEL_NUMBERS, RAW_COLUMNS, TEXT_COLUMNS
 from plumbline.operators.correlation import pair_statistics
-from plumbline.operators.encoding import indicator_table
+from plumbline.operators.encoding import indicator_tables
 from plumbline.operators.inputs import all_inputs
 from plumbline.operators.profiling import describe, histogram
 from plumbline.operators.sketches import estimate_distinct, estimate_frequent, estimate_percentiles
@@ -75,7 +75,7 @@ def test_every_level_gets_an_indicator_column_of_its_own(spark, odd_tables):
     assert len({row["stored_name"].lower() for row in listed}) == len(listed)
 
     inputs = all_inputs(read_table(spark, odd_tables, "sold_homes"), FEATURES)
-    wide, indicators = indicator_table(inputs, FEATURES, FEATURES.categorical)
+    ((wide, indicators),) = indicator_tables(inputs, FEATURES, FEATURES.categorical)
     for row in dicts(wide):
         is_set = {indicator.feature for indicator in indicators if row[indicator.stored_name]}
         assert is_set == {f"{name}_{level(row, name)}" for name in FEATURES.categorical if level(row, name)}

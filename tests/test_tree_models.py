@@ -3,20 +3,35 @@
 Most ensembles here are small ones, set through the same settings that a user would change.
 """
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
 from plumbline.housing import FEATURES, SETTINGS
-from plumbline.models.boosting_curve import has_stalled, learning_curve
+from plumbline.models import trees
+from plumbline.models.boosting_curve import boost_until_stalled, has_stalled
+from plumbline.models.cross_validation import Folds
 from plumbline.models.model import Model, fit_model
 from plumbline.operators.inputs import complete_inputs
 from plumbline.plans import model_selection, model_stages
 from plumbline.plans.run import Run
-from plumbline.queries import features, training
+from plumbline.queries import features, reviews, training
 from plumbline.runtime import in_parallel, small_frame
-from plumbline.settings import BOOSTING, FOREST, LINEAR, MODEL_NAMES, RIDGE, BoostingSettings, with_overrides
+from plumbline.settings import (
+    BOOSTING,
+    FOREST,
+    LINEAR,
+    MODEL_NAMES,
+    RIDGE,
+    BoostingSettings,
+    Features,
+    ForestSettings,
+    SplitSettings,
+    with_overrides,
+)
 from plumbline.sources.tables import open_table, read_table
 from tests import brute_force
 from tests.support import dicts, keyed, read_rows, tuples
@@ -52,7 +67,7 @@ def test_a_tree_model_beats_the_mean_and_predicts_the_same_once_reloaded(spark,
     low, mean, high = sold.agg(F.min("price"), F.avg("price"), F.max("price")).first()
     assert np.abs(predicted - actual).mean() < 0.6 * np.abs(mean - actual).mean()
     if name == FOREST:
-        assert [member.getNumTrees for member in model.regressor.members] == [25, 5]
+        assert model.regressor.ensemble.getNumTrees == 30
         assert low <= predicted.min() and predicted.max() <= high
 
     model.save(spark, str(tmp_path))
@@ -66,9 +81,9 @@ def test_boosting_on_fewer_rows_than_a_leaf_predicts_their_mean(sold):
         fit_model(few.limit(1), FEATURES, settings)
 
 
-def test_the_learning_curve_stops_when_validation_stalls(sold):
+def test_the_learning_curve_stops_when_validation_stalls(spark, sold):
     settings = BoostingSettings(rounds=40, learning_rate=0.7, leaf_rows=2, patience=2)
-    curve = dicts(learning_curve(sold, FEATURES, ["home_id"], settings, seed=42).orderBy("round_no"))
+    curve = dicts(boost_until_stalled(sold, FEATURES, ["home_id"], settings, seed=42).curve(spark).orderBy("round_no"))
     rows = brute_force.in_hash_order(dicts(sold), "home_id")
     held = -(-len(rows) // 10)
     validation, train = (np.array([row["price"] for row in part]) for part in (rows[:held], rows[held:]))
@@ -81,6 +96,48 @@ def test_the_learning_curve_stops_when_validation_stalls(sold):
     assert [row["round_no"] for row in curve if row["is_best"]] == [np.argmin(errors)]
 
 
+@pytest.mark.parametrize("key", [["home_id"], []])
+def test_early_stopping_saves_the_trees_up_to_the_best_round(spark, run, odd_tables, key):
+    boosting = {"early_stopping": True, "learning_rate": 0.7, "leaf_rows": 2, "patience": 2}
+    run, table = run.using(model={"name": BOOSTING, "boosting": boosting}), open_table(spark, odd_tables, "sold_homes")
+    record = model_stages.train(run, table._replace(rows=table.rows.where("price < 1e7")), key=key)
+    model = model_stages.load_model(run)
+    assert 0 < model.regressor.ensemble.getNumTrees == record["best_round"] == record["last_round"] - 2
+    sides = [record[f"{side}_row_count"] for side in ("train", "validation", "rejected")]
+    assert sum(sides) == record["input_row_count"] and sides[2] == spark.read.parquet(record["rejected_path"]).count()
+
+
+def test_boosting_that_never_gains_predicts_the_mean(spark):
+    columns = Features("y", ("x",))
+    flat = complete_inputs(spark.range(50).selectExpr("id", "id AS x", "7 AS y"), columns)
+    stopped = boost_until_stalled(flat, columns, ["id"], BoostingSettings(patience=1), seed=1)
+    assert stopped.best_round == 0 and Model(BOOSTING, columns, stopped.regressor).measure(flat)["mae"] == 0
+
+
+@pytest.mark.parametrize("name", [FOREST, BOOSTING])
+def test_a_model_grown_on_several_partitions_is_the_same_for_any_layout_of_its_input(sold, monkeypatch, name):
+    monkeypatch.setattr(trees, "SMALL_TASK_ROWS", 100)
+    layouts, settings = [sold.coalesce(1), sold.repartition(3)], with_overrides(SMALL.model, {"name": name})
+    models = (fit_model(rows, FEATURES, settings) for rows in layouts)
+    one, other = (model.predict(sold).select("home_id", "_prediction") for model in models)
+    assert dict(tuples(one)) == pytest.approx(dict(tuples(other)), rel=1e-12)
+
+
+def test_cross_validated_trees_see_indicators_that_are_all_zero_for_an_unseen_city(spark):
+    homes = spark.range(40).selectExpr("id", "2.5 AS x", "id AS y", "IF(id = 0, 'once', string(id % 2)) AS city")
+    folds = Folds(homes, Features("y", ("x",), ("city",)), ["id"], SplitSettings(folds=2))
+    _, testing = folds.tree_vectors(folds.rows.where("_level_0 = 'once'").first().fold)
+    vectors = {row._level_0: row[trees.VECTOR].toArray().tolist() for row in testing.collect()}
+    assert vectors == {"0": [2.5, 1, 0], "1": [2.5, 0, 1], "once": [2.5, 0, 0]}
+
+
+def test_importances_cover_twelve_thousand_cities(spark):
+    columns = Features("y", ("x",), ("city",))
+    homes = complete_inputs(spark.range(12_000).selectExpr("id AS x", "id AS y", "string(id) AS city"), columns)
+    ranked = keyed(trees.forest_importances(homes, columns, ForestSettings(trees=1, depth=1), seed=1), "place")
+    assert len(ranked) == 12_001 and (ranked[1]["feature"], ranked[1]["importance"]) == ("x", 1)
+
+
 def test_a_stall_takes_the_whole_patience():
     assert has_stalled([5, 3, 3, 4], 2)
     assert not has_stalled([5, 3, 4, 2.9], 2) and not has_stalled([3, 4], 2)
@@ -136,6 +193,21 @@ def test_a_challenger_must_win_twice_to_be_recommended(spark, holdout_rmse, winn
     assert model_selection.recommend(ranking, comparison).where("is_recommended").first().model_name == winner
 
 
+def test_the_three_comparison_jobs_agree_with_each_other(spark, small_tables, monkeypatch):
+    for module in (training, reviews):
+        monkeypatch.setattr(module, "SETTINGS", with_overrides(SMALL, {"split": {"folds": 2}}))
+    jobs = [training.cv_leaderboard, training.holdout_model_comparison, reviews.model_selection_review]
+    results = in_parallel(spark, [partial(job, spark, small_tables) for job in jobs])
+    ranking, compared, reviewed = (keyed(result, "model_name") for result in results)
+    assert ranking.keys() == reviewed.keys() == set(MODEL_NAMES) and compared.keys() == {LINEAR, FOREST, BOOSTING}
+    assert sum(row["is_recommended"] for row in reviewed.values()) == 1
+    for name, row in ranking.items():
+        assert reviewed[name]["cv_place"] == row["place"]
+        assert reviewed[name]["cv_mae_mean"] == pytest.approx(row["cv_mae_mean"])
+    for name, row in compared.items():
+        assert reviewed[name]["holdout_mae"] == pytest.approx(row["mae"]) and row["mae"] < 0.8 * row["mean_only_mae"]
+
+
 @pytest.fixture(scope="module")
 def full_size(spark, small_tables, odd_tables):
     """The ready-made jobs with their own settings. They are long chains of short passes, so they run side by side."""
@@ -143,6 +215,7 @@ def full_size(spark, small_tables, odd_tables):
         FOREST: lambda: training.random_forest_predictions(spark, small_tables),
         BOOSTING: lambda: training.gradient_boosting_predictions(spark, small_tables),
         "curve": lambda: training.boosting_early_stopping(spark, small_tables),
+        "stopped": lambda: training.train_with_early_stopping(spark, small_tables),
         "importances": lambda: features.forest_importance(spark, odd_tables),
     }
     return dict(zip(jobs, in_parallel(spark, list(jobs.values()))))
@@ -168,3 +241,12 @@ def test_the_full_size_learning_curve_falls(full_size):
     assert train_errors == sorted(train_errors, reverse=True)
     assert train_errors[-1] < 0.9 * train_errors[0] < train_errors[1]
     assert len(curve) == 101 or min(errors[-10:]) >= errors[-11]
+
+
+def test_the_reloaded_model_has_the_validation_error_of_the_best_round(full_size):
+    curve, priced = dicts(full_size["curve"].orderBy("round_no")), dicts(full_size["stopped"])
+    (best,) = (row for row in curve if row["is_best"])
+    errors = [row["predicted_price"] - row["actual_price"] for row in priced if row["row_set"] == "validation"]
+    assert len(errors) == best["validation_rows"] < len(priced)
+    assert (priced[0]["best_round"], priced[0]["last_round"]) == (best["round_no"], len(curve) - 1)
+    assert np.sqrt(np.mean(np.square(errors))) == pytest.approx(best["validation_rmse"]) == priced[0]["validation_rmse"]
