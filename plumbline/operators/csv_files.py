@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import csv_text
 from plumbline.operators.columns import with_columns_once
+from plumbline.runtime import source_bytes
 
 RECORD_KEY = ("file_name", "line_no")
 
 BLOCK_RECORDS = 2_000
-# A file is one value and so below 2 GB, which is this many of Spark's input splits.
-_SPLITS_IN_LARGEST_FILE = 16
+# A file is one value and so smaller than this.
+LARGEST_FILE_BYTES = 2**31
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def data_records(files: DataFrame, *keep: str) -> DataFrame:
         "file_name", *keep, "_start", F.slice("_lines", F.col("_start"), BLOCK_RECORDS).alias("_block")
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores:
+    if not files.isStreaming and source_bytes(files) < LARGEST_FILE_BYTES * cores:
         blocks = blocks.repartition(cores, "file_name", "_start")
     return blocks.select("*", F.posexplode("_block").alias("_offset", "_record")).select(
         "file_name",
@@ -57,7 +58,8 @@ def named_records(
     """The data records of the files that have all `required` columns, with cells taken by header name.
 
     If a name repeats, its last column counts. A cell that a record or header lacks is null. The
-    `extras`, which come before the cells, may use a record's `cells` and its header's `width`.
+    `extras`, which come before the cells, may use a record's `cells`, its header's `width`, and
+    `counted`, the positions of the columns that count.
     """
     names = [*required, *optional]
     width = F.size("header")
@@ -67,8 +69,12 @@ def named_records(
         return F.when(from_end > 0, width - from_end).cast("int")
 
     usable = with_header(files).where(F.size(missing_columns(required)) == 0)
-    located = usable.withColumns({"width": width, "positions": F.transform(F.lit(names), last_position)})
-    return data_records(located, "width", "positions").select(
+    places = {
+        "positions": F.transform(F.lit(names), last_position),
+        "counted": F.transform(F.array_distinct("header"), last_position),
+    }
+    located = usable.withColumns({"width": width, **places})
+    return data_records(located, "width", *places).select(
         *RECORD_KEY,
         *extras,
         *(F.expr(f"get(cells, get(positions, {index}))").alias(name) for index, name in enumerate(names)),

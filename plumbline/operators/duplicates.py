@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.digests import row_digest
@@ -55,21 +55,14 @@ def numbered_repeats(rows: DataFrame, key: str, columns: Sequence[str], carry: S
     return numbered.withColumn("copy_no", F.col("before") + 2).drop("before", "total")
 
 
-def group_fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group: `row_count`, a `fingerprint` of its rows as a multiset, and the `first_group` that has it.
+def table_fingerprint(rows: DataFrame, columns: Sequence[str]) -> tuple[int, str]:
+    """The number of rows, and a fingerprint of them as a multiset."""
+    return tuple(_digests(rows, columns).agg(*_count_and_fingerprint()).first())
 
-    The fingerprint hashes exact sums over four 56-bit pieces of the row digests. Sums do not depend on row
-    order, count every copy, and combine on the map side.
-    """
-    pieces = [F.expr(f"conv(hex(substring(_digest, {start}, 7)), 16, 10)") for start in (1, 8, 15, 22)]
-    sums = [F.sum(piece.cast("bigint").cast("decimal(28, 0)")) for piece in pieces]
-    groups = _digests(rows, columns, group).groupBy(group)
-    prints = checkpoint(
-        groups.agg(
-            F.count("*").alias("row_count"),
-            F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
-        )
-    )
+
+def group_fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Per group: `row_count`, a `fingerprint` of its rows as a multiset, and the `first_group` that has it."""
+    prints = checkpoint(_digests(rows, columns, group).groupBy(group).agg(*_count_and_fingerprint()))
     firsts = prints.groupBy("fingerprint").agg(F.min(group).alias("first_group"), F.count("*").alias("copies"))
     shared = firsts.where("copies > 1").drop("copies")
     return join_lookup(prints, shared, ["fingerprint"], spread_by=[group], how="left").select(
@@ -77,5 +70,15 @@ def group_fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> D
     )
 
 
+def _count_and_fingerprint() -> list[Column]:
+    """The fingerprint hashes exact sums over four 56-bit pieces of the row digests.
+
+    Sums do not depend on row order, count every copy, and combine on the map side.
+    """
+    pieces = [F.expr(f"conv(hex(substring(_digest, {start}, 7)), 16, 10)") for start in (1, 8, 15, 22)]
+    sums = [F.sum(piece.cast("bigint").cast("decimal(28, 0)")) for piece in pieces]
+    return [F.count("*").alias("row_count"), F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint")]
+
+
 def _digests(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return with_columns_once(rows, {"_digest": row_digest(rows.schema, columns)}).select(*keep, "_digest")

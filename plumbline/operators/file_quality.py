@@ -13,10 +13,21 @@ from plumbline.operators.csv_files import RECORD_KEY, missing_columns, named_rec
 from plumbline.settings import QualityRules
 
 
-def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
-    """One row per file, in which the first broken rule decides.
+def checked_records(files: DataFrame, rules: QualityRules) -> DataFrame:
+    """The records of the files that have the needed columns: the cells that the rules name, and a digest of all."""
+    required = needed_columns(rules)
+    optional = sorted({check.column for check in cell_checks(rules)} - set(required))
+    one_per_name = (F.size("counted") == F.col("width")) & (F.size("cells") == F.col("width"))
+    cells = F.when(one_per_name, F.col("cells")).otherwise(F.transform("counted", lambda at: F.get("cells", at)))
+    return named_records(files, required, optional, extras=[F.base64(cells_digest(cells)).alias("_digest")])
 
-    `failed_rule` is 'not_found', 'required', 'no_rows', 'duplicate' or a kind of cell error, with
+
+def file_verdicts(
+    files: DataFrame, records: DataFrame, rules: QualityRules, listed: DataFrame | None = None
+) -> DataFrame:
+    """One row per file, or per `listed` file name, from the files' headers and their `checked_records`.
+
+    `failed_rule` is the first broken of 'not_found', 'required', 'no_rows', 'duplicate' and the cell errors, with
     `failed_column`, `violations` and `first_line` where they apply. It is null for a file that passes;
     that has `row_count`, `column_count` and `warnings`, a map from '<kind>:<column>' to the records warned of.
     """
@@ -27,14 +38,16 @@ def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
         F.size("header").alias("width"),
         missing_columns(needed_columns(rules)).alias("missing"),
     )
+    if listed is not None:
+        headers = listed.select("file_name").join(headers, "file_name", "left")
     rule = (
-        F.when(~F.col("found"), "not_found")
+        F.when(~F.col("found").eqNullSafe(True), "not_found")
         .when(F.size("missing") > 0, "required")
         .when(F.col("records").isNull(), "no_rows")
         .when(F.col("error_position") < 0, "duplicate")
         .otherwise(name_at([check.kind for check in checks], "error_position"))
     )
-    judged = headers.join(_findings(files, rules), "file_name", "left").withColumn("failed_rule", rule)
+    judged = headers.join(_findings(records, rules), "file_name", "left").withColumn("failed_rule", rule)
     passed = F.col("failed_rule").isNull()
     return judged.select(
         "file_name",
@@ -50,16 +63,13 @@ def file_verdicts(files: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _findings(files: DataFrame, rules: QualityRules) -> DataFrame:
+def _findings(records: DataFrame, rules: QualityRules) -> DataFrame:
     """Per file with records: their number, the first error (position -1 for duplicates) and the warnings.
 
-    A record's digest is stacked ahead of its cells, so one pass over the text serves all rules. Only digests
+    A record's digest is stacked ahead of its cells, so one pass over the records serves all rules. Only digests
     and offending cells are shuffled. Copies are ranked within one file, which bounds their number.
     """
-    checks, required = cell_checks(rules), needed_columns(rules)
-    optional = sorted({check.column for check in checks} - set(required))
-    digest = F.base64(cells_digest(F.slice("cells", 1, F.col("width")))).alias("_digest")
-    records = named_records(files, required, optional, extras=[digest])
+    checks = cell_checks(rules)
     all_cells = F.array("_digest", *(quoted(check.column) for check in checks))
     cells = F.when(may_break(rules, records.columns), all_cells).otherwise(F.array("_digest"))
     stacked = records.select(*RECORD_KEY, F.posexplode(cells).alias("index", "value"))

@@ -6,6 +6,8 @@ number, and otherwise 'string'.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ def file_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Convert each column of a text table to the type that all its cells fit. This takes one extra scan."""
-    types = dict(stack(texts, texts.columns).groupBy("position").agg(_inferred_type()).collect())
+def column_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The type that all cells of each of these text columns fit, from one scan."""
+    found = dict(stack(texts, columns).groupBy("position").agg(_inferred_type()).collect())
+    return {name: found.get(position, "string") for position, name in enumerate(columns)}
+
+
+def with_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to their `column_types`. Blank cells and NaN become null."""
     converted = {
-        name: stripped(name).cast("bigint") if types[position] == "integer" else to_number(name)
-        for position, name in enumerate(texts.columns)
-        if types.get(position, "string") != "string"
+        name: stripped(name).cast("bigint") if kind == "integer" else F.nanvl(to_number(name), F.lit(None))
+        for name, kind in types.items()
+        if kind != "string"
     }
     return with_columns_once(texts, converted)
 

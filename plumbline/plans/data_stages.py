@@ -14,16 +14,19 @@ from plumbline.errors import DataError
 from plumbline.functions.names import quoted
 from plumbline.operators.checks import needed_columns
 from plumbline.operators.columns import require_columns
-from plumbline.operators.csv_files import named_records, shaped_records, skipped_files
-from plumbline.operators.file_quality import file_verdicts
+from plumbline.operators.csv_files import RECORD_KEY, shaped_records, skipped_files
+from plumbline.operators.duplicates import table_fingerprint
+from plumbline.operators.file_quality import checked_records, file_verdicts
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
-from plumbline.operators.quality import failing_rows, validation_report
+from plumbline.operators.quality import enforce, failing_rows, validation_report
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key
+from plumbline.operators.type_inference import column_types, with_types
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
 from plumbline.settings import TransformSettings
 from plumbline.sources.csv_tables import read_csv
+from plumbline.sources.files import write_json
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
 from plumbline.sources.tables import StoredTable, replacing
 
@@ -32,6 +35,7 @@ log = logging.getLogger(__name__)
 # The names of outputs within a run's folder.
 STORE = "store"
 INGEST_REPORT = "reports/ingest"
+TABLE_MANIFEST = "manifest.json"
 RAW = "raw"
 READY = "model_ready"
 REJECTED_ROWS = "set_aside/transform"
@@ -81,14 +85,38 @@ def load_csv_table(run: Run, path: str, *, line_breaks: bool = False) -> StoredT
     return run.write(RAW, with_content_key(texts, CONTENT_KEY))
 
 
-def validate_files(run: Run, files: DataFrame) -> tuple[Outcome, StoredTable]:
-    """Pass or fail each file. Return the verdicts, and the raw table with the records of the passing files only."""
-    verdicts = run.write("reports/file_verdicts", file_verdicts(files, run.settings.rules))
+def ingest_csv_table(run: Run, path: str, *, line_breaks: bool = False) -> StoredTable:
+    """`load_csv_table`, with a manifest that identifies the table by a fingerprint of its rows in any order."""
+    raw = load_csv_table(run, path, line_breaks=line_breaks)
+    columns = raw.rows.drop(CONTENT_KEY).columns
+    rows, fingerprint = table_fingerprint(raw.rows, columns)
+    entry = {"input_path": path, "output_path": raw.path, "columns": columns, "fingerprint": fingerprint}
+    record = run.write_record("ingest", **entry, input_row_count=rows, output_row_count=rows)
+    write_json(run.spark, run.path(TABLE_MANIFEST), entry | {"row_count": rows, "loaded_at": record["generated_at"]})
+    return raw
+
+
+def type_records(run: Run, raw: StoredTable, columns: Sequence[str]) -> Outcome:
+    """Write a raw table with its `columns` in the types that all their cells fit. The record names those types."""
+    types = column_types(raw.rows, columns)
+    typed = run.write("typed", with_types(raw.rows, types))
+    return Outcome(typed, run.write_record("typing", input_path=raw.path, output_path=typed.path, types=types))
+
+
+def validate_files(run: Run, files: DataFrame, listed: DataFrame | None = None) -> tuple[Outcome, StoredTable]:
+    """Pass or fail each file. Return the verdicts, and the raw table with the records of the passing files only.
+
+    Each file is parsed once, where it is read. With `listed`, only the files of those names are judged and passed on.
+    """
+    rules = run.settings.rules
+    parsed = run.write("parsed", checked_records(files, rules)).rows
+    verdicts = run.write("reports/file_verdicts", file_verdicts(files, parsed, rules, listed))
     failed = verdicts.rows.where("failed_rule IS NOT NULL").drop("row_count", "column_count", "warnings")
 
     def write_raw() -> StoredTable:
-        passing = join_lookup(files, failed.select("file_name"), ["file_name"], how="anti")
-        return run.write(RAW, named_records(passing, needed_columns(run.settings.rules)))
+        passed = verdicts.rows.where("failed_rule IS NULL").select("file_name")
+        records = parsed.select(*RECORD_KEY, *map(quoted, needed_columns(rules)))
+        return run.write(RAW, join_lookup(records, passed, ["file_name"], how="semi"))
 
     totals = verdicts.rows.selectExpr(
         "count(row_count) AS valid_file_count",
@@ -115,6 +143,16 @@ def validate_rows(run: Run, raw: StoredTable, key: str, compared: Sequence[str]
     return run.write("reports/validation", validation_report(raw.rows, rules, key, compared or rules.required))
 
 
+def validate_table(run: Run, raw: StoredTable, key: str) -> None:
+    """Validate a raw table as a whole: its first error is raised, and its warnings are logged and recorded."""
+    report = validate_rows(run, raw, key, compared=raw.rows.drop(key).columns)
+    warnings, rows = enforce(report.rows), raw.rows.count()
+    for warning in warnings:
+        log.warning(warning)
+    counts = {"input_row_count": rows, "output_row_count": rows}
+    run.write_record("validate", input_path=raw.path, report_path=report.path, warnings=warnings, **counts)
+
+
 def quarantine(run: Run, raw: StoredTable, key: str) -> tuple[StoredTable, StoredTable]:
     """Divide a raw table into the validated rows, unchanged, and the quarantined ones with their reason."""
     rules, columns = run.settings.rules, [quoted(name) for name in raw.rows.columns]

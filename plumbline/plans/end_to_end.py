@@ -6,7 +6,6 @@ the same folder reuses the landed files and replaces everything that is derived
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import DataError
 from plumbline.operators.csv_files import RECORD_KEY
-from plumbline.operators.quality import enforce
+from plumbline.operators.splitting import TEST, TRAIN
 from plumbline.plans import data_stages, model_stages
 from plumbline.plans.run import Run, record_file
 from plumbline.runtime import small_frame
@@ -22,8 +21,6 @@ from plumbline.sources import files
 from plumbline.sources.landing import Fetch
 from plumbline.sources.tables import StoredTable
 
-log = logging.getLogger(__name__)
-
 RUN_STAGES = ("ingest", "validate", "quarantine", "transform", "split")
 MODEL_STAGES = ("training", "evaluation", "scoring")
 
@@ -48,10 +45,8 @@ def run_from_table(run: Run, raw: StoredTable, key: Sequence[str]) -> None:
 
 def run_from_csv(run: Run, path: str, *, line_breaks: bool = False) -> None:
     """The same for one CSV table of any size, which is validated as a whole: its first error stops the job."""
-    raw, key = data_stages.load_csv_table(run, path, line_breaks=line_breaks), data_stages.CONTENT_KEY
-    report = data_stages.validate_rows(run, raw, key, compared=raw.rows.drop(key).columns)
-    for warning in enforce(report.rows):
-        log.warning(warning)
+    raw, key = data_stages.ingest_csv_table(run, path, line_breaks=line_breaks), data_stages.CONTENT_KEY
+    data_stages.validate_table(run, raw, key)
     run_from_table(run, raw, [key])
 
 
@@ -59,7 +54,7 @@ def prepare_files(run: Run, offers: DataFrame, fetch: Fetch | None = None) -> St
     """Land the offered files, validate the stored copies, and return the model-ready table of those that pass."""
     store = data_stages.file_store(run)
     report, _ = data_stages.ingest(run, store, offers, fetch)
-    verdicts, raw = data_stages.validate_files(run, store.contents(report.rows))
+    verdicts, raw = data_stages.validate_files(run, store.landed(report.rows), listed=report.rows)
     if not verdicts.record["valid_file_count"]:
         raise DataError(f"No file passed validation; the reasons are in {verdicts.table.path}.")
     return prepare_rows(run, raw, RECORD_KEY)
@@ -78,10 +73,8 @@ def build_model(run: Run, ready: StoredTable, key: Sequence[str]) -> None:
 def train_and_test(run: Run, train: StoredTable, test: StoredTable, key: Sequence[str]) -> None:
     """Train and save, then evaluate and score with the reloaded model. Both tables must match the split record."""
     split_record = run.read_record("split")
-    model_stages.train(run, train, split_record)
-    model = model_stages.load_model(run)
-    model_stages.evaluate(run, model, test, key, split_record)
-    model_stages.score(run, model, test)
+    model_stages.train(run, train, split_record, key)
+    model_stages.score_and_evaluate(run, model_stages.load_model(run), test, key, split_record)
 
 
 def summary(run: Run) -> DataFrame:
@@ -102,6 +95,20 @@ def summary(run: Run) -> DataFrame:
     return small_frame(run.spark, [row], _SUMMARY)
 
 
+def modelled_rows(run: Run) -> DataFrame:
+    """Every train and test row of a finished run, with its `split_name`, any prediction, counts and metrics."""
+    transform, metrics = run.read_record("transform"), run.read_record(run.of_model("metrics"))
+    target, predictions = transform["target_column"], run.of_model(model_stages.PREDICTIONS)
+    train = run.open(data_stages.TRAIN_TABLE).rows.withColumnRenamed(target, f"actual_{target}")
+    test = run.open(predictions).rows.withColumn("split_name", F.lit(TEST))
+    rows = test.unionByName(train.withColumn("split_name", F.lit(TRAIN)), allowMissingColumns=True)
+    counts = {f"{kind}_rows": transform[f"{kind}_row_count"] for kind in ("input", "dropped", "unusable")}
+    return rows.drop(*transform["key_columns"]).withColumns(
+        {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+        | {name: F.lit(metrics[name]).cast("double") for name in ("mae", "rmse", "r2")}
+    )
+
+
 def audit_trail(run: Run) -> DataFrame:
     """The records of the stages that have run, as one table in stage order."""
     names = [*RUN_STAGES, *(f"{stage}/*" for stage in MODEL_STAGES)]

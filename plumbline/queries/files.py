@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.housing import SETTINGS
+from plumbline.functions.cells import to_timestamp
+from plumbline.housing import RAW_COLUMNS, RAW_NUMBERS, SETTINGS
 from plumbline.operators.csv_files import skipped_files
 from plumbline.operators.type_inference import file_column_types
 from plumbline.plans import data_stages, end_to_end
@@ -17,7 +18,8 @@ def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land each offered file that earlier storage has no usable copy of; give its status, size and SHA-256."""
     run = Run.fresh(spark, SETTINGS)
     store = data_stages.file_store(run, inherited=read_table(spark, folder, "stored_files"))
-    return data_stages.ingest(run, store, read_table(spark, folder, "source_files")).table.rows.drop(LOAD_NO)
+    report, _ = data_stages.ingest(run, store, read_table(spark, folder, "source_files"))
+    return report.rows.drop("reason", LOAD_NO)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +56,16 @@ def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     return file_column_types(read_table(spark, folder, "source_files"))
 
 
+def load_typed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files that pass validation as one table, with each column in the type that all its records fit."""
+    run = Run.fresh(spark, SETTINGS)
+    _, raw = data_stages.validate_files(run, read_table(spark, folder, "source_files"))
+    typed, record = data_stages.type_records(run, raw, RAW_COLUMNS)
+    numbers = {name: F.col(name).cast("double") for name in RAW_NUMBERS}
+    inferred = F.lit(", ".join(record["types"].values()))
+    return typed.rows.withColumns({"date": to_timestamp("date"), **numbers, "inferred_types": inferred})
+
+
 def export_model_ready_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the model-ready sales as CSV with plain numbers, and return the text that reads back."""
     path = Run.fresh(spark, SETTINGS).path("exports/model_ready")

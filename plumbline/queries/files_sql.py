@@ -33,7 +33,9 @@ _VERDICTS = f"""{PARSED_FILES},
         FROM ({faults(f"(SELECT file_name, line_no, {stacked(RAW_COLUMNS)} FROM records)")})
         UNION ALL
         SELECT file_name, line_no, 0, 'duplicate', 0, NULL FROM records
-        QUALIFY row_number() OVER (PARTITION BY file_name, cells[1:len(header)] ORDER BY line_no) > 1),
+        QUALIFY 1 < row_number() OVER (
+            PARTITION BY file_name, [cells[len(header) + 1 - list_position(list_reverse(header), n)] FOR n IN header]
+            ORDER BY line_no)),
     first_errors AS (
         SELECT file_name, rule_kind, column_name, count(*) AS violations, min(line_no) AS first_line
         FROM broken WHERE rule_no <= 4 GROUP BY file_name, rule_no, rule_kind, column_no, column_name

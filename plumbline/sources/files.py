@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from plumbline.errors import ArtifactError
@@ -33,12 +34,34 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) == 0
 
 
+def readable(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The full path and the size of a file that can be opened. Otherwise an `OSError` says what is wrong."""
+    try:
+        file_system, location = _locate(spark, path)
+        if not file_system.exists(location):
+            raise FileNotFoundError(f"There is no file at {path}.")
+        status = file_system.getFileStatus(location)
+        file_system.open(location).close()
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+    except PySparkException as error:
+        raise OSError(str(error)) from error
+    return status.getPath().toString(), status.getLen()
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in `folder` that match a glob pattern."""
-    literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    matches = file_system.globStatus(location) or []
-    return [matches[index].getPath().toString() for index in range(len(matches))]
+    """The paths in `folder` that match a glob pattern. They leave the JVM as one text, however many there are."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    matches, hadoop = file_system.globStatus(location), spark._jvm.org.apache.hadoop
+    if not matches:
+        return []
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(hadoop.fs.FileUtil.stat2Paths(matches))
+    return paths.mkString("\0").split("\0")
 
 
 def write_json(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:

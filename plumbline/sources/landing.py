@@ -2,7 +2,7 @@
 
 Stored files are rows (`file_path`, `content`) of a Parquet table, with their bytes unchanged. That keeps
 millions of small deliveries off the file system's name space, and lets one Spark write commit the landed
-copies, the cache copies and their manifests together or not at all.
+copies, the cache copies, their manifests and the failures together or not at all.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.errors import DataError
 from plumbline.functions.json_text import INTEGER, TEXT
 from plumbline.operators.columns import with_columns_once, with_json_fields
 from plumbline.operators.lookup import join_lookup
@@ -21,15 +22,16 @@ from plumbline.operators.ordering import latest_per_key
 from plumbline.runtime import checkpoint
 from plumbline.sources.loads import LOAD_NO, GrowingTable
 
-LANDED, CACHE, MANIFESTS = "landed", "cache", "manifests"
+LANDED, CACHE, MANIFESTS, FAILURES = "landed", "cache", "manifests", "failures"
 ALREADY_AVAILABLE, DOWNLOADED, FAILED = "already_available", "downloaded", "failed"
+NOT_FOUND, EMPTY, UNREADABLE = "not_found", "empty", "unreadable"
 OFFER = ["file_name", "source_name", "source_url"]
 
-_STORED = "file_path string, content string, size_bytes bigint, sha256 string, area string"
-_REPORT = ["file_name", "status", "file_path", "size_bytes", "sha256", LOAD_NO]
+_STORED = "file_path string, content string, size_bytes bigint, sha256 string, reason string, area string"
+_REPORT = ["file_name", "status", "file_path", "size_bytes", "sha256", "reason", LOAD_NO]
 _MANIFEST = dict.fromkeys([*OFFER, "file_path", "cached_file_path", "sha256", "downloaded_at"], TEXT)
 
-# Adds `content` to the offers that it is given; null where a file cannot be had.
+# Adds `content` to the offers that it is given. Where that is null, it may give a `reason` and an `error` text.
 Fetch = Callable[[DataFrame], DataFrame]
 
 
@@ -43,10 +45,14 @@ class FileStore:
     def ingest(self, offers: DataFrame, fetch: Fetch | None = None) -> DataFrame:
         """Make every offered file available, and report its `status` and the path, size, hash and load of its copy.
 
+        A failed file has a `reason` instead: 'not_found', 'empty' or 'unreadable'. Names must all differ.
+
         A file's stored copy is the first that exists of the landed one, the cached one, and the one that its
         manifest names for the same address. If there is none or it is empty, the file is fetched: by `fetch`,
         or else from the offer's own `content`. Hashes are taken from the bytes, never from a manifest.
         """
+        if repeated := offers.groupBy("file_name").count().where("count > 1").first():
+            raise DataError(f"The name {repeated.file_name} is on offer {repeated['count']} times.")
         load_no = self._table.next_load()
         if self._inherited is None and not self._table.loads():
             self.land(fetch(offers) if fetch else offers, load_no)
@@ -56,30 +62,38 @@ class FileStore:
         wanted = located.where("size_bytes = 0").select(OFFER)
         fetched = fetch(wanted) if fetch else join_lookup(offers, wanted.select("file_name"), ["file_name"], how="semi")
         available, in_cache = located.where("size_bytes > 0"), F.col("file_path") == _path_in(CACHE)
-        restored = self._with_content(available.where(in_cache), CACHE)
+        restored = join_lookup(self._versions(CACHE), available.where(in_cache), ["file_path", LOAD_NO])
         reused = available.withColumns(
             {
                 "status": F.lit(ALREADY_AVAILABLE),
+                "reason": F.lit(None).cast("string"),
                 "file_path": F.when(in_cache, _path_in(LANDED)).otherwise(F.col("file_path")),
                 LOAD_NO: F.when(in_cache, load_no).otherwise(F.col(LOAD_NO)),
             }
         )
-        downloads = _files(_measured(fetched), LANDED, CACHE, MANIFESTS)
-        new_files = downloads.union(_files(restored, LANDED)).union(_files(reused, MANIFESTS))
+        new_files = _downloads(fetched).union(_files(restored, LANDED)).union(_files(reused, MANIFESTS))
         self._table.write(new_files, load_no, folders=["area"])
         return reused.select(_REPORT).union(self._report_downloads(wanted, load_no))
 
     def land(self, offers: DataFrame, load_no: int) -> None:
-        """Store the non-empty contents of `offers`, their cache copies and their manifests as one load."""
-        self._table.write(_files(_measured(offers), LANDED, CACHE, MANIFESTS), load_no, folders=["area"])
+        """Store the non-empty contents of `offers`, their cache copies and manifests, and failures, as one load."""
+        self._table.write(_downloads(offers), load_no, folders=["area"])
+
+    def landed(self, report: DataFrame) -> DataFrame:
+        """`file_name` and `content` of all files in the loads that an ingest report names, without inherited ones.
+
+        This is a plain scan, so that contents never pass a join. It includes any file of those loads that is no
+        longer on offer; match what is derived from the files with the report instead.
+        """
+        loads = [load_no for (load_no,) in report.where(F.col(LOAD_NO) >= 0).select(LOAD_NO).distinct().collect()]
+        landed = self._table.read(loads).where(F.col("area") == LANDED)
+        return landed.select(_name_in_area().alias("file_name"), "content")
 
-    def contents(self, report: DataFrame) -> DataFrame:
-        """`file_name` and the stored `content` of each file in an ingest report; null for one that failed."""
-        stored = report.dropna(subset="file_path").select("file_name", "file_path", LOAD_NO)
-        failed = report.where(F.col("status") == FAILED).select("file_name")
-        # Only an inherited manifest can name a copy outside the landing area.
-        with_content = self._with_content(stored, LANDED if self._inherited is None else None)
-        return with_content.select("file_name", "content").unionByName(failed, allowMissingColumns=True)
+    def failures(self) -> DataFrame:
+        """Every failed attempt to fetch a file: the offer, the `reason`, any `error` text, and its time and load."""
+        entries = self._table.read().where(F.col("area") == FAILURES).select("content", LOAD_NO)
+        fields = dict.fromkeys([*OFFER, "reason", "error", "failed_at"], TEXT)
+        return with_json_fields(entries, "content", fields).drop("readable")
 
     def files(self) -> DataFrame:
         """The current `content` of every stored `file_path`."""
@@ -93,7 +107,7 @@ class FileStore:
 
     def _versions(self, area: str | None = None) -> DataFrame:
         """Every version of every stored file, or of those in one area. Inherited files come before all loads."""
-        own = self._table.read().where(F.col("area") == area if area else "true")
+        own = self._table.read().where(F.col("area") == area if area else F.col("area") != FAILURES)
         versions = own.select("file_path", "content", LOAD_NO)
         if self._inherited is None:
             return versions
@@ -124,14 +138,17 @@ class FileStore:
         preferred = latest_per_key(candidates, ["file_name"], -F.col("preference"))
         return offers.join(preferred.drop("preference"), "file_name", "left").fillna(0, ["size_bytes"])
 
-    def _with_content(self, copies: DataFrame, area: str | None) -> DataFrame:
-        """Add `content` to rows that name a stored version by `file_path` and `load_no`."""
-        return join_lookup(self._versions(area), copies, ["file_path", LOAD_NO])
-
     def _report_downloads(self, wanted: DataFrame, load_no: int) -> DataFrame:
-        arrivals = self._table.read([load_no]).where(F.col("area") == LANDED).withColumn("file_name", _name_in_area())
-        joined = wanted.select("file_name").join(arrivals, "file_name", "left")
-        return joined.withColumn("status", F.when(F.isnull("sha256"), FAILED).otherwise(DOWNLOADED)).select(_REPORT)
+        """A file that left no trace in the load broke off while it was read."""
+        arrivals = self._table.read([load_no]).where(F.col("area").isin(LANDED, FAILURES))
+        joined = wanted.select("file_name").join(arrivals.withColumn("file_name", _name_in_area()), "file_name", "left")
+        failed = F.isnull("sha256")
+        outcome = {
+            "status": F.when(failed, FAILED).otherwise(DOWNLOADED),
+            "file_path": F.when(~failed, F.col("file_path")),
+            "reason": F.when(failed, F.coalesce("reason", F.lit(UNREADABLE))),
+        }
+        return joined.withColumns(outcome).select(_REPORT)
 
 
 def _name_in_area() -> Column:
@@ -146,26 +163,41 @@ def _size_and_hash() -> dict[str, Column]:
     return {"size_bytes": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
 
 
-def _measured(fetched: DataFrame) -> DataFrame:
-    """The non-empty fetched files, with the path they will be landed at, their size and their hash."""
-    usable = fetched.where("content != ''").select(*OFFER, "content", _path_in(LANDED).alias("file_path"))
-    return with_columns_once(usable, _size_and_hash())
+def _downloads(fetched: DataFrame) -> DataFrame:
+    """The rows to store for each fetched file, from one pass: its two copies and its manifest, or its failure."""
+    untold = {name: F.lit(None).cast("string") for name in ("reason", "error") if name not in fetched.columns}
+    reason = F.when(F.isnull("content"), F.coalesce("reason", F.lit(NOT_FOUND))).when(F.col("content") == "", EMPTY)
+    named = fetched.withColumns(untold).withColumns({"file_path": _path_in(LANDED), "reason": reason})
+    failure = F.struct(
+        _path_in(FAILURES).alias("file_path"),
+        F.to_json(F.struct(*OFFER, "reason", "error", _now().alias("failed_at"))).alias("content"),
+        F.lit(None).cast("bigint").alias("size_bytes"),
+        F.lit(None).cast("string").alias("sha256"),
+        "reason",
+        F.lit(FAILURES).alias("area"),
+    )
+    copies = F.array(*map(_stored_in, (LANDED, CACHE, MANIFESTS)))
+    stored = F.when(F.isnull("reason"), copies).otherwise(F.array(failure))
+    return with_columns_once(named, _size_and_hash()).select(F.inline(stored))
+
+
+def _files(available: DataFrame, area: str) -> DataFrame:
+    return available.select(_stored_in(area).alias("stored")).select("stored.*")
 
 
-def _files(available: DataFrame, *areas: str) -> DataFrame:
-    """The rows to store for each available file: a copy in each of `areas`, or its manifest."""
-    manifest = F.struct(
-        *OFFER,
-        "file_path",
-        _path_in(CACHE).alias("cached_file_path"),
+def _stored_in(area: str) -> Column:
+    """The row to store for an available file: its copy in an area, or its manifest."""
+    cached_at, now = _path_in(CACHE).alias("cached_file_path"), _now().alias("downloaded_at")
+    manifest = F.to_json(F.struct(*OFFER, "file_path", cached_at, "size_bytes", "sha256", now))
+    return F.struct(
+        _path_in(area).alias("file_path"),
+        (manifest if area == MANIFESTS else F.col("content")).alias("content"),
         "size_bytes",
         "sha256",
-        F.lit(datetime.now(UTC).isoformat()).alias("downloaded_at"),
+        F.lit(None).cast("string").alias("reason"),
+        F.lit(area).alias("area"),
     )
 
-    def stored_in(area: str) -> Column:
-        content = F.to_json(manifest) if area == MANIFESTS else F.col("content")
-        path = _path_in(area).alias("file_path")
-        return F.struct(path, content.alias("content"), "size_bytes", "sha256", F.lit(area).alias("area"))
 
-    return available.select(F.inline(F.array(*map(stored_in, areas))))
+def _now() -> Column:
+    return F.lit(datetime.now(UTC).isoformat())

@@ -3,65 +3,113 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from http.client import HTTPException
-from urllib.parse import unquote, urlsplit
+from itertools import islice
+from urllib.parse import unquote
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plumbline.errors import ArtifactError
-from plumbline.runtime import small_frame
+from plumbline.runtime import checkpoint, in_parallel, small_frame
 from plumbline.sources import files
+from plumbline.sources.landing import EMPTY, NOT_FOUND, OFFER, UNREADABLE
+
+# Spark's readers are given their paths as a list, so addresses are read in batches of this many.
+ADDRESSES_PER_READ = 100_000
 
 _OFFER = "file_name string, source_name string, source_url string"
 _TIMEOUT_SECONDS = 120
+_LARGEST_VALUE = 2**31 - 1
+_LOOKUP_THREADS = 16
 
 
 def offers_in_folder(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    """One offer per non-empty file directly in `folder`."""
+    """One offer per file directly in `folder`, empty ones too."""
     if not files.exists(spark, folder):
         raise ArtifactError(f"No folder of files was found at {folder}.")
-    listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(source_name).alias("source_name"),
-        F.col("_metadata.file_path").alias("source_url"),
-    )
+    return offers_at_urls(spark, spark.read.format("binaryFile").load(files.literal(folder)).inputFiles(), source_name)
 
 
 def offers_at_urls(spark: SparkSession, urls: Sequence[str], source_name: str) -> DataFrame:
-    """One offer per address, named after the last part of its path."""
-    names = [unquote(urlsplit(url).path.rpartition("/")[2]) for url in urls]
-    return small_frame(spark, [(name, source_name, url) for name, url in zip(names, urls)], _OFFER)
+    """One offer per address."""
+    addresses = small_frame(spark, [(source_name, url) for url in set(urls)], "source_name string, source_url string")
+    return named_by_address(addresses).select(OFFER)
+
+
+def named_by_address(addresses: DataFrame) -> DataFrame:
+    """Add a `file_name` that differs for every `source_url`: a hash of the address, and the last part of its path."""
+    url = F.regexp_replace("source_url", "^file:/+", "/")
+    address = F.coalesce(F.try_url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), url)
+    last_part = F.regexp_extract(address, r"([^/?#]*)(?:[?#]|$)", 1)
+    return addresses.withColumn("file_name", F.concat_ws("-", F.left(F.sha2(address, 256), F.lit(20)), last_part))
 
 
 def download(offers: DataFrame) -> DataFrame:
-    """Add the `content` at each `source_url`, on the web or any file system Arrow knows; null if it cannot be had.
+    """Add the `content` at each `source_url`, or else the `reason` and any `error` text.
 
-    A file becomes one value and so must be smaller than 2 GB. Larger ones are read as CSV tables.
+    Web addresses are fetched by Python on the executors. All others are read by Spark, from any file system that the
+    cluster can reach. A file becomes one value and so must be smaller than 2 GB; larger ones are read as CSV tables.
     """
+    offers, on_web = offers.select(OFFER), F.col("source_url").rlike("(?i)^https?://")
+    fetched, in_storage = [_from_web(offers.where(on_web))], offers.where(~on_web).toLocalIterator()
+    while batch := list(islice(in_storage, ADDRESSES_PER_READ)):
+        read = _from_storage(offers.sparkSession, batch)
+        # A full batch is stored, so that its list of files is gone before the next is made.
+        fetched.append(checkpoint(read) if len(batch) == ADDRESSES_PER_READ else read)
+    return reduce(DataFrame.union, fetched).withColumn("content", F.col("content").cast("string"))
+
+
+def _from_storage(spark: SparkSession, offers: list[Row]) -> DataFrame:
+    """Spark fails on a missing file and passes over an empty one, so each address is looked up first."""
+
+    def look_up(share: list[Row]) -> list[tuple]:
+        return [(*offer, *_path_or_failure(spark, offer.source_url)) for offer in share]
 
-    def read(url: str) -> bytes | None:
+    shares = [partial(look_up, offers[no::_LOOKUP_THREADS]) for no in range(_LOOKUP_THREADS)]
+    entries = [entry for share in in_parallel(spark, shares, _LOOKUP_THREADS) for entry in share]
+    listed = small_frame(spark, entries, f"{_OFFER}, path string, reason string, error string")
+    failed = listed.where("path IS NULL").select(*OFFER, F.lit(None).cast("binary").alias("content"), "reason", "error")
+    paths = sorted({files.literal(path) for *_, path, _, _ in entries if path})
+    if not paths:
+        return failed
+    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    return reader.load(paths).join(F.broadcast(listed), "path").select(failed.columns).union(failed)
+
+
+def _path_or_failure(spark: SparkSession, address: str) -> tuple[str | None, str | None, str | None]:
+    """The path to read, or else a reason and an error text. An address with a scheme is percent-encoded."""
+    try:
+        path, size = files.readable(spark, unquote(address) if ":/" in address else address)
+    except OSError as error:
+        return None, NOT_FOUND if isinstance(error, FileNotFoundError) else UNREADABLE, str(error)
+    if size > _LARGEST_VALUE:
+        return None, UNREADABLE, "The file is too large for one value; read it as a CSV table."
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        return None, UNREADABLE, "Spark does not read files whose names begin with an underscore or a dot."
+    return (path, None, None) if size else (None, EMPTY, None)
+
+
+def _from_web(offers: DataFrame) -> DataFrame:
+    def read(url: str) -> dict[str, bytes | str]:
         try:
-            if urlsplit(url).scheme in ("http", "https", "file"):
-                stream = urlopen(url, timeout=_TIMEOUT_SECONDS)
-            else:
-                file_system, path = fs.FileSystem.from_uri(url)
-                stream = file_system.open_input_stream(path, compression=None)
-            with stream:
-                return stream.read()
-        except (OSError, HTTPException, ValueError):
-            return None
+            with urlopen(url, timeout=_TIMEOUT_SECONDS) as stream:
+                return {"content": stream.read()}
+        except (OSError, HTTPException, ValueError) as error:
+            return {"reason": NOT_FOUND if getattr(error, "code", 0) in (404, 410) else UNREADABLE, "error": str(error)}
+
+    fetched = StructType.fromDDL(f"{_OFFER}, content binary, reason string, error string")
+    schema = to_arrow_schema(fetched)
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, url in enumerate(batch["source_url"].to_pylist()):
-                yield batch.slice(row, 1).append_column("content", pa.array([read(url)], pa.binary()))
+            for offer in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([offer | read(offer["source_url"])], schema)
 
     tasks = offers.sparkSession.sparkContext.defaultParallelism
-    shared_out = offers.select("file_name", "source_name", "source_url").repartition(tasks, "file_name")
-    fetched = shared_out.mapInArrow(with_content, f"{_OFFER}, content binary")
-    return fetched.withColumn("content", F.col("content").cast("string"))
+    return offers.repartition(tasks, "file_name").mapInArrow(with_content, fetched)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.errors import ArtifactError
 from plumbline.functions import csv_text
 from plumbline.operators.csv_files import shaped_records, skipped_files
-from plumbline.operators.type_inference import with_inferred_types
+from plumbline.operators.type_inference import column_types, with_types
 from plumbline.runtime import small_frame
 from plumbline.sources.csv_tables import read_csv, write_csv
 from tests.odd_data import ODD_TEXTS
@@ -65,7 +65,7 @@ def test_a_table_is_read_as_text_and_typed_from_all_its_cells(spark, tmp_path):
     path.write_text('whole,gappy,real,word,none\n 1,2,1_0,"say ""hi""\nagain",\n-3,,.5,4,\n')
     texts = read_csv(spark, str(path), line_breaks=True).rows
     assert tuples(texts) == [(" 1", "2", "1_0", 'say "hi"\nagain', None), ("-3", None, ".5", "4", None)]
-    typed = with_inferred_types(texts)
+    typed = with_types(texts, column_types(texts, texts.columns))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "string", "double"]
     assert tuples(typed) == [(-3, None, 0.5, "4", None), (1, 2.0, 10.0, 'say "hi"\nagain', None)]
 

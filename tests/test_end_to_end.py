@@ -1,22 +1,26 @@
 import csv
 import io
+import json
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plumbline import cli
 from plumbline.errors import ArtifactError, DataError
-from plumbline.housing import FEATURES, RAW_NUMBERS
+from plumbline.housing import FEATURES, RAW_COLUMNS, RAW_NUMBERS
 from plumbline.operators import history
 from plumbline.plans import business_review, data_stages, end_to_end
 from plumbline.queries import files, files_sql, listings_sql, reviews
 from plumbline.sources.run_records import read_run_records
 from plumbline.sources.tables import open_table, read_table
 from tests.brute_force import DenseLinear, complete, in_hash_order, number
-from tests.odd_data import csv_text, listing
+from tests.odd_data import csv_text, listing, offer, write_tables
 from tests.support import dicts, keyed, only, read_rows, run_sql, tuples
 
 
@@ -69,6 +73,57 @@ def test_a_failing_stage_stops_the_run_and_leaves_earlier_outputs(spark, run, od
     assert not run.has(data_stages.READY)
 
 
+def test_a_file_that_is_no_longer_on_offer_takes_no_part_in_the_next_run(spark, run):
+    generator = random.Random(6)
+    rows = [offer(name, csv_text([listing(generator)])) for name in "ab"]
+    offered = spark.createDataFrame(pa.Table.from_pylist(rows))
+    end_to_end.prepare_files(run, offered)
+    assert only(end_to_end.prepare_files(run, offered.where("file_name = 'b'")).rows)["file_name"] == "b"
+
+
+def test_one_csv_table_is_fingerprinted_and_accounted_for_from_stage_to_stage(run, tmp_path):
+    generator = random.Random(7)
+    rows = [listing(generator, street=f'{no} "A"\nWay') for no in range(40)]
+    rows += [rows[0] | {"street": "the same sale"}, listing(generator, price="0"), listing(generator, view="inf")]
+    for name, order in (("sales.csv", rows), ("turned.csv", rows[::-1])):
+        (tmp_path / name).write_text(csv_text(order), encoding="utf-8")
+    end_to_end.run_from_csv(run, str(tmp_path / "sales.csv"), line_breaks=True)
+
+    found = [row | {"price": row["actual_price"]} for row in dicts(end_to_end.modelled_rows(run))]
+    train, test = ([row for row in found if row["split_name"] == side] for side in ("train", "test"))
+    assert (len(train), len(test), {row["predicted_price"] for row in train}) == (32, 9, {None})
+    assert [row["predicted_price"] for row in test] == pytest.approx(DenseLinear(train).predict(test))
+    summary = {"input_rows": 43, "dropped_rows": 1, "unusable_rows": 1} | DenseLinear(train).measure(test)
+    assert {name: found[0][name] for name in summary} == pytest.approx(summary)
+    inputs = end_to_end.audit_trail(run).orderBy("stage_no").select("input_row_count").collect()
+    assert [count for (count,) in inputs] == [43, 43, 43, 41, 32, 9, 9]
+
+    fingerprint = json.loads(Path(run.path(data_stages.TABLE_MANIFEST)).read_text())["fingerprint"]
+    data_stages.ingest_csv_table(run, str(tmp_path / "turned.csv"), line_breaks=True)
+    assert run.read_record("ingest")["fingerprint"] == fingerprint
+
+
+def test_the_gate_stops_a_dirty_csv_table_before_the_transform(run, tmp_path):
+    generator = random.Random(8)
+    rows = [listing(generator), listing(generator, view="fine")]
+    (tmp_path / "sales.csv").write_text(csv_text(rows), encoding="utf-8")
+    with pytest.raises(DataError, match="Rule numeric is broken 1 time.* in column view.*'fine'"):
+        end_to_end.run_from_csv(run, str(tmp_path / "sales.csv"))
+    assert run.has(data_stages.RAW) and run.has("reports/validation") and not run.has(data_stages.READY)
+
+
+def test_passing_files_load_in_the_types_that_all_their_records_fit(spark, tmp_path):
+    sale = listing(random.Random(9), date="2021-8-2 3:04:05", street=" 1 Way ", bedrooms="+3", floors="2", view="nan")
+    contents = {"a": [sale], "b": [sale | {"floors": "1_0.5", "view": "-inf"}], "failed": [sale | {"bedrooms": "many"}]}
+    write_tables(tmp_path, {"source_files": [offer(name, csv_text(rows)) for name, rows in contents.items()]})
+    typed = files.load_typed_csv(spark, str(tmp_path))
+    assert typed.columns == ["file_name", "line_no", *RAW_COLUMNS, "inferred_types"]
+    types = ", ".join(["string", "double", "integer", *["double"] * 11, *["string"] * 4])
+    shared = (2, datetime(2021, 8, 2, 3, 4, 5), " 1 Way ", 3.0, types)
+    shown = typed.select("file_name", "floors", "view", "line_no", "date", "street", "bedrooms", "inferred_types")
+    assert tuples(shown) == [("a", 2.0, None, *shared), ("b", 10.5, -math.inf, *shared)]
+
+
 def test_the_worst_cities_are_those_of_the_test_rows(spark, tables):
     model, test = split_and_fit(retained_listings(tables), "row_id")
     errors = defaultdict(list)

@@ -3,12 +3,14 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.errors import DataError
 from plumbline.queries import files_sql
 from plumbline.runtime import small_frame
+from plumbline.sources import offers as offers_module
 from plumbline.sources.landing import FileStore
 from plumbline.sources.offers import download, offers_at_urls, offers_in_folder
 from plumbline.sources.tables import read_table
-from tests.support import assert_same, keyed, run_sql, tuples
+from tests.support import assert_same, keyed, only, run_sql, tuples
 
 
 def offers(spark, **contents):
@@ -38,12 +40,13 @@ def test_downloads_and_cached_files_are_landed_and_empty_copies_replaced(spark,
 def test_a_second_run_downloads_nothing_and_gives_the_same_hashes(spark, tmp_path, odd_tables, either_size):
     offered, inherited = (read_table(spark, odd_tables, name) for name in ("source_files", "stored_files"))
     first = FileStore(spark, str(tmp_path), inherited).ingest(offered)
-    assert_same(first.drop("load_no"), run_sql(odd_tables, files_sql.INGEST_STATUSES))
+    assert_same(first.drop("reason", "load_no"), run_sql(odd_tables, files_sql.INGEST_STATUSES))
     store = FileStore(spark, str(tmp_path), inherited)
     second = store.ingest(offered)
     assert_same(second, first.replace("downloaded", "already_available", "status"))
     assert store.manifest().count() == second.where("status != 'failed'").count()
-    hashes = store.contents(second).select("file_name", F.sha2("content", 256).alias("sha256"))
+    stored = second.join(store.files(), "file_path", "left")
+    hashes = stored.select("file_name", F.sha2("content", 256).alias("sha256"))
     assert_same(hashes, second.select("file_name", "sha256"))
 
 
@@ -68,11 +71,46 @@ def test_real_files_are_fetched_once_with_their_bytes_unchanged(spark, tmp_path)
     source.parent.mkdir()
     source.write_bytes(content)
     store = FileStore(spark, str(tmp_path / "store"))
-    landed = (f"landed/{source.name}", len(content), hashlib.sha256(content).hexdigest(), 1)
-    first = store.ingest(offers_in_folder(spark, str(source.parent), "feed"), download)
-    assert tuples(first) == [(source.name, "downloaded", *landed)]
+    first = only(store.ingest(offers_in_folder(spark, str(source.parent), "feed"), download))
+    assert first["file_name"].endswith(source.name) and first["file_path"] == f"landed/{first['file_name']}"
+    landed = ("downloaded", len(content), hashlib.sha256(content).hexdigest(), 1)
+    assert (first["status"], first["size_bytes"], first["sha256"], first["load_no"]) == landed
 
     source.write_bytes(b"changed")
-    urls = [source.as_uri(), (tmp_path / "missing.csv").as_uri()]
-    second = store.ingest(offers_at_urls(spark, urls, "feed"), download)
-    assert tuples(second) == [("missing.csv", "failed", *[None] * 4), (source.name, "already_available", *landed)]
+    second = store.ingest(offers_at_urls(spark, [source.as_uri()], "feed"), download)
+    assert only(second) == first | {"status": "already_available"}
+
+
+def test_files_of_one_name_at_two_addresses_both_land(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(offers_module, "ADDRESSES_PER_READ", 1)
+    sources = [tmp_path / month / "sales.csv" for month in ("jan", "feb", "mar[1]")]
+    for source in sources:
+        source.parent.mkdir()
+        source.write_text(source.parent.name)
+    store = FileStore(spark, str(tmp_path / "store"))
+    store.ingest(offers_at_urls(spark, [sources[0].as_uri()], "feed"), download)
+    report = store.ingest(offers_at_urls(spark, [source.as_uri() for source in sources], "feed"), download)
+    assert tuples(report.select("status")) == [("already_available",), ("downloaded",), ("downloaded",)]
+    assert tuples(store.landed(report).select("content")) == [("feb",), ("jan",), ("mar[1]",)]
+    assert keyed(store.manifest(), "source_url").keys() == {source.as_uri() for source in sources}
+
+
+def test_a_name_that_is_offered_twice_is_refused(spark, tmp_path):
+    with pytest.raises(DataError, match="a is on offer 2 times"):
+        FileStore(spark, str(tmp_path)).ingest(offers(spark, a="1", b="2").union(offers(spark, a="3")))
+
+
+def test_every_failure_is_stored_with_its_reason_and_harms_no_other_file(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "empty.csv").touch()
+    (feed / "good.csv").write_text("a")
+    elsewhere = [(feed / "absent.csv").as_uri(), "nosuchscheme://bucket/far.csv", "http:///hostless.csv"]
+    offered = offers_in_folder(spark, str(feed), "feed").union(offers_at_urls(spark, elsewhere, "feed"))
+    store = FileStore(spark, str(tmp_path / "store"))
+    name = F.substring_index("file_name", "-", -1)
+    failed = {"absent.csv": "not_found", "empty.csv": "empty", "far.csv": "unreadable", "hostless.csv": "unreadable"}
+    assert dict(tuples(store.ingest(offered, download).select(name, "reason"))) == failed | {"good.csv": None}
+    assert dict(tuples(store.failures().select(name, "reason"))) == failed
+    assert "nosuchscheme" in keyed(store.failures(), "source_url")[elsewhere[1]]["error"]
+    assert list(copies(store).values()) == ["a", "a"]

@@ -4,19 +4,31 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plumbline.errors import SettingsError
-from plumbline.housing import FEATURES, TRANSFORM
+from plumbline.housing import FEATURES, SETTINGS, TRANSFORM
 from plumbline.models.linear import LinearRegressor
 from plumbline.models.model import Model
 from plumbline.operators import csv_files, lookup
+from plumbline.operators.levels import LevelTable
 from plumbline.operators.prepare import judge_rows, kept_rows
+from plumbline.plans import end_to_end
+from plumbline.plans.run import Run
 from plumbline.queries import files, files_sql, listings, prediction_errors
 from plumbline.runtime import new_work_folder, shared_folder
 from plumbline.sources.tables import read_table
 from tests.support import assert_same, physical_plan, run_sql
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session in which Spark broadcasts nothing by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def shuffles(frame) -> int:
     return len(re.findall(r"\bExchange ", physical_plan(frame)))
 
@@ -29,14 +41,39 @@ def test_the_transform_parses_each_cell_once_and_reads_and_shuffles_nothing_else
     assert "street" not in plan and "country" not in plan
 
 
-def test_scoring_shuffles_only_when_the_weights_are_too_many_to_broadcast(spark, small_tables, monkeypatch):
-    model = Model("linear_regression", FEATURES, LinearRegressor(0.0, [1.0] * 15, [{"a": 1.0}, {"b": 1.0}], 2, 1))
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    requests = read_table(session, small_tables, "score_requests")
+def test_scoring_shuffles_only_when_the_weights_are_too_many_to_broadcast(unaided, small_tables, monkeypatch):
+    weights = LevelTable.of_entries(unaided, [(0, "a", 1.0), (1, "b", 1.0)], FEATURES)
+    model = Model("linear_regression", FEATURES, LinearRegressor(0.0, [1.0] * 15, weights, 2, 1))
+    requests = read_table(unaided, small_tables, "score_requests")
     assert shuffles(model.score(requests)) == 0
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    assert "Broadcast" not in physical_plan(model.score(requests))
+    plan = physical_plan(model.score(requests))
+    assert "Broadcast" not in plan and re.search(r"Exchange hashpartitioning\(_level_0#\d+, _salt#", plan)
+
+
+def test_landed_files_are_parsed_once_and_their_contents_never_shuffled(unaided, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(csv_files, "LARGEST_FILE_BYTES", 0)
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained_write(writer, path):
+        plans.append(unaided._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    end_to_end.prepare_files(Run(unaided, str(tmp_path), SETTINGS), read_table(unaided, odd_tables, "source_files"))
+    shuffled = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+    assert shuffled and not any("content" in columns or "_block" in columns for columns in shuffled)
+    assert sum("regexp_extract_all(content" in plan for plan in plans) == 1
+
+
+def test_planning_to_read_records_launches_no_job(unaided, odd_tables):
+    offered, context = read_table(unaided, odd_tables, "source_files"), unaided.sparkContext
+    joined = offered.join(offered.select("file_name").distinct(), "file_name")
+    context.setJobGroup("planning", "")
+    csv_files.named_records(joined, ["price"])
+    context.setJobGroup("", "")
+    assert not context.statusTracker().getJobIdsForGroup("planning")
 
 
 def test_whole_rows_are_fetched_by_a_pushed_down_key(spark, small_tables):
@@ -54,8 +91,8 @@ def test_a_file_keeps_its_record_numbers_when_it_is_dealt_out_in_blocks(spark, o
 
 
 def test_the_records_of_a_large_input_are_not_shuffled(spark):
-    many_splits = spark.range(999, numPartitions=999).selectExpr("string(id) AS file_name", "string(id) AS content")
-    assert shuffles(csv_files.data_records(many_splits)) == 0
+    many_files = spark.range(10**10).selectExpr("string(id) AS file_name", "string(id) AS content")
+    assert shuffles(csv_files.data_records(many_files)) == 0
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
