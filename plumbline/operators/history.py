@@ -39,9 +39,9 @@ def current_records(records: DataFrame, kind: str, fields: Mapping[str, str]) ->
     return with_json_fields(current, "body", fields).select("key.*", F.struct("readable", *fields).alias(kind))
 
 
-def metrics_records(records: DataFrame) -> DataFrame:
+def metrics_records(records: DataFrame, *keep: Column) -> DataFrame:
     """Every metrics record, replaced ones included, once and typed."""
-    versions = records.where(F.col("record_kind") == "metrics").select("record_id", *MODEL, "written_at", "body")
+    versions = records.where(F.col("record_kind") == "metrics").select("record_id", *MODEL, "written_at", "body", *keep)
     return with_json_fields(versions, "body", METRICS).distinct()
 
 

@@ -161,11 +161,13 @@ def top_by_each(rows: DataFrame, measures: Sequence[str], name: str, count: int
     return top_rows(entered, [F.desc("score"), quoted(name)], count, by=["ranking"])
 
 
-def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, bins: int, by: Sequence[str] = (), most_groups: int | None = None
+) -> DataFrame:
     """Per group, `bins` bins of equal width over its finite values, empty bins included.
 
     A value on an inner edge belongs to the upper bin and the maximum to the last. If all values are equal,
-    the bins span half a unit to either side.
+    the bins span half a unit to either side. Knowing `most_groups` saves measuring the groups.
     """
     groups = [quoted(name) for name in by]
     values = rows.select(*groups, finite_or_null(value).alias("_value")).dropna()
@@ -174,7 +176,7 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) ->
         (F.min("_value") - margin).alias("_low"), (F.max("_value") + margin).alias("_high")
     )
     if by:
-        ranged = join_lookup(values, ranges, by, spread_by=["_value"])
+        ranged = join_lookup(values, ranges, by, spread_by=["_value"], lookup_bytes=most_groups and 100 * most_groups)
     else:
         ends = ranges.first().asDict()
         ranged = values.withColumns({name: F.lit(end).cast("double") for name, end in ends.items()})
@@ -196,5 +198,5 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str] = ()) ->
 def plain_and_log_histograms(rows: DataFrame, value: str, bins: int) -> DataFrame:
     """Histograms of a skewed column and of its clipped logarithm, told apart by `measure`."""
     both = stack(rows.where(is_finite(value)), [column(value).cast("double"), clipped_log10(value)])
-    binned = histogram(both, "value", bins, by=["position"])
+    binned = histogram(both, "value", bins, by=["position"], most_groups=2)
     return binned.select(name_at([value, f"log10_{value}"]).alias("measure"), "*").drop("position")

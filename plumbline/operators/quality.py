@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +22,11 @@ from plumbline.operators.checks import (
 )
 from plumbline.operators.columns import name_at, require_columns
 from plumbline.operators.duplicates import first_repeat, repeated_rows
-from plumbline.runtime import checkpoint, collect_at_most, in_parallel, small_frame
+from plumbline.runtime import checkpoint, in_parallel, small_frame
 from plumbline.settings import QualityRules
 
-# The distinct checks of a rule table become one expression, so their number is checked against this.
-MAX_CHECKS = 10_000
+# The checks of one scan become one expression, so a rule table's are applied this many at a time.
+CHECKS_PER_SCAN = 1_000
 
 
 def validation_report(rows: DataFrame, rules: QualityRules, key: str, compared: Sequence[str]) -> DataFrame:
@@ -77,7 +79,7 @@ def enforce(report: DataFrame) -> list[str]:
 
 
 def apply_rule_table(rows: DataFrame, rule_table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add `status`, `violations` and `first_row_id` to rules given as rows, in one scan of `rows`.
+    """Add `status`, `violations` and `first_row_id` to rules given as rows, of which there may be any number.
 
     A rule has `rule_kind`, `column_name` and `expected_value`, and may check any of `columns`. Its status
     is 'unknown_rule', 'missing_column', 'passed', 'warning' or 'failed'. A constant that is expected in an
@@ -95,15 +97,16 @@ def apply_rule_table(rows: DataFrame, rule_table: DataFrame, key: str, columns:
     )
     on = ["rule_kind", "_column", "_expected"]
     distinct = rules.where(F.col("_fault").isNull() & (kind != "required")).select(on).distinct()
-    checks = sorted(Check(*rule) for rule in collect_at_most(distinct, MAX_CHECKS, "checks"))
-    catalogue = small_frame(
-        rows.sparkSession,
-        [(position, *check) for position, check in enumerate(checks)],
-        "position int, rule_kind string, _column string, _expected string",
-    )
-    found = violation_counts(rows, checks, key).join(F.broadcast(catalogue), "position")
+    pending, found = (Check(*rule) for rule in distinct.toLocalIterator()), []
+    while (checks := sorted(islice(pending, CHECKS_PER_SCAN))) or not found:
+        catalogue = small_frame(
+            rows.sparkSession,
+            [(position, *check) for position, check in enumerate(checks)],
+            "position int, rule_kind string, _column string, _expected string",
+        )
+        found.append(checkpoint(violation_counts(rows, checks, key).join(F.broadcast(catalogue), "position")))
     broken = F.when(kind.isin(*WARNING_KINDS), "warning").otherwise("failed")
-    return rules.join(F.broadcast(found), on, "left").select(
+    return rules.join(reduce(DataFrame.union, found), on, "left").select(
         *rule_table.columns,
         F.coalesce("_fault", F.when(F.col("violations") > 0, broken).otherwise("passed")).alias("status"),
         F.when(F.col("_fault").isNull(), F.coalesce("violations", F.lit(0))).alias("violations"),

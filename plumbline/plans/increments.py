@@ -81,13 +81,15 @@ class LatestMetrics:
     def __init__(self, run: Run) -> None:
         self._schema = StructType.fromDDL(self._SCHEMA)
         self._table = KeyedTable(run.spark, run.path("latest_metrics"), self._schema, history.MODEL, history.NEWEST_BY)
-        self._refused = GrowingTable(run.spark, run.path("set_aside/metrics"), self._schema[:4])
+        refused = self._schema[:4].add("raw_body", "string").add("reason", "string")
+        self._refused = GrowingTable(run.spark, run.path("set_aside/metrics"), refused)
 
     def load(self, records: DataFrame) -> None:
         """Merge the metrics among `records`; set aside those that are unreadable or name no model."""
         usable = F.col("readable") & F.isnotnull("model_name")
-        with cached(history.metrics_records(records)) as metrics:
-            refused = metrics.where(~usable).to(self._refused.schema)
+        reason = F.when(F.col("readable"), "no_model_name").otherwise("unreadable")
+        with cached(history.metrics_records(records, F.col("body").alias("raw_body"))) as metrics:
+            refused = metrics.where(~usable).withColumn("reason", reason).to(self._refused.schema)
             jobs = [
                 lambda: self._table.upsert(metrics.where(usable).to(self._schema)),
                 lambda: self._refused.write(refused, self._refused.next_load()),
@@ -99,5 +101,5 @@ class LatestMetrics:
         return self._table.read()
 
     def set_aside(self) -> DataFrame:
-        """The records that no load could use, each once."""
+        """The records that no load could use, each once and with its `raw_body` and the `reason`."""
         return self._refused.read().drop(LOAD_NO).distinct()

@@ -31,7 +31,7 @@ _SPILLING_STATE = {
 def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of a folder to which files keep being added, as a stream.
 
-    If the table is too small to occupy the cores, its batches are spread over them.
+    A single file that is too small to occupy the cores is spread over them. A folder may grow, and never is.
     """
     table, cores = open_parquet(spark, path), spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(table.rows.schema)
@@ -40,7 +40,10 @@ def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     else:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     # By default the source skips a file that looks a week older than the newest one.
-    rows = reader.option("maxFileAge", "36500d").parquet(path if files.is_folder(spark, path) else _as_glob(path))
+    reader = reader.option("maxFileAge", "36500d")
+    if files.is_folder(spark, path):
+        return reader.parquet(path)
+    rows = reader.parquet(_as_glob(path))
     return rows if table.fills_cores() else rows.repartition(cores)
 
 
