@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from plumbline.llm.frames import join_spread, stored, texts_of
 # The longest signature whose subsets may be listed, and the most members of a bucket that one join key holds.
 LONGEST_LIGHT = 64
 TILE_MEMBERS = 128
-# A subset is a row in several shuffles, while an entry of an inverted list is one comparison inside a join.
-SUBSET_COST = 8
+# A subset is a row in three shuffles, while an entry of an inverted list is one comparison inside a join.
+SUBSET_COST = 100
 
-_MEMBER = ["doc_id", "size", "reach", "probes"]
+_MEMBER = ["doc_id", "size", "reach"]
 
 
 class JaccardJoin:
@@ -27,7 +28,7 @@ class JaccardJoin:
     Words are runs of characters other than ASCII white space, with A to Z in lower case. Equal sets form a class,
     which its smallest id represents. Linked sets share two shingles of their signatures (see `shingles.signatures`).
     Light sets, with short signatures, meet in a bucket for each subset of two. Heavy sets scan the inverted list of
-    each of their shingles, and count what they meet. The `boundary` between the two is the cheapest by an estimate.
+    each of their shingles, and count what they meet. The `boundary` between the two is by default the cheapest.
     Every pair that is found in this way is verified on the whole texts.
 
     A text of fewer than `n` words is one shingle. A null or blank text has none and links with nothing. Rows that share
@@ -38,14 +39,13 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, n: int = 5, percent: int = 80, boundary: int | None = None) -> None:
         if not (n >= 1 and 50 < percent <= 100):
             raise SettingsError("n must be positive, and percent above 50 and at most 100.")
-        self._docs, self._n, self._percent = docs, n, percent
+        self._docs, self._n, self._percent, self._boundary = docs, n, percent, boundary
         self._sets = stored(shingles.signatures(docs, n, percent))
         self._linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        first = F.min(F.struct("doc_id", "size", "unshared", "signature", "list_lengths")).alias("first")
+        first = F.min(F.struct("doc_id", "size", "unshared", "signature")).alias("first")
         classes = self._linkable.groupBy("digest").agg(F.count("*").alias("count"), first)
         self._classes = stored(classes.select("digest", "count", "first.*"))
         self._signed = self._classes.where(F.col("signature").isNotNull())
-        self.boundary = _cheapest_boundary(self._signed) if boundary is None else boundary
 
     def membership(self) -> DataFrame:
         """Each `doc_id` that has shingles, with the `class_id` that represents its set."""
@@ -63,8 +63,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For every row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that its links reach.
 
-        Each member of a bucket is first compared with the bucket's most central member only, which joins a group of
-        near copies in linear work. Then all pairs that are still apart are examined, so no connection is lost.
+        Each set is first compared only with the most central set of each of its inverted lists, which joins a group
+        of near copies in linear work. The join then examines all pairs that are still apart, so no connection is lost.
         """
         tried = stored(self._pairs_with_centres())
         early = smallest_reachable(self._verified(tried).select("one", "other"))
@@ -73,64 +73,48 @@ class JaccardJoin:
         rows = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
         return _with_components(rows, smallest_reachable(early.union(late).union(self.membership())))
 
-    def _entries(self, signed: DataFrame, *carried: str) -> DataFrame:
-        """A row for each bucket that a set is in. Only a set that `probes` looks for partners there.
-
-        `votes` is the number of shingles that a meeting proves to be shared. `reach` is the most that the set can
-        share in all, if the bucket's shingles are among the first two that it has in common with a partner.
-        """
-        light, signature = F.size("signature") <= self.boundary, F.col("signature")
-
-        def entry(bucket: Column, place: Column, votes: int, probes: Column) -> Column:
-            reach = F.col("size") - F.greatest(F.col("unshared") + place - 1, F.lit(0))
-            key = F.struct(bucket.alias("key"), F.lit(votes).alias("votes"))
-            return F.struct(key.alias("bucket"), reach.alias("reach"), probes.alias("probes"))
-
-        def subsets_ending(second: Column, place: Column) -> Column:
-            firsts = F.slice(signature, 1, place)
-            return F.transform(firsts, lambda first: entry(F.xxhash64(first, second), place, 2, light))
-
-        lists = F.transform(signature, lambda shingle, place: entry(shingle, place, 1, ~light))
-        entries = F.when(light, F.concat(lists, F.flatten(F.transform(signature, subsets_ending)))).otherwise(lists)
-        return signed.select("doc_id", "size", *carried, F.inline(entries))
-
     def _pairs_with_centres(self) -> DataFrame:
-        """The centre of a bucket is the member with the fewest shingles that are rarer than the bucket's."""
-        entries = self._entries(self._signed)
+        """The centre of a list is the set with the fewest shingles that are rarer than the list's."""
+        postings = _postings(self._signed)
         centre = F.min(F.struct(F.col("size") - F.col("reach"), *_MEMBER)).alias("partner")
-        centres = stored(entries.groupBy("bucket").agg(F.count("*").alias("count"), centre).where(F.col("count") > 1))
-        return self._voted(join_spread(entries, centres.drop("count"), "bucket", "doc_id", counts=centres))
+        centres = stored(postings.groupBy("bucket").agg(F.count("*").alias("count"), centre).where(F.col("count") > 1))
+        met = join_spread(postings, centres.drop("count"), "bucket", "doc_id", counts=centres)
+        return self._voted(met.where(F.col("doc_id") != F.col("partner.doc_id")))
 
     def _pairs_across(self, labelled: DataFrame) -> DataFrame:
         """All candidates from different components. Members of a bucket's largest component never meet each other."""
-        entries = self._entries(labelled, "component_id")
-        shares = entries.groupBy("bucket", "component_id").count().groupBy("bucket")
-        mixed = shares.agg(F.sum("count").alias("count"), F.max(F.struct("count", "component_id")).alias("largest"))
-        mixed = stored(mixed.where(F.col("count") > F.col("largest.count")))
-        members = stored(join_spread(entries, mixed, "bucket", "doc_id", counts=mixed))
-
-        tiles, inside = F.ceil(F.col("count") / TILE_MEMBERS), F.col("component_id") == F.col("largest.component_id")
-        partner = F.struct(*_MEMBER, "component_id", inside.alias("inside")).alias("partner")
-        tiled = members.select("bucket", F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"), partner)
-        outsiders = members.where(~inside).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        # Only shingles that several components hold can make a new link, so signatures shrink to these.
+        met_by_scan = F.col("count") - F.when(F.col("inside"), F.col("largest.count")).otherwise(1)
+        contested = _in_mixed_buckets(_postings(labelled, "component_id")).groupBy("doc_id", "size", "component_id")
+        sets = contested.agg(
+            F.sort_array(F.collect_list(F.struct("bucket.key", "reach"))).alias("signature"),
+            F.sum(met_by_scan).alias("scanning"),
+        )
+        sets = stored(sets.where(F.size("signature") >= shingles.SHARED))
+        by_length = sets.groupBy(F.size("signature").alias("length")).agg(F.count("*"), F.sum("scanning"))
+        boundary = self._boundary
+        if boundary is None:
+            boundary = cheapest_boundary(by_length.where(F.col("length") <= LONGEST_LIGHT).collect())
+        members = stored(_in_mixed_buckets(_subsets_and_lists(sets, boundary)))
+
+        # A bucket is cut into tiles, and each of these in two, as only those members meet of which one probes.
+        tiles, partner = F.ceil(F.col("count") / TILE_MEMBERS), F.struct(*_MEMBER, "component_id", "inside")
+        own_tile = 2 * F.pmod(F.xxhash64("doc_id"), tiles) + F.col("probes").cast("int")
+        tiled = members.select("bucket", own_tile.alias("tile"), partner.alias("partner"))
+        visited = F.sequence(2 * tiles - 1, F.lit(0), F.when(F.col("probes"), -1).otherwise(-2))
+        outsiders = members.where(~F.col("inside")).withColumn("tile", F.explode(visited))
         met = outsiders.join(tiled.hint("merge"), ["bucket", "tile"])
         return self._voted(met.where(F.col("partner.inside") | (F.col("partner.component_id") < F.col("component_id"))))
 
     def _voted(self, meetings: DataFrame) -> DataFrame:
         """The pairs that met over enough shingles, at places that leave room for a link."""
-        most = F.least("reach", "partner.reach")
-        possible = meetings.where(
-            (F.col("doc_id") != F.col("partner.doc_id"))
-            & (F.col("probes") | F.col("partner.probes"))
-            & self._is_link(most, F.col("size") + F.col("partner.size") - most)
-        )
-        ids = ["doc_id", "partner.doc_id"]
+        most, ids = F.least("reach", "partner.reach"), ["doc_id", "partner.doc_id"]
+        possible = meetings.where(self._is_link(most, F.col("size") + F.col("partner.size") - most))
         pairs = possible.groupBy(F.least(*ids).alias("one"), F.greatest(*ids).alias("other"))
         return pairs.agg(F.sum("bucket.votes").alias("votes")).where(F.col("votes") >= shingles.SHARED).drop("votes")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = candidates
-        texts = stored(texts_of(self._docs, candidates.select(F.explode(F.array("one", "other")))))
+        pairs, texts = candidates, stored(texts_of(self._docs, candidates.select(F.explode(F.array("one", "other")))))
         for side, partner in (("one", "other"), ("other", "one")):
             counts = candidates.groupBy(side).count()
             pairs = join_spread(pairs, texts.toDF(side, f"{side}_text"), side, partner, counts=counts)
@@ -141,16 +125,59 @@ class JaccardJoin:
         return 100 * intersection >= self._percent * union
 
 
-def _cheapest_boundary(signed: DataFrame) -> int:
-    """The signature length up to which listing subsets saves the most over scanning inverted lists."""
-    by_length = signed.groupBy(F.size("signature").alias("length")).agg(F.count("*"), F.sum("list_lengths"))
-    savings, saved = {0: 0.0}, 0.0
-    for length, sets, scanning in sorted(by_length.where(F.col("length") <= LONGEST_LIGHT).collect()):
+def cheapest_boundary(by_length: Iterable[tuple[int, int, int]]) -> int:
+    """The signature length up to which listing subsets saves the most over scanning inverted lists.
+
+    Each entry is a length, the number of sets that have it, and the list entries that they would scan together.
+    """
+    savings, saved = {0: 0}, 0
+    for length, sets, scanning in sorted(by_length):
         saved += scanning - SUBSET_COST * sets * math.comb(length, shingles.SHARED)
         savings[length] = saved
     return max(savings, key=savings.get)
 
 
+def _entry(key: Column, votes: int, reach: Column, probes: Column) -> Column:
+    """A set's place in a bucket. Only a set that `probes` looks for partners there.
+
+    `votes` is the number of shingles that a meeting proves to be shared. `reach` is the most that the set can share
+    in all, if the bucket's shingles are among the first two that it has in common with a partner.
+    """
+    bucket = F.struct(key.alias("key"), F.lit(votes).alias("votes"))
+    return F.struct(bucket.alias("bucket"), reach.alias("reach"), probes.alias("probes"))
+
+
+def _postings(signed: DataFrame, *carried: str) -> DataFrame:
+    placed = signed.select("*", F.posexplode("signature").alias("place", "shingle"))
+    reach = F.col("size") - F.greatest(F.col("unshared") + F.col("place") - 1, F.lit(0))
+    entered = placed.withColumn("entry", _entry(F.col("shingle"), 1, reach, F.lit(True)))
+    return entered.select("doc_id", "size", *carried, "entry.*")
+
+
+def _subsets_and_lists(sets: DataFrame, boundary: int) -> DataFrame:
+    """Every set is entered in the inverted lists, which the heavy ones probe. Light sets probe with their subsets."""
+    light = F.size("signature") <= boundary
+
+    def subsets_ending(last: Column, place: Column) -> Column:
+        def subset(first: Column) -> Column:
+            return _entry(F.xxhash64(first["key"], last["key"]), 2, F.least(first["reach"], last["reach"]), light)
+
+        return F.transform(F.slice("signature", 1, place), subset)
+
+    lists = F.transform("signature", lambda shingle: _entry(shingle["key"], 1, shingle["reach"], ~light))
+    entries = F.when(light, F.concat(lists, F.flatten(F.transform("signature", subsets_ending)))).otherwise(lists)
+    return sets.select("doc_id", "size", "component_id", F.inline(entries))
+
+
+def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets with several components, with their `count`, the `largest` one and who is `inside` it."""
+    shares = entries.groupBy("bucket", "component_id").count().groupBy("bucket")
+    buckets = shares.agg(F.sum("count").alias("count"), F.max(F.struct("count", "component_id")).alias("largest"))
+    mixed = stored(buckets.where(F.col("count") > F.col("largest.count")))
+    members = join_spread(entries, mixed, "bucket", "doc_id", counts=mixed)
+    return members.withColumn("inside", F.col("component_id") == F.col("largest.component_id"))
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.hint("merge"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -19,7 +19,7 @@ from plumbline.llm import words
 SHARED = 2
 BLOCK_BYTES = 2**22
 
-_SIGNATURES = "doc_id long, size long, digest binary, unshared long, signature array<long>, list_lengths double"
+_SIGNATURES = "doc_id long, size long, digest binary, unshared long, signature array<long>"
 # A frequency travels as one byte, with this many steps per doubling. Step 0 means one document only.
 _STEPS = 6
 
@@ -48,7 +48,7 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     All shingles are put in one order, rarest first. A set that shares `percent` of its shingles with another can lack
     only so many of that set's first ones, and `SHARED` more make the signature. The `unshared` shingles, which no other
-    document has, come first and are left out. `list_lengths` adds up how many documents hold the others.
+    document has, come first and are left out.
 
     Frequencies are counted over the whole corpus at four bytes a shingle. Each block of documents sends its distinct
     shingles, packed by hash range and with their counts, to the task of that range. That task adds them up and
@@ -102,8 +102,7 @@ def _signature(doc_id: int | None, shingles: np.ndarray, steps: np.ndarray, perc
     if min(length, len(shared)) < SHARED:
         return row
     rarest = shared[np.argsort(steps[shared], kind="stable")[:length]]
-    list_lengths = np.exp2(steps[rarest] / _STEPS).sum()
-    return row | {"unshared": unshared, "signature": shingles[rarest].view(np.int64), "list_lengths": list_lengths}
+    return row | {"unshared": unshared, "signature": shingles[rarest].view(np.int64)}
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
