@@ -53,12 +53,12 @@ class PassageSearch:
         id, or a null, empty or short text, have none. Other columns are ignored, and an empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        matches = stored(_first_matches(_seeds(texts, self.k, self.stride)))
+        matches = stored(_first_matches(texts, self.k, self.stride))
         passages = stored(self._aligned(texts, matches, self.k))
 
         doubtful = stored(self._unexplained(matches, passages))
         around = texts_of(texts, doubtful.select("doc_id")).join(doubtful, "doc_id")
-        long_matches = _first_matches(_seeds(around, self.min_words, 1))
+        long_matches = _first_matches(around, self.min_words)
         return passages.unionByName(self._aligned(texts, long_matches, self.min_words)).distinct()
 
     def _aligned(self, texts: DataFrame, matches: DataFrame, k: int) -> DataFrame:
@@ -77,7 +77,8 @@ class PassageSearch:
             return pa.array([_align(*row, edit_share) for row in zip(chains, targets, sources)], passages_type)
 
         # A seed has one first occurrence, so a pair has no more matches than its later document has seeds.
-        pairs = matches.groupBy("doc_id", "source_id").agg(
+        across = matches.where(F.col("source_id") < F.col("doc_id"))
+        pairs = across.groupBy("doc_id", "source_id").agg(
             F.collect_set(F.struct("position", "source_position")).alias("matches"),
             (F.max("position") - F.min("position") + k).alias("span"),
         )
@@ -89,12 +90,17 @@ class PassageSearch:
         sourced = sourced.select(*chains.columns, _codes_around("source_start").alias("source_codes"))
         targets = texts_of(texts, chains.select("doc_id")).select("doc_id", _text_hash(), _word_codes())
         found = alignments.asNondeterministic()("chain", _codes_around("start"), "source_codes")
-        passages = sourced.join(targets.hint("merge"), "doc_id").select("doc_id", "text_hash", "source_id", F.inline(found))
+        paired = sourced.join(targets.hint("merge"), "doc_id")
+        passages = paired.select("doc_id", "text_hash", "source_id", F.inline(found))
         length = F.col("end") - F.col("start")
         return passages.where((length >= self.min_words) & (F.col("edits") <= length * edit_share))
 
     def _unexplained(self, matches: DataFrame, passages: DataFrame) -> DataFrame:
-        """Per document, the seeds `near` which a long exact repeat may still lie, and their first occurrences."""
+        """Per document, the ranges of `starts` from which `min_words` words may still be repeated exactly.
+
+        All seeds of such a run are matched and lie outside of passages, and they reach to within a stride of its ends.
+        The sources of these seeds get the same ranges, shifted.
+        """
         spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         covered = F.exists("spans", lambda span: F.col("position").between(span["start"], span["end"] - 1))
         left = matches.join(spans.hint("merge"), "doc_id", "left").where(~covered.eqNullSafe(True))
@@ -102,13 +108,19 @@ class PassageSearch:
         along = Window.partitionBy("doc_id").orderBy("position")
         left = left.withColumn("after_gap", F.col("position") - F.lag("position").over(along) > self.stride)
         left = left.withColumn("stretch", F.count_if("after_gap").over(along))
-        stretch = Window.partitionBy("doc_id", "stretch")
-        left = left.withColumn("span", F.max("position").over(stretch) - F.min("position").over(stretch) + self.k)
+        stretch, slack = Window.partitionBy("doc_id", "stretch"), self.stride - 1
+        ends = {
+            "first": F.min("position").over(stretch) - slack,
+            "last": F.max("position").over(stretch) + self.k + slack - self.min_words,
+        }
+
+        def in_document(doc_id: str, shift: Column | int) -> Column:
+            starts = F.array(F.col("first") + shift, F.col("last") + shift)
+            return F.struct(F.col(doc_id).alias("doc_id"), starts.alias("starts"))
 
-        long = left.where(F.col("span") >= self.min_words - 2 * (self.stride - 1))
-        first = F.struct(F.col("source_id").alias("doc_id"), F.col("source_position").alias("position"))
-        both = long.select(F.inline(F.array(F.struct("doc_id", "position"), first)))
-        return both.groupBy("doc_id").agg(F.collect_set("position").alias("near"))
+        sides = F.array(in_document("doc_id", 0), in_document("source_id", F.expr("source_position - position")))
+        both = left.withColumns(ends).where(F.col("first") <= F.col("last")).select(F.inline(sides))
+        return both.groupBy("doc_id").agg(F.collect_set("starts").alias("starts"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -117,7 +129,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Every row is returned. One without passages keeps its text, even a null one, and repeated rows are treated alike.
     """
     by_text = passages.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.array("start", "end")).alias("ranges"), F.sort_array(F.collect_set("source_id")).alias("sources")
+        F.collect_set(F.array("start", "end")).alias("ranges"),
+        F.sort_array(F.collect_set("source_id")).alias("sources"),
     )
     rows = packed(docs, doc_id=F.col("doc_id"), text_hash=_text_hash())
     cut_type = to_arrow_type(DataType.fromDDL(_CUT))
@@ -143,27 +156,35 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked(joined.withColumn("cut", cut.asNondeterministic()("row.text", "ranges")), results)
 
 
-def _seeds(texts: DataFrame, k: int, stride: int) -> DataFrame:
-    """Hashed runs of `k` words: the least of every `stride`, or all that hold a word of the column `near`, if given."""
+def _first_matches(texts: DataFrame, k: int, stride: int = 1) -> DataFrame:
+    """Each later occurrence of a seed, with the first one.
+
+    Seeds are the least of every `stride` runs of `k` words, or the runs that the column `starts` names. Within a part
+    of the texts, later occurrences of a seed follow the first, and only that one meets the other parts. So a seed
+    that is everywhere brings one row per part to a task; its followers then learn the result from their leader.
+    """
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.in_parts(batch["text"]):
                 rows, batch = batch.slice(0, len(part)), batch.slice(len(part))
                 hashes = words.ngram_hashes(words.split(part, words.ALPHANUMERIC), k)
-                if "near" in rows.column_names:
-                    chosen = [_runs_over(near.values.to_numpy(), k, len(h)) for h, near in zip(hashes, rows["near"])]
+                if "starts" in rows.column_names:
+                    chosen = [_within(ranges, len(each)) for each, ranges in zip(hashes, rows["starts"].to_pylist())]
                 else:
                     chosen = [_minimizers(each, stride) for each in hashes]
-                yield pa.record_batch(
-                    {
-                        "seed": np.concatenate([each[at] for each, at in zip(hashes, chosen)]).view(np.int64),
-                        "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(at) for at in chosen]),
-                        "position": np.concatenate(chosen).astype(np.int32),
-                    }
+                yield _with_leaders(
+                    np.concatenate([each[at] for each, at in zip(hashes, chosen)]).view(np.int64),
+                    np.repeat(rows["doc_id"].to_numpy(), [len(at) for at in chosen]),
+                    np.concatenate(chosen).astype(np.int32),
                 )
 
-    return stored(texts.mapInArrow(choose, "seed long, doc_id long, position int"))
+    found = texts.mapInArrow(seeds, "seed long, doc_id long, position int, leader long, repeats boolean")
+    here = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
+    met = found.withColumn("first", F.min(here).over(Window.partitionBy("seed", "leader")))
+    with_followers, is_later = Window.partitionBy("seed", F.coalesce("leader", "doc_id")), F.col("first") != here
+    told = met.where(is_later | F.col("repeats")).withColumn("first", F.min("first").over(with_followers))
+    return told.where(is_later).select("doc_id", "position", "first.*")
 
 
 def _minimizers(hashes: np.ndarray, stride: int) -> np.ndarray:
@@ -173,18 +194,22 @@ def _minimizers(hashes: np.ndarray, stride: int) -> np.ndarray:
     return np.flatnonzero(np.bincount(least + np.arange(len(least))))
 
 
-def _runs_over(positions: np.ndarray, k: int, runs: int) -> np.ndarray:
-    marked_before = np.cumsum(np.bincount(positions + 1, minlength=runs + k))
-    return np.flatnonzero(marked_before[k : runs + k] > marked_before[:runs])
+def _within(ranges: list[list[int]], count: int) -> np.ndarray:
+    chosen = np.zeros(count, bool)
+    for first, last in ranges:
+        chosen[max(first, 0) : max(last + 1, 0)] = True
+    return np.flatnonzero(chosen)
 
 
-def _first_matches(seeds: DataFrame) -> DataFrame:
-    """Each seed that an earlier document has too, with its first occurrence."""
-    first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position")))
-    firsts = seeds.groupBy("seed").agg(F.count("*").alias("count"), first.alias("first"))
-    firsts = stored(firsts.where(F.col("count") > 1).select("seed", "count", "first.*"))
-    matches = join_spread(seeds, firsts.drop("count"), "seed", "doc_id", counts=firsts)
-    return matches.where(F.col("source_id") < F.col("doc_id")).drop("seed")
+def _with_leaders(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
+    """Tell of each seed whether it `repeats` among these, and for all but its first occurrence that one's document."""
+    order = np.lexsort((positions, doc_ids, seeds))
+    seeds, doc_ids = seeds[order], doc_ids[order]
+    leads = np.ones(len(seeds) + 1, bool)
+    leads[1:-1] = seeds[1:] != seeds[:-1]
+    leaders = pa.array(doc_ids[np.maximum.accumulate(np.arange(len(seeds)) * leads[:-1])], mask=leads[:-1])
+    columns = [seeds, doc_ids, positions[order], leaders, ~(leads[:-1] & leads[1:])]
+    return pa.record_batch(columns, ["seed", "doc_id", "position", "leader", "repeats"])
 
 
 def _span(chain: list[chaining.Run]) -> int:
@@ -213,7 +238,8 @@ def _word_codes() -> Column:
     @F.arrow_udf("array<int>")
     def codes(texts: pa.Array) -> pa.Array:
         parts = (words.split(part, words.ALPHANUMERIC) for part in words.in_parts(texts))
-        return pa.concat_arrays([pa.ListArray.from_arrays(each.bounds, each.hashes().astype(np.int32)) for each in parts])
+        lists = [pa.ListArray.from_arrays(each.bounds, each.hashes().astype(np.int32)) for each in parts]
+        return pa.concat_arrays(lists)
 
     return codes("text").alias("codes")
 
