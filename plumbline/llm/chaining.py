@@ -65,6 +65,18 @@ def join_seeds(matches: Iterable[tuple[int, int]], k: int) -> list[Run]:
     return sorted(Run(start, start + shift, end - start) for start, end, shift in runs)
 
 
+def covering(runs: list[Run]) -> list[Run]:
+    """Sorted runs without those whose words the others cover. A periodic text would else have a run for every word."""
+    kept = []
+    for run in runs:
+        if kept and run.start + run.length <= kept[-1].start + kept[-1].length:
+            continue
+        if len(kept) > 1 and run.start <= kept[-2].start + kept[-2].length:
+            kept.pop()
+        kept.append(run)
+    return kept
+
+
 def chains(runs: list[Run]) -> Iterator[list[Run]]:
     """Split sorted runs into chains that advance in both texts, the best chain first, in O(n log n).
 

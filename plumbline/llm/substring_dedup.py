@@ -69,7 +69,7 @@ class PassageSearch:
         @F.arrow_udf(_CHAINS)
         def long_chains(matched: pa.Array) -> pa.Array:
             pairs = (zip(*(field.to_numpy().tolist() for field in pair.values.flatten())) for pair in matched)
-            chained = (chaining.chains(chaining.join_seeds(pair, k)) for pair in pairs)
+            chained = (chaining.chains(chaining.covering(chaining.join_seeds(pair, k))) for pair in pairs)
             return pa.array([[each for each in pair if _span(each) >= least_span] for pair in chained], chains_type)
 
         @F.arrow_udf(_PASSAGES)
@@ -89,8 +89,9 @@ class PassageSearch:
         sourced = join_spread(chains, sources, "source_id", "doc_id")
         sourced = sourced.select(*chains.columns, _codes_around("source_start").alias("source_codes"))
         targets = texts_of(texts, chains.select("doc_id")).select("doc_id", _text_hash(), _word_codes())
-        found = alignments.asNondeterministic()("chain", _codes_around("start"), "source_codes")
-        paired = sourced.join(targets.hint("merge"), "doc_id")
+        # Rows wait for Python in a queue, so a document's whole words must be gone before.
+        paired = sourced.join(targets.hint("merge"), "doc_id").withColumn("codes", _codes_around("start"))
+        found = alignments.asNondeterministic()("chain", "codes", "source_codes")
         passages = paired.select("doc_id", "text_hash", "source_id", F.inline(found))
         length = F.col("end") - F.col("start")
         return passages.where((length >= self.min_words) & (F.col("edits") <= length * edit_share))
@@ -180,11 +181,14 @@ def _first_matches(texts: DataFrame, k: int, stride: int = 1) -> DataFrame:
                 )
 
     found = texts.mapInArrow(seeds, "seed long, doc_id long, position int, leader long, repeats boolean")
-    here = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
-    met = found.withColumn("first", F.min(here).over(Window.partitionBy("seed", "leader")))
-    with_followers, is_later = Window.partitionBy("seed", F.coalesce("leader", "doc_id")), F.col("first") != here
-    told = met.where(is_later | F.col("repeats")).withColumn("first", F.min("first").over(with_followers))
-    return told.where(is_later).select("doc_id", "position", "first.*")
+    own, source = ["doc_id", "position"], ["source_id", "source_position"]
+    among_leaders = Window.partitionBy("seed", "leader").orderBy(*own)
+    with_followers = Window.partitionBy("seed", F.coalesce("leader", "doc_id")).orderBy(*source)
+    is_later = F.expr("source_id < doc_id OR source_position < position")
+    met = found.withColumns({name: F.first(of).over(among_leaders) for name, of in zip(source, own)})
+    repeated = met.where(is_later | F.col("repeats"))
+    told = repeated.select(*own, *(F.first(name).over(with_followers).alias(name) for name in source))
+    return told.where(is_later)
 
 
 def _minimizers(hashes: np.ndarray, stride: int) -> np.ndarray:
