@@ -33,7 +33,7 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION
 # A level's mean is drawn towards the overall mean as if it had this many more, average rows.
 _SMOOTHING_ROWS = 10
 # The number of partitions follows from the rows alone: up to _FEW_TASKS small ones, and beyond that large ones.
-SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _FEW_TASKS = 15_000, 1_000_000, 8
+SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _FEW_TASKS = 4_000, 1_000_000, 8
 # The memory in which each task gathers split statistics. The more there is, the fewer passes a forest takes.
 _STATISTICS_MB = 256
 

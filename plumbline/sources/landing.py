@@ -145,7 +145,7 @@ class FileStore:
         failed = F.isnull("sha256")
         outcome = {
             "status": F.when(failed, FAILED).otherwise(DOWNLOADED),
-            "file_path": F.when(~failed, F.col("file_path")),
+            **{name: F.when(~failed, F.col(name)) for name in ("file_path", LOAD_NO)},
             "reason": F.when(failed, F.coalesce("reason", F.lit(UNREADABLE))),
         }
         return joined.withColumns(outcome).select(_REPORT)
