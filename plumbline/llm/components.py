@@ -33,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    lowest = stored(_lowest_neighbours(edges))
+    lowest = _lowest_neighbours(edges)
     joined = join_spread(edges, lowest.drop("count"), "high", "low", counts=lowest)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,15 +56,21 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """
     corpus_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     count = max(math.ceil(corpus_bytes / BLOCK_BYTES), 16)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
-    blocks = docs.select(block, F.col("doc_id").cast("long"), "text").groupBy("block")
+    tasks = min(count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        """The groups are few and large, so they are dealt out in turn; a hash would fill the tasks unevenly."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("block")
+    blocks = grouped(docs.select(block, F.col("doc_id").cast("long"), "text"), "block")
 
     def ask(documents: pa.Table) -> pa.Table:
         shingles, holders = np.unique(np.concatenate(shingle_sets(documents["text"], n)), return_counts=True)
         ranges, sizes = np.unique((shingles >> 32) * count >> 32, return_counts=True)
         return pa.table(
             {
-                "range": ranges.astype(np.int64),
+                "range": ranges.astype(np.int32),
                 "block": pa.repeat(documents["block"][0], len(ranges)),
                 "shingles": _pack(shingles.astype(np.uint32), sizes),
                 "holders": _pack(np.minimum(holders, 255).astype(np.uint8), sizes),
@@ -80,9 +86,9 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
         by_set = zip(documents["doc_id"].to_pylist(), sets, np.split(steps, np.cumsum([len(each) for each in sets])))
         return pa.Table.from_pylist([_signature(*each, percent) for each in by_set], schema)
 
-    questions = blocks.applyInArrow(ask, "range long, block long, shingles binary, holders binary")
-    answers = questions.groupBy("range").applyInArrow(_answer, "range long, block long, steps binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(sign, _SIGNATURES)
+    questions = blocks.applyInArrow(ask, "range int, block int, shingles binary, holders binary")
+    answers = grouped(questions, "range").applyInArrow(_answer, "range int, block int, steps binary")
+    return blocks.cogroup(grouped(answers, "block")).applyInArrow(sign, _SIGNATURES)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
