@@ -32,7 +32,8 @@ def drop_common_lines(
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = packed(docs, document=document)
 
-    lines = docs.select(document.alias("document"), F.posexplode(_lines(text_or_empty())).alias("position", "line"))
+    keyed = docs.select(document.alias("document"), "text")
+    lines = keyed.select("document", F.posexplode(_lines(text_or_empty())).alias("position", "line"))
     stripped = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.length("line") >= min_length)
     hashed = stored(stripped.select("document", "position", _hash_of_key(F.col("line")).alias("hash")))
 
