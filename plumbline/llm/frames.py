@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.lookup import join_lookup
+from plumbline.operators import lookup as lookups
 from plumbline.runtime import new_work_folder
 from plumbline.sources.tables import write_table
 
@@ -15,6 +15,8 @@ from plumbline.sources.tables import write_table
 ROWS_PER_SALT = 256
 HOT_KEYS = 50_000
 MOST_SALTS = 16_384
+# The 64-bit words of the Bloom filter that is broadcast in place of too many ids.
+FILTER_WORDS = 2**21
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -70,8 +72,23 @@ def join_spread(
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """`doc_id` and `text` of the documents that the one column of `ids` names.
 
-    The ids are counted. If they are few enough to be broadcast, the corpus is not shuffled.
+    The ids are counted. If they are few enough to be broadcast, the corpus is not shuffled. Otherwise only the texts
+    that pass a Bloom filter of fixed size are; it holds back most others up to some fifty million ids.
     """
     wanted = stored(ids.toDF("doc_id").distinct())
     texts = docs.select("doc_id", "text")
-    return join_lookup(texts, wanted, ["doc_id"], how="left_semi", lookup_bytes=64 * wanted.count())
+    if 64 * wanted.count() <= lookups.BROADCAST_BYTES:
+        return texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+    return possibly_among(texts, wanted).join(wanted.hint("merge"), "doc_id", "left_semi")
+
+
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose `doc_id` is in `ids`, and by chance some others. The rows are not shuffled."""
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    word = F.shiftrightunsigned(hashed, 12) % FILTER_WORDS
+    distances = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+    bits = one.bitwiseOR(other)
+    bloom = ids.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == bloom["filter_word"]) & (bits.bitwiseAND(bloom["filter_bits"]) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")

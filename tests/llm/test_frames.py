@@ -25,3 +25,18 @@ def test_components_of_a_long_path_a_hub_and_repeated_links(spark, hot_keys_ever
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 130)), (7, 7), (None, 1), (100, 200)]
     expected = {node: -5 for node in path if node != -5} | dict.fromkeys([*range(101, 130), 200], 100)
     assert tuples(smallest_reachable(small_frame(spark, links, "a long, b long"))) == sorted(expected.items())
+
+
+def test_the_filter_passes_every_listed_id_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 256)
+    rows = spark.range(-10_000, 10_000).toDF("doc_id")
+    ids = rows.where("doc_id % 20 = 0").selectExpr("int(doc_id) AS doc_id")
+    passed = dict(tuples(frames.possibly_among(rows, ids).selectExpr("doc_id % 20 = 0 AS own").groupBy("own").count()))
+    assert passed[True] == 1_000 and passed[False] < 600
+
+
+def test_just_the_named_texts_are_fetched_even_if_the_filter_is_full(spark, monkeypatch, either_size):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 1)
+    docs = spark.range(600).selectExpr("nullif(id, 0) AS doc_id", "string(id) AS text")
+    fetched = frames.texts_of(docs, docs.selectExpr("2 * doc_id"))
+    assert tuples(fetched) == [(doc_id, str(doc_id)) for doc_id in range(2, 600, 2)]
