@@ -8,13 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.errors import SettingsError
 from plumbline.llm import words
 from plumbline.llm.frames import packed, text_or_empty, unpacked
-from plumbline.runtime import collect_at_most
+from plumbline.runtime import collect_at_most, small_frame
+from plumbline.sources import files
 
 UNDETERMINED = "und"
 # The matrix of languages by buckets is broadcast. At four bytes a cell, this bounds it at 256 MB.
@@ -97,6 +98,22 @@ class LanguageModel:
         }
         return unpacked(judged, results)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new `folder`. Its record comes last, so a half-written model cannot be loaded."""
+        rows = small_frame(spark, list(enumerate(self.log_likelihoods)), "language int, likelihoods array<float>")
+        rows.write.parquet(f"{folder}/matrix")
+        shape = {"longest_ngram": self.longest_ngram, "buckets": self.log_likelihoods.shape[1]}
+        record = {"languages": self.languages, "log_priors": self.log_priors.tolist()}
+        files.write_json(spark, f"{folder}/model.json", record | shape)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """Read what `save` wrote."""
+        record = files.read_json(spark, f"{folder}/model.json", "language model")
+        rows = spark.read.parquet(f"{folder}/matrix").toArrow().sort_by("language")
+        matrix = pc.list_flatten(rows["likelihoods"]).to_numpy().reshape(-1, record["buckets"])
+        return cls(record["languages"], np.array(record["log_priors"]), matrix, record["longest_ngram"])
+
 
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")

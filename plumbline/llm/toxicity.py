@@ -15,10 +15,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.errors import SettingsError
+from plumbline.errors import ArtifactError, SettingsError
 from plumbline.llm import toxicity_features, words
 from plumbline.llm.frames import packed, stored, text_or_empty, texts_of, unpacked
 from plumbline.runtime import checkpoint, small_frame
+from plumbline.sources import files
 
 _FOLDS, _CALIBRATION_FOLD = 5, 0
 # A term starts out with this much evidence of being harmless, and must be seen in this many toxic documents.
@@ -138,6 +139,25 @@ class ToxicityModel:
             scored = self.classifier.transform(packed(docs, features=self.lexicon.features(docs.sparkSession)))
         return unpacked(scored, {"score": F.col("score"), "predicted": (F.col("score") >= threshold).cast("int")})
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new `folder`. Its record comes last, so a half-written model cannot be loaded."""
+        entries = list(zip(self.lexicon.terms.tolist(), self.lexicon.weights.T.tolist()))
+        small_frame(spark, entries, "term long, weights array<float>").write.parquet(f"{folder}/lexicon")
+        if self.classifier is not None:
+            self.classifier.save(f"{folder}/classifier")
+        record = {"features": toxicity_features.FEATURES, "has_classifier": self.classifier is not None}
+        files.write_json(spark, f"{folder}/model.json", record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read what `save` wrote. A model that was grown on other features is refused."""
+        record = files.read_json(spark, f"{folder}/model.json", "toxicity model")
+        if record.get("features") != list(toxicity_features.FEATURES):
+            raise ArtifactError(f"The toxicity model at {folder} was grown on other features.")
+        entries = spark.read.parquet(f"{folder}/lexicon").toArrow().sort_by("term")
+        lexicon = Lexicon(entries["term"].to_numpy(), np.array(entries["weights"].to_pylist(), np.float32).T)
+        return cls(lexicon, PipelineModel.load(f"{folder}/classifier") if record["has_classifier"] else None)
+
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> DataFrame:
     """Distinct labelled texts, each with its `fold`."""

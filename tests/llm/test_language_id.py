@@ -44,6 +44,13 @@ def test_a_model_of_no_rows_determines_nothing(spark):
     assert tuples(predicted) == [(0, "word", "und", 0.0)]
 
 
+@pytest.mark.parametrize("texts", [["the house", "das Haus", "la maison"], []], ids=["three languages", "none"])
+def test_a_saved_model_predicts_the_same(spark, tmp_path, texts):
+    model, docs = LanguageModel.fit(corpus(spark, texts, lang=texts), 2, 10), corpus(spark, [*texts, *ODD_TEXTS])
+    model.save(spark, str(tmp_path))
+    assert tuples(LanguageModel.load(spark, str(tmp_path)).predict(docs)) == tuples(model.predict(docs))
+
+
 def test_held_out_documents_are_identified(spark, medium_tables):
     docs = read_table(spark, medium_tables, "documents")
     found = queries.document_languages(spark, medium_tables).join(docs, "doc_id")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.errors import ArtifactError
 from plumbline.llm import queries, toxicity_features
 from plumbline.llm.toxicity import ToxicityModel
 from plumbline.runtime import small_frame
@@ -64,10 +65,21 @@ def test_odd_rows_get_scores_and_nothing_is_shuffled(spark, model):
     assert model.score(docs.union(docs)).count() == 2 * docs.count() and model.score(corpus(spark, [])).count() == 0
 
 
+def test_a_saved_model_scores_the_same_and_needs_its_features(spark, model, tmp_path, monkeypatch):
+    generator = random.Random(3)
+    docs = corpus(spark, [*(remark(generator, insults) for insults in range(5)), *ODD_TEXTS])
+    model.save(spark, str(tmp_path))
+    assert tuples(ToxicityModel.load(spark, str(tmp_path)).score(docs)) == tuples(model.score(docs))
+    monkeypatch.setattr(toxicity_features, "FEATURES", toxicity_features.FEATURES[1:])
+    with pytest.raises(ArtifactError, match="other features"):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("known", [[], [(no, 0) for no in range(20)]], ids=["no labels", "no toxic ones"])
-def test_without_toxic_examples_nothing_is_rejected(spark, known):
+def test_without_toxic_examples_nothing_is_rejected(spark, known, tmp_path):
     docs = corpus(spark, [f"text {no}" for no in range(20)])
-    scored = ToxicityModel.fit(docs, labels(spark, *known), rounds=1).score(docs)
+    ToxicityModel.fit(docs, labels(spark, *known), rounds=1).save(spark, str(tmp_path))
+    scored = ToxicityModel.load(spark, str(tmp_path)).score(docs)
     assert tuples(scored.groupBy("predicted").count()) == [(0, 20)]
 
 
