@@ -14,7 +14,6 @@ from plumbline.errors import SettingsError
 from plumbline.functions.names import column, quoted
 from plumbline.llm.frames import packed, unpacked
 from plumbline.runtime import small_frame
-from plumbline.sources.tables import replacing
 
 # The table is broadcast, so its size has a bound that does not depend on the data.
 MOST_SLOTS = 2**22
@@ -57,12 +56,12 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Write one folder per shard, with each file sorted by the `order` columns.
+    """Write one folder per shard into `path`, which must be new, with each file sorted by the `order` columns.
 
     Spark gathers small shards into one file each and splits large ones, so that no shard has to fit one task.
     """
     gathered = assigned.hint("rebalance", "shard").sortWithinPartitions("shard", *map(quoted, order))
-    replacing(gathered, path).partitionBy("shard").parquet(path)
+    gathered.write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def _preferences(name: str, slots: int) -> Iterator[int]:

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from plumbline.errors import SettingsError
 from plumbline.llm.sharding import assign_shards, shard_names, slot_table, write_shards
@@ -31,9 +32,12 @@ def test_rows_are_placed_by_the_table_without_a_shuffle_and_written_by_shard(spa
     assert "Exchange hashpartitioning" not in physical_plan(assigned)
     assert all(shard == table[slot] for _, slot, shard in tuples(assigned))
     assert all(1_850 < count < 2_150 for _, count in tuples(assigned.groupBy("shard").count()))
-    write_shards(assigned, str(tmp_path), order=["doc_id"])
-    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(assigned)
-    in_file = spark.read.parquet(f"{tmp_path}/shard={names[0]}").toArrow()["doc_id"].to_pylist()
+    path = str(tmp_path / "shards")
+    write_shards(assigned, path, order=["doc_id"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(assigned.limit(1), path)
+    assert tuples(spark.read.parquet(path)) == tuples(assigned)
+    in_file = spark.read.parquet(f"{path}/shard={names[0]}").toArrow()["doc_id"].to_pylist()
     assert in_file == sorted(in_file)
 
 
