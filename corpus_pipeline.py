@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.curriculum import plan_curriculum, ramp_schedule, training_order, word_count
+from plumbline.llm.curriculum import plan_curriculum, ramp_schedule, training_order, with_training_rank, word_count
 from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.frames import packed
 from plumbline.llm.jaccard_join import JaccardJoin
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `slot` and `shard`. Rows stay in training order, and the copies of a document share a shard."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's `training_rank`, `slot` and `shard`. The copies of a document share a shard."""
+    return assign_shards(with_training_rank(docs), SHARDS)
 
 
 STAGES = [

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import SettingsError
 from plumbline.llm.frames import packed, stored, text_or_empty, unpacked
+from plumbline.operators.lookup import join_lookup
 from plumbline.operators.ordering import with_running_total
 
 # A source is shuffled and summed in 2 ** _BUCKET_BITS parts, so that it never has to fit one task.
@@ -76,6 +78,23 @@ def training_order(plan: DataFrame) -> DataFrame:
     return unpacked(ordered, {"epoch": F.col("epoch"), "position": F.col("position")})
 
 
+def with_training_rank(written: DataFrame) -> DataFrame:
+    """Add `training_rank`, each row's place from 0 in a `training_order` that was written as Parquet and read again.
+
+    Spark reads files in an order of its own, so the rank comes from the numbers of the files and of the rows in them.
+    Rows that are not read from Parquet files have no stored order, and a null rank. An empty table stays empty.
+    """
+    try:
+        origin = written.metadataColumn("_metadata")
+        rows = packed(written, file=origin["file_path"], in_file=origin["row_index"])
+    except AnalysisException:
+        return unpacked(packed(written), {"training_rank": F.lit(None).cast("long")})
+    files = rows.groupBy("file").count().withColumn("digits", F.length("file"))
+    offsets = with_running_total(files, [], ["digits", "file"], "count").select("file", "before")
+    ranked = join_lookup(rows, offsets, ["file"], spread_by=["in_file"])
+    return unpacked(ranked, {"training_rank": F.col("before") + F.col("in_file")})
+
+
 def ramp_schedule(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """A schedule that starts from an even mix and moves steadily towards the heavier sources.
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.llm import queries
-from plumbline.llm.curriculum import plan_curriculum, ramp_schedule, training_order
+from plumbline.llm.curriculum import plan_curriculum, ramp_schedule, training_order, with_training_rank
 from plumbline.runtime import small_frame
 from tests.llm.corpora import ODD_TEXTS, assert_carried_along, corpus, spaced_words, with_clashes
 from tests.support import dicts, keyed, physical_plan, tuples
@@ -73,3 +73,18 @@ def test_an_empty_corpus_has_an_empty_mix(spark):
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="finite weight of zero or more"):
         plan_curriculum(corpus(spark, ["a"], source=["a"]), schedule(spark, ("a", 0, -1)))
+
+
+def test_the_stored_order_gives_the_ranks_however_the_files_are_read(spark, tmp_path, either_size):
+    path = str(tmp_path / "ordered")
+    # Later files are larger, and Spark reads the largest first.
+    ordered = spark.range(0, 120, numPartitions=12).selectExpr("id AS doc_id", "repeat(uuid(), id * id) AS text")
+    ordered.withColumns({"_metadata": F.lit("own"), "training_rank": F.lit(-1)}).write.parquet(path)
+    written = spark.read.parquet(path)
+    assert written.first().doc_id > 0
+    ranked = with_training_rank(written).select("doc_id", "_metadata", "training_rank")
+    assert tuples(ranked) == [(rank, "own", rank) for rank in range(120)]
+
+
+def test_rows_that_were_never_stored_have_no_rank(spark):
+    assert tuples(with_training_rank(corpus(spark, ["word", None]))) == [(0, "word", None), (1, None, None)]

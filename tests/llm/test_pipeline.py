@@ -40,6 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     assert dict(tuples(mixed.groupBy("source").count())) == pytest.approx({"a": 20, "b": 40, None: 60}, abs=1.5)
     assert ids[4] == ids[5] and ids[4].keys() < ids[3].keys() and max(ids[4].values()) == 2
     assert sharded.select("doc_id", "shard").distinct().count() == len(ids[5])
+    assert tuples(sharded.select("training_rank")) == [(rank,) for rank in range(ids[5].total())]
 
 
 def test_an_empty_corpus_passes_through(spark, folder, tmp_path):
