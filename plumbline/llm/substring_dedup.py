@@ -57,9 +57,10 @@ class PassageSearch:
         passages = stored(self._aligned(texts, matches, self.k))
 
         doubtful = stored(self._unexplained(matches, passages))
-        around = texts_of(texts, doubtful.select("doc_id")).join(doubtful, "doc_id")
-        long_matches = _first_matches(around, self.min_words)
-        return passages.unionByName(self._aligned(texts, long_matches, self.min_words)).distinct()
+        # Both sides of a long match lie among these texts, so the second pass goes to the corpus only once.
+        around = stored(texts_of(texts, doubtful.select("doc_id")))
+        long_matches = _first_matches(around.join(doubtful.hint("merge"), "doc_id"), self.min_words)
+        return passages.unionByName(self._aligned(around, long_matches, self.min_words)).distinct()
 
     def _aligned(self, texts: DataFrame, matches: DataFrame, k: int) -> DataFrame:
         """Chain the `k`-word matches of each pair, fetch the words around each chain, and align them."""
