@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, product
+from operator import sub
 from typing import NamedTuple
 
 # A chain earns one point for each matched word, and pays this for each word that it skips in either text.
@@ -127,6 +129,79 @@ def align(chain: list[Run], text: list[int], source: list[int], edit_share: floa
         yield Passage(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2])
 
 
+def grow_passages(text: list[int], source: list[int], k: int, min_words: int, edit_share: float) -> Iterator[Passage]:
+    """Align outwards from each single run of `k` words that the two share, unless a passage holds it already."""
+    if not _enough_words_in_common(text, source, min_words, edit_share):
+        return
+    places = {}
+    for at, seed in enumerate(zip(*(source[skip:] for skip in range(k)))):
+        places.setdefault(seed, {}).setdefault(source[at - 1] if at else None, []).append(at)
+    resume = 0
+    for at, seed in enumerate(zip(*(text[skip:] for skip in range(k)))):
+        if at < resume or seed not in places:
+            continue
+        # Where the words before agree too, the same run was tried a word earlier.
+        fresh = (each for word, some in places[seed].items() if at == resume or word != text[at - 1] for each in some)
+        grown = (_grown(text, source, at, source_at, k, min_words, edit_share) for source_at in fresh)
+        if passage := next(filter(None, grown), None):
+            resume = passage.end - k + 1
+            yield passage
+
+
+def _enough_words_in_common(text: list[int], source: list[int], min_words: int, edit_share: float) -> bool:
+    """Whether the source lacks at most `edit_share` of some `min_words` or more words in a row, in any order."""
+    known = set(source)
+    spare = [0, *accumulate(edit_share - (word not in known) for word in text)]
+    return max(map(sub, spare[min_words:], accumulate(spare, min)), default=-1) > -1e-3
+
+
+def _grown(
+    text: list[int], source: list[int], at: int, source_at: int, k: int, min_words: int, edit_share: float
+) -> Passage | None:
+    """The longest passage through a seed from one run of `k` words to another, or else the least edited frayed one."""
+
+    def passages(ends: Iterable[tuple]) -> Iterator[Passage]:
+        for back, on in ends:
+            length, edits = back[0] + on[0], back[2] + on[2]
+            if length >= min_words and edits <= length * edit_share:
+                yield Passage(at - back[0], at + on[0], source_at - back[1], source_at + on[1], edits)
+
+    firm_back, frayed_back = _ends(text, source, at - 1, source_at - 1, -1, k)
+    firm_on, frayed_on = _ends(text, source, at, source_at, 1, k)
+    furthest = (next(passages((back, on) for on in reversed(firm_on)), None) for back in firm_back)
+    if firm := max(filter(None, furthest), key=lambda each: each.end - each.start, default=None):
+        return firm
+    frayed = passages(product(firm_back + frayed_back, firm_on + frayed_on))
+    return min(frayed, key=lambda each: (each.edits, each.start - each.end), default=None)
+
+
+def _ends(text: list[int], source: list[int], at: int, source_at: int, step: int, k: int) -> tuple[list, list]:
+    """Where an alignment in the direction `step` may end, as words of the text, words of the source and edits.
+
+    A firm end follows `k` agreeing words. A frayed one follows fewer, but no fewer than edits since the last firm end.
+    """
+    room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
+    firm, frayed, front, edits = [], [], {0: 0}, 0
+    while front and (not firm or edits - firm[-1][2] <= MOST_EDITS):
+        agreeing = []
+        for diagonal, began in front.items():
+            reach, limit = began, min(room, source_room + diagonal)
+            while reach < limit and text[at + step * reach] == source[source_at + step * (reach - diagonal)]:
+                reach += 1
+            front[diagonal] = reach
+            if reach > began or not firm:
+                agreeing.append((reach, reach - diagonal, reach - began))
+        if agreeing:
+            reach, source_reach, length = max(agreeing)
+            if not firm or length >= k:
+                firm.append((reach, source_reach, edits))
+                front = {diagonal: each for diagonal, each in front.items() if reach - each <= MOST_EDITS}
+            elif reach - firm[-1][0] >= 2 * (edits - firm[-1][2]):
+                frayed.append((reach, source_reach, edits))
+        front, edits = _after_an_edit(front, room, source_room), edits + 1
+    return firm, frayed
+
+
 def edit_distance(a: list[int], b: list[int]) -> int | None:
     """The fewest words to insert, delete or replace, or None if that is more than `MOST_EDITS`."""
     return next((edits for edits, front in _wavefronts(a, b) if front.get(len(a) - len(b)) == len(a)), None)
@@ -155,8 +230,13 @@ def _wavefronts(a: list[int], b: list[int]) -> Iterator[tuple[int, dict[int, int
                 reach += 1
             front[diagonal] = reach
         yield edits, front
-        behind, front = front, {}
-        for diagonal, reach in behind.items():
-            for moved, to in ((diagonal - 1, reach), (diagonal, reach + 1), (diagonal + 1, reach + 1)):
-                if front.get(moved, -1) < to <= min(len(a), len(b) + moved):
-                    front[moved] = to
+        front = _after_an_edit(front, len(a), len(b))
+
+
+def _after_an_edit(behind: dict[int, int], a_length: int, b_length: int) -> dict[int, int]:
+    front = {}
+    for diagonal, reach in behind.items():
+        for moved, to in ((diagonal - 1, reach), (diagonal, reach + 1), (diagonal + 1, reach + 1)):
+            if front.get(moved, -1) < to <= a_length and to <= b_length + moved:
+                front[moved] = to
+    return front

@@ -1,0 +1,103 @@
+"""Every short run of words that documents share, with what its neighbours tell about a passage around it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.llm import chaining, words
+
+# A seed that more documents hold is common, as those of boilerplate lines are.
+FEW_HOLDERS = 32
+# Seeds are sorted in buckets, one for about this many bytes of text.
+BUCKET_BYTES = 2**22
+
+_SHARED = "seed long, doc_id long, position int, common boolean, wanted boolean"
+
+
+def shared_seeds(texts: DataFrame, k: int, min_words: int) -> DataFrame:
+    """The occurrences of each run of `k` words that a later holder has outside of its `spans`, where it is `wanted`.
+
+    `common_near` counts the `common` seeds within twice `min_words`. For a common seed, `stretch` is the number of
+    words spanned by the common seeds that an alignment could link it to.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + texts.sparkSession.sparkContext.defaultParallelism
+
+    def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.in_parts(batch["text"]):
+                rows, batch = batch.slice(0, len(part)), batch.slice(len(part))
+                yield _in_buckets(rows, words.ngram_hashes(words.split(part, words.ALPHANUMERIC), k), k, buckets)
+
+    def with_neighbours(seeds: pa.Table) -> pa.Table:
+        return _with_neighbours(seeds, k, 2 * min_words)
+
+    lists = texts.mapInArrow(bucketed, "bucket long, hashes binary, doc_ids binary, places binary")
+    shared = lists.groupBy("bucket").applyInArrow(_shared, f"{_SHARED}, needed boolean")
+    by_document = shared.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).groupBy("bucket")
+    return by_document.applyInArrow(with_neighbours, f"{_SHARED}, common_near long, stretch long")
+
+
+def _in_buckets(rows: pa.RecordBatch, runs: list[np.ndarray], k: int, buckets: int) -> pa.RecordBatch:
+    """One row of packed seeds per bucket. A place is twice the position, plus one unless a span holds the seed."""
+    counts = np.array([len(each) for each in runs])
+    owners, positions = words.spread_out(counts)
+    places = (2 * positions + 1).astype(np.uint32)
+    for own, spans in zip(np.split(places, np.cumsum(counts)), rows["spans"].to_pylist()):
+        for span in spans or []:
+            own[span["start"] : span["end"] - k + 1] &= ~np.uint32(1)
+    hashes = np.concatenate(runs)
+    bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    names, firsts = np.unique(bucket[order], return_index=True)
+    columns = [pa.array(names, pa.int64())]
+    for values in (hashes.astype(np.uint32), rows["doc_id"].to_numpy()[owners], places):
+        columns.append(pa.array([_packed(each) for each in np.split(values[order], firsts)[1:]], pa.binary()))
+    return pa.record_batch(columns, ["bucket", "hashes", "doc_ids", "places"])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The first byte of all values, then the second and so on, in which order unused bytes compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    planes = [np.frombuffer(each, np.uint8).reshape(np.dtype(kind).itemsize, -1) for each in column.to_pylist()]
+    return np.hstack(planes).T.copy().view(kind).ravel()
+
+
+def _shared(bucket: pa.Table) -> pa.Table:
+    """The seeds of a bucket that are common, or `needed` because one of their holders wants them."""
+    hashes = _unpacked(bucket["hashes"], np.uint32)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    doc_ids = _unpacked(bucket["doc_ids"], np.int64)
+    order = order[np.lexsort((doc_ids[order], hashes[order]))]
+    hashes, doc_ids, places = hashes[order], doc_ids[order], _unpacked(bucket["places"], np.uint32)[order]
+    _, firsts, seed_no = np.unique(hashes, return_index=True, return_inverse=True)
+    later = doc_ids > doc_ids[firsts][seed_no]
+    common = np.bincount(seed_no, later & (doc_ids != np.roll(doc_ids, 1)))[seed_no] >= FEW_HOLDERS
+    wanted = later & (places % 2 == 1)
+    needed = np.bincount(seed_no, wanted)[seed_no] > 0
+    seeds = hashes.astype(np.int64) + (bucket["bucket"][0].as_py() << 32)
+    columns = [seeds, doc_ids, (places // 2).astype(np.int32), common, wanted, needed]
+    return pa.table(columns, ["seed", "doc_id", "position", "common", "wanted", "needed"]).filter(common | needed)
+
+
+def _with_neighbours(seeds: pa.Table, k: int, reach: int) -> pa.Table:
+    # The documents are laid on one line, further apart than any is long.
+    line = (np.unique(seeds["doc_id"].to_numpy(), return_inverse=True)[1] << 32) + seeds["position"].to_numpy()
+    common = np.sort(np.append(line[seeds["common"].to_numpy()], -(2**32)))
+    line, seeds = line[seeds["needed"].to_numpy()], seeds.filter(seeds["needed"]).drop_columns(["needed", "bucket"])
+    near = np.searchsorted(common, line + reach) - np.searchsorted(common, line - reach)
+    # An edit spoils at most `k` seeds.
+    apart = np.diff(common) > k * chaining.MOST_EDITS + 1
+    firsts, lasts = common[np.append(True, apart)], common[np.append(apart, True)]
+    stretch = (lasts - firsts + k)[np.searchsorted(firsts, line, "right") - 1] * seeds["common"].to_numpy()
+    return seeds.append_column("common_near", [near]).append_column("stretch", [stretch]).take(np.argsort(line))

@@ -16,10 +16,12 @@ from pyspark.sql.types import DataType
 from plumbline.errors import SettingsError
 from plumbline.llm import chaining, words
 from plumbline.llm.frames import join_spread, packed, stored, texts_of, unpacked
+from plumbline.llm.short_seeds import shared_seeds
 from plumbline.operators.lookup import join_lookup
 
 _CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 _PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end: long, edits: long>>"
+_AS_SOURCE = {"doc_id": "source_id", "position": "source_position", "common_near": "source_common_near"}
 _CUT = "n_words long, spans array<struct<start: long, end: long>>, cut_text string"
 
 
@@ -27,9 +29,9 @@ _CUT = "n_words long, spans array<struct<start: long, end: long>>, cut_text stri
 class PassageSearch:
     """Finds passages of `min_words` or more that an earlier document has too, but for `edit_share` of their words.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Of every `stride`
-    consecutive runs of `k` words, the one with the least hash is a seed. So two texts share a seed wherever
-    `k + stride - 1` words agree.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A passage begins and
+    ends with agreeing words, so edits alone do not make a shorter repeat long enough. `k` and `stride` tune the quick
+    first pass: of every `stride` consecutive runs of `k` words, the one with the least hash is a seed there.
     """
 
     min_words: int = 50
@@ -44,27 +46,36 @@ class PassageSearch:
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage: `doc_id`, `start`, `end`, the same of its `source_`, `edits`, and the `text_hash`.
 
-        Each seed is joined to its first occurrence only, so the work is linear however many documents share it. The
-        matches of a pair of documents are chained, and long chains are aligned. Where a stretch of shared seeds is
-        left unexplained, as when several sources hold a piece each, a second pass takes every run of `min_words` words
-        there as a seed. So no such run is left whole, outside of passages, in two documents.
+        The first pass joins sparse seeds to their first occurrence, chains the matches of a pair of documents, and
+        aligns long chains. That explains most copies with linear work. In the second, every run of words that is still
+        unexplained is a seed, and so short that edits cannot spoil all of a passage's.
 
         Earlier means a smaller id. Repeats within a document or among rows of one id are no passages. Rows with a null
         id, or a null, empty or short text, have none. Other columns are ignored, and an empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        matches = stored(_first_matches(texts, self.k, self.stride))
-        passages = stored(self._aligned(texts, matches, self.k))
-
-        doubtful = stored(self._unexplained(matches, passages))
-        # Both sides of a long match lie among these texts, so the second pass goes to the corpus only once.
-        around = stored(texts_of(texts, doubtful.select("doc_id")))
-        long_matches = _first_matches(around.join(doubtful.hint("merge"), "doc_id"), self.min_words)
-        return passages.unionByName(self._aligned(around, long_matches, self.min_words)).distinct()
-
-    def _aligned(self, texts: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+        passages = stored(self._aligned(texts, _first_matches(texts, self.k, self.stride)))
+
+        explained = join_lookup(texts, _spans(passages), ["doc_id"], how="left")
+        seeds = stored(shared_seeds(explained, self._short_k, self.min_words))
+        holders = seeds.select("seed", *(F.col(name).alias(alias) for name, alias in _AS_SOURCE.items()))
+        firsts = holders.groupBy("seed").agg(F.min(F.struct(*_AS_SOURCE.values())).alias("first"))
+        wanted = self._unexplained(seeds.where("wanted"), passages)
+        matches = join_spread(wanted, firsts.selectExpr("seed", "first.*", "true AS telling"), "seed", "doc_id")
+        return passages.unionByName(self._grown(texts, matches)).distinct()
+
+    @property
+    def _short_k(self) -> int:
+        """The longest run of words that the edits leave whole in every passage."""
+        return max(k for k in range(1, self.min_words + 1) if self._whole_runs(k) > 0)
+
+    def _whole_runs(self, k: int) -> int:
+        """The fewest unedited runs of `k` words in a passage. A long passage holds one of under twice `min_words`."""
+        return min(n - k + 1 - k * int(n * self.edit_share) for n in range(self.min_words, 2 * self.min_words))
+
+    def _aligned(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
         """Chain the `k`-word matches of each pair, fetch the words around each chain, and align them."""
-        least_span, edit_share = min(2 * self.k, self.min_words), self.edit_share
+        k, least_span, edit_share = self.k, min(2 * self.k, self.min_words), self.edit_share
         chains_type, passages_type = (to_arrow_type(DataType.fromDDL(ddl)) for ddl in (_CHAINS, _PASSAGES))
 
         @F.arrow_udf(_CHAINS)
@@ -97,32 +108,59 @@ class PassageSearch:
         length = F.col("end") - F.col("start")
         return passages.where((length >= self.min_words) & (F.col("edits") <= length * edit_share))
 
-    def _unexplained(self, matches: DataFrame, passages: DataFrame) -> DataFrame:
-        """Per document, the ranges of `starts` from which `min_words` words may still be repeated exactly.
+    def _unexplained(self, seeds: DataFrame, passages: DataFrame) -> DataFrame:
+        """The seeds that no passage holds, and whether each lies `beside` one, which it might continue.
 
-        All seeds of such a run are matched and lie outside of passages, and they reach to within a stride of its ends.
-        The sources of these seeds get the same ranges, shifted.
+        A seed that overlaps the passage is no sign of that, as a single word agreeing by chance makes one.
         """
-        spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        covered = F.exists("spans", lambda span: F.col("position").between(span["start"], span["end"] - 1))
-        left = matches.join(spans.hint("merge"), "doc_id", "left").where(~covered.eqNullSafe(True))
 
-        along = Window.partitionBy("doc_id").orderBy("position")
-        left = left.withColumn("after_gap", F.col("position") - F.lag("position").over(along) > self.stride)
-        left = left.withColumn("stretch", F.count_if("after_gap").over(along))
-        stretch, slack = Window.partitionBy("doc_id", "stretch"), self.stride - 1
-        ends = {
-            "first": F.min("position").over(stretch) - slack,
-            "last": F.max("position").over(stretch) + self.k + slack - self.min_words,
-        }
+        def within(slack: int) -> Column:
+            first, end = F.col("position") + slack, F.col("position") + self._short_k - slack
+            return F.exists("spans", lambda span: (span["start"] <= first) & (end <= span["end"])).eqNullSafe(True)
+
+        left = join_lookup(seeds, _spans(passages), ["doc_id"], how="left").where(~within(0))
+        beside = within(self._short_k + chaining.MOST_EDITS) & ~within(self._short_k - 1)
+        return left.withColumn("beside", beside).drop("spans")
 
-        def in_document(doc_id: str, shift: Column | int) -> Column:
-            starts = F.array(F.col("first") + shift, F.col("last") + shift)
-            return F.struct(F.col(doc_id).alias("doc_id"), starts.alias("starts"))
+    def _grown(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
+        """Fetch the words around the matches of each pair that may share enough seeds, and align from every seed."""
+        k, min_words, edit_share = self._short_k, self.min_words, self.edit_share
+        passages_type = to_arrow_type(DataType.fromDDL(_PASSAGES))
+
+        @F.arrow_udf(_PASSAGES)
+        def alignments(targets: pa.Array, sources: pa.Array) -> pa.Array:
+            pairs = ([side.values.to_numpy().tolist() for side in pair] for pair in zip(targets, sources))
+            grown = [list(chaining.grow_passages(*pair, k, min_words, edit_share)) for pair in pairs]
+            return pa.array(grown, passages_type)
+
+        def around(position: str) -> Column:
+            skipped = F.greatest(F.min(position) - 2 * min_words, F.lit(0))
+            return F.struct(skipped.alias("skipped"), (F.max(position) + 2 * min_words - skipped).alias("length"))
+
+        def codes(side: str) -> Column:
+            return F.slice("codes", F.col(side)["skipped"] + 1, F.col(side)["length"])
+
+        # Common seeds alone must span a passage. Near a rare one, they may be shared without being among the matches.
+        unmatched = F.max(F.when(~F.col("common"), F.least("common_near", "source_common_near")))
+        spanned = F.max("position") - F.min("position") + k >= min_words
+        enough = F.count("*") + F.coalesce(unmatched, F.lit(0)) >= self._whole_runs(k)
+        pairs = matches.groupBy("doc_id", "source_id").agg(
+            around("position").alias("target"),
+            around("source_position").alias("source"),
+            ((enough & (spanned | F.bool_or("telling"))) | F.bool_or(F.expr("telling AND beside"))).alias("possible"),
+        )
+        pairs = stored(pairs.where("possible").drop("possible"))
 
-        sides = F.array(in_document("doc_id", 0), in_document("source_id", F.expr("source_position - position")))
-        both = left.withColumns(ends).where(F.col("first") <= F.col("last")).select(F.inline(sides))
-        return both.groupBy("doc_id").agg(F.collect_set("starts").alias("starts"))
+        sources = texts_of(texts, pairs.select("source_id")).select(F.col("doc_id").alias("source_id"), _word_codes())
+        sourced = join_spread(pairs, sources, "source_id", "doc_id")
+        sourced = sourced.select(*pairs.columns, codes("source").alias("source_codes"))
+        targets = texts_of(texts, pairs.select("doc_id")).select("doc_id", _text_hash(), _word_codes())
+        paired = sourced.join(targets.hint("merge"), "doc_id").withColumn("codes", codes("target"))
+        found = alignments.asNondeterministic()("codes", "source_codes")
+        passages = paired.select(*pairs.columns, "text_hash", F.inline(found))
+        sides = {"start": "target", "end": "target", "source_start": "source", "source_end": "source"}
+        shifted = {name: F.col(name) + F.col(side)["skipped"] for name, side in sides.items()}
+        return stored(passages.withColumns(shifted).drop("target", "source"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -158,12 +196,16 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked(joined.withColumn("cut", cut.asNondeterministic()("row.text", "ranges")), results)
 
 
-def _first_matches(texts: DataFrame, k: int, stride: int = 1) -> DataFrame:
+def _spans(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _first_matches(texts: DataFrame, k: int, stride: int) -> DataFrame:
     """Each later occurrence of a seed, with the first one.
 
-    Seeds are the least of every `stride` runs of `k` words, or the runs that the column `starts` names. Within a part
-    of the texts, later occurrences of a seed follow the first, and only that one meets the other parts. So a seed
-    that is everywhere brings one row per part to a task; its followers then learn the result from their leader.
+    Seeds are the least of every `stride` runs of `k` words. Within a part of the texts, later occurrences of a seed
+    follow the first, and only that one meets the other parts. So a seed that is everywhere brings one row per part to
+    a task; its followers then learn the result from their leader.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +213,7 @@ def _first_matches(texts: DataFrame, k: int, stride: int = 1) -> DataFrame:
             for part in words.in_parts(batch["text"]):
                 rows, batch = batch.slice(0, len(part)), batch.slice(len(part))
                 hashes = words.ngram_hashes(words.split(part, words.ALPHANUMERIC), k)
-                if "starts" in rows.column_names:
-                    chosen = [_within(ranges, len(each)) for each, ranges in zip(hashes, rows["starts"].to_pylist())]
-                else:
-                    chosen = [_minimizers(each, stride) for each in hashes]
+                chosen = [_minimizers(each, stride) for each in hashes]
                 yield _with_leaders(
                     np.concatenate([each[at] for each, at in zip(hashes, chosen)]).view(np.int64),
                     np.repeat(rows["doc_id"].to_numpy(), [len(at) for at in chosen]),
@@ -199,13 +238,6 @@ def _minimizers(hashes: np.ndarray, stride: int) -> np.ndarray:
     return np.flatnonzero(np.bincount(least + np.arange(len(least))))
 
 
-def _within(ranges: list[list[int]], count: int) -> np.ndarray:
-    chosen = np.zeros(count, bool)
-    for first, last in ranges:
-        chosen[max(first, 0) : max(last + 1, 0)] = True
-    return np.flatnonzero(chosen)
-
-
 def _with_leaders(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
     """Tell of each seed whether it `repeats` among these, and for all but its first occurrence that one's document."""
     order = np.lexsort((positions, doc_ids, seeds))
