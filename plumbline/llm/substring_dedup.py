@@ -21,7 +21,7 @@ from plumbline.operators.lookup import join_lookup
 
 _CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 _PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end: long, edits: long>>"
-_AS_SOURCE = {"doc_id": "source_id", "position": "source_position", "common_near": "source_common_near"}
+_AS_SOURCE = {"doc_id": "source_id"} | {name: f"source_{name}" for name in ("first", "last", "common_near")}
 _CUT = "n_words long, spans array<struct<start: long, end: long>>, cut_text string"
 
 
@@ -48,7 +48,9 @@ class PassageSearch:
 
         The first pass joins sparse seeds to their first occurrence, chains the matches of a pair of documents, and
         aligns long chains. That explains most copies with linear work. In the second, every run of words that is still
-        unexplained is a seed, and so short that edits cannot spoil all of a passage's.
+        unexplained is a seed, and so short that edits cannot spoil all of a passage's. Such a seed meets its first
+        holder, and if it stays unexplained, every earlier one. Common seeds do so only among stretches long enough for
+        a passage, because a passage that has a rare seed too is reached through that one.
 
         Earlier means a smaller id. Repeats within a document or among rows of one id are no passages. Rows with a null
         id, or a null, empty or short text, have none. Other columns are ignored, and an empty table gives no rows.
@@ -58,10 +60,16 @@ class PassageSearch:
 
         explained = join_lookup(texts, _spans(passages), ["doc_id"], how="left")
         seeds = stored(shared_seeds(explained, self._short_k, self.min_words))
-        holders = seeds.select("seed", *(F.col(name).alias(alias) for name, alias in _AS_SOURCE.items()))
-        firsts = holders.groupBy("seed").agg(F.min(F.struct(*_AS_SOURCE.values())).alias("first"))
+        roomy = ~F.col("common") | (F.col("stretch") >= self.min_words - int(self.min_words * self.edit_share))
+        holders = _per_holder(seeds.where(roomy)).withColumnsRenamed(_AS_SOURCE)
+        firsts = holders.groupBy("seed").agg(F.min(F.struct(*_AS_SOURCE.values())).alias("holder"))
         wanted = self._unexplained(seeds.where("wanted"), passages)
-        matches = join_spread(wanted, firsts.selectExpr("seed", "first.*", "true AS telling"), "seed", "doc_id")
+        matches = join_spread(wanted, firsts.selectExpr("seed", "holder.*", "true AS telling"), "seed", "doc_id")
+        passages = passages.unionByName(self._grown(texts, matches))
+
+        long_enough = ~F.col("common") | (F.col("stretch") >= self.min_words)
+        wanted = self._unexplained(seeds.where(F.col("wanted") & long_enough), passages)
+        matches = join_spread(wanted, holders, "seed", "doc_id").withColumn("telling", ~F.col("common"))
         return passages.unionByName(self._grown(texts, matches)).distinct()
 
     @property
@@ -120,7 +128,8 @@ class PassageSearch:
 
         left = join_lookup(seeds, _spans(passages), ["doc_id"], how="left").where(~within(0))
         beside = within(self._short_k + chaining.MOST_EDITS) & ~within(self._short_k - 1)
-        return left.withColumn("beside", beside).drop("spans")
+        flags = F.bool_or("common").alias("common"), F.bool_or("beside").alias("beside")
+        return _per_holder(left.withColumn("beside", beside), F.count("*").alias("times"), *flags)
 
     def _grown(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
         """Fetch the words around the matches of each pair that may share enough seeds, and align from every seed."""
@@ -133,20 +142,21 @@ class PassageSearch:
             grown = [list(chaining.grow_passages(*pair, k, min_words, edit_share)) for pair in pairs]
             return pa.array(grown, passages_type)
 
-        def around(position: str) -> Column:
-            skipped = F.greatest(F.min(position) - 2 * min_words, F.lit(0))
-            return F.struct(skipped.alias("skipped"), (F.max(position) + 2 * min_words - skipped).alias("length"))
+        def around(first: str, last: str) -> Column:
+            skipped = F.greatest(F.min(first) - 2 * min_words, F.lit(0))
+            return F.struct(skipped.alias("skipped"), (F.max(last) + 2 * min_words - skipped).alias("length"))
 
         def codes(side: str) -> Column:
             return F.slice("codes", F.col(side)["skipped"] + 1, F.col(side)["length"])
 
         # Common seeds alone must span a passage. Near a rare one, they may be shared without being among the matches.
         unmatched = F.max(F.when(~F.col("common"), F.least("common_near", "source_common_near")))
-        spanned = F.max("position") - F.min("position") + k >= min_words
-        enough = F.count("*") + F.coalesce(unmatched, F.lit(0)) >= self._whole_runs(k)
-        pairs = matches.groupBy("doc_id", "source_id").agg(
-            around("position").alias("target"),
-            around("source_position").alias("source"),
+        spanned = F.max("last") - F.min("first") + k >= min_words
+        enough = F.sum("times") + F.coalesce(unmatched, F.lit(0)) >= self._whole_runs(k)
+        across = matches.where(F.col("source_id") < F.col("doc_id"))
+        pairs = across.groupBy("doc_id", "source_id").agg(
+            around("first", "last").alias("target"),
+            around("source_first", "source_last").alias("source"),
             ((enough & (spanned | F.bool_or("telling"))) | F.bool_or(F.expr("telling AND beside"))).alias("possible"),
         )
         pairs = stored(pairs.where("possible").drop("possible"))
@@ -200,6 +210,12 @@ def _spans(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
+def _per_holder(seeds: DataFrame, *more: Column) -> DataFrame:
+    """One row per seed and document, so that texts which repeat themselves do not multiply their matches."""
+    ends = F.min("position").alias("first"), F.max("position").alias("last")
+    return seeds.groupBy("seed", "doc_id").agg(*ends, F.max("common_near").alias("common_near"), *more)
+
+
 def _first_matches(texts: DataFrame, k: int, stride: int) -> DataFrame:
     """Each later occurrence of a seed, with the first one.
 
