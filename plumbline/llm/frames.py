@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import lookup as lookups
@@ -24,6 +26,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession)).rows
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes from this package, which a plain broadcast only names."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Each input row as the struct `row` beside the `working` columns, so that no name of the two can clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -72,8 +72,8 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             {
                 "range": ranges.astype(np.int32),
                 "block": pa.repeat(documents["block"][0], len(ranges)),
-                "shingles": _pack(shingles.astype(np.uint32), sizes),
-                "holders": _pack(np.minimum(holders, 255).astype(np.uint8), sizes),
+                "shingles": words.as_cells(shingles.astype(np.uint32), sizes),
+                "holders": words.as_cells(np.minimum(holders, 255).astype(np.uint8), sizes),
             }
         )
 
@@ -82,7 +82,7 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def sign(documents: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(documents["text"], n)
         asked_at = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        steps = _unpack(answers.sort_by("range")["steps"], np.uint8)[asked_at]
+        steps = words.from_cells(answers.sort_by("range")["steps"], np.uint8)[asked_at]
         by_set = zip(documents["doc_id"].to_pylist(), sets, np.split(steps, np.cumsum([len(each) for each in sets])))
         return pa.Table.from_pylist([_signature(*each, percent) for each in by_set], schema)
 
@@ -93,10 +93,10 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Shingles that agree in their four bytes are counted together. That can change the order, but loses no link."""
-    shingle = np.unique(_unpack(questions["shingles"], np.uint32), return_inverse=True)[1]
-    holders = np.bincount(shingle, _unpack(questions["holders"], np.uint8))
+    shingle = np.unique(words.from_cells(questions["shingles"], np.uint32), return_inverse=True)[1]
+    holders = np.bincount(shingle, words.from_cells(questions["holders"], np.uint8))
     steps = np.minimum(np.ceil(_STEPS * np.log2(holders)), 255).astype(np.uint8)
-    answers = _pack(steps[shingle], pc.binary_length(questions["holders"]).to_numpy())
+    answers = words.as_cells(steps[shingle], pc.binary_length(questions["holders"]).to_numpy())
     return questions.select(["range", "block"]).append_column("steps", answers)
 
 
@@ -115,13 +115,3 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     hashes = np.sort(hashes)
     repeats = hashes[1:] == hashes[:-1]
     return np.delete(hashes, np.flatnonzero(repeats)) if repeats.any() else hashes
-
-
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive runs of `values` as one binary cell each."""
-    offsets = np.append(0, np.cumsum(sizes) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _unpack(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(cells.to_pylist()), dtype)

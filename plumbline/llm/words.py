@@ -127,6 +127,17 @@ def spread_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def as_cells(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of `values` as one binary cell each."""
+    offsets = np.append(0, np.cumsum(sizes) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_cells(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values of such cells in a row."""
+    return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers in place and one to one, with the shifts and factors of SplitMix64."""
     values ^= values >> 30
