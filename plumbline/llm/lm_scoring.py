@@ -46,16 +46,16 @@ class Training:
     min_count: int = 5
     width: int = 16
     context: int = 3
-    noise: int = 16
+    noise: int = 8
     rate: float = 0.6
     rounds: int = 4
     epochs: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
-        sizes = (self.min_count, self.width - 1, self.context, self.noise, self.rate, self.rounds, self.epochs)
-        if not (min(sizes) > 0 and self.seed >= 0 and 0 <= self.own_units < 2**16 - _SHAPES):
-            raise SettingsError("Training needs positive sizes, a width of 2 or more, and under 65,024 own units.")
+        sizes = (self.min_count, self.width, self.context, self.noise, self.rate, self.rounds, self.epochs)
+        if not (min(sizes) > 0 and self.width % 2 == 0 and self.seed >= 0 and 0 <= self.own_units < 2**16 - _SHAPES):
+            raise SettingsError("Training needs positive sizes, an even width, and under 65,024 own units.")
 
 
 class Vocabulary:
@@ -251,6 +251,7 @@ def _averaged_copies(dealt: DataFrame, model: LogBilinear, training: Training, t
             yield pa.record_batch({"slice": np.arange(len(slices)), "tokens": [tokens] * len(slices), "weights": slices})
 
     def average(copies: pa.Table) -> pa.Table:
+        copies = copies.sort_by([("tokens", "ascending"), ("weights", "ascending")])
         weights = words.from_cells(copies["weights"], np.float32).reshape(len(copies), -1)
         mean = np.average(weights, axis=0, weights=copies["tokens"].to_numpy())
         return pa.table({"slice": copies["slice"][:1], "weights": [mean.astype(np.float32).tobytes()]})

@@ -1,19 +1,21 @@
 """The arithmetic of a log-bilinear language model (Mnih and Teh, 2012), for the tokens of one Spark task.
 
-The model predicts units, which are numbered by falling frequency. The vectors of the units before a token are weighted
-by position and added up, and a unit's score is its log frequency plus the product of that sum with a vector of its
-own. Units of like frequency form classes with vectors too. A token's probability is that of its class times that of
-its unit within the class, so normalising it exactly takes two short sums instead of one over all units.
+The model predicts units, which are numbered by falling frequency. The vectors of the units before a token are added
+up, each through a matrix for its position, and a unit's score is its log frequency plus the product of that sum with a
+vector of its own. Units of like frequency form classes with vectors too. A token's probability is that of its class
+times that of its unit within the class, so normalising it exactly takes two short sums instead of one over all units.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 
-BATCH_TOKENS = 2_048
+_TRAINED_TOKENS, _SCORED_TOKENS = 1_024, 512
 # So many tokens in a row are told from the same noise samples, which makes their comparison a matrix product.
 _SHARING_TOKENS = 32
 # A vector takes the mean gradient of its tokens in a batch, as if it had this many more tokens without one.
@@ -22,9 +24,10 @@ _NOISE_TABLE = 2**20
 
 
 class Weights(NamedTuple):
-    """Vectors of the units as context, with a last one for the start of a text; of the positions; and of the outcomes.
+    """The vectors of the units as context, the stacked matrices of the positions, and the vectors of the outcomes.
 
-    The first entry of a summed context is set to 1, so that of an outcome is its bias.
+    The last context stands for the start of a text. The first entry of a summed context is set to 1, so that of an
+    outcome is its bias.
     """
 
     contexts: np.ndarray
@@ -53,14 +56,15 @@ class LogBilinear:
         self.shares, self.class_shares = shares, np.add.reduceat(shares, firsts)
         contexts = np.random.default_rng(seed).standard_normal((len(shares) + 1, width), np.float32) / 8
         outcomes = (np.zeros((count, width), np.float32) for count in (len(shares), len(firsts)))
-        self.weights = Weights(contexts, np.full((context, width), context**-0.5, np.float32), *outcomes)
+        positions = np.tile(np.eye(width, dtype=np.float32) / math.sqrt(context), (context, 1))
+        self.context, self.weights = context, Weights(contexts, positions, *outcomes)
 
     def histories(self, units: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For texts of `counts` units in a row: per distance from 1, the unit that far before each."""
-        before = np.empty((len(self.weights.positions), len(units)), np.intp)
-        for distance in range(len(before)):
-            before[distance] = np.roll(before[distance - 1] if distance else units, 1)
-            before[distance, np.cumsum(counts) - counts] = len(self.shares)
+        """For texts of `counts` units in a row, a line per unit with those before it, the nearest first."""
+        before = np.empty((len(units), self.context), np.uint16)
+        for distance in range(self.context):
+            before[:, distance] = np.roll(before[:, distance - 1] if distance else units, 1)
+            before[np.cumsum(counts) - counts, distance] = len(self.shares)
         return before
 
     def log_probabilities(self, units: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -71,57 +75,72 @@ class LogBilinear:
         unit_vectors = _with_frequencies(self.weights.units, self.shares)
         for number, tokens in enumerate(np.split(by_class, np.cumsum(np.bincount(classes))[:-1])):
             first, end = self.bounds[number : number + 2]
-            for batch in (tokens[start : start + BATCH_TOKENS] for start in range(0, len(tokens), BATCH_TOKENS)):
-                hidden = self._hidden(self.weights.contexts.take(before[:, batch], axis=0))
-                within = _log_softmax_at(unit_vectors[first:end] @ hidden.T, units[batch] - first)
-                found[batch] = _log_softmax_at(class_vectors @ hidden.T, number) + within
+            for batch in _batches(tokens, _SCORED_TOKENS):
+                hidden = self._contexts(before.take(batch, axis=0))[1].T
+                within = _log_softmax_at(unit_vectors[first:end] @ hidden, units[batch] - first)
+                found[batch] = _log_softmax_at(class_vectors @ hidden, number) + within
         return found
 
-    def train(self, units: np.ndarray, before: np.ndarray, noise: int, rate: float, random: np.random.Generator) -> None:
+    def train(self, units: np.ndarray, before: np.ndarray, noise: int, rate: float, random: Generator) -> None:
         """Take gradient steps, in place, at telling each token's class and unit from `noise` samples by frequency."""
         weights, order = self.weights, random.permutation(len(units))
-        order = np.resize(order, -(-len(order) // _SHARING_TOKENS) * _SHARING_TOKENS)
+        order = np.resize(order, math.ceil(len(order) / _SHARING_TOKENS) * _SHARING_TOKENS)
         slots = np.floor(np.cumsum(self.shares) * _NOISE_TABLE + random.random()).astype(np.intp)
         by_frequency = np.repeat(np.arange(len(slots), dtype=np.uint16), np.diff(slots, prepend=0))
-        for batch in (order[start : start + BATCH_TOKENS] for start in range(0, len(order), BATCH_TOKENS)):
-            history, real = before[:, batch], units[batch].reshape(-1, _SHARING_TOKENS).astype(np.intp)
-            drawn = random.choice(by_frequency, (len(real), noise)).astype(np.intp)
-            vectors = weights.contexts.take(history, axis=0)
-            hidden = self._hidden(vectors).reshape(*real.shape, -1)
-            pull = _contrast(weights.units, hidden, real, drawn, rate)
-            pull += _contrast(weights.classes, hidden, self.class_of[real], self.class_of[drawn], rate)
+        step = _Step(weights.contexts.shape, rate)
+        for batch in _batches(order, _TRAINED_TOKENS):
+            history, real = before.take(batch, axis=0), units[batch].reshape(-1, _SHARING_TOKENS)
+            compared = np.hstack([real, random.choice(by_frequency, (len(real), noise))], dtype=np.intp)
+            vectors, hidden = self._contexts(history)
+            pull = _contrast(weights.units, hidden, compared, step)
+            pull += _contrast(weights.classes, hidden, self.class_of[compared], step)
             pull[:, 0] = 0
-            _step(weights.contexts, history.ravel(), (weights.positions[:, None] * pull).reshape(history.size, -1), rate)
-            weights.positions[:] += rate * np.einsum("ptw,tw->pw", vectors, pull) / (len(batch) + _DAMPING)
+            step(weights.contexts, history.astype(np.intp), pull @ weights.positions.T)
+            weights.positions[:] += rate / (len(batch) + _DAMPING) / self.context * (vectors.T @ pull)
 
-    def _hidden(self, vectors: np.ndarray) -> np.ndarray:
-        hidden = np.einsum("ptw,pw->tw", vectors, self.weights.positions)
+    def _contexts(self, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of each history side by side, and their sum."""
+        vectors = self.weights.contexts.take(history, axis=0).reshape(len(history), -1)
+        hidden = vectors @ self.weights.positions
         hidden[:, 0] = 1
-        return hidden
+        return vectors, hidden
 
 
-def _contrast(outcomes: np.ndarray, hidden: np.ndarray, real: np.ndarray, drawn: np.ndarray, rate: float) -> np.ndarray:
+class _Step:
+    """Adds damped gradients to rows of a matrix. Scattering costs by the entry, so two travel as one complex number."""
+
+    def __init__(self, largest_shape: tuple[int, int], rate: float) -> None:
+        self._pairs, self._rate = np.arange(math.prod(largest_shape) // 2).reshape(largest_shape[0], -1), rate
+
+    def __call__(self, vectors: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+        rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
+        gradients *= self._rate / (np.bincount(rows)[rows, None].astype(np.float32) + _DAMPING)
+        places = self._pairs.take(rows, axis=0).ravel()
+        np.add.at(vectors.view(np.complex64).ravel(), places, gradients.view(np.complex64).ravel())
+
+
+def _contrast(outcomes: np.ndarray, hidden: np.ndarray, compared: np.ndarray, step: _Step) -> np.ndarray:
     """Move the vectors of the `outcomes` up the noise-contrastive objective, and return its gradient in `hidden`.
 
-    The log frequency in a score cancels against that of the noise, which leaves the product less log(samples).
+    A line of `compared` has the real outcomes of some tokens and then their noise samples. The log frequency in a
+    score cancels against that of the noise, which leaves the product less the log of the number of samples.
     """
-    width, log_samples = hidden.shape[-1], math.log(drawn.shape[1])
-    of_real, of_drawn = outcomes.take(real, axis=0), outcomes.take(drawn, axis=0)
-    doubt = _logistic(log_samples - np.einsum("gtw,gtw->gt", hidden, of_real))[..., None]
-    belief = _logistic(hidden @ of_drawn.mT - log_samples)
-    gradients = np.concatenate([(doubt * hidden).reshape(-1, width), -(belief.mT @ hidden).reshape(-1, width)])
-    _step(outcomes, np.append(real, drawn), gradients, rate)
-    return (doubt * of_real - belief @ of_drawn).reshape(-1, width)
+    grouped, vectors = hidden.reshape(len(compared), _SHARING_TOKENS, -1), outcomes.take(compared, axis=0)
+    real, drawn = vectors[:, :_SHARING_TOKENS], vectors[:, _SHARING_TOKENS:]
+    doubt = 1 - _belief(np.einsum("gtw,gtw->gt", grouped, real), drawn.shape[1])[..., None]
+    belief = _belief(grouped @ drawn.mT, drawn.shape[1])
+    pull = doubt * real - belief @ drawn
+    step(outcomes, compared, np.hstack([doubt * grouped, -(belief.mT @ grouped)]))
+    return pull.reshape(hidden.shape)
 
 
-def _step(vectors: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-    width = vectors.shape[1]
-    gradients *= (rate / (np.bincount(rows)[rows] + _DAMPING)).astype(np.float32)[:, None]
-    np.add.at(vectors.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), gradients.ravel())
+def _belief(products: np.ndarray, samples: int) -> np.ndarray:
+    """The probability that an outcome is the real one: a logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * (products - math.log(samples)))
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
+def _batches(tokens: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (tokens[start : start + size] for start in range(0, len(tokens), size))
 
 
 def _with_frequencies(outcomes: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Ready-made jobs on the tables `documents`, `labels` and `benchmark`. Long results are given as digests."""
+"""Ready-made jobs on the tables `documents`, `labels`, `benchmark` and `embeddings`. Long results come as digests."""
 
 from __future__ import annotations
 
@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from plumbline.llm import curriculum, sharding
 from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.exact_dedup import exact_duplicates
+from plumbline.llm.importance_resampling import HashedNgrams, ImportanceWeights, draw
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import LanguageModel
 from plumbline.llm.line_dedup import drop_common_lines
+from plumbline.llm.lm_scoring import TextScorer
 from plumbline.llm.substring_dedup import PassageSearch, remove_passages
 from plumbline.llm.toxicity import ToxicityModel
+from plumbline.llm.whitening import Whitening, is_finite
 from plumbline.sources.tables import read_table
 
 SHARDS = sharding.shard_names(64)
 
 
-def held_out() -> Column:
-    """Whether a document is in the third of the corpus that no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+def held_out(one_in: int = 3) -> Column:
+    """Whether a document is in the part of the corpus that a model does not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1).alias("held_out")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,5 +100,50 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and give the log10 probability of every document."""
+    docs = _texts(spark, folder)
+    scorer = TextScorer.fit(docs.where(~held_out(5)))
+    train_tokens = F.lit(scorer.vocabulary.total).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    return scorer.score(docs).select("doc_id", held_out(5), *counts, "base_score", "score", "perplexity")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings, as integers in steps of 1/64 around a million, with a row per vector and component.
+
+    `deviation` is the exact squared distance from the mean, times the square of the `n` vectors; it is null where
+    that exceeds 64 bits. `identity_error` is measured on the whitened vectors.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    steps = F.transform(vector, lambda entry: F.try_add(F.floor(64 * entry), F.lit(1_000_000)))
+    rows = read_table(spark, folder, "embeddings").where(is_finite(vector)).select("vec_id", steps.alias("steps"))
+    whitening = Whitening.fit(rows, "steps", components=32)
+
+    fitted = rows.where(F.size(F.array_compact("steps")) == len(whitening.mean))
+    sums = sorted(fitted.select(F.posexplode("steps")).groupBy("pos").sum("col").collect())
+    n, totals = F.lit(whitening.rows).cast("long"), F.lit([total for _, total in sums]).cast("array<long>")
+    distances = F.zip_with("steps", totals, lambda step, total: F.try_subtract(F.try_multiply(n, step), total))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda sum_, d: F.try_add(sum_, F.try_multiply(d, d)))
+    whitened = whitening.apply(fitted.withColumn("deviation", deviation), "steps")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(fitted, "steps")).alias("identity_error"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh all documents by how much their words resemble the benchmark, and draw a tenth of those with 20 or more."""
+    docs = _texts(spark, folder)
+    weights = ImportanceWeights.fit(docs, read_table(spark, folder, "benchmark"), HashedNgrams(1, 1, buckets=10_000))
+    ranked = draw(weights.score(docs, seed=2024).drop("text"), percent=10, min_words=20)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -4,6 +4,10 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _FOLDED_TEXT = _LOWER.format("coalesce(text, '')")
 _WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+# CRC-32 bit by bit, the lowest of each byte first, with its reversed polynomial 0xEDB88320.
+_CRC32 = """xor(4294967295, list_reduce(
+    [get_bit(encode({0})::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(8 * strlen({0}))],
+    lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384), 4294967295))"""
 
 BENCHMARK_HITS = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
@@ -59,3 +63,35 @@ reached(doc_id, other) AS (
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
        min(other) AS component_id
 FROM reached GROUP BY doc_id"""
+
+UNIGRAM_SCORES = rf"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_FOLDED_TEXT}, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM (SELECT *, {_CRC32.format("doc_id::VARCHAR")} % 5 = 1 AS held_out FROM documents)),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.5::DOUBLE) / (n + 0.5::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n"""
+
+IMPORTANCE_RANKS = f"""
+WITH features AS (
+    SELECT doc_id, false AS in_target, unnest({_ALPHANUMERIC_WORDS}) AS word FROM documents
+    UNION ALL SELECT NULL, true, unnest({_ALPHANUMERIC_WORDS}) FROM benchmark),
+buckets AS (SELECT word, {_CRC32.format("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)),
+hashed AS (FROM features JOIN buckets USING (word)),
+counts AS (SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t FROM hashed GROUP BY 1),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts),
+weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           ('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN hashed USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id),
+scores AS (
+    SELECT doc_id, n_features, weight, weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM weights)
+SELECT *, if(n_features >= 20 AND row_number() OVER placed <= count(*) OVER alike // 10,
+             row_number() OVER placed, NULL) AS rank
+FROM scores WINDOW alike AS (PARTITION BY n_features >= 20),
+                   placed AS (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id)"""

@@ -11,6 +11,7 @@ STATED = {
     queries.near_duplicate_groups: queries_sql.SHINGLE_COMPONENTS,
     queries.identical_documents: queries_sql.GROUPS_OF_EQUAL_TEXTS,
     queries.common_line_removal: queries_sql.TEXTS_WITHOUT_COMMON_LINES,
+    queries.benchmark_like_sample: queries_sql.IMPORTANCE_RANKS,
 }
 
 
@@ -33,3 +34,9 @@ def test_job_returns_what_its_sql_states(spark, with_odd_texts, job):
 def test_job_returns_every_document_once(spark, with_odd_texts, job):
     ids = pq.read_table(f"{with_odd_texts}/documents.parquet")["doc_id"].to_pylist()
     assert sorted(job(spark, with_odd_texts).toArrow()["doc_id"].to_pylist()) == sorted(ids)
+
+
+def test_the_language_model_beats_the_word_counts_that_the_sql_states_on_held_out_documents(spark, with_odd_texts):
+    scores = queries.language_model_scores(spark, with_odd_texts)
+    assert_same(scores.drop("score", "perplexity"), run_sql(with_odd_texts, queries_sql.UNIGRAM_SCORES))
+    assert scores.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.3
