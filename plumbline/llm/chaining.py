@@ -1,20 +1,18 @@
-"""Chaining the seeds that two texts share, and aligning the chains word by word. It runs per pair, inside a task."""
+"""Chaining the seeds that pairs of documents share, for the matches of one block inside a task."""
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, product
-from operator import sub
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from plumbline.llm.seed_join import Matches
+
 # A chain earns one point for each matched word, and pays this for each word that it skips in either text.
 GAP_COST = 0.125
-# An alignment ends where two seeds are more than MOST_EDITS apart, and goes at most MARGIN words past its last seed.
-MOST_EDITS = 12
-MARGIN = 64
-_EDITS_WITHOUT_GAIN = 4
 
 
 class Run(NamedTuple):
@@ -25,14 +23,16 @@ class Run(NamedTuple):
     length: int
 
 
-class Passage(NamedTuple):
-    """Half-open ranges of words in a text and in its source, and the edits that turn one into the other."""
+class Chain(NamedTuple):
+    """Runs that advance in a document and in its source, and the half-open ranges of words that they span."""
 
+    doc_id: int
     start: int
     end: int
+    source_id: int
     source_start: int
     source_end: int
-    edits: int
+    runs: list[Run]
 
 
 class PrefixMaxima:
@@ -56,15 +56,35 @@ class PrefixMaxima:
         return best
 
 
-def join_seeds(matches: Iterable[tuple[int, int]], k: int) -> list[Run]:
-    """Make one run of the `k`-word matches (position, source position) that overlap or touch on the same diagonal."""
-    runs = []
-    for shift, start in sorted((source - position, position) for position, source in matches):
-        if runs and runs[-1][2] == shift and start <= runs[-1][1]:
-            runs[-1][1] = start + k
-        else:
-            runs.append([start, start + k, shift])
-    return sorted(Run(start, start + shift, end - start) for start, end, shift in runs)
+def long_chains(matches: Matches, least_words: int) -> Iterator[Chain]:
+    """The chains of each pair of documents that match `least_words` or more."""
+    runs = join_seeds(matches)
+    firsts = np.flatnonzero(_begins_group([runs.doc_id, runs.source_id]))
+    ends, table = np.append(firsts[1:], len(runs.start)), np.column_stack([runs.start, runs.source_start, runs.length])
+    for pair in np.flatnonzero(np.add.reduceat(runs.length, firsts) >= least_words).tolist():
+        doc_id, source_id = int(runs.doc_id[firsts[pair]]), int(runs.source_id[firsts[pair]])
+        for chain in chains(covering(sorted(map(Run._make, table[firsts[pair] : ends[pair]].tolist())))):
+            if sum(run.length for run in chain) >= least_words:
+                (start, source_start, _), (at, source_at, length) = chain[0], chain[-1]
+                yield Chain(doc_id, start, at + length, source_id, source_start, source_at + length, chain)
+
+
+def join_seeds(matches: Matches) -> Matches:
+    """Make one run of a pair's matches that overlap or touch on the same diagonal. The runs are ordered by pair."""
+    groups = [matches.doc_id, matches.source_id, matches.source_start - matches.start]
+    firsts, ends = merged_ranges(groups, matches.start, matches.start + matches.length)
+    return Matches(*(field[firsts] for field in matches[:-1]), ends - matches.start[firsts])
+
+
+def merged_ranges(
+    groups: Sequence[np.ndarray], starts: np.ndarray, ends: np.ndarray, gap: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the ranges of a group that are at most `gap` apart. Gives the index of each first range, and the end."""
+    order = np.lexsort([starts, *groups[::-1]])
+    apart = np.cumsum(_begins_group([group[order] for group in groups])) << 32
+    reached = np.maximum.accumulate(np.append(0, apart + ends[order]))
+    firsts = np.flatnonzero(apart + starts[order] > reached[:-1] + gap)
+    return order[firsts], np.maximum.reduceat(ends[order], firsts)
 
 
 def covering(runs: list[Run]) -> list[Run]:
@@ -109,134 +129,7 @@ def chains(runs: list[Run]) -> Iterator[list[Run]]:
             yield chain[::-1]
 
 
-def align(chain: list[Run], text: list[int], source: list[int], edit_share: float) -> Iterator[Passage]:
-    """Close a chain's gaps with the fewest edits, and extend its ends while at most `edit_share` of words differ."""
-    pieces = []
-    for start, source_start, length in chain:
-        end, source_end = start + length, source_start + length
-        if text[start:end] != source[source_start:source_end] or end > len(text):
-            continue
-        last = pieces[-1] if pieces else None
-        edits = last and edit_distance(text[last.end : start], source[last.source_end : source_start])
-        if edits is None:
-            pieces.append(Passage(start, end, source_start, source_end, 0))
-        else:
-            pieces[-1] = Passage(last.start, end, last.source_start, source_end, last.edits + edits)
-    for start, end, source_start, source_end, edits in pieces:
-        before = (words[max(at - MARGIN, 0) : at][::-1] for words, at in ((text, start), (source, source_start)))
-        after = (words[at : at + MARGIN] for words, at in ((text, end), (source, source_end)))
-        back, on = _extension(*before, edit_share), _extension(*after, edit_share)
-        yield Passage(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2])
-
-
-def grow_passages(text: list[int], source: list[int], k: int, min_words: int, edit_share: float) -> Iterator[Passage]:
-    """Align outwards from each single run of `k` words that the two share, unless a passage holds it already."""
-    if not _enough_words_in_common(text, source, min_words, edit_share):
-        return
-    places = {}
-    for at, seed in enumerate(zip(*(source[skip:] for skip in range(k)))):
-        places.setdefault(seed, {}).setdefault(source[at - 1] if at else None, []).append(at)
-    resume = 0
-    for at, seed in enumerate(zip(*(text[skip:] for skip in range(k)))):
-        if at < resume or seed not in places:
-            continue
-        # Where the words before agree too, the same run was tried a word earlier.
-        fresh = (each for word, some in places[seed].items() if at == resume or word != text[at - 1] for each in some)
-        grown = (_grown(text, source, at, source_at, k, min_words, edit_share) for source_at in fresh)
-        if passage := next(filter(None, grown), None):
-            resume = passage.end - k + 1
-            yield passage
-
-
-def _enough_words_in_common(text: list[int], source: list[int], min_words: int, edit_share: float) -> bool:
-    """Whether the source lacks at most `edit_share` of some `min_words` or more words in a row, in any order."""
-    known = set(source)
-    spare = [0, *accumulate(edit_share - (word not in known) for word in text)]
-    return max(map(sub, spare[min_words:], accumulate(spare, min)), default=-1) > -1e-3
-
-
-def _grown(
-    text: list[int], source: list[int], at: int, source_at: int, k: int, min_words: int, edit_share: float
-) -> Passage | None:
-    """The longest passage through a seed from one run of `k` words to another, or else the least edited frayed one."""
-
-    def passages(ends: Iterable[tuple]) -> Iterator[Passage]:
-        for back, on in ends:
-            length, edits = back[0] + on[0], back[2] + on[2]
-            if length >= min_words and edits <= length * edit_share:
-                yield Passage(at - back[0], at + on[0], source_at - back[1], source_at + on[1], edits)
-
-    firm_back, frayed_back = _ends(text, source, at - 1, source_at - 1, -1, k)
-    firm_on, frayed_on = _ends(text, source, at, source_at, 1, k)
-    furthest = (next(passages((back, on) for on in reversed(firm_on)), None) for back in firm_back)
-    if firm := max(filter(None, furthest), key=lambda each: each.end - each.start, default=None):
-        return firm
-    frayed = passages(product(firm_back + frayed_back, firm_on + frayed_on))
-    return min(frayed, key=lambda each: (each.edits, each.start - each.end), default=None)
-
-
-def _ends(text: list[int], source: list[int], at: int, source_at: int, step: int, k: int) -> tuple[list, list]:
-    """Where an alignment in the direction `step` may end, as words of the text, words of the source and edits.
-
-    A firm end follows `k` agreeing words. A frayed one follows fewer, but no fewer than edits since the last firm end.
-    """
-    room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
-    firm, frayed, front, edits = [], [], {0: 0}, 0
-    while front and (not firm or edits - firm[-1][2] <= MOST_EDITS):
-        agreeing = []
-        for diagonal, began in front.items():
-            reach, limit = began, min(room, source_room + diagonal)
-            while reach < limit and text[at + step * reach] == source[source_at + step * (reach - diagonal)]:
-                reach += 1
-            front[diagonal] = reach
-            if reach > began or not firm:
-                agreeing.append((reach, reach - diagonal, reach - began))
-        if agreeing:
-            reach, source_reach, length = max(agreeing)
-            if not firm or length >= k:
-                firm.append((reach, source_reach, edits))
-                front = {diagonal: each for diagonal, each in front.items() if reach - each <= MOST_EDITS}
-            elif reach - firm[-1][0] >= 2 * (edits - firm[-1][2]):
-                frayed.append((reach, source_reach, edits))
-        front, edits = _after_an_edit(front, room, source_room), edits + 1
-    return firm, frayed
-
-
-def edit_distance(a: list[int], b: list[int]) -> int | None:
-    """The fewest words to insert, delete or replace, or None if that is more than `MOST_EDITS`."""
-    return next((edits for edits, front in _wavefronts(a, b) if front.get(len(a) - len(b)) == len(a)), None)
-
-
-def _extension(a: list[int], b: list[int], edit_share: float) -> tuple[int, int, int]:
-    """How far to go into `a` and `b`, and with how many edits, for the most words beyond what the edits use up."""
-    best = (0, 0, 0)
-    for edits, front in _wavefronts(a, b):
-        for diagonal, reach in front.items():
-            gained = min(reach, reach - diagonal) - min(best[:2])
-            if gained > 0 and gained * edit_share >= edits - best[2]:
-                best = (reach, reach - diagonal, edits)
-        if edits - best[2] >= _EDITS_WITHOUT_GAIN:
-            break
-    return best
-
-
-def _wavefronts(a: list[int], b: list[int]) -> Iterator[tuple[int, dict[int, int]]]:
-    """For 0, 1, 2, ... edits, how far into `a` an alignment gets on each diagonal (Ukkonen, 1985)."""
-    front = {0: 0}
-    for edits in range(MOST_EDITS + 1):
-        for diagonal, reach in front.items():
-            limit = min(len(a), len(b) + diagonal)
-            while reach < limit and a[reach] == b[reach - diagonal]:
-                reach += 1
-            front[diagonal] = reach
-        yield edits, front
-        front = _after_an_edit(front, len(a), len(b))
-
-
-def _after_an_edit(behind: dict[int, int], a_length: int, b_length: int) -> dict[int, int]:
-    front = {}
-    for diagonal, reach in behind.items():
-        for moved, to in ((diagonal - 1, reach), (diagonal, reach + 1), (diagonal + 1, reach + 1)):
-            if front.get(moved, -1) < to <= a_length and to <= b_length + moved:
-                front[moved] = to
-    return front
+def _begins_group(sorted_groups: Sequence[np.ndarray]) -> np.ndarray:
+    begins = np.ones(len(sorted_groups[0]), bool)
+    begins[1:] = np.logical_or.reduce([group[1:] != group[:-1] for group in sorted_groups])
+    return begins

@@ -1,28 +1,28 @@
-"""Passages that repeat across documents, also with small changes: seed, chain, align and cut."""
+"""Passages that repeat across documents, also with changes: seed, chain, align and cut."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from plumbline.errors import SettingsError
 from plumbline.llm import chaining, words
+from plumbline.llm.alignment import Aligner
 from plumbline.llm.frames import join_spread, packed, stored, texts_of, unpacked
-from plumbline.llm.short_seeds import shared_seeds
+from plumbline.llm.seed_join import CODE_BYTES, Matches, Seeding, with_first_occurrences
 from plumbline.operators.lookup import join_lookup
 
-_CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
+_CHAINS = """doc_id long, start int, end int, source_id long, source_start int, source_end int,
+    runs array<struct<start: int, source_start: int, length: int>>"""
 _PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end: long, edits: long>>"
-_AS_SOURCE = {"doc_id": "source_id"} | {name: f"source_{name}" for name in ("first", "last", "common_near")}
 _CUT = "n_words long, spans array<struct<start: long, end: long>>, cut_text string"
+_USUAL_WORD_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -30,147 +30,103 @@ class PassageSearch:
     """Finds passages of `min_words` or more that an earlier document has too, but for `edit_share` of their words.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A passage begins and
-    ends with agreeing words, so edits alone do not make a shorter repeat long enough. `k` and `stride` tune the quick
-    first pass: of every `stride` consecutive runs of `k` words, the one with the least hash is a seed there.
+    ends with agreeing words, so edits alone do not make a shorter repeat long enough. Every passage that is reported
+    has been aligned word by word.
+
+    A seed meets only its first holder, which keeps the work linear however common it is. Where earlier documents
+    hold pieces of a passage, its seeds lead to these; so what stays unexplained is searched again without them, and
+    with longer seeds too, up to `passes` times in all. A passage can be missed if, in every pass, documents that do
+    not hold it come first for nearly all of its unedited runs.
     """
 
     min_words: int = 50
     edit_share: float = 0.2
-    k: int = 8
-    stride: int = 12
+    passes: int = 3
 
     def __post_init__(self) -> None:
-        if not (min(self.k, self.stride) >= 1 and self.k + self.stride <= self.min_words and 0 <= self.edit_share < 1):
-            raise SettingsError("k and stride must be positive and fit into min_words; edit_share must be below 1.")
+        if not (self.min_words >= 2 and 0 <= self.edit_share < 1 and self.passes >= 1):
+            raise SettingsError("min_words must be 2 or more, edit_share from 0 to below 1, and passes positive.")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage: `doc_id`, `start`, `end`, the same of its `source_`, `edits`, and the `text_hash`.
 
-        The first pass joins sparse seeds to their first occurrence, chains the matches of a pair of documents, and
-        aligns long chains. That explains most copies with linear work. In the second, every run of words that is still
-        unexplained is a seed, and so short that edits cannot spoil all of a passage's. Such a seed meets its first
-        holder, and if it stays unexplained, every earlier one. Common seeds do so only among stretches long enough for
-        a passage, because a passage that has a rare seed too is reached through that one.
-
         Earlier means a smaller id. Repeats within a document or among rows of one id are no passages. Rows with a null
-        id, or a null, empty or short text, have none. Other columns are ignored, and an empty table gives no rows.
+        id, or a null, empty or short text, have none; a very long text is searched whole. Other columns are ignored,
+        and an empty table gives no rows.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        passages = stored(self._aligned(texts, _first_matches(texts, self.k, self.stride)))
-
-        explained = join_lookup(texts, _spans(passages), ["doc_id"], how="left")
-        seeds = stored(shared_seeds(explained, self._short_k, self.min_words))
-        roomy = ~F.col("common") | (F.col("stretch") >= self.min_words - int(self.min_words * self.edit_share))
-        holders = _per_holder(seeds.where(roomy)).withColumnsRenamed(_AS_SOURCE)
-        firsts = holders.groupBy("seed").agg(F.min(F.struct(*_AS_SOURCE.values())).alias("holder"))
-        wanted = self._unexplained(seeds.where("wanted"), passages)
-        matches = join_spread(wanted, firsts.selectExpr("seed", "holder.*", "true AS telling"), "seed", "doc_id")
-        passages = passages.unionByName(self._grown(texts, matches))
-
-        long_enough = ~F.col("common") | (F.col("stretch") >= self.min_words)
-        wanted = self._unexplained(seeds.where(F.col("wanted") & long_enough), passages)
-        matches = join_spread(wanted, holders, "seed", "doc_id").withColumn("telling", ~F.col("common"))
-        return passages.unionByName(self._grown(texts, matches)).distinct()
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
+        pieces = texts.select("doc_id", F.lit(0).alias("offset"), _word_codes())
+        size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
+        found = self.chains(pieces, size, Seeding((self.k, 4 * self.k), thinned=True))
+        passages = self._aligned(texts, found)
+
+        lengths = sorted({min(self.k * factor, self.min_words) for factor in (1, 2, 4, 8, 16)})
+        for _ in range(1, self.passes):
+            pieces = self._unexplained(texts, found, passages)
+            if not (size := pieces.agg(F.sum(F.octet_length("codes"))).first()[0]):
+                break
+            found = self.chains(pieces, size // CODE_BYTES * len(lengths), Seeding(lengths))
+            passages = passages.union(self._aligned(texts, found))
+        return passages.distinct()
 
     @property
-    def _short_k(self) -> int:
-        """The longest run of words that the edits leave whole in every passage."""
-        return max(k for k in range(1, self.min_words + 1) if self._whole_runs(k) > 0)
-
-    def _whole_runs(self, k: int) -> int:
-        """The fewest unedited runs of `k` words in a passage. A long passage holds one of under twice `min_words`."""
-        return min(n - k + 1 - k * int(n * self.edit_share) for n in range(self.min_words, 2 * self.min_words))
-
-    def _aligned(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
-        """Chain the `k`-word matches of each pair, fetch the words around each chain, and align them."""
-        k, least_span, edit_share = self.k, min(2 * self.k, self.min_words), self.edit_share
-        chains_type, passages_type = (to_arrow_type(DataType.fromDDL(ddl)) for ddl in (_CHAINS, _PASSAGES))
-
-        @F.arrow_udf(_CHAINS)
-        def long_chains(matched: pa.Array) -> pa.Array:
-            pairs = (zip(*(field.to_numpy().tolist() for field in pair.values.flatten())) for pair in matched)
-            chained = (chaining.chains(chaining.covering(chaining.join_seeds(pair, k))) for pair in pairs)
-            return pa.array([[each for each in pair if _span(each) >= least_span] for pair in chained], chains_type)
+    def k(self) -> int:
+        """The longest seed of which the edits leave enough whole, in every passage, to match twice its length."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        enough = (k for k in range(1, self.min_words) if all(n >= k * (2 + int(n * self.edit_share)) for n in lengths))
+        return max(enough, default=1)
+
+    def chains(self, pieces: DataFrame, size: int, seeding: Seeding) -> DataFrame:
+        """Join and chain seeds without any text. Rows without a `source_id` are stretches that are rich in matches."""
+        least_words, edits = 2 * self.k, int(self.min_words * self.edit_share)
+        gap, shortest, row_type = edits + self.k, self.min_words - edits, to_arrow_type(DataType.fromDDL(_CHAINS))
+
+        def chained(matches: Matches) -> pa.Table:
+            chains = list(chaining.long_chains(matches, least_words))
+            stretches = _stretches(matches, chains, least_words, gap)
+            long_ones = stretches[stretches[:, 2] - stretches[:, 1] >= shortest].tolist()
+            rows = pa.array([*chains, *((*each, None, None, None, None) for each in long_ones)], row_type)
+            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(rows)])
+
+        return stored(with_first_occurrences(pieces, size, seeding, chained, _CHAINS))
+
+    def _aligned(self, texts: DataFrame, found: DataFrame) -> DataFrame:
+        """Fetch the words under and around each chain from both documents, and align them."""
+        aligner, margin = Aligner(self.min_words, self.edit_share, self.k), self.min_words
+        passages_type = to_arrow_type(DataType.fromDDL(_PASSAGES))
 
         @F.arrow_udf(_PASSAGES)
         def alignments(chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
-            return pa.array([_align(*row, edit_share) for row in zip(chains, targets, sources)], passages_type)
+            runs = np.column_stack([field.to_numpy() for field in chains.flatten().flatten()])
+            by_chain = np.split(runs, np.cumsum(chains.value_lengths())[:-1])
+            rows = zip(by_chain, targets.to_pylist(), sources.to_pylist())
+            return pa.array([_align(aligner, *row) for row in rows], passages_type)
 
-        # A seed has one first occurrence, so a pair has no more matches than its later document has seeds.
-        across = matches.where(F.col("source_id") < F.col("doc_id"))
-        pairs = across.groupBy("doc_id", "source_id").agg(
-            F.collect_set(F.struct("position", "source_position")).alias("matches"),
-            (F.max("position") - F.min("position") + k).alias("span"),
-        )
-        chain = F.explode(long_chains.asNondeterministic()("matches")).alias("chain")
-        chains = stored(pairs.where(F.col("span") >= least_span).select("doc_id", "source_id", chain))
+        def around(start: str, end: str) -> Column:
+            skipped = F.greatest(F.col(start) - margin, F.lit(0))
+            return F.substring("codes", CODE_BYTES * skipped + 1, CODE_BYTES * (F.col(end) + margin - skipped))
 
+        chains = found.where(F.isnotnull("source_id"))
         sources = texts_of(texts, chains.select("source_id")).select(F.col("doc_id").alias("source_id"), _word_codes())
         sourced = join_spread(chains, sources, "source_id", "doc_id")
-        sourced = sourced.select(*chains.columns, _codes_around("source_start").alias("source_codes"))
+        sourced = sourced.select(*chains.columns, around("source_start", "source_end").alias("source_codes"))
         targets = texts_of(texts, chains.select("doc_id")).select("doc_id", _text_hash(), _word_codes())
         # Rows wait for Python in a queue, so a document's whole words must be gone before.
-        paired = sourced.join(targets.hint("merge"), "doc_id").withColumn("codes", _codes_around("start"))
-        found = alignments.asNondeterministic()("chain", "codes", "source_codes")
-        passages = paired.select("doc_id", "text_hash", "source_id", F.inline(found))
-        length = F.col("end") - F.col("start")
-        return passages.where((length >= self.min_words) & (F.col("edits") <= length * edit_share))
-
-    def _unexplained(self, seeds: DataFrame, passages: DataFrame) -> DataFrame:
-        """The seeds that no passage holds, and whether each lies `beside` one, which it might continue.
-
-        A seed that overlaps the passage is no sign of that, as a single word agreeing by chance makes one.
-        """
-
-        def within(slack: int) -> Column:
-            first, end = F.col("position") + slack, F.col("position") + self._short_k - slack
-            return F.exists("spans", lambda span: (span["start"] <= first) & (end <= span["end"])).eqNullSafe(True)
-
-        left = join_lookup(seeds, _spans(passages), ["doc_id"], how="left").where(~within(0))
-        beside = within(self._short_k + chaining.MOST_EDITS) & ~within(self._short_k - 1)
-        flags = F.bool_or("common").alias("common"), F.bool_or("beside").alias("beside")
-        return _per_holder(left.withColumn("beside", beside), F.count("*").alias("times"), *flags)
-
-    def _grown(self, texts: DataFrame, matches: DataFrame) -> DataFrame:
-        """Fetch the words around the matches of each pair that may share enough seeds, and align from every seed."""
-        k, min_words, edit_share = self._short_k, self.min_words, self.edit_share
-        passages_type = to_arrow_type(DataType.fromDDL(_PASSAGES))
-
-        @F.arrow_udf(_PASSAGES)
-        def alignments(targets: pa.Array, sources: pa.Array) -> pa.Array:
-            pairs = ([side.values.to_numpy().tolist() for side in pair] for pair in zip(targets, sources))
-            grown = [list(chaining.grow_passages(*pair, k, min_words, edit_share)) for pair in pairs]
-            return pa.array(grown, passages_type)
-
-        def around(first: str, last: str) -> Column:
-            skipped = F.greatest(F.min(first) - 2 * min_words, F.lit(0))
-            return F.struct(skipped.alias("skipped"), (F.max(last) + 2 * min_words - skipped).alias("length"))
-
-        def codes(side: str) -> Column:
-            return F.slice("codes", F.col(side)["skipped"] + 1, F.col(side)["length"])
-
-        # Common seeds alone must span a passage. Near a rare one, they may be shared without being among the matches.
-        unmatched = F.max(F.when(~F.col("common"), F.least("common_near", "source_common_near")))
-        spanned = F.max("last") - F.min("first") + k >= min_words
-        enough = F.sum("times") + F.coalesce(unmatched, F.lit(0)) >= self._whole_runs(k)
-        across = matches.where(F.col("source_id") < F.col("doc_id"))
-        pairs = across.groupBy("doc_id", "source_id").agg(
-            around("first", "last").alias("target"),
-            around("source_first", "source_last").alias("source"),
-            ((enough & (spanned | F.bool_or("telling"))) | F.bool_or(F.expr("telling AND beside"))).alias("possible"),
-        )
-        pairs = stored(pairs.where("possible").drop("possible"))
-
-        sources = texts_of(texts, pairs.select("source_id")).select(F.col("doc_id").alias("source_id"), _word_codes())
-        sourced = join_spread(pairs, sources, "source_id", "doc_id")
-        sourced = sourced.select(*pairs.columns, codes("source").alias("source_codes"))
-        targets = texts_of(texts, pairs.select("doc_id")).select("doc_id", _text_hash(), _word_codes())
-        paired = sourced.join(targets.hint("merge"), "doc_id").withColumn("codes", codes("target"))
-        found = alignments.asNondeterministic()("codes", "source_codes")
-        passages = paired.select(*pairs.columns, "text_hash", F.inline(found))
-        sides = {"start": "target", "end": "target", "source_start": "source", "source_end": "source"}
-        shifted = {name: F.col(name) + F.col(side)["skipped"] for name, side in sides.items()}
-        return stored(passages.withColumns(shifted).drop("target", "source"))
+        paired = sourced.join(targets.hint("merge"), "doc_id").withColumn("codes", around("start", "end"))
+        passages = alignments.asNondeterministic()("runs", "codes", "source_codes")
+        return stored(paired.select("doc_id", "text_hash", "source_id", F.inline(passages)))
+
+    def _unexplained(self, texts: DataFrame, found: DataFrame, passages: DataFrame) -> DataFrame:
+        """The pieces for another pass: each stretch that no passage holds, with the few words that no chain needs."""
+        slack = 2 * self.k - 1
+        spans = passages.select(F.col("doc_id").alias("holder"), F.col("start").alias("low"), F.col("end").alias("high"))
+        held = F.expr(f"doc_id = holder AND low - {slack} <= start AND end <= high + {slack}")
+        left = found.where(F.isnull("source_id")).join(spans.hint("merge"), held, "left_anti")
+        left = stored(left.select("doc_id", F.greatest(F.col("start") - slack, F.lit(0)).alias("offset"), "end"))
+        coded = texts_of(texts, left.select("doc_id")).select("doc_id", _word_codes())
+        length = F.col("end") + slack - F.col("offset")
+        piece = F.substring("codes", CODE_BYTES * F.col("offset") + 1, CODE_BYTES * length).alias("codes")
+        return stored(left.join(coded.hint("merge"), "doc_id").select("doc_id", "offset", piece))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -206,93 +162,32 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked(joined.withColumn("cut", cut.asNondeterministic()("row.text", "ranges")), results)
 
 
-def _spans(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-
-def _per_holder(seeds: DataFrame, *more: Column) -> DataFrame:
-    """One row per seed and document, so that texts which repeat themselves do not multiply their matches."""
-    ends = F.min("position").alias("first"), F.max("position").alias("last")
-    return seeds.groupBy("seed", "doc_id").agg(*ends, F.max("common_near").alias("common_near"), *more)
+def _stretches(matches: Matches, chains: list[chaining.Chain], least_words: int, gap: int) -> np.ndarray:
+    """Lines of document, start and end: chains and unbroken series of matches, from any sources, merged over a `gap`."""
+    firsts, ends = chaining.merged_ranges([matches.doc_id], matches.start, matches.start + 1)
+    series = np.column_stack([matches.doc_id[firsts], matches.start[firsts], ends + least_words // 2 - 1])
+    spans = np.array([chain[:3] for chain in chains], np.int64).reshape(-1, 3)
+    doc_ids, starts, ends = np.vstack([series[series[:, 2] - series[:, 1] >= least_words], spans]).T
+    firsts, ends = chaining.merged_ranges([doc_ids], starts, ends, gap)
+    return np.column_stack([doc_ids[firsts], starts[firsts], ends])
 
 
-def _first_matches(texts: DataFrame, k: int, stride: int) -> DataFrame:
-    """Each later occurrence of a seed, with the first one.
-
-    Seeds are the least of every `stride` runs of `k` words. Within a part of the texts, later occurrences of a seed
-    follow the first, and only that one meets the other parts. So a seed that is everywhere brings one row per part to
-    a task; its followers then learn the result from their leader.
-    """
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.in_parts(batch["text"]):
-                rows, batch = batch.slice(0, len(part)), batch.slice(len(part))
-                hashes = words.ngram_hashes(words.split(part, words.ALPHANUMERIC), k)
-                chosen = [_minimizers(each, stride) for each in hashes]
-                yield _with_leaders(
-                    np.concatenate([each[at] for each, at in zip(hashes, chosen)]).view(np.int64),
-                    np.repeat(rows["doc_id"].to_numpy(), [len(at) for at in chosen]),
-                    np.concatenate(chosen).astype(np.int32),
-                )
-
-    found = texts.mapInArrow(seeds, "seed long, doc_id long, position int, leader long, repeats boolean")
-    own, source = ["doc_id", "position"], ["source_id", "source_position"]
-    among_leaders = Window.partitionBy("seed", "leader").orderBy(*own)
-    with_followers = Window.partitionBy("seed", F.coalesce("leader", "doc_id")).orderBy(*source)
-    is_later = F.expr("source_id < doc_id OR source_position < position")
-    met = found.withColumns({name: F.first(of).over(among_leaders) for name, of in zip(source, own)})
-    repeated = met.where(is_later | F.col("repeats"))
-    told = repeated.select(*own, *(F.first(name).over(with_followers).alias(name) for name in source))
-    return told.where(is_later)
-
-
-def _minimizers(hashes: np.ndarray, stride: int) -> np.ndarray:
-    if len(hashes) < stride:
-        return np.zeros(0, np.intp)
-    least = sliding_window_view(hashes, stride).argmin(axis=1)
-    return np.flatnonzero(np.bincount(least + np.arange(len(least))))
-
-
-def _with_leaders(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
-    """Tell of each seed whether it `repeats` among these, and for all but its first occurrence that one's document."""
-    order = np.lexsort((positions, doc_ids, seeds))
-    seeds, doc_ids = seeds[order], doc_ids[order]
-    leads = np.ones(len(seeds) + 1, bool)
-    leads[1:-1] = seeds[1:] != seeds[:-1]
-    leaders = pa.array(doc_ids[np.maximum.accumulate(np.arange(len(seeds)) * leads[:-1])], mask=leads[:-1])
-    columns = [seeds, doc_ids, positions[order], leaders, ~(leads[:-1] & leads[1:])]
-    return pa.record_batch(columns, ["seed", "doc_id", "position", "leader", "repeats"])
-
-
-def _span(chain: list[chaining.Run]) -> int:
-    return chain[-1].start + chain[-1].length - chain[0].start
-
-
-def _align(chain: pa.ListScalar, text: pa.ListScalar, source: pa.ListScalar, edit_share: float) -> list[tuple]:
+def _align(aligner: Aligner, runs: np.ndarray, text: bytes, source: bytes) -> list[tuple]:
     """Align a chain within the words around it, and count the result from the start of the documents again."""
-    runs = [chaining.Run(**run) for run in chain.as_py()]
-    at, source_at = max(runs[0].start - chaining.MARGIN, 0), max(runs[0].source_start - chaining.MARGIN, 0)
-    runs = [chaining.Run(run.start - at, run.source_start - source_at, run.length) for run in runs]
-    passages = chaining.align(runs, text.values.to_numpy().tolist(), source.values.to_numpy().tolist(), edit_share)
+    runs = runs.tolist()
+    at, source_at = (max(start - aligner.min_words, 0) for start in runs[0][:2])
+    chain = [chaining.Run(start - at, source_start - source_at, length) for start, source_start, length in runs]
+    passages = aligner.passages(chain, *(memoryview(codes).cast("I").tolist() for codes in (text, source)))
     return [(p.start + at, p.end + at, p.source_start + source_at, p.source_end + source_at, p.edits) for p in passages]
 
 
-def _codes_around(start: str) -> Column:
-    """The word `codes` under a `chain` and its margins, on the side whose runs begin at the field `start`."""
-    first, last = F.element_at("chain", 1), F.element_at("chain", -1)
-    skipped = F.greatest(first[start] - chaining.MARGIN, F.lit(0))
-    return F.slice("codes", skipped + 1, last[start] + last["length"] + chaining.MARGIN - skipped)
-
-
 def _word_codes() -> Column:
     """32 bits of the hash of each word, which is ample for comparing one word with another."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def codes(texts: pa.Array) -> pa.Array:
         parts = (words.split(part, words.ALPHANUMERIC) for part in words.in_parts(texts))
-        lists = [pa.ListArray.from_arrays(each.bounds, each.hashes().astype(np.int32)) for each in parts]
-        return pa.concat_arrays(lists)
+        return pa.concat_arrays([words.as_cells(each.hashes().astype(np.uint32), each.counts) for each in parts])
 
     return codes("text").alias("codes")
 

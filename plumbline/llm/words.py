@@ -100,6 +100,15 @@ def ngram_hashes(words: Words, n: int, short_texts: bool = False) -> list[np.nda
     return [hashes[first : first + count] for first, count in zip(firsts.tolist(), runs.tolist())]
 
 
+def run_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the `length` word `codes` from each of the `starts`."""
+    hashes = np.full(len(starts), length, np.uint64)
+    for step in range(length):
+        hashes *= _ODD
+        hashes += codes[step:][starts]
+    return mix(hashes)
+
+
 def cut_out(text: bytes, words: Words, number: int, spans: list[tuple[int, int]]) -> bytes:
     """Text `number` of `words` without the ordered, disjoint word `spans`. What lies around a span stays."""
     first, offset = words.bounds[number], words.offsets[number]
