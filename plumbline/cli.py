@@ -17,7 +17,8 @@ from plumbline.plans.run import Run
 from plumbline.settings import MODEL_NAMES, load_settings
 from plumbline.sources import files
 from plumbline.sources.csv_tables import read_csv, write_csv
-from plumbline.sources.offers import download, offers_at_urls, offers_in_folder
+from plumbline.sources.fetching import download
+from plumbline.sources.offers import offers_at_urls, offers_in_folder
 from plumbline.sources.run_records import read_run_records
 from plumbline.sources.tables import open_parquet, write_table
 
@@ -56,6 +57,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.csv:
         end_to_end.run_from_csv(run, options.csv, line_breaks=options.line_breaks)
         return end_to_end.audit_trail(run).orderBy("stage_no")
+    if options.csv_url:
+        end_to_end.run_from_address(run, options.csv_url, options.source_name)
+        return end_to_end.audit_trail(run).orderBy("stage_no")
     if options.files_table:
         return end_to_end.run_from_files(run, open_parquet(spark, options.files_table).rows)
     if options.files:
@@ -128,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     in_run.add_argument("folder", help="the folder in which the run keeps its outputs")
     in_run.add_argument("--settings", metavar="YAML", help="settings that differ from those for home sales")
     in_run.add_argument("--model", choices=MODEL_NAMES, help="the model, instead of the one in the settings")
-    in_run.add_argument("--line-breaks", action="store_true", help="quoted cells of a --csv table may span lines")
+    spanning = "whether quoted cells of a --csv table may span lines; ruling that out reads it faster"
+    in_run.add_argument("--line-breaks", action=argparse.BooleanOptionalAction, default=True, help=spanning)
 
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -145,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--url", nargs="+", help="the addresses of such files")
     source.add_argument("--files-table", metavar="PATH", help="a Parquet table of such files with their content")
     source.add_argument("--csv", metavar="PATH", help="one CSV table of any size, validated as a whole")
+    source.add_argument("--csv-url", metavar="ADDRESS", help="the same as one file, which is landed first")
 
     add("train", _train, in_run)
 

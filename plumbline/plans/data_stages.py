@@ -14,6 +14,7 @@ from plumbline.errors import DataError
 from plumbline.functions.names import quoted
 from plumbline.operators.checks import needed_columns
 from plumbline.operators.columns import require_columns
+from plumbline.operators.csv_blocks import blocks_of_parts, table_of_blocks
 from plumbline.operators.csv_files import RECORD_KEY, shaped_records, skipped_files
 from plumbline.operators.duplicates import table_fingerprint
 from plumbline.operators.file_quality import checked_records, file_verdicts
@@ -25,9 +26,11 @@ from plumbline.operators.type_inference import column_types, with_types
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel
 from plumbline.settings import TransformSettings
-from plumbline.sources.csv_tables import read_csv
+from plumbline.sources.csv_tables import read_csv, read_numbered_csv, with_empty_as_null
+from plumbline.sources.fetching import download
 from plumbline.sources.files import write_json
 from plumbline.sources.landing import ALREADY_AVAILABLE, DOWNLOADED, FAILED, Fetch, FileStore
+from plumbline.sources.offers import offers_at_urls
 from plumbline.sources.tables import StoredTable, replacing
 
 log = logging.getLogger(__name__)
@@ -78,14 +81,28 @@ def load_records(run: Run, files: DataFrame) -> StoredTable:
     return in_parallel(run.spark, jobs)[0]
 
 
-def load_csv_table(run: Run, path: str, *, line_breaks: bool = False) -> StoredTable:
-    """Write a CSV table of any size as the raw table. Its rows have no ids, so each gets a `CONTENT_KEY`."""
-    texts = read_csv(run.spark, path, line_breaks=line_breaks).rows
+def load_numbered_csv(run: Run, path: str) -> StoredTable:
+    """Write a CSV table of any size as the raw table, with each record's `file_name` and `line_no`."""
+    texts = read_numbered_csv(run.spark, path).rows
     require_columns(texts, needed_columns(run.settings.rules), "CSV table")
-    return run.write(RAW, with_content_key(texts, CONTENT_KEY))
+    return run.write(RAW, texts)
+
+
+def load_csv_table(run: Run, path: str, *, line_breaks: bool = True) -> StoredTable:
+    """The same with a `CONTENT_KEY` instead, which does not depend on the order of the records or on their files."""
+    return _write_keyed(run, read_csv(run.spark, path, line_breaks=line_breaks).rows)
+
+
+def ingest_csv_file(run: Run, address: str, source_name: str) -> StoredTable:
+    """Land one CSV file of any size unless the store has it, and load its landed copy as `load_csv_table` would."""
+    store = file_store(run)
+    report = ingest(run, store, offers_at_urls(run.spark, [address], source_name), download).table.rows
+    if reason := report.first().reason:
+        raise DataError(f"The file at {address} could not be landed: {reason}.")
+    return _write_keyed(run, with_empty_as_null(table_of_blocks(blocks_of_parts(store.parts(report)))))
 
 
-def ingest_csv_table(run: Run, path: str, *, line_breaks: bool = False) -> StoredTable:
+def ingest_csv_table(run: Run, path: str, *, line_breaks: bool = True) -> StoredTable:
     """`load_csv_table`, with a manifest that identifies the table by a fingerprint of its rows in any order."""
     raw = load_csv_table(run, path, line_breaks=line_breaks)
     columns = raw.rows.drop(CONTENT_KEY).columns
@@ -242,3 +259,8 @@ def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable
         seed=settings.seed,
     )
     return train, test
+
+
+def _write_keyed(run: Run, texts: DataFrame) -> StoredTable:
+    require_columns(texts, needed_columns(run.settings.rules), "CSV table")
+    return run.write(RAW, with_content_key(texts, CONTENT_KEY))

@@ -43,11 +43,14 @@ def run_from_table(run: Run, raw: StoredTable, key: Sequence[str]) -> None:
     build_model(run, prepare_rows(run, raw, key), key)
 
 
-def run_from_csv(run: Run, path: str, *, line_breaks: bool = False) -> None:
+def run_from_csv(run: Run, path: str, *, line_breaks: bool = True) -> None:
     """The same for one CSV table of any size, which is validated as a whole: its first error stops the job."""
-    raw, key = data_stages.ingest_csv_table(run, path, line_breaks=line_breaks), data_stages.CONTENT_KEY
-    data_stages.validate_table(run, raw, key)
-    run_from_table(run, raw, [key])
+    _validate_and_run(run, data_stages.ingest_csv_table(run, path, line_breaks=line_breaks))
+
+
+def run_from_address(run: Run, address: str, source_name: str) -> None:
+    """The same for one CSV file that is landed first. A later run reads the landed copy and needs no source."""
+    _validate_and_run(run, data_stages.ingest_csv_file(run, address, source_name))
 
 
 def prepare_files(run: Run, offers: DataFrame, fetch: Fetch | None = None) -> StoredTable:
@@ -132,3 +135,8 @@ def rows_per_file(run: Run) -> DataFrame:
     )
     counts = [F.count_if(F.col("found_in") == label).alias(label) for label in tables]
     return train.union(test).union(predicted).groupBy("file_name").agg(*counts)
+
+
+def _validate_and_run(run: Run, raw: StoredTable) -> None:
+    data_stages.validate_table(run, raw, data_stages.CONTENT_KEY)
+    run_from_table(run, raw, [data_stages.CONTENT_KEY])

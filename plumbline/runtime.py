@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from plumbline.errors import DataError, SettingsError
 
+_ROW_BYTES, _BATCH_BYTES = 2**10, 2**23
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """Start a session on this machine, for tests and trials."""
@@ -99,6 +101,27 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
 
 
+def map_rows(rows: DataFrame, step: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Let tasks turn each row into any number of rows, for steps that wait on input and output.
+
+    A field that a result lacks is null. Results leave a task in small batches, also if they hold much `content`.
+    """
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for result in (result for batch in batches for row in batch.to_pylist() for result in step(row)):
+            results.append(result)
+            size += len(result.get("content") or b"") + _ROW_BYTES
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, size = [], 0
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(in_batches, struct)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[tuple]:
     """Fetch a table that has to be small, such as a vocabulary. A larger one is an error, never cut short."""
     table = rows.limit(limit + 1).toArrow()

@@ -1,16 +1,33 @@
-"""CSV tables of any size that share one header, through Spark's own reader and writer."""
+"""Reading and writing CSV tables of any size that share one header."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from plumbline.errors import ArtifactError
+from plumbline.functions.names import column
 from plumbline.functions.numbers import plain_text
 from plumbline.operators.columns import with_columns_once
+from plumbline.operators.csv_blocks import table_of_blocks
+from plumbline.runtime import new_work_folder
 from plumbline.sources import files
-from plumbline.sources.tables import StoredTable, replacing
+from plumbline.sources.tables import StoredTable, replacing, write_table
+
+BLOCK_BYTES = 2**20
 
+_FILE_BYTES = 2**25
+_BLOCKS = "file_name string, block_no long, text binary"
 # Quotes are escaped by doubling them, and padding belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -21,16 +38,54 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, *, line_breaks: bool = False) -> StoredTable:
+def read_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> StoredTable:
     """Read a CSV file, or a folder of files with the same header, as text. Empty cells are null.
 
-    Set `line_breaks` if quoted cells may span lines; Spark then reads each file in one piece. A file
-    whose header differs from the others fails the read instead of shifting its columns.
+    A file of any size is read by many tasks. If no quoted cell spans lines, `line_breaks=False` saves the passes
+    that find the borders of the records. A file whose header differs from the others fails the read.
     """
-    if not files.exists(spark, path):
-        raise ArtifactError(f"No CSV table was found at {path}.")
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    return StoredTable(path, reader.csv(path))
+    if line_breaks:
+        return StoredTable(path, with_empty_as_null(table_of_blocks(line_blocks(spark, path))))
+    _require(spark, path)
+    return StoredTable(path, spark.read.options(**_DIALECT, enforceSchema=False).csv(files.literal(path)))
+
+
+def read_numbered_csv(spark: SparkSession, path: str) -> StoredTable:
+    """The same with each record's `file_name` and `line_no`, the header being 1, and empty cells as empty text."""
+    return StoredTable(path, table_of_blocks(line_blocks(spark, path), numbered=True))
+
+
+def with_empty_as_null(texts: DataFrame) -> DataFrame:
+    """The same cells, with null for empty text."""
+    return texts.select(*(F.nullif(column(name), F.lit("")).alias(name) for name in texts.columns))
+
+
+def line_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at `path` as blocks of whole lines. A last line without a line end is given one.
+
+    Spark chooses its splits anew for every job, by the cores that it has then. So the blocks are stored, which also
+    means that the source is read only once.
+    """
+    _require(spark, path)
+    separator = _line_end(spark, path)
+    scan = spark.read.text(files.literal(path), lineSep=separator)
+    lines = scan.selectExpr("binary(value) AS line", "_metadata.file_path", "_metadata.file_block_start")
+    block_bytes, schema = BLOCK_BYTES, to_arrow_schema(StructType.fromDDL(_BLOCKS))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks_in_split, end = Counter(), separator.encode()
+        for texts, names, starts in (batch.columns for batch in batches):
+            filled = np.cumsum(pc.binary_length(texts), dtype=np.int64) // block_bytes
+            marks = np.stack([names.dictionary_encode().indices, starts, filled])
+            for first, after in pairwise([0, *(np.flatnonzero(np.diff(marks).any(axis=0)) + 1), len(texts)]):
+                name, start = names[first].as_py(), starts[first].as_py()
+                text = pc.binary_join(pa.ListArray.from_arrays([first, after], texts), end)[0].as_py() + end
+                # A split has fewer blocks than twice its bytes, so these numbers rise through the file.
+                yield pa.record_batch([[name], [2 * start + blocks_in_split[name, start]], [text]], schema=schema)
+                blocks_in_split[name, start] += 1
+
+    blocks = lines.mapInArrow(gather, _BLOCKS).withColumn("text", F.col("text").cast("string"))
+    return write_table(blocks, new_work_folder(spark), rows_per_file=_FILE_BYTES // block_bytes).rows
 
 
 def write_csv(rows: DataFrame, path: str) -> StoredTable:
@@ -44,3 +99,15 @@ def write_csv(rows: DataFrame, path: str) -> StoredTable:
     replacing(texts, path).options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
     reader = rows.sparkSession.read.options(**_DIALECT, lineSep="\n", multiLine=True)
     return StoredTable(path, reader.schema(schema).csv(path).fillna(""))
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise ArtifactError(f"No CSV table was found at {path}.")
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """LF, unless the first file begins with lines that end in CR alone. The choice changes only where blocks end."""
+    urls = spark.read.text(files.literal(path)).inputFiles()
+    head = files.first_bytes(spark, unquote(urls[0]), 2**16) if urls else b""
+    return "\r" if b"\r" in head and b"\n" not in head else "\n"

@@ -1,4 +1,4 @@
-"""Small files on any file system that Spark can reach: checking for them, and JSON records."""
+"""Single files on any file system that Spark can reach: finding, checking and copying them, and JSON records."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from plumbline.errors import ArtifactError
+from plumbline.sources.stores import Stores
+
+
+def task_stores(spark: SparkSession) -> Stores:
+    """The stores as tasks see them, with plain paths resolved as this session resolves them."""
+    return Stores(_locate(spark, ".")[0].getWorkingDirectory().toUri().toString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,19 +43,44 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
 
 def readable(spark: SparkSession, path: str) -> tuple[str, int]:
     """The full path and the size of a file that can be opened. Otherwise an `OSError` says what is wrong."""
-    try:
+    with _as_os_errors():
         file_system, location = _locate(spark, path)
         if not file_system.exists(location):
             raise FileNotFoundError(f"There is no file at {path}.")
         status = file_system.getFileStatus(location)
         file_system.open(location).close()
-    except Py4JJavaError as error:
-        raise OSError(error.java_exception.toString()) from error
-    except PySparkException as error:
-        raise OSError(str(error)) from error
     return status.getPath().toString(), status.getLen()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to so many bytes from the start of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readNBytes(count)
+    finally:
+        stream.close()
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> str:
+    """Copy a file to a path that must be new, and return the URL of the copy. An `OSError` says what is wrong."""
+    with _as_os_errors():
+        source, (target_system, target) = _locate(spark, path), _locate(spark, new_path)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        hadoop.FileUtil.copy(*source, target_system, target, False, False, target_system.getConf())
+        return target_system.makeQualified(target).toUri().toString()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative path of every file below a folder, hidden ones too."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        yield from (f"{name}/{path}" for path in walk(spark, f"{folder}/{name}")) if entry.isDirectory() else [name]
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
@@ -105,6 +137,16 @@ def read_json(spark: SparkSession, path: str, what: str) -> dict[str, Any]:
     return record
 
 
+@contextmanager
+def _as_os_errors() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+    except PySparkException as error:
+        raise OSError(str(error)) from error
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,8 @@
 
 Stored files are rows (`file_path`, `content`) of a Parquet table, with their bytes unchanged. That keeps
 millions of small deliveries off the file system's name space, and lets one Spark write commit the landed
-copies, the cache copies, their manifests and the failures together or not at all.
+copies, the cache copies, their manifests and the failures together or not at all. A large file's rows have no
+content; both its copies stand for the same parts, which are stored first and count only from that commit on.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 from plumbline.errors import DataError
 from plumbline.functions.json_text import INTEGER, TEXT
 from plumbline.operators.columns import with_columns_once, with_json_fields
+from plumbline.operators.csv_files import LARGEST_FILE_BYTES
 from plumbline.operators.lookup import join_lookup
 from plumbline.operators.ordering import latest_per_key
 from plumbline.runtime import checkpoint
+from plumbline.sources.large_files import COPY, LargeFiles
 from plumbline.sources.loads import LOAD_NO, GrowingTable
 
 LANDED, CACHE, MANIFESTS, FAILURES = "landed", "cache", "manifests", "failures"
@@ -29,9 +32,11 @@ OFFER = ["file_name", "source_name", "source_url"]
 
 _STORED = "file_path string, content string, size_bytes bigint, sha256 string, reason string, area string"
 _REPORT = ["file_name", "status", "file_path", "size_bytes", "sha256", "reason", LOAD_NO]
+_PART = ["file_name", "part_no", "is_last", "content"]
 _MANIFEST = dict.fromkeys([*OFFER, "file_path", "cached_file_path", "sha256", "downloaded_at"], TEXT)
 
 # Adds `content` to the offers that it is given. Where that is null, it may give a `reason` and an `error` text.
+# A large file may come as several rows, with a `part_no` from 0 and `is_last`.
 Fetch = Callable[[DataFrame], DataFrame]
 
 
@@ -40,6 +45,7 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
         self._table = GrowingTable(spark, path, StructType.fromDDL(_STORED))
+        self._large = LargeFiles(spark, f"{path}/parts")
         self._inherited = inherited
 
     def ingest(self, offers: DataFrame, fetch: Fetch | None = None) -> DataFrame:
@@ -71,23 +77,34 @@ class FileStore:
                 LOAD_NO: F.when(in_cache, load_no).otherwise(F.col(LOAD_NO)),
             }
         )
-        new_files = _downloads(fetched).union(_files(restored, LANDED)).union(_files(reused, MANIFESTS))
+        new_files = self._arrivals(fetched, load_no).union(_files(restored, LANDED)).union(_files(reused, MANIFESTS))
         self._table.write(new_files, load_no, folders=["area"])
         return reused.select(_REPORT).union(self._report_downloads(wanted, load_no))
 
     def land(self, offers: DataFrame, load_no: int) -> None:
         """Store the non-empty contents of `offers`, their cache copies and manifests, and failures, as one load."""
-        self._table.write(_downloads(offers), load_no, folders=["area"])
+        self._table.write(self._arrivals(offers, load_no), load_no, folders=["area"])
 
     def landed(self, report: DataFrame) -> DataFrame:
         """`file_name` and `content` of all files in the loads that an ingest report names, without inherited ones.
 
         This is a plain scan, so that contents never pass a join. It includes any file of those loads that is no
-        longer on offer; match what is derived from the files with the report instead.
+        longer on offer; match what is derived from the files with the report instead. The report's large files are put
+        together from their parts, which one value allows below 2 GB.
         """
-        loads = [load_no for (load_no,) in report.where(F.col(LOAD_NO) >= 0).select(LOAD_NO).distinct().collect()]
-        landed = self._table.read(loads).where(F.col("area") == LANDED)
-        return landed.select(_name_in_area().alias("file_name"), "content")
+        whole = self._landed_whole(report).select(_name_in_area().alias("file_name"), "content")
+        if not self._large.exist():
+            return whole
+        if huge := report.where(F.col("size_bytes") >= LARGEST_FILE_BYTES).first():
+            raise DataError(f"{huge.file_name} has landed, but is too large for one value; read it as a CSV table.")
+        in_order = F.sort_array(F.collect_list(F.struct("part_no", F.col("content").cast("string").alias("text"))))
+        return whole.union(self._large.parts(report).groupBy("file_name").agg(F.concat_ws("", in_order["text"])))
+
+    def parts(self, report: DataFrame) -> DataFrame:
+        """The landed files of a report, of any size: `file_name`, `part_no`, `is_last` and binary `content`."""
+        whole = join_lookup(self._landed_whole(report), report.select(COPY), COPY, how="semi")
+        parts = whole.select(_name_in_area(), F.lit(0), F.lit(True), F.col("content").cast("binary")).toDF(*_PART)
+        return parts.union(self._large.parts(report).select(_PART)) if self._large.exist() else parts
 
     def failures(self) -> DataFrame:
         """Every failed attempt to fetch a file: the offer, the `reason`, any `error` text, and its time and load."""
@@ -96,7 +113,7 @@ class FileStore:
         return with_json_fields(entries, "content", fields).drop("readable")
 
     def files(self) -> DataFrame:
-        """The current `content` of every stored `file_path`."""
+        """The current `content` of every stored `file_path`, which is null for a file that is kept in `parts`."""
         return latest_per_key(self._versions(), ["file_path"], F.col(LOAD_NO)).drop(LOAD_NO)
 
     def manifest(self) -> DataFrame:
@@ -105,6 +122,21 @@ class FileStore:
         current = latest_per_key(entries, ["file_path"], F.col(LOAD_NO)).select("content")
         return with_json_fields(current, "content", _MANIFEST | {"size_bytes": INTEGER}).drop("readable")
 
+    def _arrivals(self, fetched: DataFrame, load_no: int) -> DataFrame:
+        """The rows to store for fetched files. Any parts are stored here and now, and measured where they then lie."""
+        untold = {name: F.lit(None).cast("string") for name in ("reason", "error") if name not in fetched.columns}
+        named = fetched.withColumns(untold | {"file_path": _path_in(LANDED)})
+        if "part_no" not in named.columns:
+            return _copies_or_failure(_measured(named))
+        large = self._large.write(named.where("part_no IS NOT NULL"), load_no)
+        reason = F.when(F.isnull("sha256"), F.coalesce("reason", F.lit(UNREADABLE)))
+        pointers = large.withColumns({"content": F.lit(None).cast("string"), "reason": reason})
+        return _copies_or_failure(_measured(named.where("part_no IS NULL"))).union(_copies_or_failure(pointers))
+
+    def _landed_whole(self, report: DataFrame) -> DataFrame:
+        loads = [load_no for (load_no,) in report.where(F.col(LOAD_NO) >= 0).select(LOAD_NO).distinct().collect()]
+        return self._table.read(loads).where((F.col("area") == LANDED) & F.isnotnull("content"))
+
     def _versions(self, area: str | None = None) -> DataFrame:
         """Every version of every stored file, or of those in one area. Inherited files come before all loads."""
         own = self._table.read().where(F.col("area") == area if area else F.col("area") != FAILURES)
@@ -135,8 +167,13 @@ class FileStore:
             .select("file_name", "file_path", F.lit(3).alias("preference"))
         )
         candidates = direct.unionByName(join_lookup(named, copies, ["file_path"], spread_by=["file_name"]))
-        preferred = latest_per_key(candidates, ["file_name"], -F.col("preference"))
-        return offers.join(preferred.drop("preference"), "file_name", "left").fillna(0, ["size_bytes"])
+        preferred = latest_per_key(candidates, ["file_name"], -F.col("preference")).drop("preference")
+        if self._large.exist():
+            preferred = checkpoint(preferred.join(offers, "file_name", "semi"))
+            in_parts = preferred.where("sha256 IS NULL").select("file_name", *COPY)
+            measured = in_parts.join(self._large.measured(in_parts), COPY)
+            preferred = preferred.where("sha256 IS NOT NULL").unionByName(measured)
+        return offers.join(preferred, "file_name", "left").fillna(0, ["size_bytes"])
 
     def _report_downloads(self, wanted: DataFrame, load_no: int) -> DataFrame:
         """A file that left no trace in the load broke off while it was read."""
@@ -163,11 +200,15 @@ def _size_and_hash() -> dict[str, Column]:
     return {"size_bytes": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
 
 
-def _downloads(fetched: DataFrame) -> DataFrame:
-    """The rows to store for each fetched file, from one pass: its two copies and its manifest, or its failure."""
-    untold = {name: F.lit(None).cast("string") for name in ("reason", "error") if name not in fetched.columns}
+def _measured(fetched: DataFrame) -> DataFrame:
+    """Add the size and hash of each file that came whole, and a `reason` if it has no bytes."""
     reason = F.when(F.isnull("content"), F.coalesce("reason", F.lit(NOT_FOUND))).when(F.col("content") == "", EMPTY)
-    named = fetched.withColumns(untold).withColumns({"file_path": _path_in(LANDED), "reason": reason})
+    texts = fetched.withColumn("content", F.col("content").cast("string"))
+    return with_columns_once(texts.withColumn("reason", reason), _size_and_hash())
+
+
+def _copies_or_failure(measured: DataFrame) -> DataFrame:
+    """The rows to store for each fetched file, from one pass: its two copies and its manifest, or its failure."""
     failure = F.struct(
         _path_in(FAILURES).alias("file_path"),
         F.to_json(F.struct(*OFFER, "reason", "error", _now().alias("failed_at"))).alias("content"),
@@ -178,7 +219,7 @@ def _downloads(fetched: DataFrame) -> DataFrame:
     )
     copies = F.array(*map(_stored_in, (LANDED, CACHE, MANIFESTS)))
     stored = F.when(F.isnull("reason"), copies).otherwise(F.array(failure))
-    return with_columns_once(named, _size_and_hash()).select(F.inline(stored))
+    return measured.select(F.inline(stored))
 
 
 def _files(available: DataFrame, area: str) -> DataFrame:

@@ -28,6 +28,7 @@ class GrowingTable:
     spark: SparkSession
     path: str
     schema: StructType
+    rows_per_file: int | None = None
 
     def loads(self) -> list[int]:
         """The numbers of the complete loads, in ascending order."""
@@ -41,7 +42,7 @@ class GrowingTable:
     def write(self, rows: DataFrame, load_no: int, folders: Sequence[str] = ()) -> None:
         """Write one load, in subfolders by the columns named in `folders`."""
         path = f"{self.path}/{LOAD_NO}={load_no}"
-        replacing(rows, path).partitionBy(*folders).parquet(path)
+        replacing(rows, path, self.rows_per_file).partitionBy(*folders).parquet(path)
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all complete ones, each with its `load_no`."""

@@ -1,115 +1,77 @@
-"""Files on offer, listed without being read, and fetching the wanted ones on the executors."""
+"""Files on offer: their addresses, given or found below a folder, and a name that differs for each."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from http.client import HTTPException
-from itertools import islice
-from urllib.parse import unquote
-from urllib.request import urlopen
+from functools import reduce
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from plumbline.errors import ArtifactError
-from plumbline.runtime import checkpoint, in_parallel, small_frame
-from plumbline.sources import files
-from plumbline.sources.landing import EMPTY, NOT_FOUND, OFFER, UNREADABLE
+from plumbline.runtime import checkpoint, map_rows, small_frame, task_count
+from plumbline.sources import files, hadoop_stores
+from plumbline.sources.landing import OFFER
+from plumbline.sources.stores import HAS_SCHEME, ON_WEB
 
-# Spark's readers are given their paths as a list, so addresses are read in batches of this many.
-ADDRESSES_PER_READ = 100_000
-
-_OFFER = "file_name string, source_name string, source_url string"
-_TIMEOUT_SECONDS = 120
-_LARGEST_VALUE = 2**31 - 1
-_LOOKUP_THREADS = 16
+_ENTRIES = "source_url string, relative_path string, is_folder boolean"
 
 
 def offers_in_folder(spark: SparkSession, folder: str, source_name: str) -> DataFrame:
-    """One offer per file directly in `folder`, empty ones too."""
-    if not files.exists(spark, folder):
+    """One offer, with its `relative_path`, for every file below `folder`, whatever its name or size.
+
+    Only the markers that Hadoop writes are left out: `_SUCCESS` and names that end in `.crc`. A subfolder that cannot
+    be listed, or a link to a folder, is offered itself, so that it is reported as a failure. Tasks list one level of
+    folders after the other, and no name passes through the application unless tasks have no client for the store.
+    """
+    stores = files.task_stores(spark)
+    url = stores.url(folder).rstrip("/")
+    if not (files.exists(spark, unquote(url)) and files.is_folder(spark, unquote(url))):
         raise ArtifactError(f"No folder of files was found at {folder}.")
-    return offers_at_urls(spark, spark.read.format("binaryFile").load(files.literal(folder)).inputFiles(), source_name)
+    below = _files_below if stores.reaches(url) else hadoop_stores.files_below
+    name = F.substring_index("relative_path", "/", -1)
+    listed = below(spark, url).where((name != "_SUCCESS") & ~name.endswith(".crc"))
+    return named_by_address(listed.withColumn("source_name", F.lit(source_name))).select(*OFFER, "relative_path")
 
 
 def offers_at_urls(spark: SparkSession, urls: Sequence[str], source_name: str) -> DataFrame:
-    """One offer per address."""
-    addresses = small_frame(spark, [(source_name, url) for url in set(urls)], "source_name string, source_url string")
-    return named_by_address(addresses).select(OFFER)
+    """One offer per file, however often and in whichever spellings its address is given."""
+    addresses = small_frame(spark, [(source_name, url) for url in urls], "source_name string, source_url string")
+    return named_by_address(addresses).groupBy("file_name", "source_name").agg(F.min("source_url").alias("source_url"))
 
 
 def named_by_address(addresses: DataFrame) -> DataFrame:
-    """Add a `file_name` that differs for every `source_url`: a hash of the address, and the last part of its path."""
-    url = F.regexp_replace("source_url", "^file:/+", "/")
-    address = F.coalesce(F.try_url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), url)
-    last_part = F.regexp_extract(address, r"([^/?#]*)(?:[?#]|$)", 1)
-    return addresses.withColumn("file_name", F.concat_ws("-", F.left(F.sha2(address, 256), F.lit(20)), last_part))
-
+    """Add a `file_name` that differs for every file: a hash of its `source_url`, and the last part of that path.
 
-def download(offers: DataFrame) -> DataFrame:
-    """Add the `content` at each `source_url`, or else the `reason` and any `error` text.
-
-    Web addresses are fetched by Python on the executors. All others are read by Spark, from any file system that the
-    cluster can reach. A file becomes one value and so must be smaller than 2 GB; larger ones are read as CSV tables.
+    A path and the `file:` URL that encodes it name the same file.
     """
-    offers, on_web = offers.select(OFFER), F.col("source_url").rlike("(?i)^https?://")
-    fetched, in_storage = [_from_web(offers.where(on_web))], offers.where(~on_web).toLocalIterator()
-    while batch := list(islice(in_storage, ADDRESSES_PER_READ)):
-        read = _from_storage(offers.sparkSession, batch)
-        # A full batch is stored, so that its list of files is gone before the next is made.
-        fetched.append(checkpoint(read) if len(batch) == ADDRESSES_PER_READ else read)
-    return reduce(DataFrame.union, fetched).withColumn("content", F.col("content").cast("string"))
-
-
-def _from_storage(spark: SparkSession, offers: list[Row]) -> DataFrame:
-    """Spark fails on a missing file and passes over an empty one, so each address is looked up first."""
-
-    def look_up(share: list[Row]) -> list[tuple]:
-        return [(*offer, *_path_or_failure(spark, offer.source_url)) for offer in share]
-
-    shares = [partial(look_up, offers[no::_LOOKUP_THREADS]) for no in range(_LOOKUP_THREADS)]
-    entries = [entry for share in in_parallel(spark, shares, _LOOKUP_THREADS) for entry in share]
-    listed = small_frame(spark, entries, f"{_OFFER}, path string, reason string, error string")
-    failed = listed.where("path IS NULL").select(*OFFER, F.lit(None).cast("binary").alias("content"), "reason", "error")
-    paths = sorted({files.literal(path) for *_, path, _, _ in entries if path})
-    if not paths:
-        return failed
-    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    return reader.load(paths).join(F.broadcast(listed), "path").select(failed.columns).union(failed)
-
-
-def _path_or_failure(spark: SparkSession, address: str) -> tuple[str | None, str | None, str | None]:
-    """The path to read, or else a reason and an error text. An address with a scheme is percent-encoded."""
-    try:
-        path, size = files.readable(spark, unquote(address) if ":/" in address else address)
-    except OSError as error:
-        return None, NOT_FOUND if isinstance(error, FileNotFoundError) else UNREADABLE, str(error)
-    if size > _LARGEST_VALUE:
-        return None, UNREADABLE, "The file is too large for one value; read it as a CSV table."
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        return None, UNREADABLE, "Spark does not read files whose names begin with an underscore or a dot."
-    return (path, None, None) if size else (None, EMPTY, None)
-
-
-def _from_web(offers: DataFrame) -> DataFrame:
-    def read(url: str) -> dict[str, bytes | str]:
-        try:
-            with urlopen(url, timeout=_TIMEOUT_SECONDS) as stream:
-                return {"content": stream.read()}
-        except (OSError, HTTPException, ValueError) as error:
-            return {"reason": NOT_FOUND if getattr(error, "code", 0) in (404, 410) else UNREADABLE, "error": str(error)}
+    url = F.col("source_url")
+    decoded = F.try_url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    # Bytes that are no text would all decode to the same replacement character.
+    is_encoded = url.rlike(HAS_SCHEME) & ~url.rlike(ON_WEB) & ~decoded.contains("\N{REPLACEMENT CHARACTER}")
+    address = F.when(is_encoded, F.regexp_replace(decoded, "^file:/+", "/")).otherwise(url)
+    path = F.when(url.rlike(ON_WEB), F.regexp_extract(url, "^[^?#]*", 0)).otherwise(address)
+    name = F.concat_ws("-", F.left(F.sha2(address, 256), F.lit(20)), F.substring_index(path, "/", -1))
+    return addresses.withColumn("file_name", name)
 
-    fetched = StructType.fromDDL(f"{_OFFER}, content binary, reason string, error string")
-    schema = to_arrow_schema(fetched)
 
-    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offer in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([offer | read(offer["source_url"])], schema)
+def _files_below(spark: SparkSession, url: str) -> DataFrame:
+    stores = files.task_stores(spark)
 
-    tasks = offers.sparkSession.sparkContext.defaultParallelism
-    return offers.repartition(tasks, "file_name").mapInArrow(with_content, fetched)
+    def entries(folder: dict) -> Iterator[dict]:
+        try:
+            for name, is_folder in stores.entries(folder["source_url"]):
+                path = f"{folder['relative_path']}/{name.decode(errors='backslashreplace')}".removeprefix("/")
+                address = f"{folder['source_url']}/{quote(name)}"
+                yield {"source_url": address, "relative_path": path, "is_folder": is_folder}
+        except (OSError, pa.ArrowException):
+            yield folder | {"is_folder": False}
+
+    levels, count = [small_frame(spark, [(url, "", True)], _ENTRIES)], 1
+    while count:
+        folders = levels[-1].where("is_folder").repartition(task_count(spark, count, 50, 1_000), "source_url")
+        levels.append(checkpoint(map_rows(folders, entries, _ENTRIES)))
+        count = levels[-1].where("is_folder").count()
+    return reduce(DataFrame.union, levels).where("NOT is_folder")

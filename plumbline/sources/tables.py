@@ -57,17 +57,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_table(spark, folder, name).rows
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrameWriter:
     """A writer that takes the place of an earlier output at `path`. Anything else that lies there is an error."""
     spark = rows.sparkSession
     if files.exists(spark, path) and not (files.is_empty_folder(spark, path) or _was_written_by_spark(spark, path)):
         raise ArtifactError(f"{path} is not an earlier output and will not be replaced.")
-    return rows.write.mode("overwrite").options(**_MARKED_AND_WHOLE)
+    writer = rows.write.mode("overwrite").options(**_MARKED_AND_WHOLE)
+    return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
 
 
-def write_table(rows: DataFrame, path: str) -> StoredTable:
+def write_table(rows: DataFrame, path: str, rows_per_file: int | None = None) -> StoredTable:
     """Write `rows` in place of any earlier table, and return the written table for later steps to read."""
-    replacing(rows, path).parquet(path)
+    replacing(rows, path, rows_per_file).parquet(path)
     return StoredTable(path, rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 

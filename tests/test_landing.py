@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from plumbline.errors import DataError
 from plumbline.queries import files_sql
 from plumbline.runtime import small_frame
-from plumbline.sources import offers as offers_module
+from plumbline.sources.fetching import download
 from plumbline.sources.landing import FileStore
-from plumbline.sources.offers import download, offers_at_urls, offers_in_folder
+from plumbline.sources.offers import offers_at_urls, offers_in_folder
 from plumbline.sources.tables import read_table
 from tests.support import assert_same, keyed, only, run_sql, tuples
 
@@ -81,8 +81,7 @@ def test_real_files_are_fetched_once_with_their_bytes_unchanged(spark, tmp_path)
     assert only(second) == first | {"status": "already_available"}
 
 
-def test_files_of_one_name_at_two_addresses_both_land(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(offers_module, "ADDRESSES_PER_READ", 1)
+def test_files_of_one_name_at_two_addresses_both_land(spark, tmp_path):
     sources = [tmp_path / month / "sales.csv" for month in ("jan", "feb", "mar[1]")]
     for source in sources:
         source.parent.mkdir()
@@ -106,7 +105,8 @@ def test_every_failure_is_stored_with_its_reason_and_harms_no_other_file(spark,
     (feed / "empty.csv").touch()
     (feed / "good.csv").write_text("a")
     elsewhere = [(feed / "absent.csv").as_uri(), "nosuchscheme://bucket/far.csv", "http:///hostless.csv"]
-    offered = offers_in_folder(spark, str(feed), "feed").union(offers_at_urls(spark, elsewhere, "feed"))
+    listed = offers_in_folder(spark, str(feed), "feed").drop("relative_path")
+    offered = listed.union(offers_at_urls(spark, elsewhere, "feed"))
     store = FileStore(spark, str(tmp_path / "store"))
     name = F.substring_index("file_name", "-", -1)
     failed = {"absent.csv": "not_found", "empty.csv": "empty", "far.csv": "unreadable", "hostless.csv": "unreadable"}
