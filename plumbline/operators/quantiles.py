@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import column, quoted
+from plumbline.operators.columns import stack
 from plumbline.operators.ordering import with_running_total
 
 
@@ -42,6 +43,17 @@ def exact_percentiles(
     )
 
 
+def bin_edges(inputs: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
+    """Per column, the smallest value of each of its bins but the first.
+
+    With at most `bins` values, each has its own. Otherwise bins hold equal shares of the rows, as far as ties allow.
+    """
+    ranked = ranked_values(stack(inputs, columns), "value", by=["position"])
+    bin_no = F.expr(f"IF(members <= {bins}, before, before * {bins} div total)")
+    starts = ranked.groupBy("position", bin_no).agg(F.min("value").alias("start")).collect()
+    return [sorted(row.start for row in starts if row.position == at)[1:] for at in range(len(columns))]
+
+
 def _percentile(share: float) -> Column:
     position = f"({float(share)!r}D * (total - 1))"
     lower = f"max(IF(before <= floor({position}), value, NULL))"

@@ -126,6 +126,12 @@ def neighbour_information(x, y, seed: int = 0) -> float:
         return 0.0
     random, size = np.random.default_rng(seed), len(x)
     x, y = ((values - np.mean(values)) / np.std(values) + 1e-10 * random.standard_normal(size) for values in (x, y))
+    return kraskov_estimate(x, y)
+
+
+def kraskov_estimate(x, y) -> float:
+    """The same for coordinates that are scaled already and need no noise."""
+    size = len(x)
     harmonic = np.concatenate([[0], np.cumsum(1 / np.arange(1, size + 1))])
     total = 0.0
     for block in np.array_split(np.arange(size), math.ceil(size / 500)):

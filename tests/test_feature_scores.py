@@ -7,8 +7,9 @@ import pytest
 
 from plumbline.functions import neighbours
 from plumbline.housing import FEATURES
-from plumbline.operators import feature_ranking, feature_scores, mutual_information
+from plumbline.operators import feature_ranking, feature_scores, mutual_information, neighbour_search, ordering
 from plumbline.operators.inputs import complete_inputs
+from plumbline.operators.range_counts import count_within
 from plumbline.queries.features import mutual_information_knn
 from plumbline.runtime import small_frame
 from plumbline.settings import Features
@@ -63,8 +64,7 @@ def test_equal_scores_share_a_rank_and_absent_ones_count_as_zero(spark, adaptive
 
 
 def test_neighbour_information_of_gaussians_is_the_known_one(spark, monkeypatch, either_size):
-    monkeypatch.setattr(mutual_information, "STRIP_ROWS", 250)
-    monkeypatch.setattr(mutual_information, "DISTRIBUTION_KNOTS", 200)
+    monkeypatch.setattr(neighbour_search, "STRIP_ROWS", 250)
     y, noise = np.random.default_rng(1).standard_normal((2, 3000))
     scores = neighbour_scores(*inputs_of(spark, y, np.where(y > 0, "up", ""), close=0.9 * y + math.sqrt(0.19) * noise))
     assert scores == pytest.approx({"close": -math.log(0.19) / 2, "kind_up": math.log(2)}, abs=0.05)
@@ -72,7 +72,7 @@ def test_neighbour_information_of_gaussians_is_the_known_one(spark, monkeypatch,
 
 @pytest.mark.parametrize("copies", ["none", "every row", "one row"])
 def test_strips_give_the_estimate_of_the_whole_table(spark, monkeypatch, copies):
-    monkeypatch.setattr(mutual_information, "STRIP_ROWS", 400)
+    monkeypatch.setattr(neighbour_search, "STRIP_ROWS", 400)
     random = np.random.default_rng(2)
     x, coarse = random.standard_normal(4000), random.integers(0, 5, 4000)
     kind = random.choice(3, 4000, p=[0.6, 0.39, 0.01])
@@ -106,5 +106,37 @@ def test_neighbour_information_of_home_sales(spark, tables):
 def test_the_neighbour_search_within_a_strip_is_exact(size):
     random = np.random.default_rng(size)
     points = np.stack([random.integers(0, 3, size) + 1e-9 * random.random(size), random.lognormal(size=size).round(1)])
-    all_pairs = np.abs(points[:, :, None] - points[:, None, :]).max(axis=0)
-    assert (neighbours.neighbour_distances(points) == np.sort(all_pairs)[:, 3]).all()
+    queries = np.hstack([points, 5 * random.standard_normal((2, 50))])
+    all_pairs = np.abs(queries[:, :, None] - points[:, None, :]).max(axis=0)
+    assert (neighbours.nearest_distances(points, queries) == np.sort(all_pairs)[:, :4]).all()
+
+
+def test_values_are_counted_in_intervals_of_their_own_group(spark, either_size):
+    random = np.random.default_rng(3)
+    values = list(zip(random.choice(["a", "b", None], 200).tolist(), random.integers(0, 30, 200).tolist()))
+    intervals = [(no, group, low, low + no % 9) for no, (group, low) in enumerate([*values[:60], ("c", 0)])]
+    found = count_within(
+        small_frame(spark, [*values, ("a", None)], "group string, value long"),
+        small_frame(spark, intervals, "no int, group string, low long, high long"),
+        ["group"],
+    )
+    expected = {no: sum(g == group and low <= v <= high for g, v in values) for no, group, low, high in intervals}
+    assert dict(tuples(found.select("no", "within"))) == expected
+
+
+def test_many_narrow_strips_give_exactly_what_all_pairs_give(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "STRIP_ROWS", 40)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 9_000)
+    random = np.random.default_rng(4)
+    skewed, coarse = random.lognormal(size=2000), random.integers(0, 5, 2000)
+    kind = np.append(random.choice(3, 1998, p=[0.9, 0.09, 0.01]), [3, 3])
+    y = np.round(np.log(skewed) + coarse + 3 * kind + random.standard_normal(2000), 1)
+    inputs, features = inputs_of(spark, y, kind.astype(str), skewed=skewed, coarse=coarse)
+    points = mutual_information.neighbour_points(inputs, features, ["id"], seed=42)
+    _, skewed, coarse, y, kind = map(np.array, points.toArrow())
+
+    expected = {"skewed": brute_force.kraskov_estimate(skewed, y), "coarse": brute_force.kraskov_estimate(coarse, y)}
+    # The two rows of the last kind reach across to the others, which must not all be equally far.
+    tie_break = 1e-13 * (np.arange(2000) == 0)
+    expected |= {f"kind_{no}": brute_force.kraskov_estimate(100 * (kind == no) + tie_break, y) for no in "0123"}
+    assert neighbour_scores(inputs, features) == pytest.approx(expected, abs=1e-5)
