@@ -10,6 +10,7 @@ from plumbline.models.trees import forest_importances
 from plumbline.operators import encoding, feature_ranking, feature_scores, mutual_information
 from plumbline.operators.imputation import Fills, fill_gaps, learn_medians, learn_modes
 from plumbline.operators.inputs import all_inputs, complete_inputs, level_inputs, number_inputs
+from plumbline.operators.preprocessing import Preprocessor, PreprocessorModel
 from plumbline.operators.profiling import top_by_each
 from plumbline.plans.run import Run
 from plumbline.sources.tables import open_table, read_table
@@ -34,6 +35,19 @@ def preprocess_features(spark: SparkSession, folder: str) -> DataFrame:
     return entries.drop("value").withColumnRenamed("scaled_value", "feature_value")
 
 
+def apply_saved_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit that preprocessing and save it; then prepare every text request, gaps included, from the saved stage alone."""
+    path = Run.fresh(spark, SETTINGS).path("preprocessing")
+    Preprocessor(FEATURES.numeric, FEATURES.categorical).fit(read_table(spark, folder, "sold_homes")).save(path)
+
+    saved = PreprocessorModel.load(path)
+    columns = saved.encoding.features
+    prepared = saved.transform(read_table(spark, folder, "score_requests")).select(
+        "request_id", *columns.numeric, *(f"{name}_index" for name in columns.categorical), "missing_cells"
+    )
+    return prepared.dropDuplicates(["request_id"]).withColumn("encoded_feature_count", F.lit(saved.encoded_count))
+
+
 def dummy_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales with a 0/1 column per city and state, and list those columns with their counts."""
     sold = all_inputs(open_table(spark, folder, "sold_homes").spread(KEY).rows, FEATURES)

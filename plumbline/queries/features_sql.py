@@ -1,11 +1,12 @@
 """DuckDB SQL for what the jobs in `features` return."""
 
 from plumbline.housing import FEATURES
-from plumbline.queries.sql_fragments import IS_COMPLETE, each, finite, stacked, strip
+from plumbline.queries.sql_fragments import IS_COMPLETE, each, finite, number, stacked, strip
 
 _COMPLETE_SALES = f"(FROM sold_homes WHERE {IS_COMPLETE})"
 _COMPLETE_HOLDOUT = f"(FROM holdout_homes WHERE {IS_COMPLETE})"
 _DEVIATION = "if(min({0}) < max({0}), stddev_pop({0}), 1)".format
+_RESULT = "max(result) FILTER (column_name = '{}')".format
 
 
 def _numbers(table: str) -> str:
@@ -41,8 +42,7 @@ _MODES = f"""(
     SELECT column_name, cell AS fill FROM {_places("sold_homes")} WHERE cell <> '' GROUP BY column_name, cell
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, cell) = 1)"""
 
-PREPROCESSED_ENTRIES = f"""
-    WITH scales AS (
+_LEARNED = f"""scales AS (
         SELECT column_no, column_name, fill, avg(coalesce(cell, fill)) AS mean,
                {_DEVIATION("coalesce(cell, fill)")} AS deviation
         FROM (SELECT *, median(cell) OVER (PARTITION BY column_no) AS fill FROM {_numbers("sold_homes")})
@@ -50,7 +50,10 @@ PREPROCESSED_ENTRIES = f"""
     names AS (
         SELECT feature, (row_number() OVER (ORDER BY is_place, column_no, feature) - 1)::INTEGER AS feature_index
         FROM (SELECT false AS is_place, column_no, column_name AS feature FROM scales
-              UNION SELECT true, column_no, column_name || '_' || cell FROM {_places("sold_homes")} WHERE cell <> '')),
+              UNION SELECT true, column_no, column_name || '_' || cell FROM {_places("sold_homes")} WHERE cell <> ''))"""
+
+PREPROCESSED_ENTRIES = f"""
+    WITH {_LEARNED},
     entries AS (
         SELECT home_id, column_name AS feature, (coalesce(cell, fill) - mean) / deviation AS feature_value
         FROM {_numbers("holdout_homes")} JOIN scales USING (column_name)
@@ -59,6 +62,23 @@ PREPROCESSED_ENTRIES = f"""
         FROM {_places("holdout_homes")} JOIN {_MODES} USING (column_name))
     SELECT home_id, feature, feature_index, feature_value FROM entries JOIN names USING (feature)"""
 
+PREPARED_REQUESTS = f"""
+    WITH {_LEARNED},
+    requests AS (SELECT DISTINCT * FROM score_requests),
+    cells AS (
+        SELECT request_id, column_name, cell IS NULL AS is_gap, (coalesce(cell, fill) - mean) / deviation AS result
+        FROM (SELECT request_id, {stacked(FEATURES.numeric, lambda name: finite(number(name)))} FROM requests)
+        LEFT JOIN scales USING (column_name)
+        UNION ALL
+        SELECT request_id, column_name, cell = '', feature_index
+        FROM (SELECT request_id, {stacked(FEATURES.categorical, strip)} FROM requests)
+        LEFT JOIN {_MODES} USING (column_name)
+        LEFT JOIN names ON feature = column_name || '_' || if(cell = '', fill, cell))
+    SELECT request_id, {", ".join(f"{_RESULT(name)} AS {name}" for name in FEATURES.numeric)},
+           {", ".join(f"{_RESULT(name)}::INTEGER AS {name}_index" for name in FEATURES.categorical)},
+           count_if(is_gap)::INTEGER AS missing_cells, (SELECT count(*) FROM names)::INTEGER AS encoded_feature_count
+    FROM cells GROUP BY request_id"""
+
 
 def _z_score(name: str) -> str:
     value = finite(name)

@@ -60,6 +60,7 @@ STATED = {
     statistics.assign_cv_folds: statistics_sql.FOLDS,
     features.vectorize_features: features_sql.SPARSE_ENTRIES,
     features.preprocess_features: features_sql.PREPROCESSED_ENTRIES,
+    features.apply_saved_preprocessing: features_sql.PREPARED_REQUESTS,
     features.standardize_numeric_features: features_sql.Z_SCORES,
     features.impute_median: features_sql.MEDIAN_FILLED,
     features.impute_mode: features_sql.MODE_FILLED,
