@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 CHUNK_ROWS = 200_000
 
@@ -73,6 +74,40 @@ def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(dict(zip(names, factor[0].T)))
 
 
+def triangle_of(rows: DataFrame) -> np.ndarray:
+    """The triangular QR factor of a table of doubles, from those of its partitions."""
+    per_task = rows.mapInArrow(triangular_factor, rows.schema)
+    return as_matrix(per_task.repartition(1).mapInArrow(triangular_factor, rows.schema).toArrow(), rows.columns)
+
+
+def packed_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of cells, with a `root` and arrays of `members` and `values`, as one row that is quick to read."""
+    for batch in batches:
+        parts = {"roots": batch["root"], "members": batch["members"].flatten(), "values": batch["values"].flatten()}
+        yield pa.record_batch({name: [part.to_numpy().tobytes()] for name, part in parts.items()})
+
+
+def cell_blocks(batches: Iterator[pa.RecordBatch], weights: np.ndarray, mean: np.ndarray) -> Iterator[tuple]:
+    """Unpack cells, and add each one's root times its members' `weights`, less a `mean`, to its leading values."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        roots = np.frombuffer(block["roots"])[:, None]
+        members = np.frombuffer(block["members"], np.int64).reshape(len(roots), -1)
+        stored = np.frombuffer(block["values"]).reshape(len(roots), -1)
+        values = roots * (weights[members].sum(axis=1) - mean)
+        values[:, : stored.shape[1]] += stored
+        yield roots, members, values
+
+
+def level_sums(blocks: Iterator[tuple], levels: int, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A `line` of sums of root times values for each level that occurs, one for all cells, and one of squares."""
+    sums = np.zeros((levels + 2, len(names)))
+    for roots, members, values in blocks:
+        np.add.at(sums, members, (roots * values)[:, None])
+        sums[levels:] += (roots * values).sum(axis=0), np.square(values).sum(axis=0)
+    lines = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch([lines, *sums[lines].T], ["line", *names])
+
+
 def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """These columns side by side."""
     return np.column_stack([table[name].to_numpy() for name in columns])

@@ -1,13 +1,13 @@
 """A reduced least-squares problem, held in memory if it is small and on the cluster if it is not.
 
-Both forms offer the same few operations on tall matrices, which have a line per cell or per level and a handful of
+Its forms offer the same few operations on tall matrices, which have a line per cell or per level and a handful of
 columns. A cell's line is weighted by the square root of its rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
-from plumbline.functions.products import as_matrix, triangular_factor
+from plumbline.functions.products import as_matrix, triangle_of
 from plumbline.models.reduced_rows import dense_columns
+from plumbline.models.swept_design import SweptDesign
+from plumbline.operators import lookup
 from plumbline.operators.inputs import level_inputs
 from plumbline.operators.levels import LevelTable
 from plumbline.operators.lookup import join_lookup
@@ -66,6 +68,10 @@ class LocalDesign:
         """Multiply their transpose by a matrix."""
         return self._scales * self._sums_by_level(self._roots * by_cell)
 
+    def sweep(self, residual: np.ndarray, image: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The `squares` of an image, and how to get `to_levels` of the residual once a step has moved it along that."""
+        return self.squares(image), lambda step, moved: self.to_levels(moved)
+
     def mixed(self, tall: np.ndarray, small: np.ndarray) -> np.ndarray:
         """The product of a tall and a small matrix."""
         return tall @ small
@@ -107,6 +113,8 @@ class ClusterDesign:
         shifted = [F.col(name) - anchor[name] + F.col(f"{name}_offset") for name in dense]
         moved = cells.agg(*(F.sum(F.col("rows") * column) / self.rows for column in shifted)).first()
         self.means = np.add([anchor[name] for name in dense], moved)
+        around_means = F.array(*(F.sqrt("rows") * (column - mean) for column, mean in zip(shifted, moved)))
+        self.cells = cells.select(*level_inputs(features), F.sqrt("rows").alias("root"), around_means.alias("values"))
         cell = F.struct("key", F.sqrt("rows").alias("root"))
         self.cell_means = self.centred(_tall(cells, cell, (F.sqrt("rows") * column for column in shifted)))
 
@@ -116,8 +124,14 @@ class ClusterDesign:
         share = F.sum("rows") / self.rows
         scale = F.when(share < 1, 1 / F.sqrt(share * (1 - share)) if scale_levels else F.lit(1.0)).otherwise(0.0)
         self._level = F.struct("name", share.alias("share"), scale.alias("scale")).alias("key")
-        squares = self._members.groupBy("name").agg((scale * scale * F.sum("rows")).alias("square"))
-        self.level_count, self.largest_level_square = squares.selectExpr("count(*)", "ifnull(max(square), 0)").first()
+        self.levels = self._members.groupBy("name").agg(self._level).select("name.*", "key.share", "key.scale")
+        self.level_count, self.largest_level_square, self.level_bytes = self.levels.selectExpr(
+            "count(*)",
+            f"ifnull(max(scale * scale * share * {self.rows}), 0)",
+            f"ifnull(sum(octet_length(level) + {2 * 8 * len(dense)}), 0)",
+        ).first()
+
+    sweep = LocalDesign.sweep
 
     def centred(self, by_cell: DataFrame) -> DataFrame:
         root, columns = F.col("key.root"), _columns(by_cell)
@@ -147,9 +161,7 @@ class ClusterDesign:
         return np.array([total or 0.0 for total in tall.agg(*(F.sum(c * c) for c in _columns(tall))).first()])
 
     def triangle(self, tall: DataFrame) -> np.ndarray:
-        values = tall.drop("key")
-        per_task = values.mapInArrow(triangular_factor, values.schema)
-        return as_matrix(per_task.repartition(1).mapInArrow(triangular_factor, values.schema).toArrow(), values.columns)
+        return triangle_of(tall.drop("key"))
 
     def level_weights(self, by_level: DataFrame) -> tuple[LevelTable, float]:
         weights = by_level.selectExpr("key.name.*", "key.share", "key.scale * c0 AS value")
@@ -157,7 +169,7 @@ class ClusterDesign:
         return LevelTable.of_rows(weights, self._features), on_average or 0.0
 
 
-Design = LocalDesign | ClusterDesign
+Design = LocalDesign | SweptDesign | ClusterDesign
 
 
 def designs(reduced: DataFrame, features: Features, scale_levels: bool, models: int = 1) -> list[Design]:
@@ -170,11 +182,16 @@ def designs(reduced: DataFrame, features: Features, scale_levels: bool, models:
     return [
         LocalDesign(spark, own.toArrow(), features, scale_levels)
         if own.count() <= FETCHED_ROWS
-        else ClusterDesign(own, features, scale_levels)
+        else _on_cluster(own, features, scale_levels)
         for own in (stored.where(F.col("model_no") == model_no) for model_no in range(models))
     ]
 
 
+def _on_cluster(reduced: DataFrame, features: Features, scale_levels: bool) -> Design:
+    problem = ClusterDesign(reduced, features, scale_levels)
+    return SweptDesign(problem, features) if problem.level_bytes <= lookup.BROADCAST_BYTES else problem
+
+
 def _at_least_two(rows: float) -> int:
     if rows < 2:
         raise TooFewRowsError

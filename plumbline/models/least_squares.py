@@ -82,10 +82,11 @@ def _explain_by_levels(design: Design, residual, width: int, penalty: float) ->
         if not moving.any():
             return weights, residual, iteration
         image = design.centred(design.to_cells(direction))
-        curvature = design.squares(image) + (penalty and penalty * design.squares(direction))
+        squares, levels_after = design.sweep(residual, image)
+        curvature = squares + (penalty and penalty * design.squares(direction))
         step = np.divide(slope, curvature, out=np.zeros(width), where=moving)
         weights, residual = design.plus(weights, step, direction), design.centred(design.plus(residual, -step, image))
-        gradient = design.plus(design.to_levels(residual), np.full(width, -penalty), weights)
+        gradient = design.plus(levels_after(step, residual), np.full(width, -penalty), weights)
         earlier, slope = slope, design.squares(gradient)
         moving &= step * earlier > _TOLERANCE**2
         direction = design.plus(gradient, np.divide(slope, earlier, out=np.zeros(width), where=moving), direction)

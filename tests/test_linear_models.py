@@ -9,7 +9,7 @@ import pytest
 from plumbline.errors import DataError, TooFewRowsError
 from plumbline.functions import products
 from plumbline.housing import ATTRIBUTES, FEATURES
-from plumbline.models import designs
+from plumbline.models import designs, least_squares
 from plumbline.models.cross_validation import Folds
 from plumbline.models.model import fit_model, training_rows
 from plumbline.queries import streams, training
@@ -65,7 +65,7 @@ def with_placeholder(rows: list[dict], value: float) -> list[dict]:
     return [*rows, complete(rows)[0] | dict.fromkeys(ATTRIBUTES, value) | {"home_id": -1}]
 
 
-def test_a_problem_too_large_to_fetch_gives_the_same_model(spark, monkeypatch):
+def test_a_problem_too_large_to_fetch_gives_the_same_model(spark, monkeypatch, either_size):
     monkeypatch.setattr(designs, "FETCHED_ROWS", 1)
     generator, features = random.Random(5), replace(FEATURES, numeric=("sqft_living", "sqft_above", "sqft_basement"))
     rows = [row for row in (home(generator) for _ in range(300)) if row["city"][0] in "ABF"]
@@ -77,6 +77,25 @@ def test_a_problem_too_large_to_fetch_gives_the_same_model(spark, monkeypatch):
         assert_same_fit(model, ExactLinear(given, columns, alpha=float(name == RIDGE), fill=name == RIDGE))
 
 
+@pytest.mark.parametrize("categorical", [("city", "state"), ()])
+def test_an_iteration_on_the_cluster_takes_one_pass_of_two_jobs(spark, monkeypatch, categorical):
+    monkeypatch.setattr(designs, "FETCHED_ROWS", 1)
+    generator, features, context = random.Random(6), replace(FEATURES, categorical=categorical), spark.sparkContext
+    rows, iterate = [home(generator) for _ in range(300)], least_squares._explain_by_levels
+
+    def counted(*arguments):
+        context.setJobGroup(f"iterating on {categorical}", "")
+        found = iterate(*arguments)
+        context.setJobGroup("", "")
+        return found
+
+    monkeypatch.setattr(least_squares, "_explain_by_levels", counted)
+    model = fitted(spark, rows, features)
+    jobs = context.statusTracker().getJobIdsForGroup(f"iterating on {categorical}")
+    assert 0 < len(jobs) <= 2 * model.regressor.iterations
+    assert_same_fit(model, DenseLinear(rows, features))
+
+
 @pytest.mark.parametrize("placeholder", [99_999_999.0, 999_999_999.0])
 def test_one_extreme_row_hides_nothing_from_any_fit(spark, small_tables, tmp_path, monkeypatch, placeholder):
     monkeypatch.setattr(products, "CHUNK_ROWS", 1)
