@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from typing import NamedTuple
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
@@ -15,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.models.linear import PREDICTION
-from plumbline.models.trees import COLUMNS, VECTOR, LevelMeans, TreeRegressor, laid_out
+from plumbline.models.trees import COLUMNS, VECTOR, FoldMeans, TreeRegressor, laid_out, vector_columns, with_vector
 from plumbline.operators.inputs import LABEL
+from plumbline.operators.quantiles import bin_edges
 from plumbline.operators.splitting import TRAIN, Split, split_by_key, split_without_key
-from plumbline.runtime import cached, small_frame
+from plumbline.runtime import small_frame, temporary_checkpoint
 from plumbline.settings import BoostingSettings, Features
 
+# The residuals are written to the shared folder after so many rounds, which keeps their lineage short.
+STORED_EVERY = 10
+
+_TRAINS = "_trains"
 _CURVE = "round_no int, train_rows bigint, validation_rows bigint, train_rmse double, validation_rmse double"
 
 
@@ -60,30 +66,34 @@ def boost_until_stalled(
 ) -> StoppedBoosting:
     """Boost for `settings.rounds`, or until `settings.patience` rounds in a row have not beaten the one before them.
 
-    The best round is the earliest with the lowest validation error. The rows are stored once; each round derives its
-    residuals from them and keeps these on the executors only while its tree is grown.
+    The best round is the earliest with the lowest validation error. The features are quantised once, into bins with
+    exactly equal shares of the train rows. Each round then takes its tree's prediction off the residuals of the round
+    before, so the last round costs what the first does.
     """
     split = validation_split(inputs, key, settings, seed)
-    means = LevelMeans.learn(split.side(TRAIN), features)
-    rows = laid_out(split.rows, features, means, split.train_rows + split.test_rows, "split_name")
+    means = FoldMeans.learn(split.side(TRAIN), features)
+    edges = bin_edges(means.join(split.side(TRAIN), features), vector_columns(features), settings.bins)
+
+    def encode(rows: DataFrame) -> DataFrame:
+        sides = means.join(rows.where(_TRAINS), features), means.whole.join(rows.where(f"NOT {_TRAINS}"), features)
+        return with_vector(DataFrame.unionByName(*sides), features, edges)
+
+    marked = split.rows.withColumn(_TRAINS, F.col("split_name") == TRAIN)
+    rows = laid_out(marked, encode, split.train_rows + split.test_rows, _TRAINS)
     learner = DecisionTreeRegressor(
         maxDepth=settings.depth, maxBins=settings.bins, minInstancesPerNode=settings.leaf_rows, seed=seed, **COLUMNS
     )
-
     trees, errors = _Trees(inputs.sparkSession, settings.learning_rate, len(features.columns)), []
-    predicted = rows.withColumn(PREDICTION, F.lit(0.0))
-    while True:
-        residual = (F.col(LABEL) - means.overall - F.col(PREDICTION)).alias(LABEL)
-        with cached(predicted.select(VECTOR, residual, (F.col("split_name") == TRAIN).alias("trains"))) as residuals:
-            errors.append(_errors(residuals))
-            watched = [validation for _, validation in errors]
-            if len(errors) > settings.rounds or has_stalled(watched, settings.patience):
-                break
-            trees.add(learner.fit(residuals.where("trains")))
-        predicted = trees.first(len(errors)).transform(rows)
+    with closing(_Residuals(rows, means.whole.overall)) as residuals:
+        errors.append(residuals.errors)
+        while len(errors) <= settings.rounds and not has_stalled([each for _, each in errors], settings.patience):
+            trees.add(tree := learner.fit(residuals.rows.where(_TRAINS)))
+            residuals.take_off(tree, settings.learning_rate, store=len(errors) % STORED_EVERY == 0)
+            errors.append(residuals.errors)
 
-    best = watched.index(min(watched))
-    return StoppedBoosting(TreeRegressor(means, trees.first(best), means.overall), split.test_rows, errors, best)
+    best = min(range(len(errors)), key=lambda round_no: errors[round_no][1])
+    regressor = TreeRegressor(means.whole, trees.first(best), means.whole.overall, edges)
+    return StoppedBoosting(regressor, split.test_rows, errors, best)
 
 
 def has_stalled(errors: Sequence[float], patience: int) -> bool:
@@ -91,6 +101,33 @@ def has_stalled(errors: Sequence[float], patience: int) -> bool:
     return len(errors) > patience and min(errors[-patience:]) >= errors[-patience - 1]
 
 
+class _Residuals:
+    """What the trees so far leave unexplained, as cached `rows` and their `errors`.
+
+    If an executor is lost, its rows are worked out again from the last stored round. Earlier rounds are released.
+    """
+
+    def __init__(self, vectors: DataFrame, base: float) -> None:
+        self._files, self.rows = ExitStack(), vectors
+        self._move_to(vectors.withColumn(LABEL, F.col(LABEL) - base), store=True)
+
+    def take_off(self, tree: DecisionTreeRegressionModel, weight: float, store: bool) -> None:
+        left = (F.col(LABEL) - weight * F.col(PREDICTION)).alias(LABEL)
+        self._move_to(tree.transform(self.rows).select(VECTOR, left, _TRAINS), store)
+
+    def close(self) -> None:
+        self.rows.unpersist()
+        self._files.close()
+
+    def _move_to(self, rows: DataFrame, store: bool) -> None:
+        if store:
+            with self._files.pop_all():
+                rows = self._files.enter_context(temporary_checkpoint(rows))
+        earlier, self.rows = self.rows, rows.persist()
+        self.errors = _errors(rows)
+        earlier.unpersist()
+
+
 class _Trees:
     """Single trees gathered into MLlib's boosted model, whose constructor only its JVM side has."""
 
@@ -114,5 +151,5 @@ class _Trees:
 
 def _errors(residuals: DataFrame) -> tuple[float, float]:
     """The root mean squared residual of the train rows and of the validation rows."""
-    sides = [f"sqrt(avg({LABEL} * {LABEL}) FILTER (WHERE {side}))" for side in ("trains", "NOT trains")]
+    sides = [f"sqrt(avg({LABEL} * {LABEL}) FILTER (WHERE {side}))" for side in (_TRAINS, f"NOT {_TRAINS}")]
     return tuple(residuals.selectExpr(*sides).collect()[0])

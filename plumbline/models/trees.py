@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
 from plumbline.functions.names import quoted
 from plumbline.models.linear import PREDICTION
 from plumbline.operators.columns import name_at, stack
-from plumbline.operators.encoding import indicator_numbers
+from plumbline.operators.encoding import indicator_numbers, with_indicator_vector
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
 from plumbline.operators.levels import LevelTable, value_columns
 from plumbline.operators.ordering import with_running_total
-from plumbline.runtime import checkpoint, small_frame
+from plumbline.runtime import checkpoint, in_parallel, small_frame, temporary_checkpoint
 from plumbline.settings import FOREST, Features, ForestSettings, ModelSettings
 from plumbline.sources import files
 
@@ -32,10 +35,12 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION
 
 # A level's mean is drawn towards the overall mean as if it had this many more, average rows.
 _SMOOTHING_ROWS = 10
+_FOLDS = 5
 # The number of partitions follows from the rows alone: up to _FEW_TASKS small ones, and beyond that large ones.
 SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _FEW_TASKS = 4_000, 1_000_000, 8
 # The memory in which each task gathers split statistics. The more there is, the fewer passes a forest takes.
 _STATISTICS_MB = 256
+_ROW_BYTES = 96
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
@@ -51,25 +56,51 @@ class LevelMeans:
     overall: float
     by_level: LevelTable
 
+    def join(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add each category's mean as its `value_columns`."""
+        means = {name: F.coalesce(name, F.lit(self.overall)) for name in value_columns(features)}
+        return self.by_level.join(inputs, features).withColumns(means)
+
+
+@dataclass(frozen=True)
+class FoldMeans:
+    """The means of the `whole` training table, which a model applies, and those that its own rows are trained on.
+
+    A training row gets its level's mean over the other folds. Its own target would else be part of its feature, and
+    trees would take rare levels for the best predictor of all.
+    """
+
+    whole: LevelMeans
+    without_fold: LevelMeans
+
     @classmethod
-    def learn(cls, inputs: DataFrame, features: Features) -> LevelMeans:
+    def learn(cls, inputs: DataFrame, features: Features) -> FoldMeans:
         """Take the means from complete, labelled inputs in one scan, to ten digits, which no order of adding moves."""
         # The constant at position 0 gathers all rows.
-        cells = stack(inputs, [F.lit(""), *level_inputs(features)], LABEL).groupBy("position", "value")
-        sums = checkpoint(cells.agg(F.count("*").alias("rows"), F.sum(LABEL).alias("total")))
-        train_rows, total = sums.where("position = 0").select("rows", "total").first() or (0, 0.0)
+        cells = stack(inputs.withColumn("_fold", _fold(features)), [F.lit(""), *level_inputs(features)], LABEL, "_fold")
+        per_fold = cells.groupBy("position", "value", "_fold").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("sum"))
+        level = Window.partitionBy("position", "value")
+        sums = checkpoint(per_fold.withColumns({f"all_{name}": F.sum(name).over(level) for name in ("rows", "sum")}))
+        train_rows, total = sums.where("position = 0").select("all_rows", "all_sum").first() or (0, 0.0)
         if train_rows < 2:
             raise TooFewRowsError
         overall = float(f"{total / train_rows:.9e}")
-        mean = (F.col("total") + _SMOOTHING_ROWS * overall) / (F.col("rows") + _SMOOTHING_ROWS)
-        means = sums.where("position > 0").select(F.col("position") - 1, "value", F.format_string("%.9e", mean))
-        return cls(train_rows, overall, LevelTable.of_rows(means.toDF("position", "level", "value"), features))
 
-    def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:
-        """Add `VECTOR`: the numbers, then each category as the mean of its level."""
-        means = {name: F.coalesce(name, F.lit(self.overall)) for name in value_columns(features)}
-        assembler = VectorAssembler(inputCols=[*number_inputs(features), *means], outputCol=VECTOR)
-        return assembler.transform(self.by_level.join(inputs, features).withColumns(means))
+        def means(name: str, rows: str, total: str) -> LevelMeans:
+            mean = (F.expr(total) + _SMOOTHING_ROWS * overall) / (F.expr(rows) + _SMOOTHING_ROWS)
+            table = sums.where("position > 0").select(F.col("position") - 1, F.expr(name), F.format_string("%.9e", mean))
+            distinct = table.toDF("position", "level", "value").distinct()
+            return LevelMeans(train_rows, overall, LevelTable.of_rows(distinct, features))
+
+        whole = partial(means, "value", "all_rows", "all_sum")
+        without_fold = partial(means, "concat(_fold, value)", "all_rows - rows", "all_sum - sum")
+        return cls(*in_parallel(inputs.sparkSession, [whole, without_fold]))
+
+    def join(self, inputs: DataFrame, features: Features) -> DataFrame:
+        """Add the `value_columns` of training rows."""
+        in_fold = {name: F.concat("_fold", name) for name in level_inputs(features)}
+        marked = inputs.withColumn("_fold", _fold(features)).withColumns(in_fold).drop("_fold")
+        return self.without_fold.join(marked, features)
 
 
 @dataclass(frozen=True)
@@ -85,31 +116,31 @@ class LevelIndicators:
 
     def with_vector(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add `VECTOR`: the numbers, then the indicators in the order of their numbers."""
-        rows, parts, first = self.numbers.join(inputs, features), number_inputs(features), 1
-        for name, count in zip(value_columns(features), self.numbers.counts):
-            if count:
-                # Other levels take a last slot, which the encoder drops.
-                slot, slots = F.coalesce(F.col(name) - first, F.lit(count)), {"type": "nominal", "num_vals": count + 1}
-                rows = rows.withColumn(name, slot).withMetadata(name, {"ml_attr": slots})
-                parts.append(f"{name}_indicators")
-                rows = OneHotEncoder(inputCol=name, outputCol=parts[-1]).fit(rows).transform(rows)
-            first += count
-        return VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(rows)
+        return with_indicator_vector(inputs, features, self.numbers, number_inputs(features), VECTOR)
 
 
 @dataclass(frozen=True)
 class TreeRegressor:
-    """A forest or a boosted ensemble on numbers and level means, whose prediction is added to `base`."""
+    """A forest or a boosted ensemble on numbers and level means, whose prediction is added to `base`.
+
+    With `edges`, the trees were grown on the numbers of the bins that begin there.
+    """
 
     level_means: LevelMeans
     ensemble: Ensemble
     base: float = 0.0
+    edges: Sequence[Sequence[float]] = ()
 
     @classmethod
     def fit(cls, inputs: DataFrame, features: Features, settings: ModelSettings) -> TreeRegressor:
         """Grow the ensemble that `settings` names on complete, labelled inputs."""
-        means = LevelMeans.learn(inputs, features)
-        return cls(means, grow(laid_out(inputs, features, means, means.train_rows), settings))
+        means = FoldMeans.learn(inputs, features)
+
+        def encode(rows: DataFrame) -> DataFrame:
+            return with_vector(means.join(rows, features), features)
+
+        with temporary_checkpoint(laid_out(inputs, encode, means.whole.train_rows)) as vectors:
+            return cls(means.whole, grow(vectors, settings))
 
     @property
     def train_rows(self) -> int:
@@ -131,7 +162,7 @@ class TreeRegressor:
 
     def predict(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add `PREDICTION` to complete inputs."""
-        predicted = self.ensemble.transform(self.level_means.with_vector(inputs, features))
+        predicted = self.ensemble.transform(with_vector(self.level_means.join(inputs, features), features, self.edges))
         return predicted.withColumn(PREDICTION, F.col(PREDICTION) + self.base).drop(VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -139,7 +170,7 @@ class TreeRegressor:
         self.ensemble.save(f"{folder}/trees")
         means = vars(self.level_means) | {"by_level": self.level_means.by_level.save(folder)}
         record = {"boosted": isinstance(self.ensemble, GBTRegressionModel), "base": self.base, "level_means": means}
-        files.write_json(spark, f"{folder}/ensemble.json", record)
+        files.write_json(spark, f"{folder}/ensemble.json", record | {"edges": self.edges})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeRegressor:
@@ -147,21 +178,42 @@ class TreeRegressor:
         record = files.read_json(spark, f"{folder}/ensemble.json", "model's ensemble")
         kind, means = GBTRegressionModel if record["boosted"] else RandomForestRegressionModel, record["level_means"]
         level_means = LevelMeans(**means | {"by_level": LevelTable.load(spark, folder, means["by_level"])})
-        return cls(level_means, kind.load(f"{folder}/trees"), record["base"])
+        return cls(level_means, kind.load(f"{folder}/trees"), record["base"], record.get("edges", ()))
+
+
+def vector_columns(features: Features) -> list[str]:
+    """The numbers, then each category as the mean of its level."""
+    return [*number_inputs(features), *value_columns(features)]
 
 
-def laid_out(
-    inputs: DataFrame, features: Features, encoding: LevelMeans | LevelIndicators, rows: int, *keep: str
-) -> DataFrame:
-    """Store the vectors and labels of so many `rows` in an order that follows from a hash of each row alone.
+def with_vector(rows: DataFrame, features: Features, edges: Sequence[Sequence[float]] = ()) -> DataFrame:
+    """Add `VECTOR`: the `vector_columns`, or with `edges` the numbers of their bins."""
+    columns = vector_columns(features)
+    if edges:
+        # MLlib wants two bins even of a constant.
+        splits = [[-math.inf, *(own or [sys.float_info.max]), math.inf] for own in edges]
+        binning = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=[f"{name}_bin" for name in columns])
+        # It also marks bins as categories, whose order trees would disregard.
+        ordered = (F.col(name).alias(f"{name}_no", metadata={"ml_attr": {}}) for name in binning.getOutputCols())
+        rows, columns = binning.transform(rows).select("*", *ordered), [f"{name}_bin_no" for name in columns]
+    return VectorAssembler(inputCols=columns, outputCol=VECTOR).transform(rows)
+
+
+def fit_bytes(rows: int, width: int, settings: ModelSettings) -> int:
+    """About the memory that MLlib holds during a fit: per row, four bytes for each feature and tree."""
+    return rows * (_ROW_BYTES + 4 * width + 4 * (settings.forest.trees if settings.name == FOREST else 1))
+
+
+def laid_out(inputs: DataFrame, encode: Callable[[DataFrame], DataFrame], rows: int, *keep: str) -> DataFrame:
+    """The vectors and labels of so many `rows`, to be stored in an order that follows from a hash of each row alone.
 
     MLlib draws its samples by position, so they are then the same for any files, cores and retries.
     """
     tasks = max(math.ceil(rows / _LARGE_TASK_ROWS), min(math.ceil(rows / SMALL_TASK_ROWS), _FEW_TASKS))
     drawn = inputs.withColumn("_draw", F.xxhash64(*map(quoted, inputs.columns)))
-    vectors = encoding.with_vector(drawn, features).select("_draw", VECTOR, LABEL, *keep)
+    vectors = encode(drawn).select("_draw", VECTOR, LABEL, *keep)
     dealt = vectors.repartitionById(tasks, F.pmod("_draw", F.lit(tasks)).cast("int"))
-    return checkpoint(dealt.sortWithinPartitions("_draw").drop("_draw"))
+    return dealt.sortWithinPartitions("_draw").drop("_draw")
 
 
 def grow(vectors: DataFrame, settings: ModelSettings) -> Ensemble:
@@ -181,8 +233,9 @@ def forest_importances(inputs: DataFrame, features: Features, settings: ForestSe
     """
     spark, indicators, rows, used = inputs.sparkSession, LevelIndicators.learn(inputs, features), inputs.count(), []
     if rows > 1:
-        forest = grow(laid_out(inputs, features, indicators, rows), ModelSettings(FOREST, seed, forest=settings))
-        shares = forest.featureImportances
+        encode = partial(indicators.with_vector, features=features)
+        with temporary_checkpoint(laid_out(inputs, encode, rows)) as vectors:
+            shares = grow(vectors, ModelSettings(FOREST, seed, forest=settings)).featureImportances
         used = list(zip(shares.indices.tolist(), shares.values.tolist()))
     numbers = small_frame(spark, list(enumerate(features.numeric)), "slot int, feature string")
     levels = indicators.numbers.rows.select(
@@ -192,3 +245,8 @@ def forest_importances(inputs: DataFrame, features: Features, settings: ForestSe
     scored = numbers.union(levels).join(small_frame(spark, used, "slot int, importance double"), "slot", "left")
     placed = with_running_total(scored.fillna(0.0, ["importance"]), [], [F.desc("importance"), "feature"])
     return placed.selectExpr("feature", "importance", "int(before + 1) AS place")
+
+
+def _fold(features: Features) -> Column:
+    """One digit. It follows from a row's values, so that its copies cannot give its target away either."""
+    return F.pmod(F.xxhash64(*number_inputs(features), *level_inputs(features), LABEL), F.lit(_FOLDS)).cast("string")

@@ -63,6 +63,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+@contextmanager
+def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """A new `checkpoint` whose files are removed right after use, instead of at some later garbage collection."""
+    spark, stored = rows.sparkSession, checkpoint(rows)
+    own_folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory that the present executors have for cached data."""
+    statuses = spark._jsc.sc().getExecutorMemoryStatus().values().toList()
+    return sum(statuses.apply(no)._1() for no in range(statuses.size()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several jobs read them; lost blocks are computed again."""

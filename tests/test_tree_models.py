@@ -4,6 +4,8 @@ Most ensembles here are small ones, set through the same settings that a user wo
 """
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
 from plumbline.housing import FEATURES, SETTINGS
-from plumbline.models import trees
+from plumbline.models import boosting_curve, cross_validation, trees
 from plumbline.models.boosting_curve import boost_until_stalled, has_stalled
 from plumbline.models.cross_validation import Folds
 from plumbline.models.model import Model, fit_model
@@ -34,7 +36,7 @@ from plumbline.settings import (
 )
 from plumbline.sources.tables import open_table, read_table
 from tests import brute_force
-from tests.support import dicts, keyed, read_rows, tuples
+from tests.support import dicts, keyed, physical_plan, read_rows, tuples
 
 SMALL = with_overrides(
     SETTINGS,
@@ -138,6 +140,56 @@ def test_importances_cover_twelve_thousand_cities(spark):
     assert len(ranked) == 12_001 and (ranked[1]["feature"], ranked[1]["importance"]) == ("x", 1)
 
 
+def test_a_category_that_is_unique_per_row_gains_no_importance_even_if_rows_come_twice(spark):
+    columns = Features("y", ("x",), ("plot", "city"))
+    cells = ["id % 50 AS x", "id % 50 + 20 * (id % 3) + hash(id) % 20 AS y", "string(id) AS plot", "id % 3 AS city"]
+    homes = complete_inputs(spark.range(600).union(spark.range(600)).selectExpr(*cells), columns)
+    forest = fit_model(homes, columns, with_overrides(SMALL.model, {"name": FOREST})).regressor.ensemble
+    x, plot, city = forest.featureImportances.toArray()
+    assert plot == 0 and min(x, city) > 0.3
+
+
+def checkpoints(spark) -> set[Path]:
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+
+def test_each_round_applies_one_tree_to_cached_residuals_and_a_lost_cache_changes_nothing(spark, sold, monkeypatch):
+    monkeypatch.setattr(boosting_curve, "STORED_EVERY", 3)
+    settings, errors_of, plans = BoostingSettings(rounds=7, depth=2, bins=16), boosting_curve._errors, []
+
+    def watched(residuals):
+        plans.append(physical_plan(residuals.select("*")))
+        return errors_of(residuals)
+
+    monkeypatch.setattr(boosting_curve, "_errors", watched)
+    stopped = boost_until_stalled(sold, FEATURES, ["home_id"], settings, seed=1)
+    assert [plan.count("UDF(") for plan in plans] == [0, 1, 2, 0, 1, 2, 0, 1]
+    assert all(plan.count("InMemoryRelation") > plan.count("UDF(") for plan in plans)
+    assert max(map(len, stopped.regressor.edges)) == 15 and " in {" not in stopped.regressor.ensemble.toDebugString
+
+    monkeypatch.setattr(boosting_curve, "_errors", lambda rows: spark.catalog.clearCache() or errors_of(rows))
+    again = boost_until_stalled(sold, FEATURES, ["home_id"], settings, seed=1)
+    assert np.array(again.errors) == pytest.approx(np.array(stopped.errors))
+
+
+def test_with_little_memory_one_model_grows_at_a_time_and_its_rows_are_released(spark, monkeypatch):
+    homes = spark.range(40).selectExpr("id", "id AS x", "id AS y", "string(id % 2) AS city")
+    folds, growing, copies = Folds(homes, Features("y", ("x",), ("city",)), ["id"], SplitSettings(folds=2)), [], set()
+
+    def alone(vectors, settings):
+        growing.append(settings)
+        copies.add(f"rdd-{vectors._jdf.queryExecution().analyzed().rdd().id()}")
+        ensemble = trees.grow(vectors, settings)
+        assert len(growing) == len(copies & {path.name for path in checkpoints(spark)}) == 1
+        growing.pop()
+        return ensemble
+
+    monkeypatch.setattr(cross_validation, "grow", alone)
+    monkeypatch.setattr(cross_validation, "storage_bytes", lambda session: 1_000)
+    assert folds.scores([with_overrides(SMALL.model, {"name": name}) for name in (FOREST, BOOSTING)]).count() == 4
+    assert len(copies) == 2 and not copies & {path.name for path in checkpoints(spark)}
+
+
 def test_a_stall_takes_the_whole_patience():
     assert has_stalled([5, 3, 3, 4], 2)
     assert not has_stalled([5, 3, 4, 2.9], 2) and not has_stalled([3, 4], 2)
