@@ -26,7 +26,7 @@ from plumbline.sources.tables import StoredTable
 
 MODELS, PREDICTIONS, SAMPLES = "models", "predictions", "sample_predictions"
 SAMPLE_ROWS = 10
-# A training record lists up to this many encoded features by name. The saved model has all of them.
+# A training record lists up to this many encoded features by name. For more, it cites a table of them.
 LISTED_NAMES = 100_000
 
 
@@ -44,7 +44,6 @@ def train(
         partial(_set_aside, run, run.of_model("training"), rows, unusable),
     ]
     _, set_aside = in_parallel(run.spark, jobs)
-    encoded = model.regressor.encoded_count(features)
     return run.write_record(
         run.of_model("training"),
         **model.contract(),
@@ -55,8 +54,7 @@ def train(
         **model.stopping,
         **set_aside,
         test_row_count=(split_record or {}).get("test_row_count"),
-        encoded_feature_count=encoded,
-        encoded_feature_names=model.regressor.encoded_names(features) if encoded <= LISTED_NAMES else None,
+        **_encoded_features(run, model),
         settings=asdict(settings),
     )
 
@@ -115,6 +113,16 @@ def score(run: Run, model: Model, table: StoredTable, batch: str | None = None)
     return _write_predictions(run, model, table, table.rows.count(), f"{model.name}.{batch}" if batch else model.name)
 
 
+def _encoded_features(run: Run, model: Model) -> dict[str, Any]:
+    """The number of the model's inputs, and either their names or the path of a table of them."""
+    regressor, features = model.regressor, model.features
+    count = regressor.encoded_count(features)
+    if count <= max(LISTED_NAMES, len(features.columns)):
+        return {"encoded_feature_count": count, "encoded_feature_names": regressor.encoded_names(features)}
+    names = run.write(run.of_model("encoded_features"), regressor.coefficient_table(features))
+    return {"encoded_feature_count": count, "encoded_feature_names_path": names.path}
+
+
 def _write_predictions(run: Run, model: Model, table: StoredTable, given: int, name: str) -> Outcome:
     rows, output = model.rows_of(table.rows, labelled=False), f"{PREDICTIONS}/{name}"
     if not given or (run.has(output) and rows.usable().isEmpty()):

@@ -36,6 +36,13 @@ def test_training_accounts_for_every_row(trained, odd_tables):
     assert {row["failed_column"] for row in aside} == {"price", "sqft_lot", "bedrooms", "sale_month"}
 
 
+def test_names_too_many_for_the_record_are_in_the_table_that_it_cites(trained, run, sold, monkeypatch):
+    monkeypatch.setattr(model_stages, "LISTED_NAMES", 0)
+    cited = run.spark.read.parquet(model_stages.train(run, sold)["encoded_feature_names_path"])
+    listed = trained.read_record("training/linear_regression")["encoded_feature_names"]
+    assert [name for (name,) in tuples(cited.select("feature"))] == listed
+
+
 def test_training_checks_its_columns_and_the_split_record(run, sold):
     with pytest.raises(DataError, match="missing required columns: city, price"):
         model_stages.train(run, sold._replace(rows=sold.rows.drop("price", "city")))
