@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,8 +20,12 @@ from plumbline.errors import SettingsError
 from plumbline.llm import words
 from plumbline.llm.fm_index import FMIndex
 from plumbline.llm.frames import packed, stored, text_or_empty, unpacked
+from plumbline.operators.lookup import join_lookup
 from plumbline.operators.ordering import with_running_total
 
+# So many blocks of the benchmark are broadcast together, and searched in one pass over the corpus.
+BLOCKS_PER_PASS = 16
+
 _FINDINGS = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>, cut_text string"
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
 
@@ -34,8 +40,9 @@ def decontaminate(
     documents into shards of about `shard_bytes`, builds an FM-index of each, and looks all phrases up in it.
     Occurrences are merged into half-open `spans`, and `clean_text` is the text without them.
 
-    The corpus is not shuffled. The benchmark is measured and broadcast in blocks of about `block_bytes`; each
-    further block takes another pass over the corpus.
+    The benchmark is measured and broadcast in blocks of about `block_bytes`, which all go through the same index, so
+    the corpus is neither shuffled nor stored. Beyond `BLOCKS_PER_PASS`, it is read again for the next blocks; only
+    the hits of such passes are stored, and joined to the rows in the last.
 
     A null or empty text has no words and stays as it is. A text longer than a shard is a shard of its own. Rows are
     judged one by one, so ids and repeats play no part. `item_ids` are distinct strings in code point order; an item
@@ -45,8 +52,14 @@ def decontaminate(
         raise SettingsError("window, shard_bytes and block_bytes must be positive.")
     findings = StructType.fromDDL(_FINDINGS)
     rows = packed(docs, found=F.lit(None).cast(findings))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        rows = _searched(stored(rows) if number else rows, _test_phrases(items, window), shard_bytes)
+    blocks, hits = [], []
+    for items in _blocks(benchmark, block_bytes):
+        if len(blocks) == BLOCKS_PER_PASS:
+            hits.append(_hits(_searched(rows, blocks, shard_bytes)))
+            while blocks:
+                blocks.pop().destroy()
+        blocks.append(docs.sparkSession.sparkContext.broadcast(_test_phrases(items, window)))
+    rows = _searched(_with_earlier_hits(rows, reduce(DataFrame.union, hits)) if hits else rows, blocks, shard_bytes)
     results = {
         "n_words": F.col("found.n_words"),
         "n_hit": F.aggregate("found.spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end"] - span["start"]),
@@ -72,35 +85,56 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _test_phrases(items: pa.Table, window: int) -> dict:
-    """The distinct `phrases` as rows of numbers into a `vocabulary`, with their `lengths` and `item_ids`."""
+    """The distinct phrases, by their `starts` and `lengths` in the `codes` of a `vocabulary`, with their `item_ids`."""
     item_words = words.split(items["text"].cast(pa.large_binary()).to_pylist(), words.ALPHANUMERIC)
     coded, counts = item_words.spellings().dictionary_encode(), item_words.counts
     item, nth = words.spread_out(np.maximum(counts - window + 1, counts > 0))
-    lengths, columns = np.minimum(counts[item], window), np.arange(window)
-    # A short phrase is filled up with its last word, which the search never looks at.
-    places = (item_words.bounds[item] + nth)[:, None] + np.minimum(columns, lengths[:, None] - 1)
-    rows = np.column_stack([coded.indices.to_numpy()[places], lengths.astype(np.int32)])
-    distinct, phrase = np.unique(rows, axis=0, return_inverse=True)
+    starts, lengths = np.array([item_words.bounds[item] + nth, np.minimum(counts[item], window)], np.int32)
+    rows = np.column_stack([coded.indices.to_numpy()[_places(starts, lengths)], lengths])
+    _, firsts, phrase = np.unique(rows, axis=0, return_index=True, return_inverse=True)
     holders = pa.table({"phrase": phrase.ravel(), "item_id": items["item_id"].take(item)})
     holders = holders.group_by("phrase").aggregate([("item_id", "distinct")]).sort_by("phrase")
     return {
         "vocabulary": coded.dictionary,
-        "phrases": distinct[:, :-1],
-        "lengths": distinct[:, -1],
+        "codes": coded.indices.to_numpy(),
+        "starts": starts[firsts],
+        "lengths": lengths[firsts],
         "item_ids": holders["item_id_distinct"].combine_chunks(),
     }
 
 
-def _searched(rows: DataFrame, tests: dict, shard_bytes: int) -> DataFrame:
-    """Extend what was `found` in each row by the occurrences of one block of test phrases."""
-    shared, findings = rows.sparkSession.sparkContext.broadcast(tests), rows.schema["found"].dataType
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row of places per phrase. A short one is filled up with its last, which the search never looks at."""
+    return starts[:, None] + np.minimum(np.arange(lengths.max(initial=1)), lengths[:, None] - 1)
+
+
+def _hits(rows: DataFrame) -> DataFrame:
+    """Store what was found in each text that has hits, under the text's `digest`."""
+    hit = rows.where(F.size("found.spans") > 0).select(_digest(), "found.spans", "found.item_ids")
+    return stored(hit.distinct())
+
+
+def _with_earlier_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
+    found = F.struct(F.lit(0), spans, item_ids, F.lit("")).cast(rows.schema["found"].dataType)
+    digested = rows.select("row", _digest())
+    return join_lookup(digested, hits.groupBy("digest").agg(found.alias("found")), ["digest"], ["row"], "left")
+
+
+def _digest() -> Column:
+    return F.sha2("row.text", 256).alias("digest")
+
+
+def _searched(rows: DataFrame, blocks: list[Broadcast], shard_bytes: int) -> DataFrame:
+    """Extend what was `found` in each row by the occurrences of some blocks of test phrases."""
+    findings = rows.schema["found"].dataType
 
     @F.arrow_udf(findings)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         found, earlier = [], earlier.to_pylist()
         for shard in words.in_parts(texts, shard_bytes):
             shard_words = words.split(shard, words.ALPHANUMERIC)
-            spans, item_ids = _occurrences(shard_words, shared.value)
+            spans, item_ids = _occurrences(shard_words, (block.value for block in blocks))
             for number, (text, n_words) in enumerate(zip(shard, shard_words.counts.tolist())):
                 if before := earlier[len(found)]:
                     spans[number] += [(span["start"], span["end"]) for span in before["spans"]]
@@ -113,22 +147,23 @@ def _searched(rows: DataFrame, tests: dict, shard_bytes: int) -> DataFrame:
     return rows.withColumn("found", search.asNondeterministic()("row.text", "found"))
 
 
-def _occurrences(shard: words.Words, tests: dict) -> tuple[dict[int, list], dict[int, set]]:
-    """Index a shard, and give for each of its documents the spans of the test phrases in it and their items."""
-    coded = shard.spellings().dictionary_encode()
+def _occurrences(shard: words.Words, blocks: Iterable[dict]) -> tuple[dict[int, list], dict[int, set]]:
+    """Index a shard once, and give for each of its documents the spans of all test phrases in it and their items."""
+    coded, firsts = shard.spellings().dictionary_encode(), shard.bounds + np.arange(len(shard.bounds))
     index = FMIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, shard.bounds[1:], _BETWEEN_DOCUMENTS))
-
-    # A phrase with a word that the shard does not have cannot occur in it.
-    symbols = pc.index_in(tests["vocabulary"], coded.dictionary).fill_null(-1).to_numpy()[tests["phrases"]]
-    possible = np.flatnonzero((symbols >= 0).all(axis=1))
-    phrases, positions = index.find(symbols[possible] + _FIRST_WORD, tests["lengths"][possible])
-    phrases, firsts = possible[phrases], shard.bounds + np.arange(len(shard.bounds))
-    documents = np.searchsorted(firsts, positions, side="right") - 1
-    starts = positions - firsts[documents]
-
     spans, item_ids = defaultdict(list), defaultdict(set)
-    for document, start, length in zip(documents.tolist(), starts.tolist(), tests["lengths"][phrases].tolist()):
-        spans[document].append((start, start + length))
-    for document, phrase in set(zip(documents.tolist(), phrases.tolist())):
-        item_ids[document].update(tests["item_ids"][phrase].as_py())
+    for tests in blocks:
+        # A phrase with a word that the shard does not have cannot occur in it.
+        symbols = pc.index_in(tests["vocabulary"], coded.dictionary).fill_null(-1).to_numpy()[tests["codes"]]
+        lacking, starts, lengths = np.append(0, np.cumsum(symbols < 0)), tests["starts"], tests["lengths"]
+        possible = np.flatnonzero(lacking[starts + lengths] == lacking[starts])
+        sought = symbols[_places(starts[possible], lengths[possible])] + _FIRST_WORD
+        phrases, positions = index.find(sought, lengths[possible])
+        phrases, documents = possible[phrases], np.searchsorted(firsts, positions, side="right") - 1
+
+        within = positions - firsts[documents]
+        for document, start, length in zip(documents.tolist(), within.tolist(), lengths[phrases].tolist()):
+            spans[document].append((start, start + length))
+        for document, phrase in set(zip(documents.tolist(), phrases.tolist())):
+            item_ids[document].update(tests["item_ids"][phrase].as_py())
     return spans, item_ids
