@@ -12,13 +12,17 @@ from plumbline.errors import SettingsError
 from plumbline.llm import shingles
 from plumbline.llm.components import smallest_reachable
 from plumbline.llm.frames import join_spread, stored, texts_of
+from plumbline.operators.ordering import with_running_total
 
 # The longest signature whose subsets may be listed, and the most members of a bucket that one join key holds.
 LONGEST_LIGHT = 64
 TILE_MEMBERS = 128
 # A subset is a row in three shuffles, while an entry of an inverted list is one comparison inside a join.
 SUBSET_COST = 100
+# Candidates are verified between groups of sets with about so many shingles, and at most so many sets.
+GROUP_SHINGLES, _GROUP_SETS = 2**18, 512
 
+_NEAR = ["near", "doc_id"]
 _MEMBER = ["doc_id", "size", "reach"]
 
 
@@ -31,9 +35,9 @@ class JaccardJoin:
     each of their shingles, and count what they meet. The `boundary` between the two is by default the cheapest.
     Every pair that is found in this way is verified on the whole texts.
 
-    A text of fewer than `n` words is one shingle. A null or blank text has none and links with nothing. Rows that share
-    an id are one node with the links of all their texts, and a row without an id links with nothing. Other columns are
-    ignored, and an empty table gives no rows.
+    A text of fewer than `n` words is one shingle, and a very long one is compared whole. A null or blank text has none
+    and links with nothing. Rows that share an id are one node with the links of all their texts, and a row without an
+    id links with nothing. Other columns are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, docs: DataFrame, n: int = 5, percent: int = 80, boundary: int | None = None) -> None:
@@ -107,19 +111,34 @@ class JaccardJoin:
         return self._voted(met.where(F.col("partner.inside") | (F.col("partner.component_id") < F.col("component_id"))))
 
     def _voted(self, meetings: DataFrame) -> DataFrame:
-        """The pairs that met over enough shingles, at places that leave room for a link."""
+        """The pairs that met over enough shingles, at places that leave room for a link, with their larger `size`."""
         most, ids = F.least("reach", "partner.reach"), ["doc_id", "partner.doc_id"]
         possible = meetings.where(self._is_link(most, F.col("size") + F.col("partner.size") - most))
         pairs = possible.groupBy(F.least(*ids).alias("one"), F.greatest(*ids).alias("other"))
-        return pairs.agg(F.sum("bucket.votes").alias("votes")).where(F.col("votes") >= shingles.SHARED).drop("votes")
+        voted = pairs.agg(F.sum("bucket.votes").alias("votes"), F.max(F.greatest("size", "partner.size")).alias("size"))
+        return voted.where(F.col("votes") >= shingles.SHARED).drop("votes")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs, texts = candidates, stored(texts_of(self._docs, candidates.select(F.explode(F.array("one", "other")))))
+        """The candidates that are links. A set travels once to each tile that needs it, not once for each partner.
+
+        Sets are put in groups of bounded size in the order of their smallest partner, which keeps similar ones
+        together. A tile holds the candidates between two groups.
+        """
+        ends = candidates.select(F.explode(F.array("one", "other")).alias("doc_id"), "one", "size")
+        weight = F.greatest(F.max("size"), F.lit(GROUP_SHINGLES // _GROUP_SETS)).alias("weight")
+        placed = with_running_total(ends.groupBy("doc_id").agg(F.min("one").alias("near"), weight), [], _NEAR, "weight")
+        groups, pairs = stored(placed.select("doc_id", F.expr(f"before div {GROUP_SHINGLES} AS group"))), candidates
         for side, partner in (("one", "other"), ("other", "one")):
             counts = candidates.groupBy(side).count()
-            pairs = join_spread(pairs, texts.toDF(side, f"{side}_text"), side, partner, counts=counts)
-        measured = pairs.select("one", "other", shingles.overlap("one_text", "other_text", self._n).alias("overlap"))
-        return measured.select("one", "other", "overlap.*").where(self._is_link(F.col("intersection"), F.col("union")))
+            pairs = join_spread(pairs, groups.toDF(side, f"{side}_group"), side, partner, counts=counts)
+        pairs = stored(pairs.select("one", "other", F.xxhash64("one_group", "other_group").alias("tile")))
+
+        sets = texts_of(self._docs, groups.select("doc_id")).withColumn("shingles", shingles.shingle_set(self._n))
+        visits = pairs.select(F.explode(F.array("one", "other")).alias("doc_id"), F.col("tile").alias("visited"))
+        sent = visits.distinct().join(sets.drop("text").hint("merge"), "doc_id")
+        tiles = pairs.groupBy("tile").cogroup(sent.groupBy("visited"))
+        measured = tiles.applyInArrow(shingles.overlaps, "one long, other long, intersection long, union long")
+        return measured.where(self._is_link(F.col("intersection"), F.col("union")))
 
     def _is_link(self, intersection: Column, union: Column) -> Column:
         return 100 * intersection >= self._percent * union

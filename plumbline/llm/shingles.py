@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +32,27 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
     return [_distinct(hashes) for part in parts for hashes in words.ngram_hashes(part, n, short_texts=True)]
 
 
-def overlap(one: str, other: str, n: int) -> Column:
-    """The sizes of the `intersection` and the `union` of the shingle sets of two text columns."""
+def shingle_set(n: int) -> Column:
+    """The same for the column `text`, as bytes."""
 
-    @F.arrow_udf("intersection long, union long")
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = list(zip(shingle_sets(ones, n), shingle_sets(others, n)))
-        unions = np.array([len(_distinct(np.concatenate(pair))) for pair in pairs], np.int64)
-        sizes = np.array([len(a) + len(b) for a, b in pairs], np.int64)
-        return pa.StructArray.from_arrays([sizes - unions, unions], ["intersection", "union"])
+    @F.arrow_udf("binary")
+    def shingled(texts: pa.Array) -> pa.Array:
+        return pa.array([each.tobytes() for each in shingle_sets(texts, n)], pa.binary())
 
-    return compare.asNondeterministic()(one, other)
+    return shingled("text")
+
+
+def overlaps(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """For the pairs (`one`, `other`) of a tile, the sizes of the `intersection` and `union` of their `shingles`."""
+    of_id, found = defaultdict(list), []
+    for doc_id, shingles in set(zip(sets["doc_id"].to_pylist(), sets["shingles"].to_pylist())):
+        of_id[doc_id].append(np.frombuffer(shingles, np.uint64))
+    for one, other in zip(pairs["one"].to_pylist(), pairs["other"].to_pylist()):
+        for both in map(np.concatenate, product(of_id[one], of_id[other])):
+            both.sort()
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            found.append((one, other, shared, len(both) - shared))
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["one", "other", "intersection", "union"])
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:

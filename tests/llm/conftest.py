@@ -8,4 +8,5 @@ def hot_keys_everywhere(monkeypatch):
     """Lowers the limits so far that a few rows take the ways that very large groups take."""
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(jaccard_join, "TILE_MEMBERS", 3)
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 600)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 2_000)

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from plumbline.errors import SettingsError
+from plumbline.llm import jaccard_join
 from plumbline.llm.jaccard_join import SUBSET_COST, JaccardJoin, cheapest_boundary
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, runs, spaced_words, with_clashes
 from tests.support import tuples
@@ -56,6 +57,29 @@ def test_the_boundary_is_where_subsets_stop_paying():
     assert cheapest_boundary([(2, 10, 10)]) == cheapest_boundary([]) == 0
 
 
+def test_many_small_sets_of_common_words_are_light_by_their_cost(spark, monkeypatch):
+    generator, chosen = random.Random(3), []
+    texts = [" ".join(generator.sample("abcdefghijklmnopqrst", 5)) for _ in range(1_500)]
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", lambda by: chosen.append(cheapest_boundary(by)) or chosen[0])
+    texts += [f"{text} z" for text in texts[:20]]
+    sets, links = brute_force(texts, 1, 82)
+    found = tuples(JaccardJoin(corpus(spark, texts), 1, 82).links())
+    assert chosen[0] > 0 and found == [link for link in links if all(sets.index(sets[no]) == no for no in link[:2])]
+
+
+def test_the_texts_of_one_template_are_verified_in_one_tile(spark, monkeypatch):
+    generator, kept, store = random.Random(4), [], jaccard_join.stored
+    template = prose(generator, 200)
+    choices = ["abc" if at % 34 == 9 else [word] for at, word in enumerate(template)]
+    texts = [" ".join(map(generator.choice, choices)) for _ in range(99)]
+    monkeypatch.setattr(jaccard_join, "stored", lambda rows: kept.append(store(rows)) or kept[-1])
+    sets, links = brute_force(texts, 3, 90)
+    found = tuples(JaccardJoin(corpus(spark, texts), 3, 90).links())
+    assert found == [link for link in links if all(sets.index(sets[no]) == no for no in link[:2])]
+    ((_, candidates),) = tuples(kept[-1].groupBy("tile").count())
+    assert candidates > 10 * len(texts) and not any("text" in rows.columns for rows in kept)
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     base, verified, verify = prose(random.Random(2), 100), [], JaccardJoin._verified
     monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs) or verify(join, pairs))
