@@ -44,7 +44,8 @@ def plan_curriculum(
 
     `size` counts tokens and defaults to words. A document whose size is null, zero or negative is never taken, nor is
     one of a source without weight. Null is a source like any other. Repeated rows and rows without an id are
-    documents of their own. An empty table stays empty.
+    documents of their own; where they tie in the seeded order, the smaller comes first. A very long document is
+    taken whole or not at all. An empty table stays empty.
     """
     if not (math.isfinite(budget) and budget >= 0 and max_epochs >= 1):
         raise SettingsError("budget must be zero or more, and max_epochs one or more.")
@@ -82,13 +83,13 @@ def with_training_rank(written: DataFrame) -> DataFrame:
     """Add `training_rank`, each row's place from 0 in a `training_order` that was written as Parquet and read again.
 
     Spark reads files in an order of its own, so the rank comes from the numbers of the files and of the rows in them.
-    Rows that are not read from Parquet files have no stored order, and a null rank. An empty table stays empty.
+    Rows that are not read from Parquet files are first stored in the order that they have. An empty table stays empty.
     """
     try:
         origin = written.metadataColumn("_metadata")
         rows = packed(written, file=origin["file_path"], in_file=origin["row_index"])
     except AnalysisException:
-        return unpacked(packed(written), {"training_rank": F.lit(None).cast("long")})
+        return with_training_rank(stored(written))
     files = rows.groupBy("file").count().withColumn("digits", F.length("file"))
     offsets = with_running_total(files, [], ["digits", "file"], "count").select("file", "before")
     ranked = join_lookup(rows, offsets, ["file"], spread_by=["in_file"])

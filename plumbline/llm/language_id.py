@@ -41,14 +41,15 @@ class LanguageModel:
         """Learn from the `text` and `lang` of every row that has a language and a letter; repeated rows count again.
 
         Tasks reduce their texts to counts per language and bucket, so what is shuffled and fetched is bounded by the
-        size of the model. Without such rows the model knows no language.
+        size of the model. Without such rows the model knows no language. Every language is learned; where they are so
+        many that the matrix would exceed `MOST_CELLS`, n-grams are hashed to fewer than `bucket_bits`.
         """
         if not (longest_ngram >= 1 and 1 <= bucket_bits <= 24 and smoothing > 0):
             raise SettingsError("longest_ngram must be 1 or more, bucket_bits from 1 to 24 and smoothing above 0.")
         labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
-        most, what = MOST_CELLS >> bucket_bits, "languages; fewer bucket_bits make room for more"
-        documents = dict(sorted(collect_at_most(labelled.groupBy("lang").count(), most, what)))
+        documents = dict(sorted(collect_at_most(labelled.groupBy("lang").count(), MOST_CELLS // 256, "languages")))
         languages = list(documents)
+        bucket_bits = min(bucket_bits, (MOST_CELLS // max(len(languages), 1)).bit_length() - 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -75,6 +76,7 @@ class LanguageModel:
 
         A text that is null or has no letter is "und" with score 0, as is every text if the model knows no language.
         Ties go to the language that sorts first. Rows are judged one by one, so ids and repeats play no part.
+        A very long text is scored whole, and an empty table stays empty.
         """
         if not self.languages:
             return unpacked(packed(docs), {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plumbline.errors import ArtifactError, SettingsError
 from plumbline.llm import toxicity_features, words
 from plumbline.llm.frames import packed, stored, text_or_empty, texts_of, unpacked
-from plumbline.runtime import checkpoint, small_frame
+from plumbline.runtime import checkpoint, collect_at_most, small_frame
 from plumbline.sources import files
 
 _FOLDS, _CALIBRATION_FOLD = 5, 0
@@ -36,7 +36,7 @@ class Lexicon:
 
     @classmethod
     def learn(cls, examples: DataFrame, listed: Sequence[str], size: int) -> Lexicon:
-        """Weigh each term by the toxic share of its evidence, and keep the `size` best supported of the heavy ones."""
+        """Weigh each term by the toxic share of its evidence, and keep the heavy ones, of which `size` may exist."""
         counted = examples.mapInArrow(_count_terms, "term long, documents long, evidence double, fold int, toxic int")
         by_fold = counted.groupBy("term", "fold").agg(
             F.sum(F.col("documents") * F.col("toxic")).alias("documents"),
@@ -50,12 +50,9 @@ class Lexicon:
             )
             return F.when(documents >= _LEAST_TOXIC_DOCUMENTS, toxic / (total + _PRIOR_EVIDENCE)).otherwise(0.0)
 
-        weighed = by_fold.groupBy("term").agg(
-            F.array(*map(weight_without, range(_FOLDS + 1))).alias("weights"), F.sum("toxic").alias("support")
-        )
+        weighed = by_fold.groupBy("term").agg(F.array(*map(weight_without, range(_FOLDS + 1))).alias("weights"))
         heavy = weighed.where(F.array_max("weights") >= min(toxicity_features.TIERS.values()))
-        best = heavy.orderBy(F.desc("support"), "term").limit(size).collect()
-        entries = {0: [0.0] * (_FOLDS + 1)} | {row.term: row.weights for row in best}
+        entries = {0: [0.0] * (_FOLDS + 1)} | dict(collect_at_most(heavy, size, "toxic terms; raise lexicon_size"))
         entries |= dict.fromkeys(toxicity_features.word_terms(listed).tolist(), [1.0] * (_FOLDS + 1))
         terms = sorted(entries)
         return cls(np.array(terms), np.array([entries[term] for term in terms], np.float32).T)
@@ -89,13 +86,14 @@ class ToxicityModel:
         labels: DataFrame,
         listed_words: Sequence[str] = (),
         max_examples: int = 10_000,
-        lexicon_size: int = 20_000,
+        lexicon_size: int = 1_000_000,
         rounds: int = 30,
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from the `labels` (`doc_id`, `toxic` as 0 or 1) of at most `max_examples` documents, chosen by hash.
 
         The lexicon is learned from these examples, so it fits any language; `listed_words` are added at full weight.
+        It keeps every term that is heavy enough. As it is broadcast, more than `lexicon_size` of them are an error.
         The features of an example come from a lexicon that has not seen it. Four fifths of the examples grow the
         trees, and the last fifth calibrates them.
 
@@ -130,8 +128,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add `score`, the probability that a whole text is toxic, and `predicted`, which is 1 from `threshold` on.
 
-        Nothing is shuffled. A null text is scored as an empty one. Rows are judged one by one, so ids and repeats
-        play no part, and an empty table stays empty.
+        Nothing is shuffled. A null text is scored as an empty one, and a very long one from all its words. Rows are
+        judged one by one, so ids and repeats play no part, and an empty table stays empty.
         """
         if self.classifier is None:
             scored = packed(docs, score=F.lit(0.0))

@@ -86,5 +86,6 @@ def test_the_stored_order_gives_the_ranks_however_the_files_are_read(spark, tmp_
     assert tuples(ranked) == [(rank, "own", rank) for rank in range(120)]
 
 
-def test_rows_that_were_never_stored_have_no_rank(spark):
-    assert tuples(with_training_rank(corpus(spark, ["word", None]))) == [(0, "word", None), (1, None, None)]
+def test_rows_that_were_never_stored_are_ranked_in_their_own_order(spark):
+    turned = corpus(spark, ["word", None, ""]).orderBy("doc_id", ascending=False)
+    assert tuples(with_training_rank(turned)) == [(0, "word", 2), (1, None, 1), (2, "", 0)]

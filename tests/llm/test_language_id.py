@@ -51,6 +51,14 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path, texts):
     assert tuples(LanguageModel.load(spark, str(tmp_path)).predict(docs)) == tuples(model.predict(docs))
 
 
+def test_six_hundred_languages_are_all_learned_within_the_bound_on_the_matrix(spark):
+    scripts = [chr(0x4E00 + no) * 9 for no in range(600)]
+    docs = corpus(spark, scripts, lang=scripts).coalesce(1)
+    model = LanguageModel.fit(docs)
+    assert model.log_likelihoods.shape == (600, 2**16)
+    assert model.predict(docs).where("lang = lang_pred").count() == 600
+
+
 def test_held_out_documents_are_identified(spark, medium_tables):
     docs = read_table(spark, medium_tables, "documents")
     found = queries.document_languages(spark, medium_tables).join(docs, "doc_id")

@@ -1,17 +1,20 @@
 """The insults here are nonsense words that were made up for the tests."""
 
 import random
+import re
+import string
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
-from plumbline.errors import ArtifactError
+from plumbline.errors import ArtifactError, DataError
 from plumbline.llm import queries, toxicity_features
 from plumbline.llm.toxicity import ToxicityModel
 from plumbline.runtime import small_frame
 from plumbline.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, assert_carried_along, corpus, with_clashes
+from tests.llm.corpora import ODD_TEXTS, alphanumeric_words, assert_carried_along, corpus, with_clashes
 from tests.support import keyed, physical_plan, tuples
 
 
@@ -47,6 +50,47 @@ def test_features_by_hand():
     assert second["second_person_proximity"] == 0 and not any(empty.values())
 
 
+def plain_features(text: str, weights: dict[str, float]) -> list[float]:
+    words = alphanumeric_words(text.translate(str.maketrans("013457@$", "oieastas")))
+    count, letters, features = max(len(words), 1), max(len(re.findall("[A-Za-z]", text)), 1), []
+    hits_by_tier = [[at for at, w in enumerate(words) if weights.get(w, 0) >= least] for least in (0.5, 0.65, 0.8)]
+    for hits in hits_by_tier:
+        peak = max((sum(at <= other < at + 200 for other in hits) for at in hits), default=0)
+        features += [len(hits) / count, len({words[at] for at in hits}), peak]
+    addressed = [at for at, word in enumerate(words) if word in toxicity_features.SECOND_PERSON]
+    nearness = sum(max((0.5 ** abs(at - other) for other in addressed), default=0) for at in hits_by_tier[0])
+    marks = ["[A-Z]", f"[{re.escape(string.punctuation)}]", "[!?]", "(?<=[A-Za-z])[013457@$*!#](?=[A-Za-z])"]
+    return [*features, len(addressed) / count, nearness / count, *(len(re.findall(m, text)) / letters for m in marks)]
+
+
+def test_features_are_those_of_plain_python():
+    generator, weights = random.Random(5), {"snorgle": 0.9, "blarp": 0.7, "frum": 0.55}
+    pieces = [*weights, "Bl@rp", "SN0RGLE!", "you", "tú", "f*m?", "é,", *["plain"] * 9]
+    texts = [*(" ".join(generator.choices(pieces, k=length)) for length in range(0, 600, 25)), *ODD_TEXTS[1:]]
+    terms, values = zip(*sorted(zip(toxicity_features.word_terms(list(weights)), weights.values())))
+    lexicon = np.array(terms), np.array([values]), np.zeros(len(texts), int)
+    found = toxicity_features.dense_features([text.encode() for text in texts], *lexicon)
+    assert found == pytest.approx(np.array([plain_features(text, weights) for text in texts]))
+
+
+def test_the_calibration_pools_adjacent_violators_and_no_term_is_dropped_silently(spark, monkeypatch):
+    generator, seen, fit = random.Random(6), [], IsotonicRegression.fit
+    monkeypatch.setattr(IsotonicRegression, "fit", lambda learner, points: seen.append(points) or fit(learner, points))
+    docs = corpus(spark, [remark(generator, no % 4) for no in range(300)])
+    known = labels(spark, *((no, int(generator.random() < no % 4 / 4)) for no in range(300)))
+    curve = ToxicityModel.fit(docs, known, rounds=3).classifier.stages[1]
+
+    points, pools = tuples(seen[0].groupBy("raw").agg(F.sum("toxic"), F.count("*"))), []
+    for raw, toxic, rows in sorted(points):
+        pools.append(([raw], toxic, rows))
+        while len(pools) > 1 and pools[-2][1] / pools[-2][2] > pools[-1][1] / pools[-1][2]:
+            pools[-2:] = [tuple(one + other for one, other in zip(*pools[-2:]))]
+    assert 1 < len(pools) < len(points)
+    assert all(curve.predict(raw) == pytest.approx(toxic / rows) for raws, toxic, rows in pools for raw in raws)
+    with pytest.raises(DataError, match="raise lexicon_size"):
+        ToxicityModel.fit(docs, known, lexicon_size=1)
+
+
 def test_new_forms_disguises_and_listed_words_are_caught(spark, model):
     generator = random.Random(2)
     tails = ["", "snorglepot snorgled snorgling", "$n0rgl3 Sn0rgles blarp"]
