@@ -77,6 +77,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 
     A record that no layout fits has null turns and layout; count those by fingerprint to see which mapping is missing.
     A record that is null or no JSON has no fingerprint either. Rows are read one by one, and none is dropped.
+    Texts of any length are kept whole, and an empty table stays empty.
     """
     layouts, reading_type = dict(layouts), to_arrow_type(StructType.fromDDL(_READING))
     required = {name: set().union(*(rule.required() for rule in rules)) for name, rules in layouts.items()}
@@ -106,8 +107,9 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part` and that part's `turns` in order.
 
-    A part covers `turns_per_part` turn numbers, so that no conversation has to fit one row. A null role or text is
-    empty. Rows without a turn come last, in a null part. Ties are ordered by role and text, and repeated rows stay.
+    A part covers `turns_per_part` turn numbers, so a conversation has to fit one row only if its turns share their
+    numbers or have none. Rows without a turn come last, in a null part. Ties are ordered by role and text, and
+    repeated rows stay. A null role or text is empty, and an empty table gives no parts.
     """
     message = F.struct(F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", message.alias("message"))))

@@ -32,7 +32,7 @@ def format_turns(conversations: DataFrame, trained_roles: Sequence[str] = ("assi
     are escaped with backslashes, so none can open or close a turn. Spans are half-open and count code points.
 
     A null role or text is empty. Null turns give a null text and mask, and no turns give empty ones. Rows are
-    formatted one by one, without a shuffle.
+    formatted one by one and whole, without a shuffle, and an empty table stays empty.
     """
 
     def piece(turn: Column) -> Column:

@@ -31,8 +31,9 @@ def exact_duplicates(
     A text with very many copies is salted over several ranges; the first row of each such run is then sorted and
     compared once more. Of a group, the row with the "smallest" or "largest" id stays, as `keep` says.
 
-    A null text equals an empty one. Repeated rows all count, and exactly one row of a group is `kept`. A null id
-    stays only if its group has no other. Other columns are ignored, and an empty table gives no rows.
+    A null text equals an empty one, and very long ones are compared to their last byte. Repeated rows all count, and
+    exactly one row of a group is `kept`. A null id stays only if its group has no other. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if keep not in _ID_ORDERS:
         raise SettingsError(f"keep must be one of: {', '.join(_ID_ORDERS)}.")

@@ -24,7 +24,8 @@ def drop_common_lines(
     Only hashes and line numbers are shuffled to decide this; the texts move once, to be reassembled.
 
     A null or empty text is one empty line. Documents are counted by id, so repeated rows count once and are treated
-    alike. Rows without an id count as one document, which never keeps a common line. An empty table stays empty.
+    alike. Rows without an id count as one document, which never keeps a common line. Very long texts and lines are
+    hashed whole, and an empty table stays empty.
     """
     if keep not in _KEEPERS:
         raise SettingsError(f"keep must be one of: {', '.join(_KEEPERS)}.")

@@ -61,6 +61,13 @@ def test_any_turns_read_back_and_the_mask_covers_just_the_assistant(spark, turns
     masked = [unescape(row["formatted"][span["start"] : span["end"]]) for span in row["loss_spans"]]
     assert masked == [text for role, text in turns if role == "assistant"]
 
+    def escaped(text: str) -> str:
+        return "".join("\\" * (sign == "\\" or before + sign == "<|") + sign for before, sign in zip(f" {text}", text))
+
+    roles = [escaped(role).replace("\n", "\\n") for role, _ in turns]
+    written = [f"<|im_start|>{role}\n{escaped(text)}<|im_end|>\n" for role, (_, text) in zip(roles, turns)]
+    assert row["formatted"] == "".join(written)
+
 
 def test_null_and_empty_turns_and_clashing_columns(spark):
     formatted = format_turns(with_clashes(small_frame(spark, [(None,), ([],), ([(None, None)],)], TURNS)))

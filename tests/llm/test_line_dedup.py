@@ -1,7 +1,10 @@
+import random
+import string
+
 import pytest
 
 from plumbline.llm.line_dedup import drop_common_lines
-from tests.llm.corpora import ODD_TEXTS, assert_carried_along, corpus, with_clashes
+from tests.llm.corpora import ODD_TEXTS, assert_carried_along, corpus, folded, with_clashes
 from tests.support import tuples
 
 
@@ -17,6 +20,20 @@ def test_common_lines_go_and_the_rest_keeps_its_order(spark, hot_keys_everywhere
     assert tuples(cleaned.where("doc_id = 1").select("n_lines", "n_dropped")) == [(4, 1)]
 
 
+def test_random_texts_lose_the_lines_that_plain_python_drops(spark):
+    generator = random.Random(1)
+    texts = ["".join(generator.choices("aAbÉé \t\r\n\n", k=80)) for _ in range(120)]
+    keys = [[folded(line.strip(string.whitespace)) for line in text.split("\n")] for text in texts]
+
+    def stays(no: int, key: str) -> bool:
+        holders = [holder for holder, own in enumerate(keys) if key in own]
+        return len(key) < 2 or len(holders) < 4 or no == holders[-1]
+
+    kept = [[line for line, key in zip(text.split("\n"), keys[no]) if stays(no, key)] for no, text in enumerate(texts)]
+    cleaned = drop_common_lines(corpus(spark, texts), min_documents=4, min_length=2, keep="largest")
+    assert [text for _, text in tuples(cleaned.select("doc_id", "kept_text"))] == list(map("\n".join, kept)) != texts
+
+
 def test_documents_are_counted_by_id(spark):
     docs = corpus(spark, ["twice", "twice", "a\nshared", "shared\nb", "shared", "shared"], ids=[1, 1, 5, 5, 2, None])
     cleaned = drop_common_lines(docs, min_documents=2, min_length=2).select("doc_id", "kept_text")

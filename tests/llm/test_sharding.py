@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -15,6 +16,18 @@ def test_shares_are_even_and_do_not_depend_on_the_order_of_names():
     assert sorted(slot_table(["a", "b"], slots=2)) == ["a", "b"]
 
 
+def test_the_table_is_that_of_whole_preference_lists_struck_out_in_turns():
+    names, wishes, owners = shard_names(7), {}, {}
+    for name in names:
+        drawn = int(hashlib.sha256(name.encode()).hexdigest(), 16)
+        wishes[name] = [(drawn + turn * (drawn // 101 % 100 + 1)) % 101 for turn in range(101)]
+        assert sorted(wishes[name]) == list(range(101))
+    for turn in range(101):
+        owners[wishes[names[turn % 7]][0]] = names[turn % 7]
+        wishes = {name: [slot for slot in slots if slot not in owners] for name, slots in wishes.items()}
+    assert slot_table(names, 101) == [owners[slot] for slot in range(101)]
+
+
 def test_a_new_shard_moves_little_besides_its_own_share():
     moved = Counter(new for old, new in zip(slot_table(shard_names(20)), slot_table(shard_names(21))) if old != new)
     assert moved.pop("shard-00020") == 65_537 // 21 and moved.total() < 0.01 * 65_537
