@@ -34,7 +34,7 @@ class Matches(NamedTuple):
 
 
 class Seeding(NamedTuple):
-    """Every run of one of the rising `lengths` is a seed. If `thinned`, a longer one must begin with its least short one."""
+    """Seeds are the runs of some rising `lengths`. If `thinned`, a longer one must begin with its least short one."""
 
     lengths: Sequence[int]
     thinned: bool = False
@@ -57,17 +57,18 @@ def with_first_occurrences(
 ) -> DataFrame:
     """Give the matches of each block to `use`, and return the rows that it makes of them.
 
-    `pieces` are the word `codes` of a `doc_id` from an `offset` on, and have about `size` seeds in all. Seeds are told
-    apart by their hash range and 32 more bits, so about one match in ten thousand is false and has to be verified.
+    `pieces` are the `text` or the word `codes` of a `doc_id` from an `offset` on, with about `size` seeds in all. Seeds
+    are told apart by their hash range and 32 more bits, so about one in ten thousand has a false match.
     """
-    spark = pieces.sparkSession
+    spark, is_coded = pieces.sparkSession, "codes" in pieces.columns
     ranges = max(math.ceil(size / BLOCK_WORDS), 1)
     tasks = min(ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in words.in_parts(batch["codes"], CODE_BYTES * BLOCK_WORDS):
+            codes = batch["codes"] if is_coded else words.word_codes(batch["text"], words.ALPHANUMERIC)
+            for part in words.in_parts(codes, CODE_BYTES * BLOCK_WORDS):
                 rows, batch, block = batch.slice(0, len(part)), batch.slice(len(part)), block + 1
                 if (seeds := _seeds(rows, part, seeding, ranges)).size:
                     yield _questions(seeds, block)

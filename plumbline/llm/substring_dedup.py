@@ -55,7 +55,7 @@ class PassageSearch:
         and an empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-        pieces = texts.select("doc_id", F.lit(0).alias("offset"), _word_codes())
+        pieces = texts.withColumn("offset", F.lit(0))
         size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
         found = self.chains(pieces, size, Seeding((self.k, 4 * self.k), thinned=True))
         passages = self._aligned(texts, found)
@@ -182,12 +182,9 @@ def _align(aligner: Aligner, runs: np.ndarray, text: bytes, source: bytes) -> li
 
 
 def _word_codes() -> Column:
-    """32 bits of the hash of each word, which is ample for comparing one word with another."""
-
     @F.arrow_udf("binary")
     def codes(texts: pa.Array) -> pa.Array:
-        parts = (words.split(part, words.ALPHANUMERIC) for part in words.in_parts(texts))
-        return pa.concat_arrays([words.as_cells(each.hashes().astype(np.uint32), each.counts) for each in parts])
+        return words.word_codes(texts, words.ALPHANUMERIC)
 
     return codes("text").alias("codes")
 

@@ -100,6 +100,12 @@ def ngram_hashes(words: Words, n: int, short_texts: bool = False) -> list[np.nda
     return [hashes[first : first + count] for first, count in zip(firsts.tolist(), runs.tolist())]
 
 
+def word_codes(texts: pa.Array, alphabet: bytes) -> pa.Array:
+    """Per text, 32 bits of the hash of each word, which is ample for comparing one word with another."""
+    parts = (split(part, alphabet) for part in in_parts(texts))
+    return pa.concat_arrays([as_cells(each.hashes().astype(np.uint32), each.counts) for each in parts])
+
+
 def run_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` word `codes` from each of the `starts`."""
     hashes = np.full(len(starts), length, np.uint64)
