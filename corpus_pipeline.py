@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix, in five stages that hand their rows on as Parquet.
 
 Each stage takes the session, the documents so far and the folder with the tables `labels` and `benchmark`. All but
-the last return the columns that they were given, whatever these are called. An empty table passes through as such.
+the last return the columns that they were given, whatever these are called. An empty table passes through as such,
+and every stage works on whole texts, however long.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.frames import packed
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.queries import SHARDS, held_out
-from plumbline.llm.sharding import assign_shards
+from plumbline.llm.sharding import assign_shards, write_shards
 from plumbline.llm.toxicity import ToxicityModel
 from plumbline.operators.lookup import join_lookup
 from plumbline.runtime import new_work_folder
@@ -38,19 +39,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item: whole, since the text around a question may give its answer."""
+    """Drop the documents that quote a benchmark item: whole, since the text around a question may give its answer.
+
+    Rows are judged one by one, whatever their ids. A null or empty text stays.
+    """
     found = decontaminate(_beside(docs, "text"), read_table(spark, sf_dir, "benchmark"))
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the curriculum takes it, from not at all to three times, in training order."""
+    """Repeat each document as often as the curriculum takes it, from not at all to three times, in training order.
+
+    A null or empty text is never taken. A null source is a source, and a repeated row is a document of its own.
+    """
     sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count())
     return training_order(plan_curriculum(sized, ramp_schedule(docs), size=F.col("size"))).select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `training_rank`, `slot` and `shard`. The copies of a document share a shard."""
+    """Add each row's `training_rank`, `slot` and `shard`. Rows with the same id, or with none, share a shard."""
     return assign_shards(with_training_rank(docs), SHARDS)
 
 
@@ -64,11 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Their outputs are written to the shared folder."""
+    """Apply all stages to the table `documents`, and return the rows of the shard files, which are in training order.
+
+    The shards and the outputs of the stages are written to the shared folder; `inputFiles()` tells where.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}").rows
-    return docs
+    write_shards(docs, f"{folder}/shards", order=["training_rank"])
+    return spark.read.schema(docs.schema).parquet(f"{folder}/shards")
 
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
