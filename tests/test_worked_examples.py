@@ -163,3 +163,41 @@ def test_preprocessing_fills_before_it_standardises(on):
         (2, "bedrooms", 0, pytest.approx(4 / 1.6**0.5)),
         (2, "state_S", 17, 1.0),
     ]
+
+
+def test_the_history_keeps_replaced_metrics_and_health_only_the_current_ones(on):
+    stored = records(
+        (1, "metrics", "a", {"evaluated_row_count": 2, "mae": 9, "rmse": 9.5, "r2": 0.1}),
+        (1, "metrics", "a", {"evaluated_row_count": "2", "mae": 1.5}),
+        (1, "training", "a", {"train_row_count": 8, "test_row_count": 2, "encoded_feature_count": 5}),
+        (2, "metrics", "b", '{"mae": 1'),
+    )
+    history = on(past_runs.metrics_history, run_records=[*stored, stored[0]])
+    assert tuples(history.select("record_id", "readable", "evaluated_row_count", "mae", "rmse", "r2")) == [
+        (1, True, 2, 9.0, 9.5, 0.1),
+        (2, True, None, 1.5, None, None),
+        (4, False, None, None, None, None),
+    ]
+    health = on(past_runs.model_health, run_records=stored)
+    assert tuples(health) == [(1, "a", 8, 2, 5, 1.5, None, None), (2, "b", *[None] * 6)]
+
+
+def test_readiness_puts_each_model_beside_the_transform_of_its_run(on):
+    contract = {"target_column": "price", "numeric_feature_columns": ["x", "y"], "categorical_feature_columns": []}
+    transform = {"output_row_count": 7, "derived_columns": ["state", "zipcode"], "drop_columns": []}
+    stored = records((1, "artifact", "a", contract), (1, "transform", None, transform), (2, "artifact", "a", contract))
+    assert tuples(on(past_runs.feature_readiness, run_records=stored)) == [
+        (1, "a", 7, "price", 2, 0, "state, zipcode", ""),
+        (2, "a", None, "price", 2, 0, None, None),
+    ]
+
+
+def test_the_largest_misses_and_the_range_of_prices(on):
+    # The errors are 0, -1, 2, ..., -11, and then another 11. The last price has no prediction but counts for the range.
+    prices = [*((100.0, 100.0 + no * (-1) ** no) for no in range(12)), (50.0, 61.0), (900.0, None)]
+    home = {"run_id": 1, "model_name": "m", "city": "A", "bedrooms": 1.0, "bathrooms": 1.0, "sqft_living": 1.0}
+    log = [home | {"prediction_id": no, "actual_price": a, "predicted_price": p} for no, (a, p) in enumerate(prices)]
+    misses = on(prediction_errors.largest_misses, prediction_log=[*log, log[11]])
+    found = tuples(misses.select("place", "prediction_id", "absolute_error", "ape_percent"))
+    assert found == [(1, 11, 11, 11), (2, 12, 11, 22), *((13 - no, no, no, no) for no in range(10, 2, -1))]
+    assert tuples(on(prediction_errors.prediction_range, prediction_log=log)) == [(1, "m", 50.0, 900.0)]
