@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 
 from plumbline.llm import words
 
-# The word codes in a block, and about as many seeds in a hash range.
-BLOCK_WORDS = 2**19
+# A block, and a hash range, has about so many seeds. Each takes some 300 bytes while a task works on it.
+BLOCK_SEEDS = 400_000
 CODE_BYTES = 4
 
 
@@ -61,14 +61,15 @@ def with_first_occurrences(
     are told apart by their hash range and 32 more bits, so about one in ten thousand has a false match.
     """
     spark, is_coded = pieces.sparkSession, "codes" in pieces.columns
-    ranges = max(math.ceil(size / BLOCK_WORDS), 1)
+    ranges = max(math.ceil(size / BLOCK_SEEDS), 1)
     tasks = min(ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    block_bytes = CODE_BYTES * BLOCK_SEEDS // (1 if seeding.thinned else len(seeding.lengths))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             codes = batch["codes"] if is_coded else words.word_codes(batch["text"], words.ALPHANUMERIC)
-            for part in words.in_parts(codes, CODE_BYTES * BLOCK_WORDS):
+            for part in words.in_parts(codes, block_bytes):
                 rows, batch, block = batch.slice(0, len(part)), batch.slice(len(part)), block + 1
                 if (seeds := _seeds(rows, part, seeding, ranges)).size:
                     yield _questions(seeds, block)
