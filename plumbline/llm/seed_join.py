@@ -1,14 +1,15 @@
 """Joining every seed of a corpus, a short run of words, to its first occurrence.
 
-There is a seed for every word, far too many to be a row each. So a block of texts sends its distinct seeds to the
-tasks of their hash ranges as one packed cell per range, and gets back the first occurrence of those that an earlier
-document has. A seed that is everywhere thus costs one entry per block, and an occurrence has one match at most.
+A block of texts sends its distinct seeds to the tasks of their hash ranges, and gets back the first occurrence of
+those that an earlier document has. A seed that is everywhere thus costs one entry per block, and an occurrence has one
+match at most.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from plumbline.llm import words
+from plumbline.llm.packed_shuffle import CELLS, PackedShuffle, send_directly, unpacked, with_direct
 
 # A block, and a hash range, has about so many seeds. Each takes some 300 bytes while a task works on it.
-BLOCK_SEEDS = 400_000
+BLOCK_SEEDS = 350_000
 CODE_BYTES = 4
 
 
@@ -60,121 +62,60 @@ def with_first_occurrences(
     `pieces` are the `text` or the word `codes` of a `doc_id` from an `offset` on, with about `size` seeds in all. Seeds
     are told apart by their hash range and 32 more bits, so about one in ten thousand has a false match.
     """
-    spark, is_coded = pieces.sparkSession, "codes" in pieces.columns
-    ranges = max(math.ceil(size / BLOCK_SEEDS), 1)
-    tasks = min(ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges, is_coded = max(math.ceil(size / BLOCK_SEEDS), 1), "codes" in pieces.columns
     block_bytes = CODE_BYTES * BLOCK_SEEDS // (1 if seeding.thinned else len(seeding.lengths))
+    # Blocks are numbered by an estimate of how many a partition has. Those that share a number are answered together.
+    per_partition = math.ceil(2 * ranges / max(pieces.rdd.getNumPartitions(), 1))
+    out = PackedShuffle(ranges, 4, lambda seeds: seeds[0] >> 32)
+    back = PackedShuffle(2 * ranges, 6, lambda seeds: seeds[3])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        blocks = count(TaskContext.get().partitionId() * per_partition)
         for batch in batches:
             codes = batch["codes"] if is_coded else words.word_codes(batch["text"], words.ALPHANUMERIC)
             for part in words.in_parts(codes, block_bytes):
-                rows, batch, block = batch.slice(0, len(part)), batch.slice(len(part)), block + 1
-                if (seeds := _seeds(rows, part, seeding, ranges)).size:
-                    yield _questions(seeds, block)
+                rows, batch, block = batch.slice(0, len(part)), batch.slice(len(part)), next(blocks) % back.receivers
+                leaders, followers = _leaders_and_followers(_seeds(rows, part, seeding, ranges, block))
+                yield from pa.concat_tables([out.send(leaders, block), send_directly(followers, block)]).to_batches()
 
-    def hand_over(answers: pa.Table) -> pa.Table:
-        return use(_matches(answers, np.array(seeding.lengths)))
+    def answer(group: pa.Table) -> pa.Table:
+        _, followers = _leaders_and_followers(out.entries(group))
+        return with_direct(back.send(followers, group["node"][0].as_py()), group)
 
-    questions = pieces.mapInArrow(ask, "range int, block long, leaders binary, followers binary")
-    by_range = questions.repartitionById(tasks, "range").groupBy("range")
-    answers = by_range.applyInArrow(_answers, "block long, leaders binary, followers binary")
-    return answers.repartition(tasks, "block").groupBy("block").applyInArrow(hand_over, schema)
+    def hand_over(group: pa.Table) -> pa.Table:
+        return use(_matches(unpacked(group.sort_by("direct"), 6), np.array(seeding.lengths)))
 
+    answers = out.delivered(pieces.mapInArrow(ask, CELLS)).applyInArrow(answer, CELLS)
+    return back.delivered(answers).applyInArrow(hand_over, schema)
 
-def _seeds(rows: pa.RecordBatch, part: list[bytes], seeding: Seeding, ranges: int) -> np.ndarray:
-    """Three lines with a column per seed: its key, its document, and as its place its start and its kind of length."""
+
+def _seeds(rows: pa.RecordBatch, part: list[bytes], seeding: Seeding, ranges: int, block: int) -> np.ndarray:
+    """A column per seed: its key, its document, as its place its start and its kind of length, and its block."""
     counts = np.array([len(codes) // CODE_BYTES for codes in part])
     (owners, positions), found = words.spread_out(counts), []
     codes = np.frombuffer(b"".join(part), np.uint32).astype(np.uint64)
     doc_ids, offsets = (rows[name].to_numpy()[owners] for name in ("doc_id", "offset"))
     places = (offsets + positions) * len(seeding.lengths)
     for kind, (starts, hashes) in enumerate(seeding.of(codes, counts[owners] - positions)):
-        keys = (hashes >> 32) * ranges >> 32 << 32 | hashes & 0xFFFFFFFF
-        found.append(np.stack([keys.view(np.int64), doc_ids[starts], places[starts] + kind]))
+        found.append([words.range_keys(hashes, ranges), doc_ids[starts], places[starts] + kind, 0 * starts + block])
     return np.hstack(found)
 
 
-def _with_firsts(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The columns of the first seed of each key and those of all later ones, in key order; and for these their first."""
+def _leaders_and_followers(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In key order: the first seed of each key, and all later ones with that one's document and place added."""
     order = np.argsort(seeds[0])
-    keys = seeds[0][order]
-    is_later = np.append(False, keys[1:] == keys[:-1])
+    is_later = np.diff(seeds[0][order], prepend=-1) == 0
     shared = np.flatnonzero(is_later | np.roll(is_later, -1))
-    order[shared] = order[shared][np.lexsort(seeds.take(order[shared], axis=1)[::-1])]
-    firsts, later = order[~is_later], np.flatnonzero(is_later)
-    return firsts, order[later], firsts[later - np.arange(len(later)) - 1]
-
-
-def _questions(seeds: np.ndarray, block: int) -> pa.RecordBatch:
-    """A cell per range with the block's leading seeds. The others, each with its leader, just travel along in one."""
-    leaders, followers, followed = (seeds.take(columns, axis=1) for columns in _with_firsts(seeds))
-    ranges, cells = _packed(leaders, leaders[0] >> 32)
-    along = [None] * len(cells)
-    for cell in _packed(np.vstack([followers, followed[1:]]), np.zeros_like(followers[0]))[1]:
-        along[block % 65_537 % len(along)] = cell
-    columns = [ranges.astype(np.int32), [block] * len(cells), cells, pa.array(along, pa.binary())]
-    return pa.record_batch(columns, ["range", "block", "leaders", "followers"])
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    """For each block, those of its leaders that are not the first occurrence, together with that one."""
-    asked = [_unpacked(cell, 3) for cell in questions["leaders"].to_pylist()]
-    seeds, blocks = np.hstack(asked), np.repeat(questions["block"].to_numpy(), [each.shape[1] for each in asked])
-    _, later, firsts = _with_firsts(seeds)
-    by_block = np.argsort(blocks[later], kind="stable")
-    told = np.vstack([seeds.take(later[by_block], axis=1), seeds[1:].take(firsts[by_block], axis=1)])
-    to_blocks, cells = _packed(told, blocks[later[by_block]])
-    along = questions.filter(questions["followers"].is_valid())
-    return pa.table(
-        {
-            "block": np.append(to_blocks, along["block"].to_numpy()),
-            "leaders": pa.array(cells + [None] * len(along), pa.binary()),
-            "followers": pa.array([None] * len(cells) + along["followers"].to_pylist(), pa.binary()),
-        }
-    )
-
-
-def _matches(answers: pa.Table, lengths: np.ndarray) -> Matches:
-    """A follower's first occurrence is what its leader was told, or else that leader."""
-    leaders, followers = (
-        np.hstack([np.zeros((5, 0), np.int64), *(_unpacked(cell, 5) for cell in answers[name].drop_null().to_pylist())])
-        for name in ("leaders", "followers")
-    )
-    both = np.hstack([leaders, followers])
-    _, deciding, key = np.unique(both[0], return_index=True, return_inverse=True)
-    both[3:] = both[3:].take(deciding[key], axis=1)
-    _, doc_ids, places, source_ids, source_places = both.compress(both[3] < both[1], axis=1)
-    kinds = len(lengths)
-    return Matches(doc_ids, places // kinds, source_ids, source_places // kinds, lengths[places % kinds])
+    order[shared] = order[shared][np.lexsort(seeds[2::-1].take(order[shared], axis=1))]
+    leaders, later = seeds.take(order[~is_later], axis=1), np.flatnonzero(is_later)
+    followed = leaders[1:3].take(later - np.arange(len(later)) - 1, axis=1)
+    return leaders, np.vstack([seeds.take(order[later], axis=1), followed])
 
 
-def _packed(lines: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The sorted `groups` and a cell for each. Keys are kept as steps, and all numbers in as few bytes as they need."""
-    if not len(groups):
-        return groups, []
-    firsts = np.append(0, np.flatnonzero(np.diff(groups)) + 1)
-    numbers = lines.copy()
-    numbers[0, 1:] -= lines[0, :-1]
-    numbers[0, firsts] = lines[0, firsts]
-    least = numbers.min(axis=1, keepdims=True)
-    numbers -= least
-    used = np.bitwise_or.reduce(numbers, axis=1, keepdims=True).view(np.uint8) > 0
-    planes, header = _byte_planes(numbers)[used], least.tobytes() + np.packbits(used).tobytes()
-    cells = np.split(planes, firsts[1:], axis=1)
-    return groups[firsts], [cell.shape[1].to_bytes(4) + header + cell.tobytes() for cell in cells]
-
-
-def _unpacked(cell: bytes, height: int) -> np.ndarray:
-    lines, body = np.zeros((height, int.from_bytes(cell[:4])), np.int64), np.frombuffer(cell, np.uint8, offset=4)
-    used = np.unpackbits(body[8 * height : 9 * height]).view(bool).reshape(height, 8)
-    _byte_planes(lines)[used] = body[9 * height :].reshape(-1, lines.shape[1])
-    lines += body[: 8 * height].view(np.int64)[:, None]
-    np.cumsum(lines[0], out=lines[0])
-    return lines
-
-
-def _byte_planes(lines: np.ndarray) -> np.ndarray:
-    """A view by line, byte and column."""
-    return lines.view(np.uint8).reshape(*lines.shape, 8).transpose(0, 2, 1)
+def _matches(followers: np.ndarray, lengths: np.ndarray) -> Matches:
+    """Of a block's seeds, those that follow one in another block come first, and so decide for all with their key."""
+    _, deciding, key = np.unique(followers[0], return_index=True, return_inverse=True)
+    followers[4:] = followers[4:].take(deciding[key], axis=1)
+    doc_ids, places, _, source_ids, source_places = followers[1:].compress(followers[4] < followers[1], axis=1)
+    kinds = len(lengths)
+    return Matches(doc_ids, places // kinds, source_ids, source_places // kinds, lengths[places % kinds])

@@ -10,12 +10,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumbline.llm import words
+from plumbline.llm.packed_shuffle import CELLS, PackedShuffle
 
 # Two linked sets that are not equal have at least this many shingles of their signatures in common.
 SHARED = 2
@@ -62,54 +63,46 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     only so many of that set's first ones, and `SHARED` more make the signature. The `unshared` shingles, which no other
     document has, come first and are left out.
 
-    Frequencies are counted over the whole corpus at four bytes a shingle. Each block of documents sends its distinct
-    shingles, packed by hash range and with their counts, to the task of that range. That task adds them up and
-    answers with a byte for each. So a shingle that is everywhere costs one entry per block.
+    Frequencies are counted over the whole corpus at about four bytes a shingle. Each block of documents sends its
+    distinct shingles with their counts to the task of their hash range. That task adds them up and answers for those
+    that are shared. So a shingle that is everywhere costs one entry per block.
     """
     corpus_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     count = max(math.ceil(corpus_bytes / BLOCK_BYTES), 16)
-    tasks = min(count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def grouped(rows: DataFrame, number: str) -> GroupedData:
-        """The groups are few and large, so they are dealt out in turn; a hash would fill the tasks unevenly."""
-        return rows.repartitionById(tasks, number).groupBy(number)
-
+    out, back = PackedShuffle(count, 3, lambda lines: lines[0] >> 32), PackedShuffle(count, 3, lambda lines: lines[1])
     block = F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("block")
-    blocks = grouped(docs.select(block, F.col("doc_id").cast("long"), "text"), "block")
+    blocks = back.grouped(docs.select(block, F.col("doc_id").cast("long"), "text"), "block")
 
     def ask(documents: pa.Table) -> pa.Table:
-        shingles, holders = np.unique(np.concatenate(shingle_sets(documents["text"], n)), return_counts=True)
-        ranges, sizes = np.unique((shingles >> 32) * count >> 32, return_counts=True)
-        return pa.table(
-            {
-                "range": ranges.astype(np.int32),
-                "block": pa.repeat(documents["block"][0], len(ranges)),
-                "shingles": words.as_cells(shingles.astype(np.uint32), sizes),
-                "holders": words.as_cells(np.minimum(holders, 255).astype(np.uint8), sizes),
-            }
-        )
+        shingles, number = np.concatenate(shingle_sets(documents["text"], n)), documents["block"][0].as_py()
+        keys, holders = np.unique(words.range_keys(shingles, count), return_counts=True)
+        return out.send(np.stack([keys, np.full_like(keys, number), holders]), number)
+
+    def answer(group: pa.Table) -> pa.Table:
+        return back.send(_with_frequencies(out.entries(group)), group["node"][0].as_py())
 
     schema = to_arrow_schema(StructType.fromDDL(_SIGNATURES))
 
     def sign(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        sets = shingle_sets(documents["text"], n)
-        asked_at = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        steps = words.from_cells(answers.sort_by("range")["steps"], np.uint8)[asked_at]
+        sets, (keys, _, of_keys) = shingle_sets(documents["text"], n), back.entries(answers)
+        places = pc.index_in(words.range_keys(np.concatenate(sets), count), pa.array(keys)).fill_null(-1)
+        steps = np.append(of_keys, 0).astype(np.uint8)[places.to_numpy()]
         by_set = zip(documents["doc_id"].to_pylist(), sets, np.split(steps, np.cumsum([len(each) for each in sets])))
         return pa.Table.from_pylist([_signature(*each, percent) for each in by_set], schema)
 
-    questions = blocks.applyInArrow(ask, "range int, block int, shingles binary, holders binary")
-    answers = grouped(questions, "range").applyInArrow(_answer, "range int, block int, steps binary")
-    return blocks.cogroup(grouped(answers, "block")).applyInArrow(sign, _SIGNATURES)
+    answers = out.delivered(blocks.applyInArrow(ask, CELLS)).applyInArrow(answer, CELLS)
+    return blocks.cogroup(back.delivered(answers)).applyInArrow(sign, _SIGNATURES)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Shingles that agree in their four bytes are counted together. That can change the order, but loses no link."""
-    shingle = np.unique(words.from_cells(questions["shingles"], np.uint32), return_inverse=True)[1]
-    holders = np.bincount(shingle, words.from_cells(questions["holders"], np.uint8))
-    steps = np.minimum(np.ceil(_STEPS * np.log2(holders)), 255).astype(np.uint8)
-    answers = words.as_cells(steps[shingle], pc.binary_length(questions["holders"]).to_numpy())
-    return questions.select(["range", "block"]).append_column("steps", answers)
+def _with_frequencies(asked: np.ndarray) -> np.ndarray:
+    """The entries of shared shingles, with the step of their frequency in place of their holders in one block.
+
+    Shingles that agree in their keys are counted together. That can change the order, but loses no link.
+    """
+    asked = asked.take(np.argsort(asked[0]), axis=1)
+    shingle = np.cumsum(np.diff(asked[0], prepend=asked[0, :1]) > 0)
+    asked[2] = np.minimum(np.ceil(_STEPS * np.log2(np.bincount(shingle, asked[2]))), 255)[shingle]
+    return asked.compress(asked[2] > 0, axis=1)
 
 
 def _signature(doc_id: int | None, shingles: np.ndarray, steps: np.ndarray, percent: int) -> dict:

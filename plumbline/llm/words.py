@@ -115,6 +115,11 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
     return mix(hashes)
 
 
+def range_keys(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Hashes cut down to the number of their range, out of so many, and below that 32 more bits."""
+    return ((hashes >> 32) * ranges >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+
+
 def cut_out(text: bytes, words: Words, number: int, spans: list[tuple[int, int]]) -> bytes:
     """Text `number` of `words` without the ordered, disjoint word `spans`. What lies around a span stays."""
     first, offset = words.bounds[number], words.offsets[number]
