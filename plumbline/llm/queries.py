@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.llm import curriculum, sharding
 from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.exact_dedup import exact_duplicates
+from plumbline.llm.frames import stored
 from plumbline.llm.importance_resampling import HashedNgrams, ImportanceWeights, draw
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import LanguageModel
@@ -117,10 +118,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     vector = F.col("embedding").cast("array<double>")
     steps = F.transform(vector, lambda entry: F.try_add(F.floor(64 * entry), F.lit(1_000_000)))
-    rows = read_table(spark, folder, "embeddings").where(is_finite(vector)).select("vec_id", steps.alias("steps"))
+    sound = read_table(spark, folder, "embeddings").where(is_finite(vector))
+    rows = stored(sound.select("vec_id", steps.alias("steps")))
     whitening = Whitening.fit(rows, "steps", components=32)
 
-    fitted = rows.where(F.size(F.array_compact("steps")) == len(whitening.mean))
+    fitted = rows.where((F.size("steps") == len(whitening.mean)) & is_finite(F.col("steps").cast("array<double>")))
     sums = sorted(fitted.select(F.posexplode("steps")).groupBy("pos").sum("col").collect())
     n, totals = F.lit(whitening.rows).cast("long"), F.lit([total for _, total in sums]).cast("array<long>")
     distances = F.zip_with("steps", totals, lambda step, total: F.try_subtract(F.try_multiply(n, step), total))

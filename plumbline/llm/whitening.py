@@ -88,8 +88,8 @@ class Whitening:
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether an array of doubles has entries, and only finite ones. Spark sorts NaN above infinity."""
-    complete = F.size(F.array_compact(vector)) == F.size(vector)
+    """Whether an array of doubles has entries, and only finite ones. A null entry makes the search for NaN null."""
+    complete = ~F.array_contains(vector, np.nan)
     return F.coalesce(complete & (F.array_min(vector) > -np.inf) & (F.array_max(vector) < np.inf), F.lit(False))
 
 
