@@ -6,15 +6,20 @@ import hashlib
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from plumbline.llm.frames import packed, text_or_empty, unpacked
+from plumbline.llm.frames import packed, stored, text_or_empty, unpacked
+from plumbline.operators.lookup import join_lookup
+from plumbline.operators.ordering import with_running_total
+
+TURNS_PER_ROW = 256
 
 _READING = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
 
@@ -104,17 +109,37 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     return unpacked(rows, {name: F.col("reading")[name] for name in ("fingerprint", "layout", "turns")})
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part` and that part's `turns` in order.
+def by_length(rows: DataFrame, most_turns: int = TURNS_PER_ROW) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations with at most so many, and those of all longer ones. Null is a `conv_id` too."""
+    keyed = packed(rows, conversation=F.struct("conv_id"))
+    long = stored(keyed.groupBy("conversation").count().where(F.col("count") > most_turns).drop("count"))
+    matched = partial(join_lookup, keyed, long, ["conversation"], ["row"], lookup_bytes=64 * long.count())
+    return matched(how="anti").select("row.*"), matched(how="semi").select("row.*")
+
+
+def whole_conversations(rows: DataFrame) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text`: one row per conversation, with its `turns` in order.
 
-    A part covers `turns_per_part` turn numbers, so a conversation has to fit one row only if its turns share their
-    numbers or have none. Rows without a turn come last, in a null part. Ties are ordered by role and text, and
-    repeated rows stay. A null role or text is empty, and an empty table gives no parts.
+    Rows without a turn come last, ties are ordered by role and text, and repeated rows stay. A null role or text is
+    empty, and an empty table gives no rows. This takes one shuffle and is meant for the short ones `by_length`.
     """
+    return _in_order(rows).groupBy("conv_id").agg(_turns())
+
+
+def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_ROW) -> DataFrame:
+    """The same with a row per `part` of so many turns, however numbered, for conversations of any length."""
+    copies = _in_order(rows).withColumn("copy", F.monotonically_increasing_id())
+    placed = with_running_total(copies, ["conv_id"], ["entry", "copy"])
+    return placed.groupBy("conv_id", F.expr(f"before div {turns_per_part} AS part")).agg(_turns())
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
     message = F.struct(F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", message.alias("message"))))
-    parts = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    return parts.agg(in_order["message"].alias("turns"))
+    return rows.select("conv_id", F.struct(F.isnull("turn"), "turn", message.alias("message")).alias("entry"))
+
+
+def _turns() -> Column:
+    return F.sort_array(F.collect_list("entry"))["message"].alias("turns")
 
 
 def _field_paths(value: Any, path: str = "") -> Iterator[str]:

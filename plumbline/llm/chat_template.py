@@ -70,6 +70,7 @@ def read_back(parts: DataFrame) -> DataFrame:
     It gives `conv_id`, `n_turns`, `turns_sha256` over each role and text followed by a line feed, `loss_chars` and
     `loss_sha256` of the unescaped text under the mask, and `formatted_chars`. The rows of a conversation stream through
     the digests in order of `part`, null last, so memory does not grow with its length. Null is an id like any other.
+    Without a column `part`, each row is a whole conversation and nothing is shuffled.
     """
     audit = StructType([parts.schema["conv_id"], *StructType.fromDDL(_AUDIT)])
     schema = to_arrow_schema(audit)
@@ -80,6 +81,8 @@ def read_back(parts: DataFrame) -> DataFrame:
         while some := list(itertools.islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
+    if "part" not in parts.columns:
+        return parts.select("conv_id", "formatted", "loss_spans").mapInArrow(digest_all, audit)
     together = parts.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
     return together.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).mapInArrow(digest_all, audit)
 

@@ -6,11 +6,11 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumbline.llm.chat_layouts import LAYOUTS, Fields, canonical_turns, gather_turns
+from plumbline.llm.chat_layouts import LAYOUTS, Fields, by_length, canonical_turns, gather_turns, whole_conversations
 from plumbline.llm.chat_template import TURN_START, format_turns, parse_turns, read_back, unescape
 from plumbline.runtime import small_frame
 from tests.llm.corpora import assert_carried_along, with_clashes
-from tests.support import dicts, only, tuples
+from tests.support import dicts, only, physical_plan, tuples
 
 HOSTILE = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", "\\", "n", "\n", "\r", "\U0001f3e0", "\0"]))
 TURNS = "turns array<struct<role: string, text: string>>"
@@ -91,5 +91,14 @@ def test_a_long_conversation_is_formatted_in_parts_and_read_back_in_order(spark)
     assert tuples(read_back(format_turns(parts))) == [(None, *expected), (1, *expected)]
 
 
+def test_short_conversations_are_shuffled_once_and_long_ones_split_even_without_turn_numbers(spark):
+    given = [*((None, None, "user", "again") for _ in range(9)), (1, None, "user", "last"), (1, 900, None, None)]
+    short, long = by_length(with_clashes(small_frame(spark, given, ROWS)), most_turns=4)
+    assert sorted(len(row["turns"]) for row in dicts(gather_turns(long, turns_per_part=4))) == [1, 4, 4]
+    digests = read_back(format_turns(whole_conversations(short)))
+    assert physical_plan(digests).count("Exchange hashpartitioning") == 1
+    assert only(digests)["turns_sha256"] == hashlib.sha256(b"\n\nuser\nlast\n").hexdigest()
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_turns(gather_turns(small_frame(spark, [], ROWS)))).count() == 0 and read(spark) == []
