@@ -94,7 +94,7 @@ class Aligner(NamedTuple):
 
 
 def edit_distance(a: list[int], b: list[int]) -> int:
-    """The fewest words to insert, delete or replace. A column of the table is two bit vectors of steps (Myers, 1999)."""
+    """The fewest words to insert, delete or replace. A column of the table is two bit vectors (Myers, 1999)."""
     if a == b:
         return 0
     places, whole = {}, (1 << len(a)) - 1

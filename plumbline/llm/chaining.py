@@ -88,12 +88,13 @@ def merged_ranges(
 
 
 def covering(runs: list[Run]) -> list[Run]:
-    """Sorted runs without those whose words the others cover. A periodic text would else have a run for every word."""
+    """Sorted runs without those that others, no shorter, cover. A periodic text would else have one for every word."""
     kept = []
     for run in runs:
         if kept and run.start + run.length <= kept[-1].start + kept[-1].length:
             continue
-        if len(kept) > 1 and run.start <= kept[-2].start + kept[-2].length:
+        bridged = len(kept) > 1 and run.start <= kept[-2].start + kept[-2].length
+        if bridged and kept[-1].length <= min(kept[-2].length, run.length):
             kept.pop()
         kept.append(run)
     return kept

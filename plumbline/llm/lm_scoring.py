@@ -248,7 +248,8 @@ def _averaged_copies(dealt: DataFrame, model: LogBilinear, training: Training, t
         if tokens:
             flat = own.weights.flat()
             slices = words.as_cells(flat, np.bincount(np.arange(len(flat)) // _SLICE_WEIGHTS))
-            yield pa.record_batch({"slice": np.arange(len(slices)), "tokens": [tokens] * len(slices), "weights": slices})
+            numbers = np.arange(len(slices))
+            yield pa.record_batch({"slice": numbers, "tokens": np.full_like(numbers, tokens), "weights": slices})
 
     def average(copies: pa.Table) -> pa.Table:
         copies = copies.sort_by([("tokens", "ascending"), ("weights", "ascending")])

@@ -80,7 +80,8 @@ WITH features AS (
     UNION ALL SELECT NULL, true, unnest({_ALPHANUMERIC_WORDS}) FROM benchmark),
 buckets AS (SELECT word, {_CRC32.format("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)),
 hashed AS (FROM features JOIN buckets USING (word)),
-counts AS (SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t FROM hashed GROUP BY 1),
+counts AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t FROM hashed GROUP BY bucket),
 gains AS (
     SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
     FROM counts),

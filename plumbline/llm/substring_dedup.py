@@ -35,8 +35,9 @@ class PassageSearch:
 
     A seed meets only its first holder, which keeps the work linear however common it is. Where earlier documents
     hold pieces of a passage, its seeds lead to these; so what stays unexplained is searched again without them, and
-    with longer seeds too, up to `passes` times in all. A passage can be missed if, in every pass, documents that do
-    not hold it come first for nearly all of its unedited runs.
+    with seeds of up to `min_words`, in `passes` passes in all. After two, no `min_words` equal words in a row are left
+    in two documents. An edited passage can still be missed if, in every pass, documents that do not hold it come first
+    for nearly all of its unedited runs.
     """
 
     min_words: int = 50
@@ -78,18 +79,31 @@ class PassageSearch:
 
     def chains(self, pieces: DataFrame, size: int, seeding: Seeding) -> DataFrame:
         """Join and chain seeds without any text. Rows without a `source_id` are stretches that are rich in matches."""
-        least_words, edits = 2 * self.k, int(self.min_words * self.edit_share)
-        gap, shortest, row_type = edits + self.k, self.min_words - edits, to_arrow_type(DataType.fromDDL(_CHAINS))
+        least_words, row_type = 2 * self.k, to_arrow_type(DataType.fromDDL(_CHAINS))
 
         def chained(matches: Matches) -> pa.Table:
             chains = list(chaining.long_chains(matches, least_words))
-            stretches = _stretches(matches, chains, least_words, gap)
-            long_ones = stretches[stretches[:, 2] - stretches[:, 1] >= shortest].tolist()
-            rows = pa.array([*chains, *((*each, None, None, None, None) for each in long_ones)], row_type)
-            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(rows)])
+            stretches = [(*each, None, None, None, None) for each in self._stretches(matches, chains).tolist()]
+            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(chains + stretches, row_type))])
 
         return stored(with_first_occurrences(pieces, size, seeding, chained, _CHAINS))
 
+    def _stretches(self, matches: Matches, chains: list[chaining.Chain]) -> np.ndarray:
+        """Lines of document, start and end where matches, from whichever sources, lie as densely as in a passage.
+
+        That takes chains or unbroken series of seeds with few words between them, or nearly every word in some seed.
+        """
+        k, edits = self.k, int(self.min_words * self.edit_share)
+
+        def merged(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int, least: int) -> np.ndarray:
+            firsts, ends = chaining.merged_ranges([doc_ids], starts, ends, gap)
+            return np.column_stack([doc_ids[firsts], starts[firsts], ends])[ends - starts[firsts] >= least]
+
+        seeds, shortest = (matches.doc_id, matches.start, matches.start + k), self.min_words - max(edits, 2 * k)
+        chained = np.array([chain[:3] for chain in chains], np.int64).reshape(-1, 3)
+        evidence = np.vstack([chained, merged(*seeds, 1 - k, 2 * k), merged(*seeds, 1, shortest)])
+        return merged(*evidence.T, edits + k, shortest)
+
     def _aligned(self, texts: DataFrame, found: DataFrame) -> DataFrame:
         """Fetch the words under and around each chain from both documents, and align them."""
         aligner, margin = Aligner(self.min_words, self.edit_share, self.k), self.min_words
@@ -119,7 +133,7 @@ class PassageSearch:
     def _unexplained(self, texts: DataFrame, found: DataFrame, passages: DataFrame) -> DataFrame:
         """The pieces for another pass: each stretch that no passage holds, with the few words that no chain needs."""
         slack = 2 * self.k - 1
-        spans = passages.select(F.col("doc_id").alias("holder"), F.col("start").alias("low"), F.col("end").alias("high"))
+        spans = passages.selectExpr("doc_id AS holder", "start AS low", "end AS high")
         held = F.expr(f"doc_id = holder AND low - {slack} <= start AND end <= high + {slack}")
         left = found.where(F.isnull("source_id")).join(spans.hint("merge"), held, "left_anti")
         left = stored(left.select("doc_id", F.greatest(F.col("start") - slack, F.lit(0)).alias("offset"), "end"))
@@ -162,16 +176,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked(joined.withColumn("cut", cut.asNondeterministic()("row.text", "ranges")), results)
 
 
-def _stretches(matches: Matches, chains: list[chaining.Chain], least_words: int, gap: int) -> np.ndarray:
-    """Lines of document, start and end: chains and unbroken series of matches, from any sources, merged over a `gap`."""
-    firsts, ends = chaining.merged_ranges([matches.doc_id], matches.start, matches.start + 1)
-    series = np.column_stack([matches.doc_id[firsts], matches.start[firsts], ends + least_words // 2 - 1])
-    spans = np.array([chain[:3] for chain in chains], np.int64).reshape(-1, 3)
-    doc_ids, starts, ends = np.vstack([series[series[:, 2] - series[:, 1] >= least_words], spans]).T
-    firsts, ends = chaining.merged_ranges([doc_ids], starts, ends, gap)
-    return np.column_stack([doc_ids[firsts], starts[firsts], ends])
-
-
 def _align(aligner: Aligner, runs: np.ndarray, text: bytes, source: bytes) -> list[tuple]:
     """Align a chain within the words around it, and count the result from the start of the documents again."""
     runs = runs.tolist()

@@ -1,10 +1,12 @@
+from difflib import SequenceMatcher
+
 import pyarrow.parquet as pq
 import pytest
 
 from plumbline.llm import queries, queries_sql
-from tests.llm.corpora import ODD_TEXTS
+from tests.llm.corpora import ODD_TEXTS, alphanumeric_words, runs
 from tests.odd_data import write_tables
-from tests.support import assert_same, read_rows, run_sql
+from tests.support import assert_same, keyed, read_rows, run_sql
 
 STATED = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_HITS,
@@ -30,10 +32,23 @@ def test_job_returns_what_its_sql_states(spark, with_odd_texts, job):
     assert_same(job(spark, with_odd_texts), run_sql(with_odd_texts, STATED[job]))
 
 
-@pytest.mark.parametrize("job", [queries.repeated_passage_removal, queries.document_shards])
-def test_job_returns_every_document_once(spark, with_odd_texts, job):
+def test_passage_removal_cuts_every_verbatim_repeat_and_otherwise_only_edited_copies(spark, with_odd_texts):
+    found, seen = keyed(queries.repeated_passage_removal(spark, with_odd_texts), "doc_id"), set()
+    texts = {row["doc_id"]: alphanumeric_words(row["text"]) for row in read_rows(with_odd_texts, "documents")}
+    assert found.keys() == texts.keys()
+    for doc_id, words in sorted(texts.items()):
+        own, row = [hash(run) for run in runs(words, 50) if len(run) == 50], found[doc_id]
+        repeated = {at + step for at, run in enumerate(own) if run in seen for step in range(50)}
+        seen.update(own)
+        assert row["n_removed"] >= len(repeated)
+        if row["has_repeat"] and not repeated:
+            matchers = (SequenceMatcher(None, words, texts[source], autojunk=False) for source in row["source_ids"])
+            assert sum(size for each in matchers for *_, size in each.get_matching_blocks()) >= 0.8 * row["n_removed"]
+
+
+def test_every_document_is_placed_once(spark, with_odd_texts):
     ids = pq.read_table(f"{with_odd_texts}/documents.parquet")["doc_id"].to_pylist()
-    assert sorted(job(spark, with_odd_texts).toArrow()["doc_id"].to_pylist()) == sorted(ids)
+    assert sorted(queries.document_shards(spark, with_odd_texts).toArrow()["doc_id"].to_pylist()) == sorted(ids)
 
 
 def test_the_language_model_beats_the_word_counts_that_the_sql_states_on_held_out_documents(spark, with_odd_texts):
