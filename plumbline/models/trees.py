@@ -78,8 +78,8 @@ class FoldMeans:
         """Take the means from complete, labelled inputs in one scan, to ten digits, which no order of adding moves."""
         # The constant at position 0 gathers all rows.
         cells = stack(inputs.withColumn("_fold", _fold(features)), [F.lit(""), *level_inputs(features)], LABEL, "_fold")
-        per_fold = cells.groupBy("position", "value", "_fold").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("sum"))
-        level = Window.partitionBy("position", "value")
+        totals, level = (F.count("*").alias("rows"), F.sum(LABEL).alias("sum")), Window.partitionBy("position", "value")
+        per_fold = cells.groupBy("position", "value", "_fold").agg(*totals)
         sums = checkpoint(per_fold.withColumns({f"all_{name}": F.sum(name).over(level) for name in ("rows", "sum")}))
         train_rows, total = sums.where("position = 0").select("all_rows", "all_sum").first() or (0, 0.0)
         if train_rows < 2:
@@ -88,8 +88,8 @@ class FoldMeans:
 
         def means(name: str, rows: str, total: str) -> LevelMeans:
             mean = (F.expr(total) + _SMOOTHING_ROWS * overall) / (F.expr(rows) + _SMOOTHING_ROWS)
-            table = sums.where("position > 0").select(F.col("position") - 1, F.expr(name), F.format_string("%.9e", mean))
-            distinct = table.toDF("position", "level", "value").distinct()
+            table = sums.select(F.col("position") - 1, F.expr(name), F.format_string("%.9e", mean))
+            distinct = table.toDF("position", "level", "value").where("position >= 0").distinct()
             return LevelMeans(train_rows, overall, LevelTable.of_rows(distinct, features))
 
         whole = partial(means, "value", "all_rows", "all_sum")

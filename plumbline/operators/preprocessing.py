@@ -55,7 +55,8 @@ class Preprocessor(Estimator, HasOutputCol, DefaultParamsReadable, DefaultParams
         outputCol: str = "features",
     ) -> None:
         super().__init__()
-        self._set(numericCols=numericCols, categoricalCols=categoricalCols, standardize=standardize, outputCol=outputCol)
+        self._set(numericCols=numericCols, categoricalCols=categoricalCols)
+        self._set(standardize=standardize, outputCol=outputCol)
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         features = Features(LABEL, *(tuple(self.getOrDefault(name)) for name in ("numericCols", "categoricalCols")))
@@ -109,7 +110,8 @@ class PreprocessorModel(Model, HasOutputCol, MLReadable, MLWritable):
         features, _, fills = self.encoding
         numbers, levels = number_inputs(features), level_inputs(features)
         gaps = [*(f"int({name} IS NULL)" for name in numbers), *(f"int({name} = '')" for name in levels)]
-        filled = fill_gaps(all_inputs(dataset, features).withColumn("_gaps", F.expr(" + ".join(gaps))), features, [fills])
+        counted = all_inputs(dataset, features).withColumn("_gaps", F.expr(" + ".join(gaps)))
+        filled = fill_gaps(counted, features, [fills])
         scaled = standardize(filled, features, [self._scales.get(at, Scale(None, 1.0)) for at in range(len(numbers))])
         learned = [numbers[position] for position in sorted(self._scales)]
         encoded = with_indicator_vector(scaled, features, self._indicators, learned, "_encoded")

@@ -36,7 +36,7 @@ def preprocess_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_saved_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit that preprocessing and save it; then prepare every text request, gaps included, from the saved stage alone."""
+    """Fit and save that preprocessing; then prepare every text request, gaps included, from the saved stage alone."""
     path = Run.fresh(spark, SETTINGS).path("preprocessing")
     Preprocessor(FEATURES.numeric, FEATURES.categorical).fit(read_table(spark, folder, "sold_homes")).save(path)
 

@@ -50,7 +50,8 @@ _LEARNED = f"""scales AS (
     names AS (
         SELECT feature, (row_number() OVER (ORDER BY is_place, column_no, feature) - 1)::INTEGER AS feature_index
         FROM (SELECT false AS is_place, column_no, column_name AS feature FROM scales
-              UNION SELECT true, column_no, column_name || '_' || cell FROM {_places("sold_homes")} WHERE cell <> ''))"""
+              UNION SELECT true, column_no, column_name || '_' || cell
+                    FROM {_places("sold_homes")} WHERE cell <> ''))"""
 
 PREPROCESSED_ENTRIES = f"""
     WITH {_LEARNED},

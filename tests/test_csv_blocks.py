@@ -55,7 +55,8 @@ def test_files_may_be_divided_at_any_line(spark, tmp_path, monkeypatch, block_by
 def test_parts_may_be_cut_at_any_byte(spark, either_size):
     content = jumble(2, 4_000).encode()
     parts = [("f", at // 97, at + 97 >= len(content), content[at : at + 97]) for at in range(0, len(content), 97)]
-    blocks = blocks_of_parts(small_frame(spark, parts, "file_name string, part_no int, is_last boolean, content binary"))
+    schema = "file_name string, part_no int, is_last boolean, content binary"
+    blocks = blocks_of_parts(small_frame(spark, parts, schema))
     assert tuples(table_of_blocks(blocks, numbered=True).drop("file_name")) == numbered(content.decode())
 
 

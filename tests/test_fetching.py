@@ -73,7 +73,8 @@ def test_a_folder_may_be_empty_but_not_absent(spark, tmp_path):
 def test_large_files_land_in_parts_and_are_hashed_from_them_on_every_run(spark, tmp_path, small_parts):
     contents = {"large": LARGE, "two parts": LARGE[:2_000], "one value": LARGE[:1_000]}
     write(tmp_path / "feed", contents)
-    store, offers = FileStore(spark, str(tmp_path / "my store")), offers_in_folder(spark, str(tmp_path / "feed"), "feed")
+    store = FileStore(spark, str(tmp_path / "my store"))
+    offers = offers_in_folder(spark, str(tmp_path / "feed"), "feed")
     assert outcomes(store, offers) == hashed("downloaded", contents)
 
     write(tmp_path / "feed", {"two parts": b"changed", "one value": b"changed"})
