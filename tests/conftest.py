@@ -50,6 +50,12 @@ def run(spark, tmp_path) -> Run:
     return Run(spark, str(tmp_path / "run"), SETTINGS)
 
 
+@pytest.fixture
+def bare_workers(spark, monkeypatch):
+    """Python workers do not find the package in the working folder, as on a cluster where it is not installed."""
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")
+
+
 @pytest.fixture(params=["small data", "large data"])
 def either_size(request, monkeypatch):
     """Runs a test twice, the second time with limits so low that the paths for large data are taken."""

@@ -5,6 +5,7 @@ import io
 import os
 import random
 from email.message import Message
+from unittest.mock import Mock
 from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
@@ -15,9 +16,12 @@ from plumbline.errors import ArtifactError
 from plumbline.sources import fetching, files, hadoop_stores, stores
 from plumbline.sources.fetching import download
 from plumbline.sources.landing import FileStore
+from plumbline.sources.large_files import LargeFiles
 from plumbline.sources.offers import offers_at_urls, offers_in_folder
 from tests.support import keyed, only, tuples
 
+pytestmark = pytest.mark.usefixtures("bare_workers")
+
 NAMES = ["a.csv", "_b.csv", ".c.csv", "d-10:30.csv", "e%41.csv", "eA.csv", "f [1]*.csv", "g+h#2", "i?j\\k\n", "é"]
 LARGE = random.Random(1).randbytes(10_500)
 
@@ -108,6 +112,19 @@ def test_a_file_that_changes_while_it_is_fetched_leaves_no_part_behind(spark, tm
     assert spark.read.parquet(str(tmp_path / "store" / "parts")).count() == 2
 
 
+def test_parts_count_for_nothing_if_the_run_stops_before_their_manifest(spark, tmp_path, small_parts, monkeypatch):
+    write(tmp_path / "feed", {"large": LARGE})
+    store, offers = FileStore(spark, str(tmp_path / "store")), offers_in_folder(spark, str(tmp_path / "feed"), "feed")
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(LargeFiles, "measured", Mock(side_effect=InterruptedError))
+        store.ingest(offers, download)
+    assert store.files().count() == 0
+
+    write(tmp_path / "feed", {"large": LARGE[:2_500]})
+    assert outcomes(store, offers) == hashed("downloaded", {"large": LARGE[:2_500]})
+    assert spark.read.parquet(str(tmp_path / "store" / "parts")).count() == 3
+
+
 def test_a_store_that_only_spark_can_open_serves_as_source_and_as_target(spark, tmp_path, small_parts, monkeypatch):
     monkeypatch.setattr(hadoop_stores, "NAMES_PER_BATCH", 3)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.fetching.link./top", tmp_path.as_uri())
