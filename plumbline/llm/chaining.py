@@ -69,6 +69,23 @@ def long_chains(matches: Matches, least_words: int) -> Iterator[Chain]:
                 yield Chain(doc_id, start, at + length, source_id, source_start, source_at + length, chain)
 
 
+def stretches(matches: Matches, found: list[Chain], k: int, gap: int, shortest: int) -> np.ndarray:
+    """Lines of document, start and end where matches, from whichever sources, lie as densely as in a passage.
+
+    That takes `shortest` words of chains or unbroken series of `k`-word seeds that are at most `gap` words apart, or
+    as many of which nearly all are in some seed.
+    """
+
+    def merged(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int, least: int) -> np.ndarray:
+        firsts, ends = merged_ranges([doc_ids], starts, ends, gap)
+        return np.column_stack([doc_ids[firsts], starts[firsts], ends])[ends - starts[firsts] >= least]
+
+    seeds = matches.doc_id, matches.start, matches.start + k
+    chained = np.array([chain[:3] for chain in found], np.int64).reshape(-1, 3)
+    evidence = np.vstack([chained, merged(*seeds, 1 - k, 2 * k), merged(*seeds, 1, shortest)])
+    return merged(*evidence.T, gap, shortest)
+
+
 def join_seeds(matches: Matches) -> Matches:
     """Make one run of a pair's matches that overlap or touch on the same diagonal. The runs are ordered by pair."""
     groups = [matches.doc_id, matches.source_id, matches.source_start - matches.start]

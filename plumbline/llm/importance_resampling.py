@@ -35,10 +35,6 @@ class HashedNgrams:
     longest: int = 2
     buckets: int = 10_000
 
-    def __post_init__(self) -> None:
-        if not (1 <= self.shortest <= self.longest and 1 <= self.buckets <= 2**22):
-            raise SettingsError("Run lengths must be positive and in order, and buckets between 1 and 2 ** 22.")
-
     def totals(self, docs: DataFrame) -> np.ndarray:
         """The features of all texts in each bucket. A task hands on one array, however much it has read."""
 
@@ -79,6 +75,8 @@ class ImportanceWeights:
     @classmethod
     def fit(cls, docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> ImportanceWeights:
         """Count the features of every `text` in both tables. Each bucket starts at one, so either may be empty."""
+        if not (1 <= features.shortest <= features.longest and 1 <= features.buckets <= 2**22):
+            raise SettingsError("Run lengths must be positive and in order, and buckets between 1 and 2 ** 22.")
         counts = in_parallel(docs.sparkSession, [partial(features.totals, table) for table in (docs, target)])
         in_corpus, in_target = (count + 1 for count in counts)
         ratios = in_target * float(in_corpus.sum()) / (in_corpus * float(in_target.sum()))

@@ -79,31 +79,17 @@ class PassageSearch:
 
     def chains(self, pieces: DataFrame, size: int, seeding: Seeding) -> DataFrame:
         """Join and chain seeds without any text. Rows without a `source_id` are stretches that are rich in matches."""
-        least_words, row_type = 2 * self.k, to_arrow_type(DataType.fromDDL(_CHAINS))
+        k, edits, row_type = self.k, int(self.min_words * self.edit_share), to_arrow_type(DataType.fromDDL(_CHAINS))
+        shortest = self.min_words - max(edits, 2 * k)
 
         def chained(matches: Matches) -> pa.Table:
-            chains = list(chaining.long_chains(matches, least_words))
-            stretches = [(*each, None, None, None, None) for each in self._stretches(matches, chains).tolist()]
-            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(chains + stretches, row_type))])
+            chains = list(chaining.long_chains(matches, 2 * k))
+            stretches = chaining.stretches(matches, chains, k, edits + k, shortest).tolist()
+            rows = pa.array([*chains, *((*each, None, None, None, None) for each in stretches)], row_type)
+            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(rows)])
 
         return stored(with_first_occurrences(pieces, size, seeding, chained, _CHAINS))
 
-    def _stretches(self, matches: Matches, chains: list[chaining.Chain]) -> np.ndarray:
-        """Lines of document, start and end where matches, from whichever sources, lie as densely as in a passage.
-
-        That takes chains or unbroken series of seeds with few words between them, or nearly every word in some seed.
-        """
-        k, edits = self.k, int(self.min_words * self.edit_share)
-
-        def merged(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int, least: int) -> np.ndarray:
-            firsts, ends = chaining.merged_ranges([doc_ids], starts, ends, gap)
-            return np.column_stack([doc_ids[firsts], starts[firsts], ends])[ends - starts[firsts] >= least]
-
-        seeds, shortest = (matches.doc_id, matches.start, matches.start + k), self.min_words - max(edits, 2 * k)
-        chained = np.array([chain[:3] for chain in chains], np.int64).reshape(-1, 3)
-        evidence = np.vstack([chained, merged(*seeds, 1 - k, 2 * k), merged(*seeds, 1, shortest)])
-        return merged(*evidence.T, edits + k, shortest)
-
     def _aligned(self, texts: DataFrame, found: DataFrame) -> DataFrame:
         """Fetch the words under and around each chain from both documents, and align them."""
         aligner, margin = Aligner(self.min_words, self.edit_share, self.k), self.min_words
