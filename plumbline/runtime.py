@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from plumbline.errors import DataError, SettingsError
 
 _ROW_BYTES, _BATCH_BYTES = 2**10, 2**23
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,8 +55,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/plumbline-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Within a `scratch_space`, it lasts only as long as that."""
+    return f"{_SCRATCH.get() or shared_folder(spark).rstrip('/')}/plumbline-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for all work folders that are taken within the block, and remove it at the end, come what may.
+
+    A result that is to outlast the block must be written to a path that was chosen outside it.
+    """
+    own_folder = new_work_folder(spark)
+    location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    outer = _SCRATCH.set(own_folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -94,7 +115,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Submit independent Spark jobs together and return their results in order. Any failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(partial(copy_context().run, job))) for job in jobs]
         try:
             return [job.result() for job in running]
         finally:

@@ -6,7 +6,7 @@ import pytest
 from plumbline.housing import SETTINGS
 from plumbline.operators import lookup, ordering, splitting
 from plumbline.plans.run import Run
-from plumbline.runtime import local_session
+from plumbline.runtime import local_session, shared_folder
 from tests import odd_data
 
 
@@ -50,6 +50,16 @@ def run(spark, tmp_path) -> Run:
     return Run(spark, str(tmp_path / "run"), SETTINGS)
 
 
+@pytest.fixture
+def own_session(spark, tmp_path):
+    """A session whose work folders lie in `tmp_path / "shared"`. Checkpoints stay with those of the other tests."""
+    shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    return session
+
+
 @pytest.fixture
 def bare_workers(spark, monkeypatch):
     """Python workers do not find the package in the working folder, as on a cluster where it is not installed."""
