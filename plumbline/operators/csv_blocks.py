@@ -1,18 +1,23 @@
 """CSV files of any size as blocks of whole lines, parsed in parallel although quoted cells may span lines.
 
-A block (`file_name`, a rising `block_no`, and `text`) begins either between records or inside a quoted cell, and only
-the blocks before it can tell which. So each is first summed up both ways, a window over these few numbers settles
-where every block begins, and then all are cut into records independently. Only a record that spans blocks is shuffled.
+A block (`file_name`, a rising `block_no`, and binary `text`) begins either between records or inside a quoted cell, and
+only the blocks before it can tell which. So each comes with an `outline` for both cases, a window over these few numbers
+settles where every block begins, and then all are parsed independently. Only a record that spans blocks is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from plumbline.errors import DataError
-from plumbline.functions import csv_text
-from plumbline.operators.columns import with_columns_once
+from plumbline.functions import csv_bytes, csv_text
 from plumbline.operators.csv_files import RECORD_KEY
 from plumbline.operators.lookup import join_lookup
 from plumbline.runtime import checkpoint
@@ -27,6 +32,12 @@ def blocks_of_parts(parts: DataFrame) -> DataFrame:
 
     What follows the last line end of a part moves on to the next, so every part but the last needs a line end.
     """
+    outline_type = to_arrow_type(DataType.fromDDL(csv_bytes.OUTLINE))
+
+    @F.arrow_udf(csv_bytes.OUTLINE)
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([csv_bytes.outline(text.as_py()) for text in texts], outline_type)
+
     content = F.col("content")
     after_last_line = F.substring_index(F.substring_index(content.cast("string"), "\n", -1), "\r", -1)
     rest = F.when(F.col("is_last"), F.lit("")).otherwise(after_last_line).cast("binary")
@@ -34,78 +45,81 @@ def blocks_of_parts(parts: DataFrame) -> DataFrame:
     checked = F.when(F.length(rest) < F.length(content), rest).otherwise(no_end)
     moved = parts.select("file_name", (F.col("part_no") + 1).alias("part_no"), checked.alias("lead"))
     own = F.substring(content, 1, F.length(content) - F.length(rest))
-    text = F.concat(F.ifnull("lead", F.lit(b"")), own).cast("string")
+    text = F.concat(F.ifnull("lead", F.lit(b"")), own)
     joined = join_lookup(parts, moved, ["file_name", "part_no"], how="left")
-    return joined.select("file_name", F.col("part_no").alias("block_no"), text.alias("text"))
+    blocks = joined.select("file_name", F.col("part_no").alias("block_no"), text.alias("text"))
+    return blocks.withColumn("outline", outlines("text"))
 
 
 def table_of_blocks(blocks: DataFrame, *, numbered: bool = False) -> DataFrame:
     """The data records of files with the same header, a text column per name; if `numbered`, after their `RECORD_KEY`.
 
     The header is line 1, and line breaks within cells do not count. An empty cell is empty text, one that a record
-    lacks is null, and surplus cells are dropped. If a name repeats, its last column counts. A file with another
-    header fails the read instead of shifting its columns. `blocks` are read several times and must not change.
+    lacks is null, and surplus cells are dropped. If a name repeats, its last column counts. Bytes that are no UTF-8
+    become U+FFFD. A file with another header fails the read instead of shifting its columns. `blocks` are read several
+    times and must not change.
     """
     placed = checkpoint(_placed(blocks))
     size, spanning, first = placed.agg(
         F.sum(F.octet_length("file_name") + _BYTES_BESIDES_NAME),
         F.bool_or("ends_inside"),
-        F.min(F.when(F.col("records") > F.col("ends_inside").cast("int"), F.struct(*BLOCK))),
+        F.min(F.when(F.col("records") > 0, F.struct(*BLOCK, "begins_inside"))),
     ).first()
     if first is None:
         raise DataError("The CSV table has no header.")
-    located = join_lookup(blocks, placed, BLOCK, lookup_bytes=size)
+    located = join_lookup(blocks.drop("outline"), placed, BLOCK, lookup_bytes=size)
     leading = located.where((F.col("file_name") == first.file_name) & (F.col("block_no") <= first.block_no))
-    ((header,),) = _records(leading, spanning).where("line_no = 1").select("cells").collect()
+    names = csv_text.cells(csv_text.first_record(F.col("text").cast("string")))
+    ((header,),) = _whole_records(leading, first.begins_inside).where("line_no = 1").select(names).collect()
 
     places = {name or f"_c{place}": place for place, name in enumerate(header)}
     if numbered and (taken := sorted(places.keys() & set(RECORD_KEY))):
         raise DataError(f"The CSV table cannot be numbered, as it has its own {', '.join(taken)}.")
-    complaint = F.raise_error(F.concat(F.lit("The header differs from the others in "), "file_name"))
-    is_data = F.when(F.col("line_no") > 1, True).when(F.col("cells") == F.lit(header), False).otherwise(complaint)
-    cells = (F.get("cells", place).alias(name) for name, place in places.items())
-    return _records(located, spanning).where(is_data).select(*RECORD_KEY if numbered else (), *cells)
-
-
-def _pieces(inside: Column) -> Column:
-    """A block's records. If it begins `inside` a quoted cell, the first is that cell's rest, opened by a new quote."""
-    return csv_text.records(F.when(inside, F.concat(F.lit('"'), "text")).otherwise(F.col("text")))
+    cells = (F.col(f"cell{place}").alias(name) for name, place in places.items())
+    return _parsed(_whole_records(located, spanning), header).select(*RECORD_KEY if numbered else (), *cells)
 
 
 def _placed(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it `begins_inside` a cell and `ends_inside` one, its `records`, and those begun `before`."""
-
-    def summary(pieces: str) -> Column:
-        """Only a record that is still open takes in the block's last line end."""
-        is_open = F.right(F.try_element_at(pieces, F.lit(-1)), F.lit(1)).isin("\n", "\r").eqNullSafe(True)
-        return F.struct(F.size(pieces).alias("records"), is_open.alias("open")).alias(pieces)
-
-    both = with_columns_once(blocks, {"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))})
-    summed = both.select(*BLOCK, summary("outside"), summary("inside"))
+    """Per block: whether it `begins_inside` a cell and `ends_inside` one, its true outline, and the records `before`."""
     in_order = Window.partitionBy("file_name").orderBy("block_no")
-
     # A block keeps the state that it begins in, flips it, or ends the same either way and so settles it.
     flips = F.count_if(F.expr("outside.open AND NOT inside.open")).over(in_order) % 2 == 1
     settled = F.last(F.expr("IF(outside.open = inside.open, outside.open != flipped, NULL)"), True).over(in_order)
-    ended = summed.withColumn("flipped", flips).withColumn("ends_inside", settled.eqNullSafe(True) != F.col("flipped"))
+    flipped = blocks.select(*BLOCK, "outline.*").withColumn("flipped", flips)
+    ended = flipped.withColumn("ends_inside", settled.eqNullSafe(True) != F.col("flipped"))
     begun = ended.withColumn("begins_inside", F.lag("ends_inside", 1, False).over(in_order))
-    counted = begun.withColumn("records", F.expr("IF(begins_inside, inside.records, outside.records)"))
-    new = F.col("records") - F.col("begins_inside").cast("int")
-    return counted.withColumn("before", F.sum(new).over(in_order) - new).drop("outside", "inside", "flipped")
-
-
-def _records(located: DataFrame, spanning: bool) -> DataFrame:
-    """`file_name`, `line_no` and `cells` of every record, headers too. `spanning` tells whether any spans blocks."""
-
-    def pieces_of(blocks: DataFrame) -> DataFrame:
-        pieces = blocks.select("*", F.posexplode(_pieces(F.col("begins_inside"))).alias("place", "record"))
-        return pieces.withColumn("line_no", F.expr("before + place + int(NOT begins_inside)"))
-
-    is_rest, goes_on = F.expr("begins_inside AND place = 0"), F.expr("ends_inside AND place = records - 1")
-    records = pieces_of(located).where(~is_rest & ~goes_on).select(*RECORD_KEY, "record")
-    if spanning:
-        own_text = F.when(is_rest, F.substr("record", F.lit(2))).otherwise(F.col("record")).alias("text")
-        broken = pieces_of(located.where("begins_inside OR ends_inside")).where(is_rest | goes_on)
-        joined = F.concat_ws("", F.sort_array(F.collect_list(F.struct("block_no", own_text)))["text"])
-        records = records.union(broken.groupBy(*RECORD_KEY).agg(joined))
-    return records.select(*RECORD_KEY, F.explode(F.array(csv_text.cells(F.col("record")))).alias("cells"))
+    chosen = begun.withColumn("own", F.expr("IF(begins_inside, inside, outside)"))
+    before = F.sum("own.records").over(in_order) - F.col("own.records")
+    return chosen.select(*BLOCK, "begins_inside", "ends_inside", "own.*", before.alias("before"))
+
+
+def _whole_records(located: DataFrame, spanning: bool) -> DataFrame:
+    """Runs of whole records as binary `text`, with the `line_no` of the first. `spanning` tells if any spans blocks."""
+    inner = located.where("records > int(begins_inside)").withColumn("start", F.expr("IF(begins_inside, first_end, 0)"))
+    runs = inner.selectExpr(
+        "file_name", "before + 1 + int(begins_inside) AS line_no", "substr(text, start + 1, last_end - start) AS text"
+    )
+    if not spanning:
+        return runs
+    rest = "IF(begins_inside, struct(before + 1 AS line_no, substr(text, 1, first_end) AS text), NULL)"
+    opened = """IF(ends_inside AND (records > 0 OR NOT begins_inside),
+        struct(before + records + 1 AS line_no, substr(text, last_end + 1) AS text), NULL)"""
+    pieces = located.selectExpr(*BLOCK, f"inline(array({rest}, {opened}))").where("line_no IS NOT NULL")
+    in_order = F.sort_array(F.collect_list(F.struct("block_no", F.col("text").cast("string").alias("text"))))
+    return runs.union(pieces.groupBy(*RECORD_KEY).agg(F.concat_ws("", in_order["text"]).cast("binary")))
+
+
+def _parsed(runs: DataFrame, header: list[str]) -> DataFrame:
+    """The `RECORD_KEY` of every data record, and its cells as `cell0`, `cell1` and so on."""
+    names = [*RECORD_KEY, *(f"cell{place}" for place in range(len(header)))]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_name, line_no, content in (run for batch in batches for run in zip(*batch.columns)):
+            text, first = content.as_py().decode(errors="replace"), line_no.as_py()
+            if first == 1 and next(csv_bytes.records(text)) != header:
+                raise ValueError(f"The header differs from the others in {file_name}")
+            cells = csv_bytes.columns(text, len(header))
+            key = [pa.repeat(file_name, len(cells[0])), pa.array(first + np.arange(len(cells[0])))]
+            yield pa.record_batch([*key, *cells], names).slice(int(first == 1))
+
+    return runs.mapInArrow(parse, ", ".join(f"{name} {'long' if name == 'line_no' else 'string'}" for name in names))

@@ -24,7 +24,7 @@ from plumbline.operators.quality import enforce, failing_rows, validation_report
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key
 from plumbline.operators.type_inference import column_types, with_types
 from plumbline.plans.run import Run
-from plumbline.runtime import in_parallel
+from plumbline.runtime import in_parallel, scratch_space
 from plumbline.settings import TransformSettings
 from plumbline.sources.csv_tables import read_csv, read_numbered_csv, with_empty_as_null
 from plumbline.sources.fetching import download
@@ -83,14 +83,16 @@ def load_records(run: Run, files: DataFrame) -> StoredTable:
 
 def load_numbered_csv(run: Run, path: str) -> StoredTable:
     """Write a CSV table of any size as the raw table, with each record's `file_name` and `line_no`."""
-    texts = read_numbered_csv(run.spark, path).rows
-    require_columns(texts, needed_columns(run.settings.rules), "CSV table")
-    return run.write(RAW, texts)
+    with scratch_space(run.spark):
+        texts = read_numbered_csv(run.spark, path).rows
+        require_columns(texts, needed_columns(run.settings.rules), "CSV table")
+        return run.write(RAW, texts)
 
 
 def load_csv_table(run: Run, path: str, *, line_breaks: bool = True) -> StoredTable:
     """The same with a `CONTENT_KEY` instead, which does not depend on the order of the records or on their files."""
-    return _write_keyed(run, read_csv(run.spark, path, line_breaks=line_breaks).rows)
+    with scratch_space(run.spark):
+        return _write_keyed(run, read_csv(run.spark, path, line_breaks=line_breaks).rows)
 
 
 def ingest_csv_file(run: Run, address: str, source_name: str) -> StoredTable:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from plumbline.errors import ArtifactError
+from plumbline.functions import csv_bytes
 from plumbline.functions.names import column
 from plumbline.functions.numbers import plain_text
 from plumbline.operators.columns import with_columns_once
@@ -27,7 +28,7 @@ from plumbline.sources.tables import StoredTable, replacing, write_table
 BLOCK_BYTES = 2**20
 
 _FILE_BYTES = 2**25
-_BLOCKS = "file_name string, block_no long, text binary"
+_BLOCKS = f"file_name string, block_no long, text binary, outline {csv_bytes.OUTLINE}"
 # Quotes are escaped by doubling them, and padding belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -41,8 +42,8 @@ _DIALECT = {
 def read_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> StoredTable:
     """Read a CSV file, or a folder of files with the same header, as text. Empty cells are null.
 
-    A file of any size is read by many tasks. If no quoted cell spans lines, `line_breaks=False` saves the passes
-    that find the borders of the records. A file whose header differs from the others fails the read.
+    A file of any size is read by many tasks. If no quoted cell spans lines, `line_breaks=False` saves the pass
+    that finds the borders of the records. A file whose header differs from the others fails the read.
     """
     if line_breaks:
         return StoredTable(path, with_empty_as_null(table_of_blocks(line_blocks(spark, path))))
@@ -61,7 +62,7 @@ def with_empty_as_null(texts: DataFrame) -> DataFrame:
 
 
 def line_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at `path` as blocks of whole lines. A last line without a line end is given one.
+    """The text files at `path` as outlined blocks of whole lines. A last line without a line end is given one.
 
     Spark chooses its splits anew for every job, by the cores that it has then. So the blocks are stored, which also
     means that the source is read only once.
@@ -81,10 +82,11 @@ def line_blocks(spark: SparkSession, path: str) -> DataFrame:
                 name, start = names[first].as_py(), starts[first].as_py()
                 text = pc.binary_join(pa.ListArray.from_arrays([first, after], texts), end)[0].as_py() + end
                 # A split has fewer blocks than twice its bytes, so these numbers rise through the file.
-                yield pa.record_batch([[name], [2 * start + blocks_in_split[name, start]], [text]], schema=schema)
+                block_no = 2 * start + blocks_in_split[name, start]
+                yield pa.record_batch([[name], [block_no], [text], [csv_bytes.outline(text)]], schema=schema)
                 blocks_in_split[name, start] += 1
 
-    blocks = lines.mapInArrow(gather, _BLOCKS).withColumn("text", F.col("text").cast("string"))
+    blocks = lines.mapInArrow(gather, _BLOCKS)
     return write_table(blocks, new_work_folder(spark), rows_per_file=_FILE_BYTES // block_bytes).rows
 
 

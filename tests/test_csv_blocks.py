@@ -92,3 +92,16 @@ def test_a_run_from_a_landed_file_sees_the_rows_that_one_task_would_read(run, tm
     assert run.read_record(run.of_model("metrics"))["evaluated_row_count"] == 8
     split_run = Run(with_splits(run.spark, 2_000), str(tmp_path / "split"), run.settings)
     assert_same(data_stages.load_csv_table(split_run, str(path)).rows, run.open(data_stages.RAW).rows)
+
+
+def test_bytes_that_are_no_text_are_replaced_also_on_workers_without_the_package(spark, tmp_path, bare_workers):
+    (tmp_path / "old.csv").write_bytes(b'a,\xe9,c\n1,"C\xf4te\n",\n')
+    table = read_numbered_csv(spark, str(tmp_path / "old.csv")).rows.drop("file_name")
+    assert table.columns[2] == "\ufffd" and tuples(table) == [(2, "1", "C\ufffdte\n", "")]
+
+
+def test_no_copy_of_a_file_stays_once_its_raw_table_is_written(run, own_session, tmp_path):
+    (tmp_path / "sales.csv").write_text(csv_text([listing(random.Random(4))]), encoding="utf-8", newline="")
+    for load in (data_stages.load_csv_table, data_stages.load_numbered_csv):
+        raw = load(Run(own_session, str(tmp_path / "own"), run.settings), str(tmp_path / "sales.csv"))
+        assert raw.rows.count() == 1 and not list((tmp_path / "shared").iterdir())
