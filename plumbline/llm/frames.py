@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import lookup as lookups
-from plumbline.runtime import new_work_folder
+from plumbline.runtime import new_work_folder, scratch_space
 from plumbline.sources.tables import write_table
 
 # A key with more rows than this is split, if it is among the HOT_KEYS largest.
@@ -26,6 +26,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession)).rows
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `compute` returns, and release every table that it has stored on the way to them."""
+    folder = new_work_folder(spark)
+    with scratch_space(spark):
+        return write_table(compute(), folder).rows
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object together with its classes from this package, which a plain broadcast only names."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.errors import SettingsError
 from plumbline.llm import shingles
 from plumbline.llm.components import smallest_reachable
-from plumbline.llm.frames import join_spread, stored, texts_of
+from plumbline.llm.frames import join_spread, stored, stored_alone, texts_of
 from plumbline.operators.ordering import with_running_total
 
 # The longest signature whose subsets may be listed, and the most members of a bucket that one join key holds.
@@ -70,12 +70,15 @@ class JaccardJoin:
         Each set is first compared only with the most central set of each of its inverted lists, which joins a group
         of near copies in linear work. The join then examines all pairs that are still apart, so no connection is lost.
         """
+        rows = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
+        return _with_components(rows, stored_alone(rows.sparkSession, self._connected))
+
+    def _connected(self) -> DataFrame:
         tried = stored(self._pairs_with_centres())
         early = smallest_reachable(self._verified(tried).select("one", "other"))
         apart = self._pairs_across(stored(_with_components(self._signed, early)))
         late = self._verified(stored(apart.join(tried, ["one", "other"], "left_anti"))).select("one", "other")
-        rows = self._sets.select("doc_id", F.col("size").alias("n_shingles"))
-        return _with_components(rows, smallest_reachable(early.union(late).union(self.membership())))
+        return smallest_reachable(early.union(late).union(self.membership()))
 
     def _pairs_with_centres(self) -> DataFrame:
         """The centre of a list is the set with the fewest shingles that are rarer than the list's."""

@@ -18,7 +18,7 @@ from plumbline.errors import DataError, SettingsError
 from plumbline.llm import words
 from plumbline.llm.frames import broadcast_object, join_spread, packed, stored, unpacked
 from plumbline.llm.log_bilinear import LogBilinear
-from plumbline.runtime import new_work_folder
+from plumbline.runtime import new_work_folder, scratch_space
 from plumbline.sources import files
 
 # The counts of at most this many frequent tokens are broadcast. Those of all other tokens are joined.
@@ -121,13 +121,14 @@ class TextScorer:
         counted = texts.select("text").mapInArrow(_token_counts, "token long, count long")
         counts = stored(counted.groupBy("token").agg(F.sum("count").alias("count")))
         vocabulary = Vocabulary(counts, training)
-        model, coded = vocabulary.untrained(training), _coded(texts, vocabulary, training.rounds)
         # Both the number of copies and the steps that each takes grow with the corpus.
         tasks = max(round(math.sqrt(vocabulary.total / training.rounds / 200_000)), 1)
-        for turn in range(training.epochs * training.rounds):
-            share = coded.where(F.col("round") == turn % training.rounds)
-            dealt = share.repartitionById(tasks, F.pmod(F.hash("draw"), F.lit(tasks))).sortWithinPartitions("draw")
-            model = _averaged_copies(dealt, model, training, turn)
+        with scratch_space(docs.sparkSession):
+            model, coded = vocabulary.untrained(training), _coded(texts, vocabulary, training.rounds)
+            for turn in range(training.epochs * training.rounds):
+                share = coded.where(F.col("round") == turn % training.rounds)
+                dealt = share.repartitionById(tasks, F.pmod(F.hash("draw"), F.lit(tasks))).sortWithinPartitions("draw")
+                model = _averaged_copies(dealt, model, training, turn)
         return cls(counts, vocabulary, model, training)
 
     def score(self, docs: DataFrame) -> DataFrame:

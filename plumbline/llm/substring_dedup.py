@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from plumbline.errors import SettingsError
 from plumbline.llm import chaining, words
 from plumbline.llm.alignment import Aligner
-from plumbline.llm.frames import join_spread, packed, stored, texts_of, unpacked
+from plumbline.llm.frames import join_spread, packed, stored, stored_alone, texts_of, unpacked
 from plumbline.llm.seed_join import CODE_BYTES, Matches, Seeding, with_first_occurrences
 from plumbline.operators.lookup import join_lookup
 
@@ -56,6 +56,9 @@ class PassageSearch:
         and an empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
+        return stored_alone(docs.sparkSession, lambda: self._in_passes(texts))
+
+    def _in_passes(self, texts: DataFrame) -> DataFrame:
         pieces = texts.withColumn("offset", F.lit(0))
         size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
         found = self.chains(pieces, size, Seeding((self.k, 4 * self.k), thinned=True))
