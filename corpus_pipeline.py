@@ -18,7 +18,7 @@ from plumbline.llm.queries import SHARDS, held_out
 from plumbline.llm.sharding import assign_shards, write_shards
 from plumbline.llm.toxicity import ToxicityModel
 from plumbline.operators.lookup import join_lookup
-from plumbline.runtime import new_work_folder
+from plumbline.runtime import new_work_folder, scratch_space
 from plumbline.sources.tables import read_table, write_table
 
 
@@ -73,11 +73,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, and return the rows of the shard files, which are in training order.
 
-    The shards and the outputs of the stages are written to the shared folder; `inputFiles()` tells where.
+    The shards and the outputs of the stages are written to the shared folder; `inputFiles()` tells where. Whatever else
+    a stage stores is released before the next begins.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}").rows
+        with scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}").rows
     write_shards(docs, f"{folder}/shards", order=["training_rank"])
     return spark.read.schema(docs.schema).parquet(f"{folder}/shards")
 
