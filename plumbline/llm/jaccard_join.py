@@ -17,9 +17,9 @@ from plumbline.operators.ordering import with_running_total
 # The longest signature whose subsets may be listed, and the most members of a bucket that one join key holds.
 LONGEST_LIGHT = 64
 TILE_MEMBERS = 128
-# A subset is a row in three shuffles, while an entry of an inverted list is one comparison inside a join. This is
-# the measured ratio of their times; it moves the boundary, and never changes a result.
-SUBSET_COST = 20
+# A subset is a row in three shuffles, while an entry of an inverted list is one comparison inside a join. Their
+# times are 20 to 1 where nearly every comparison goes on to a vote. The price is higher, as subsets also take disk.
+SUBSET_COST = 100
 # Candidates are verified between groups of sets with about so many shingles, and at most so many sets.
 GROUP_SHINGLES, _GROUP_SETS = 2**18, 512
 

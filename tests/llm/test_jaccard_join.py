@@ -81,11 +81,11 @@ def test_the_texts_of_one_template_are_verified_in_one_tile(spark, monkeypatch):
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    base, verified, verify = prose(random.Random(2), 100), [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs) or verify(join, pairs))
+    base, sizes, verify = prose(random.Random(2), 100), [], JaccardJoin._verified
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, rows: sizes.append(rows.count()) or verify(join, rows))
     join = JaccardJoin(corpus(spark, [" ".join([*base, f"own{no}"]) for no in range(1_500)]), n=3, percent=90)
     assert tuples(join.components().groupBy("component_id").count()) == [(0, 1_500)]
-    assert sum(pairs.count() for pairs in verified) == 1_499
+    assert sum(sizes) == 1_499
 
 
 def test_rows_that_share_an_id_are_one_node_and_rows_without_one_link_with_nothing(spark):

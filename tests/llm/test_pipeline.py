@@ -44,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     assert tuples(sharded.select("training_rank")) == [(rank,) for rank in range(ids[5].total())]
 
 
-def test_very_long_texts_and_repeated_rows_reach_shard_files_in_training_order(spark, folder, tmp_path):
+def test_very_long_texts_and_repeated_rows_reach_shard_files_in_training_order(spark, own_session, folder, tmp_path):
     generator, question = random.Random(2), read_table(spark, folder, "benchmark").first().text
     long, other, twice = (" ".join(prose(generator, length)) for length in (60_000, 60_000, 80))
     texts, ids = [long, f"{long} more", f"{other} {question}", twice, twice], [200, 201, 202, 203, 203]
@@ -53,7 +53,9 @@ def test_very_long_texts_and_repeated_rows_reach_shard_files_in_training_order(s
     for name in ("labels", "benchmark"):
         read_table(spark, folder, name).write.parquet(f"{tmp_path}/{name}.parquet")
 
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    result = corpus_pipeline.run(own_session, str(tmp_path))
+    (kept,) = (tmp_path / "shared").iterdir()
+    assert {table.name for table in kept.iterdir()} == {*dict(corpus_pipeline.STAGES), "shards"}
     assert tuples(result.where("doc_id >= 200").groupBy("text").count()) == sorted([(long, 1), (twice, 6)])
     ranks = [pq.read_table(path)["training_rank"].to_pylist() for path in result.inputFiles()]
     assert all(each == sorted(each) for each in ranks) and sorted(sum(ranks, [])) == list(range(result.count()))
