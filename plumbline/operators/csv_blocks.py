@@ -1,7 +1,7 @@
 """CSV files of any size as blocks of whole lines, parsed in parallel although quoted cells may span lines.
 
 A block (`file_name`, a rising `block_no`, and binary `text`) begins either between records or inside a quoted cell, and
-only the blocks before it can tell which. So each comes with an `outline` for both cases, a window over these few numbers
+only the blocks before it can tell which. So each has an `outline` for both cases, a window over these few numbers
 settles where every block begins, and then all are parsed independently. Only a record that spans blocks is shuffled.
 """
 
@@ -80,7 +80,7 @@ def table_of_blocks(blocks: DataFrame, *, numbered: bool = False) -> DataFrame:
 
 
 def _placed(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it `begins_inside` a cell and `ends_inside` one, its true outline, and the records `before`."""
+    """Per block: whether it `begins_inside` a cell and `ends_inside` one, its outline, and the records `before`."""
     in_order = Window.partitionBy("file_name").orderBy("block_no")
     # A block keeps the state that it begins in, flips it, or ends the same either way and so settles it.
     flips = F.count_if(F.expr("outside.open AND NOT inside.open")).over(in_order) % 2 == 1
