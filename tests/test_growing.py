@@ -59,3 +59,13 @@ def test_a_stored_training_row_has_one_byte_per_number(homes):
     binning = Binning([np.linspace(0, 1, 254), np.array([0.5])], [5, 10])
     blocks = growing.Grower(indicators.with_arrays(homes, COLUMNS), binning, ForestSettings(), 1).blocks().collect()
     assert sum(len(block.codes) for block in blocks) == 901 * len(COLUMNS.columns)
+
+
+def test_a_forest_takes_one_pass_per_level_for_all_its_bootstrap_samples(homes, monkeypatch):
+    passes, best_splits = [], growing.Grower._best_splits
+    monkeypatch.setattr(growing.Grower, "_best_splits", lambda *level: passes.append(1) or best_splits(*level))
+    rows = trees.LevelIndicators.learn(homes, COLUMNS).with_arrays(homes, COLUMNS).coalesce(1)
+    grower = growing.Grower(rows, Binning([np.linspace(0, 1, 31)] * 2, [5, 10]), ForestSettings(depth=3), 1)
+    sizes = np.array([tree["count"][0] for tree in grower.trees(grower.blocks(), 200, seed=42)])
+    assert len(passes) == 3
+    assert sizes.mean() == pytest.approx(901, rel=0.01) and sizes.std() == pytest.approx(901**0.5, rel=0.2)
