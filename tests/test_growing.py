@@ -7,11 +7,20 @@ from pyspark.ml.regression import GBTRegressor
 
 from plumbline.functions.histograms import Binning
 from plumbline.models import growing, trees
+from plumbline.models.cross_validation import Folds
 from plumbline.models.linear import PREDICTION
 from plumbline.models.model import fit_model
 from plumbline.operators.inputs import LABEL, complete_inputs
 from plumbline.runtime import checkpoint
-from plumbline.settings import BOOSTING, FOREST, BoostingSettings, Features, ForestSettings, ModelSettings
+from plumbline.settings import (
+    BOOSTING,
+    FOREST,
+    BoostingSettings,
+    Features,
+    ForestSettings,
+    ModelSettings,
+    SplitSettings,
+)
 from tests.support import tuples
 
 COLUMNS = Features("y", ("x", "mostly_zero"), ("city", "state"))
@@ -69,3 +78,9 @@ def test_a_forest_takes_one_pass_per_level_for_all_its_bootstrap_samples(homes,
     sizes = np.array([tree["count"][0] for tree in grower.trees(grower.blocks(), 200, seed=42)])
     assert len(passes) == 3
     assert sizes.mean() == pytest.approx(901, rel=0.01) and sizes.std() == pytest.approx(901**0.5, rel=0.2)
+
+
+def test_a_fold_trains_on_one_code_per_category(spark):
+    rows = spark.range(400).selectExpr("id", "id AS x", "id AS y", "string(id) AS city")
+    training, _ = Folds(rows, Features("y", ("x",), ("city",)), ["id"], SplitSettings(folds=2)).tree_vectors(0)
+    assert sorted(row[growing.INDICATORS] for row in training.collect()) == [[no] for no in range(1, 201)]
