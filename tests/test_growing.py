@@ -84,3 +84,17 @@ def test_a_fold_trains_on_one_code_per_category(spark):
     rows = spark.range(400).selectExpr("id", "id AS x", "id AS y", "string(id) AS city")
     training, _ = Folds(rows, Features("y", ("x",), ("city",)), ["id"], SplitSettings(folds=2)).tree_vectors(0)
     assert sorted(row[growing.INDICATORS] for row in training.collect()) == [[no] for no in range(1, 201)]
+
+
+def test_the_one_city_that_matters_is_found_among_thousands_of_indicators(spark, monkeypatch):
+    columns, widths, grow = Features("y", ("x",), ("city",)), [], trees.grow
+
+    def watched(rows, settings):
+        widths.append(len(rows.first()[growing.INDICATORS]))
+        return grow(rows, settings)
+
+    monkeypatch.setattr(trees, "grow", watched)
+    cells = ["hash(id) AS x", "IF(id < 50, 9, 1) AS y", "IF(id < 50, 'dear', string(id)) AS city"]
+    rows = complete_inputs(spark.range(3000).selectExpr(*cells), columns)
+    ranked = trees.forest_importances(rows, columns, ForestSettings(trees=20), seed=1)
+    assert tuples(ranked.where("importance > 0")) == [("city_dear", 1.0, 1)] and widths == [1]
