@@ -140,3 +140,23 @@ def test_many_narrow_strips_give_exactly_what_all_pairs_give(spark, monkeypatch)
     tie_break = 1e-13 * (np.arange(2000) == 0)
     expected |= {f"kind_{no}": brute_force.kraskov_estimate(100 * (kind == no) + tie_break, y) for no in "0123"}
     assert neighbour_scores(inputs, features) == pytest.approx(expected, abs=1e-5)
+
+
+def test_counting_in_buckets_is_exact_and_sorts_no_row_per_value(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "STRIP_ROWS", 300)
+    monkeypatch.setattr(mutual_information, "BUCKET_ROWS", 100, raising=False)
+    random, sorted_rows = np.random.default_rng(5), []
+
+    def watched(values, *others):
+        sorted_rows.append(values.count())
+        return count_within(values, *others)
+
+    monkeypatch.setattr(mutual_information, "count_within", watched)
+    skewed, kind = random.lognormal(size=1200), random.choice(3, 1200, p=[0.8, 0.19, 0.01])
+    y = np.round(np.log(skewed) + 2 * kind + random.standard_normal(1200), 1)
+    inputs, features = inputs_of(spark, y, kind.astype(str), skewed=skewed)
+    _, skewed, y, kind = map(np.array, mutual_information.neighbour_points(inputs, features, ["id"], 42).toArrow())
+    expected = {f"kind_{no}": brute_force.kraskov_estimate(100.0 * (kind == no), y) for no in "012"}
+    expected["skewed"] = brute_force.kraskov_estimate(skewed, y)
+    assert neighbour_scores(inputs, features) == pytest.approx(expected, abs=1e-5)
+    assert 0 < sum(sorted_rows) < 100
