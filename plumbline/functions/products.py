@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 CHUNK_ROWS = 200_000
+# Reducing rows for least squares takes about this many working copies of them, so its chunks are as much shorter.
+_WORKING_COPIES = 10
 
 # Tasks receive these functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,25 +45,10 @@ def cell_means_and_factor(
 ) -> Iterator[pa.RecordBatch]:
     """Per chunk and `model_no`: the mean of each combination of `levels`, and the factor of the scatter around them.
 
-    The rows come and go in the form that `models.reduced_rows` describes; plain rows need no offsets.
+    The rows come and go in the form that `models.reduced_rows` describes; plain rows need no offsets. Short chunks
+    keep a task's memory small, and reducing their results once more keeps its output small.
     """
-    offsets = [f"{name}_offset" for name in numbers]
-    for chunk in _chunks(batches):
-        for model_no in pc.unique(chunk["model_no"]):
-            own = chunk.filter(pc.equal(chunk["model_no"], model_no))
-            lines, rows = (own.filter(test(own["rows"], 0)) for test in (pc.equal, pc.greater))
-            first, cell = _cells(rows, levels)
-            weights, values = rows["rows"].to_numpy(), as_matrix(rows, numbers)
-            shifted = values - values[first][cell] + (as_matrix(rows, offsets) if offsets[0] in own.schema.names else 0)
-            sizes = np.bincount(cell, weights)
-            means = np.column_stack([np.bincount(cell, weights * column) for column in shifted.T]) / sizes[:, None]
-            scatter = np.vstack([as_matrix(lines, numbers), (shifted - means[cell]) * np.sqrt(weights)[:, None]])
-            factor = np.linalg.qr(scatter, mode="r")
-
-            dense = np.block([[sizes[:, None], values[first], means], [np.pad(factor, [(0, 0), (1, len(numbers))])]])
-            names = {name: [*rows[name].take(first).to_pylist(), *[""] * len(factor)] for name in levels}
-            columns = names | dict(zip(["rows", *numbers, *offsets], dense.T))
-            yield pa.record_batch({"model_no": pa.repeat(model_no, len(dense)), **columns})
+    return _reduced_chunks(_reduced_chunks(batches, numbers, levels), numbers, levels)
 
 
 def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +105,28 @@ def typical_value(values: pa.ChunkedArray) -> float:
     return pc.quantile(values, 0.5, interpolation="lower")[0].as_py() or 0.0
 
 
+def _reduced_chunks(
+    batches: Iterator[pa.RecordBatch], numbers: Sequence[str], levels: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    offsets = [f"{name}_offset" for name in numbers]
+    for chunk in _chunks(batches, _WORKING_COPIES):
+        for model_no in pc.unique(chunk["model_no"]):
+            own = chunk.filter(pc.equal(chunk["model_no"], model_no))
+            lines, rows = (own.filter(test(own["rows"], 0)) for test in (pc.equal, pc.greater))
+            first, cell = _cells(rows, levels)
+            weights, values = rows["rows"].to_numpy(), as_matrix(rows, numbers)
+            shifted = values - values[first][cell] + (as_matrix(rows, offsets) if offsets[0] in own.schema.names else 0)
+            sizes = np.bincount(cell, weights)
+            means = np.column_stack([np.bincount(cell, weights * column) for column in shifted.T]) / sizes[:, None]
+            scatter = np.vstack([as_matrix(lines, numbers), (shifted - means[cell]) * np.sqrt(weights)[:, None]])
+            factor = np.linalg.qr(scatter, mode="r")
+
+            dense = np.block([[sizes[:, None], values[first], means], [np.pad(factor, [(0, 0), (1, len(numbers))])]])
+            names = {name: [*rows[name].take(first).to_pylist(), *[""] * len(factor)] for name in levels}
+            columns = names | dict(zip(["rows", *numbers, *offsets], dense.T))
+            yield pa.record_batch({"model_no": pa.repeat(model_no, len(dense)), **columns})
+
+
 def _chunk_moments(chunk: pa.Table) -> np.ndarray:
     counts, means, spreads, joints, imprecise = _centred_sums(chunk)
     for a, b in np.argwhere(np.triu(imprecise | imprecise.T, 1)).tolist():
@@ -158,13 +167,13 @@ def _cells(rows: pa.Table, levels: Sequence[str]) -> tuple[np.ndarray, np.ndarra
     return first, cell
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join Arrow batches into tables of about `CHUNK_ROWS` rows, which bounds a task's memory."""
+def _chunks(batches: Iterator[pa.RecordBatch], copies: int = 1) -> Iterator[pa.Table]:
+    """Join Arrow batches into tables of which so many `copies` have about `CHUNK_ROWS` rows. That bounds memory."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows >= CHUNK_ROWS:
+        if rows * copies >= CHUNK_ROWS:
             yield pa.Table.from_batches(held)
             held, rows = [], 0
     if rows:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -205,3 +206,18 @@ def test_the_penalty_with_the_lowest_error_is_chosen(spark, odd_tables):
         for metric in ("mae", "rmse"):
             assert row[f"cv_{metric}_mean"] == pytest.approx(np.mean([fold[metric] for fold in scores]))
         assert row["is_best"] == (alpha == min(found, key=lambda other: found[other]["cv_rmse_mean"]))
+
+
+def test_a_task_reduces_many_rows_in_little_memory_to_few():
+    names = [f"x{no}" for no in range(16)]
+    numbers = dict(zip(names, np.random.default_rng(0).random((16, 10_000))))
+    cells = {"model_no": np.zeros(10_000, int), "city": (np.arange(10_000) % 500).astype(str), "rows": np.ones(10_000)}
+    batch = pa.record_batch(cells | numbers)
+    tracemalloc.start()
+    try:
+        reduced = pa.Table.from_batches(products.cell_means_and_factor(iter([batch] * 60), names, ["city"]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 2**20
+    assert reduced["rows"].to_numpy().sum() == 600_000 and len(reduced) <= 3 * (500 + 16)
