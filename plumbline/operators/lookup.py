@@ -12,6 +12,8 @@ from plumbline.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 _SALTS = 1024
+# A Bloom filter has up to so many words of 64 bits. It passes about one in fifty other keys at six million of its own.
+_FILTER_WORDS = 2**20
 
 
 def join_lookup(
@@ -29,9 +31,7 @@ def join_lookup(
     salts that its key really has. Without `spread_by` it is a plain join, for keys that cannot be hot.
     """
     if lookup_bytes is None:
-        size = Observation()
-        lookup = checkpoint(lookup.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
-        lookup_bytes = size.get["bytes"] or 0
+        lookup, lookup_bytes = _measured(lookup)
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
@@ -39,3 +39,29 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(_SALTS)))
     repeated = salted.select(*map(quoted, on), "_salt").distinct().join(lookup, list(on))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join to a `lookup` that most `rows` have no partner in. The keys must have the same types on both sides.
+
+    If the lookup is too large to be broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that pass
+    it are shuffled and joined, once; all others stay where they are read. The result is exact either way.
+    """
+    lookup, lookup_bytes = _measured(lookup)
+    if lookup_bytes <= BROADCAST_BYTES:
+        return join_lookup(rows, lookup, on, how="left", lookup_bytes=lookup_bytes)
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
+    words = checkpoint(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    likely, others = (marked.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+    joined = checkpoint(join_lookup(likely, lookup, on, how="left", lookup_bytes=lookup_bytes))
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    size = Observation()
+    stored = checkpoint(lookup.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
+    return stored, size.get["bytes"] or 0

@@ -18,7 +18,7 @@ from plumbline.operators.csv_blocks import blocks_of_parts, table_of_blocks
 from plumbline.operators.csv_files import RECORD_KEY, shaped_records, skipped_files
 from plumbline.operators.duplicates import table_fingerprint
 from plumbline.operators.file_quality import checked_records, file_verdicts
-from plumbline.operators.lookup import join_lookup
+from plumbline.operators.lookup import join_lookup, join_sparse_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
 from plumbline.operators.quality import enforce, failing_rows, validation_report
 from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key
@@ -175,7 +175,7 @@ def validate_table(run: Run, raw: StoredTable, key: str) -> None:
 def quarantine(run: Run, raw: StoredTable, key: str) -> tuple[StoredTable, StoredTable]:
     """Divide a raw table into the validated rows, unchanged, and the quarantined ones with their reason."""
     rules, columns = run.settings.rules, [quoted(name) for name in raw.rows.columns]
-    judged = join_lookup(raw.rows, failing_rows(raw.rows, rules, key, rules.required), [key], how="left")
+    judged = join_sparse_lookup(raw.rows, failing_rows(raw.rows, rules, key, rules.required), [key])
     jobs = [
         lambda: run.write("validated", judged.where("failed_rule IS NULL").select(columns)),
         lambda: run.write("set_aside/validation", judged.where("failed_rule IS NOT NULL")),

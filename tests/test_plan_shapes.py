@@ -13,11 +13,11 @@ from plumbline.models.model import Model
 from plumbline.operators import csv_files, lookup
 from plumbline.operators.levels import LevelTable
 from plumbline.operators.prepare import judge_rows, kept_rows
-from plumbline.plans import end_to_end
+from plumbline.plans import data_stages, end_to_end
 from plumbline.plans.run import Run
 from plumbline.queries import files, files_sql, listings, prediction_errors
 from plumbline.runtime import new_work_folder, shared_folder
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import open_table, read_table
 from tests.support import assert_same, physical_plan, run_sql
 
 
@@ -67,6 +67,28 @@ def test_landed_files_are_parsed_once_and_their_contents_never_shuffled(unaided,
     assert sum("regexp_extract_all(content" in plan for plan in plans) == 1
 
 
+def test_quarantine_writes_its_tables_without_shuffling_the_sound_rows(unaided, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    found, write = [], DataFrameWriter.parquet
+
+    def counted_write(writer, path):
+        found.append(shuffles(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    raw = open_table(unaided, odd_tables, "listings_raw")
+    data_stages.quarantine(Run(unaided, str(tmp_path), SETTINGS), raw, "row_id")
+    assert found == [0, 0]
+
+
+def test_a_sparse_lookup_is_exact_even_if_its_filter_lets_every_row_pass(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "_FILTER_WORDS", 1)
+    rows = spark.range(900).selectExpr("nullif(id % 700, 3) AS key", "id")
+    partners = spark.range(200).selectExpr("nullif(3 * id, 6) AS key", "-id AS value")
+    assert_same(lookup.join_sparse_lookup(rows, partners, ["key"]), rows.join(partners, "key", "left"))
+
+
 def test_planning_to_read_records_launches_no_job(unaided, odd_tables):
     offered, context = read_table(unaided, odd_tables, "source_files"), unaided.sparkContext
     joined = offered.join(offered.select("file_name").distinct(), "file_name")
