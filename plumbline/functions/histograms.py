@@ -30,8 +30,12 @@ NODE = np.dtype([*_RULE, ("left", np.int64), ("count", float), ("sum", float)])
 SPLIT = np.dtype([*_RULE, ("counts", float, 2), ("sums", float, 2)])
 
 _ANY_CODE = np.iinfo(np.int32).max
-# Down to this depth, testing every row against every node is quicker than looking up each row's own node.
-_SCANNED_DEPTH = 5
+# Down to this depth, moving 64 rows at a time through every node is quicker than looking up each row's own node.
+_BITWISE_DEPTH = 8
+# A task keeps the outcomes of so many rules, at a bit per row each. It is more than one tree has down to that depth.
+_KEPT_RULES = 512
+# Numbers share a code while their joint bins are no more than so many, and there are so many rows for each.
+_JOINT_BINS, _ROWS_PER_JOINT_BIN = 2**13, 24
 # Means that differ by less than this share are equal but for rounding.
 _ROUNDING = 1e-9
 
@@ -73,6 +77,81 @@ class Search(NamedTuple):
     lines: Sequence[int] = ()
 
 
+class Router:
+    """Leads the rows of some blocks down trees. A rule is tested once, however many nodes and trees have it."""
+
+    def __init__(self, blocks: Sequence[np.ndarray]) -> None:
+        self._blocks, self._slots = blocks, {}
+        self._outcomes = [np.empty((_KEPT_RULES, math.ceil(codes.shape[1] / 64)), np.uint64) for codes in blocks]
+
+    def paths(self, tree: np.ndarray, depth: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+        """The node at the end of each path of `depth` steps, and per block the number of the path of each row."""
+        rules = tree[["column", "low", "high"]][: 2**_BITWISE_DEPTH - 1].tolist()
+        if len(self._slots.keys() | rules) > _KEPT_RULES:
+            self._slots.clear()
+        slots, ends, levels = np.array([self._slot(rule) for rule in rules]), np.zeros(1, np.intp), []
+        for _ in range(min(depth, _BITWISE_DEPTH)):
+            levels.append(slots[ends])
+            left = tree["left"][ends]
+            ends = np.concatenate([left, left + (left != ends)])
+        paths = (_bitwise_paths(own, levels, codes.shape[1]) for codes, own in zip(self._blocks, self._outcomes))
+        if depth <= _BITWISE_DEPTH:
+            return ends, paths
+        below = (_descended(tree, codes, ends[own], depth - _BITWISE_DEPTH) for codes, own in zip(self._blocks, paths))
+        return np.arange(len(tree)), below
+
+    def _slot(self, rule: tuple[int, int, int]) -> int:
+        if rule not in self._slots:
+            (column, low, high), slot = rule, self._slots.setdefault(rule, len(self._slots))
+            for codes, outcomes in zip(self._blocks, self._outcomes):
+                bits = np.packbits((codes[column] >= low) & (codes[column] <= min(high, np.iinfo(codes.dtype).max)))
+                outcomes[slot].view(np.uint8)[: len(bits)] = bits
+        return self._slots[rule]
+
+
+class JointBins:
+    """Numbers in `groups` that share a code, so that one addition per row serves all numbers of a group.
+
+    A node's joint histogram has every combination of bins of each group, from its entry in `starts` on, and then the
+    indicators. It is `width` cells wide.
+    """
+
+    def __init__(self, binning: Binning, most: int) -> None:
+        self._binning, self._bins, self.groups = binning, [len(own) + 1 for own in binning.borders], []
+        for column in sorted(range(len(self._bins)), key=self._bins.__getitem__, reverse=True):
+            if fitting := [group for group in self.groups if self._size([*group, column]) <= most]:
+                fitting[0].append(column)
+            else:
+                self.groups.append([column])
+        *self.starts, self.width = np.cumsum([0, *map(self._size, self.groups), binning.indicators + 1]).tolist()
+
+    def codes(self, codes: np.ndarray) -> list[np.ndarray]:
+        """A block's line of codes for each group, and then those of its categories."""
+        lines = []
+        for first, *others in self.groups:
+            lines.append(codes[first].astype(np.uint16) if others else codes[first])
+            for column in others:
+                lines[-1] *= self._bins[column]
+                lines[-1] += codes[column]
+        return [*lines, *codes[len(self._bins) :]]
+
+    def separated(self, joint: np.ndarray) -> np.ndarray:
+        """The plain histograms of nodes, from their joint ones."""
+        joint, starts = joint.reshape(-1, self.width), self._binning.starts()
+        cells = np.empty((len(joint), starts[-1]), joint.dtype)
+        cells[:, starts[-2] :] = joint[:, self.starts[-1] :]
+        for (*others, last), start, end in zip(self.groups, self.starts, self.starts[1:]):
+            rest = joint[:, start:end]
+            for column in others:
+                rest = rest.reshape(len(joint), self._bins[column], -1)
+                cells[:, starts[column] : starts[column + 1]], rest = rest.sum(axis=2), rest.sum(axis=1)
+            cells[:, starts[last] : starts[last + 1]] = rest
+        return cells
+
+    def _size(self, group: Sequence[int]) -> int:
+        return math.prod(self._bins[column] for column in group)
+
+
 def packed_blocks(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[pa.RecordBatch]:
     """`BLOCKS` from rows of numbers, indicators, a label, and whether the row is trained on or only watched."""
     block_no = TaskContext.get().partitionId() << 32
@@ -95,39 +174,20 @@ def histograms(
     depth: int,
     seed: int | None,
 ) -> Iterator[pa.RecordBatch]:
-    """The `HISTOGRAMS` of a task's blocks: rows per node and bin, and the sums of labels where there are any.
+    """The `HISTOGRAMS` of blocks: rows per node and bin, and the sums of labels where there are any.
 
-    With a `seed`, each tree counts a row as often as its bootstrap sample has it, which is Poisson with mean 1.
+    With a `seed`, each tree counts a row as often as its bootstrap sample has it, which is Poisson with mean 1. Sums
+    are given for each `task` that packed the blocks, so their rounding does not depend on how many tasks read them.
     """
     blocks = [
         (block_no.as_py(), *_unpacked(codes, labels, binning.code_type()))
         for batch in batches
         for block_no, codes, labels in zip(batch["block_no"], batch["codes"], batch["labels"])
     ]
-    starts = binning.starts()
-    shares = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-    times_drawn = np.repeat(np.arange(12, dtype=np.uint8), np.diff(np.rint(2**16 * shares), prepend=0).astype(int))
-    never_drawn = int(times_drawn.searchsorted(1))
-    for search_no, search in enumerate(searches):
-        # One complex addition counts a row and sums its label.
-        tree, cells = trees[search.tree_no], np.zeros(len(search.summed) * starts[-1], complex)
-        line_of = np.full(len(tree), -1)
-        line_of.put(search.summed, np.arange(0, len(cells), starts[-1]))
-        for block_no, codes, labels in blocks:
-            nodes = _nodes_reached(tree, codes, depth)
-            if seed is None:
-                rows, times = np.flatnonzero(_at(line_of >= 0, nodes)), 1
-            else:
-                random = np.random.PCG64([seed % 2**64, search.tree_no, block_no])
-                draws = random.random_raw(len(labels) // 4 + 1).view(np.uint16)[: len(labels)]
-                rows = np.flatnonzero(_at(line_of >= 0, nodes) & (draws >= never_drawn))
-                times = _at(times_drawn, _at(draws, rows))
-            terms, lines = np.empty(len(rows), complex), _at(line_of, _at(nodes, rows))
-            terms.real, terms.imag = times, times * _at(labels, rows)
-            for column, own in enumerate(codes if len(rows) == len(labels) else _at(codes, rows)):
-                np.add.at(cells[starts[min(column, len(binning.borders))] :], lines + own, terms)
-        source = {"search": np.int32(search_no), "task": np.int32(TaskContext.get().partitionId())}
-        yield pa.RecordBatch.from_pylist([source | _packed_cells(cells.real, cells.imag)])
+    for task, own in groupby(blocks, lambda block: block[0] >> 32):
+        for search_no, cells in enumerate(_summed_cells(own, binning, trees, searches, depth, seed)):
+            source = {"search": np.int32(search_no), "task": np.int32(task)}
+            yield pa.RecordBatch.from_pylist([source | _packed_cells(cells.real, cells.imag)])
 
 
 def best_splits(
@@ -158,13 +218,54 @@ def residual_step(tree: np.ndarray, depth: int, weight: float, code_type: np.dty
     steps = weight * (tree["sum"] / tree["count"])
 
     def residual_UDF(codes: pa.Array, labels: pa.Array) -> pa.Array:
-        blocks = (_unpacked(*block, code_type) for block in zip(codes, labels))
-        left = [_packed(values - _at(steps, _nodes_reached(tree, own, depth))) for own, values in blocks]
+        left = []
+        for own, values in (_unpacked(*block, code_type) for block in zip(codes, labels)):
+            ends, (paths,) = Router([own]).paths(tree, depth)
+            left.append(_packed(values - _at(steps[ends], paths)))
         return pa.array(left, pa.struct({"labels": pa.binary(), "squares": pa.float64()}))
 
     return residual_UDF
 
 
+def _summed_cells(
+    blocks: Iterable[tuple[int, np.ndarray, np.ndarray]],
+    binning: Binning,
+    trees: Sequence[np.ndarray],
+    searches: Sequence[Search],
+    depth: int,
+    seed: int | None,
+) -> Iterator[np.ndarray]:
+    """Per search, its histograms as complex numbers: one addition then counts a row and sums its label."""
+    block_nos, all_codes, all_labels = zip(*blocks)
+    size, nodes = sum(map(len, all_labels)), max(len(search.summed) for search in searches)
+    joint = JointBins(binning, min(size // (_ROWS_PER_JOINT_BIN * nodes), _JOINT_BINS) if size > BLOCK_ROWS else 0)
+    router, joint_codes = Router(all_codes), [joint.codes(codes) for codes in all_codes]
+    shares = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+    times_drawn = np.repeat(np.arange(12, dtype=np.uint8), np.diff(np.rint(2**16 * shares), prepend=0).astype(int))
+    never_drawn = int(times_drawn.searchsorted(1))
+    for search in searches:
+        tree, cells = trees[search.tree_no], np.zeros(len(search.summed) * joint.width, complex)
+        line_of, (ends, all_paths) = np.full(len(tree), -1), router.paths(tree, depth)
+        line_of.put(search.summed, np.arange(0, len(cells), joint.width))
+        line_of = line_of[ends]
+        for block_no, codes, labels, paths in zip(block_nos, joint_codes, all_labels, all_paths):
+            if seed is None:
+                rows, times = np.flatnonzero(_at(line_of >= 0, paths)), 1
+            else:
+                random = np.random.PCG64([seed % 2**64, search.tree_no, block_no])
+                draws = random.random_raw(len(labels) // 4 + 1).view(np.uint16)[: len(labels)]
+                rows = np.flatnonzero(_at(line_of >= 0, paths) & (draws >= never_drawn))
+                times = _at(times_drawn, _at(draws, rows))
+            terms, lines = np.empty(len(rows), complex), _at(line_of, _at(paths, rows))
+            terms.real, terms.imag = times, times * _at(labels, rows)
+            for group_no, own in enumerate(codes):
+                places = (own if len(rows) == len(labels) else _at(own, rows)).astype(np.intp)
+                if len(search.summed) > 1:
+                    places += lines
+                np.add.at(cells[joint.starts[min(group_no, len(joint.groups))] :], places, terms)
+        yield joint.separated(cells)
+
+
 def _splits(counts: np.ndarray, sums: np.ndarray, starts: np.ndarray, leaf_rows: int) -> np.ndarray:
     """Per node, the first of the splits that remove most squared error; a gain of 0 means none. Overwrites its input.
 
@@ -194,14 +295,21 @@ def _splits(counts: np.ndarray, sums: np.ndarray, starts: np.ndarray, leaf_rows:
     return splits
 
 
-def _nodes_reached(tree: np.ndarray, codes: np.ndarray, depth: int) -> np.ndarray:
-    nodes = np.zeros(codes.shape[1], np.uint8)
-    for node, (column, low, high, _, left, _, _) in enumerate(tree[: 2**_SCANNED_DEPTH - 1].tolist()):
-        if left != node:
-            right = codes[column] >= low if high == _ANY_CODE else codes[column] == low
-            nodes += (nodes == node).view(np.uint8) * (right.view(np.uint8) + (left - node))
-    for _ in range(_SCANNED_DEPTH, depth):
-        nodes = nodes.astype(np.intp, copy=False)
+def _bitwise_paths(outcomes: np.ndarray, levels: Sequence[np.ndarray], rows: int) -> np.ndarray:
+    """Per row, a bit for each level at which it turns right. A level has the line of `outcomes` for each path to it."""
+    members, paths = np.empty((2 ** len(levels), outcomes.shape[1]), np.uint64), np.zeros(rows, np.uint8)
+    members[0] = np.iinfo(np.uint64).max
+    for slots in levels:
+        left, right = members[: len(slots)], members[len(slots) : 2 * len(slots)]
+        outcomes.take(slots, axis=0, out=right, mode="wrap")
+        right &= left
+        left ^= right
+        paths += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=rows) * len(slots)
+    return paths
+
+
+def _descended(tree: np.ndarray, codes: np.ndarray, nodes: np.ndarray, steps: int) -> np.ndarray:
+    for _ in range(steps):
         own = _at(codes.ravel(), _at(tree["column"] * len(nodes), nodes) + np.arange(len(nodes)))
         nodes = _at(tree["left"], nodes) + ((own >= _at(tree["low"], nodes)) & (own <= _at(tree["high"], nodes)))
     return nodes

@@ -13,7 +13,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
@@ -22,7 +22,7 @@ from plumbline.functions.names import quoted
 from plumbline.models.ensembles import VECTOR, Ensemble, as_ensemble
 from plumbline.models.growing import INDICATORS, NUMBERS, STORED_EVERY, Grower, Residuals
 from plumbline.models.linear import PREDICTION
-from plumbline.operators.columns import name_at, stack
+from plumbline.operators.columns import name_at, stack, with_columns_once
 from plumbline.operators.encoding import indicator_numbers, with_indicator_vector
 from plumbline.operators.inputs import LABEL, level_inputs, number_inputs
 from plumbline.operators.levels import LevelTable, value_columns
@@ -71,7 +71,7 @@ class FoldMeans:
     def learn(cls, inputs: DataFrame, features: Features) -> FoldMeans:
         """Take the means from complete, labelled inputs in one scan, to ten digits, which no order of adding moves."""
         # The constant at position 0 gathers all rows.
-        cells = stack(inputs.withColumn("_fold", _fold(features)), [F.lit(""), *level_inputs(features)], LABEL, "_fold")
+        cells = stack(_with_fold(inputs, features), [F.lit(""), *level_inputs(features)], LABEL, "_fold")
         totals, level = (F.count("*").alias("rows"), F.sum(LABEL).alias("sum")), Window.partitionBy("position", "value")
         per_fold = cells.groupBy("position", "value", "_fold").agg(*totals)
         sums = checkpoint(per_fold.withColumns({f"all_{name}": F.sum(name).over(level) for name in ("rows", "sum")}))
@@ -93,7 +93,7 @@ class FoldMeans:
     def join(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add the `value_columns` of training rows."""
         in_fold = {name: F.concat("_fold", name) for name in level_inputs(features)}
-        marked = inputs.withColumn("_fold", _fold(features)).withColumns(in_fold).drop("_fold")
+        marked = _with_fold(inputs, features).withColumns(in_fold).drop("_fold")
         return self.without_fold.join(marked, features)
 
 
@@ -211,7 +211,7 @@ def laid_out(inputs: DataFrame, encode: Callable[[DataFrame], DataFrame], rows:
     Bootstrap samples are drawn by position, so they are then the same for any files, cores and retries.
     """
     tasks = layout_tasks(rows)
-    drawn = inputs.withColumn("_draw", F.xxhash64(*map(quoted, inputs.columns)))
+    drawn = with_columns_once(inputs, {"_draw": F.xxhash64(*map(quoted, inputs.columns))})
     vectors = encode(drawn).select("_draw", NUMBERS, INDICATORS, LABEL, *keep)
     dealt = vectors.repartitionById(tasks, F.pmod("_draw", F.lit(tasks)).cast("int"))
     return dealt.sortWithinPartitions("_draw").drop("_draw")
@@ -287,6 +287,7 @@ def _binning(vectors: DataFrame, bins: int) -> Binning:
     return Binning([np.array(own) for own in split_points(numbers, bins)], list(accumulate(lasts, max)))
 
 
-def _fold(features: Features) -> Column:
-    """One digit. It follows from a row's values, so that its copies cannot give its target away either."""
-    return F.pmod(F.xxhash64(*number_inputs(features), *level_inputs(features), LABEL), F.lit(_FOLDS)).cast("string")
+def _with_fold(inputs: DataFrame, features: Features) -> DataFrame:
+    """Add `_fold`, one digit. It follows from a row's values, so that its copies cannot give its target away either."""
+    fold = F.pmod(F.xxhash64(*number_inputs(features), *level_inputs(features), LABEL), F.lit(_FOLDS))
+    return with_columns_once(inputs, {"_fold": fold.cast("string")})

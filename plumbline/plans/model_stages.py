@@ -20,7 +20,7 @@ from plumbline.operators.columns import require_columns
 from plumbline.operators.inputs import LABEL, ModelRows, level_inputs, number_inputs
 from plumbline.plans.data_stages import Outcome
 from plumbline.plans.run import Run, record_file
-from plumbline.runtime import in_parallel, small_frame
+from plumbline.runtime import checkpoint, in_parallel, small_frame
 from plumbline.settings import MODEL_NAMES
 from plumbline.sources.tables import StoredTable
 
@@ -78,7 +78,8 @@ def evaluate(
     """
     rows = model.rows_of(table.rows, labelled=True)
     given = _checked_count(table, split_record, "test_row_count")
-    return _record_evaluation(run, model, table, given, model.predict(rows.usable()), key)
+    leading = model.predict(checkpoint(_first_rows(rows.usable(), key)))
+    return _record_evaluation(run, model, table, given, model.predict(rows.usable()), leading, key)
 
 
 def score_and_evaluate(
@@ -89,7 +90,8 @@ def score_and_evaluate(
     require_columns(table.rows, [target], "model's input")
     written = _write_predictions(run, model, table, given, model.name).table.rows
     labelled = written.withColumnsRenamed({f"actual_{target}": target, f"predicted_{target}": PREDICTION})
-    return _record_evaluation(run, model, table, given, model.rows_of(labelled, labelled=True).usable(), key)
+    predicted = model.rows_of(labelled, labelled=True).usable()
+    return _record_evaluation(run, model, table, given, predicted, predicted, key)
 
 
 def metrics_table(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -145,9 +147,10 @@ def _write_predictions(run: Run, model: Model, table: StoredTable, given: int, n
 
 
 def _record_evaluation(
-    run: Run, model: Model, table: StoredTable, given: int, predicted: DataFrame, key: Sequence[str]
+    run: Run, model: Model, table: StoredTable, given: int, predicted: DataFrame, leading: DataFrame, key: Sequence[str]
 ) -> dict[str, Any]:
-    measured, sample = predicted.agg(*regression_metrics(LABEL, PREDICTION)), _sample(model.features, predicted, key)
+    """The metrics are those of all `predicted` rows. The sample needs only the `leading` ones to be predicted."""
+    measured, sample = predicted.agg(*regression_metrics(LABEL, PREDICTION)), _sample(model.features, leading, key)
     (metrics,), first_rows = in_parallel(run.spark, [measured.collect, sample.collect])
     evaluated, name = metrics.evaluated_row_count, f"evaluation/{model.name}"
     if not evaluated:
@@ -170,10 +173,14 @@ def _record_evaluation(
     return run.write_record(f"metrics/{model.name}", model_name=model.name, **metrics.asDict())
 
 
+def _first_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*map(quoted, key)).limit(SAMPLE_ROWS)
+
+
 def _sample(features: Features, predicted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first rows by key as actual value, prediction and the features as the model saw them."""
     inputs = [*number_inputs(features), *level_inputs(features)]
-    return predicted.orderBy(*map(quoted, key)).limit(SAMPLE_ROWS).select(
+    return _first_rows(predicted, key).select(
         F.col(LABEL).alias(f"actual_{features.target}"),
         F.col(PREDICTION).alias(f"predicted_{features.target}"),
         *(F.col(name).alias(source) for name, source in zip(inputs, features.columns)),

@@ -132,3 +132,13 @@ def test_a_damaged_model_is_refused(spark, trained, tmp_path, damage, message):
 def test_an_absent_model_is_refused(run):
     with pytest.raises(ArtifactError, match="model was not found"):
         model_stages.load_model(run)
+
+
+def test_evaluation_predicts_each_row_once_and_only_the_sample_again(trained, run, sold, monkeypatch):
+    model, sizes, predict = model_stages.load_model(trained), [], Model.predict
+    monkeypatch.setattr(Model, "predict", lambda own, rows: sizes.append(rows.count()) or predict(own, rows))
+    metrics = model_stages.evaluate(run, model, sold, ["home_id"])
+    assert sorted(sizes) == [model_stages.SAMPLE_ROWS, metrics["evaluated_row_count"]]
+    first = model.score(model.rows_of(sold.rows, labelled=True).usable().select(sold.rows.columns)).orderBy("home_id")
+    stored, prices = run.open(run.of_model(model_stages.SAMPLES)).rows, ["actual_price", "predicted_price"]
+    assert tuples(stored.select(prices)) == tuples(first.limit(model_stages.SAMPLE_ROWS).select(prices))
