@@ -153,8 +153,11 @@ class JointBins:
 
 
 def packed_blocks(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[pa.RecordBatch]:
-    """`BLOCKS` from rows of numbers, indicators, a label, and whether the row is trained on or only watched."""
-    block_no = TaskContext.get().partitionId() << 32
+    """`BLOCKS` from rows of numbers, indicators, a label, and whether the row is trained on or only watched.
+
+    All rows are read before the first block is sent, since a connection that is full in both directions can stall.
+    """
+    block_no, blocks = TaskContext.get().partitionId() << 32, []
     for rows in _even_tables(batches):
         numbers, indicators, labels, trains = (column.combine_chunks() for column in rows.columns)
         numbers, indicators = (lists.flatten().to_numpy().reshape(len(rows), -1).T for lists in (numbers, indicators))
@@ -163,7 +166,9 @@ def packed_blocks(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterat
         for side in np.unique(trains).tolist():
             own, block_no = labels.to_numpy()[trains == side], block_no + 1
             block = {"block_no": block_no, "trains": side, "rows": len(own)}
-            yield pa.RecordBatch.from_pylist([block | {"codes": codes[:, trains == side].tobytes()} | _packed(own)])
+            blocks.append(block | {"codes": codes[:, trains == side].tobytes()} | _packed(own))
+    for block in blocks:
+        yield pa.RecordBatch.from_pylist([block])
 
 
 def histograms(
@@ -193,8 +198,12 @@ def histograms(
 def best_splits(
     batches: Iterable[pa.RecordBatch], starts: np.ndarray, searches: Sequence[Search], leaf_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add up `HISTOGRAMS` that come in order, and give each search's `SPLITS` with its whole histograms."""
+    """Add up `HISTOGRAMS` that come in order, and give each search's `SPLITS` with its whole histograms.
+
+    As in `packed_blocks`, nothing is sent before all is read.
+    """
     parts = (part for batch in batches for no in range(len(batch)) for part in batch.slice(no, 1).to_pylist())
+    found = []
     for search_no, own in groupby(parts, itemgetter("search")):
         search, parents = searches[search_no], None
         cells = np.zeros((2, len(search.summed), starts[-1]))
@@ -210,7 +219,9 @@ def best_splits(
             cells[1] *= cells[0] > 0
         whole = _packed_cells(*cells)
         splits = _splits(*cells, starts, leaf_rows)
-        yield pa.RecordBatch.from_pylist([{"search": np.int32(search_no), "splits": splits.tobytes()} | whole])
+        found.append({"search": np.int32(search_no), "splits": splits.tobytes()} | whole)
+    for row in found:
+        yield pa.RecordBatch.from_pylist([row])
 
 
 def residual_step(tree: np.ndarray, depth: int, weight: float, code_type: np.dtype) -> Callable:

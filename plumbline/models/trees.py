@@ -53,7 +53,7 @@ class LevelMeans:
     def join(self, inputs: DataFrame, features: Features) -> DataFrame:
         """Add each category's mean as its `value_columns`."""
         means = {name: F.coalesce(name, F.lit(self.overall)) for name in value_columns(features)}
-        return self.by_level.join(inputs, features).withColumns(means)
+        return with_columns_once(self.by_level.join(inputs, features), means)
 
 
 @dataclass(frozen=True)

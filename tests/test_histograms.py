@@ -1,5 +1,7 @@
 """The shortcuts that tasks take when they sum rows per node and bin, against the plain way."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,3 +63,13 @@ def test_numbers_that_share_a_code_keep_their_own_histograms():
         for summed, terms in zip(cells[:, line], (inside, inside * labels)):
             expected = [np.bincount(own, terms, bins) for own, bins in zip(codes, [*BINS, 10])]
             assert summed == pytest.approx(np.concatenate(expected), rel=1e-12)
+
+
+def test_no_block_is_sent_while_rows_are_still_arriving(monkeypatch):
+    monkeypatch.setattr(histograms.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    row = {"numbers": [1.0] * len(BINS), "indicators": [1], "label": 2.0, "trains": True}
+    arriving = iter([pa.RecordBatch.from_pylist([row] * BLOCK_ROWS)] * 3)
+    blocks = histograms.packed_blocks(arriving, BINNING)
+    first = next(blocks)
+    assert next(arriving, None) is None
+    assert [block["rows"][0].as_py() for block in (first, *blocks)] == [BLOCK_ROWS] * 3
