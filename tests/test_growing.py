@@ -1,5 +1,7 @@
 """Trees grown on binned rows: equal to MLlib's where nothing is drawn at random."""
 
+from contextlib import closing
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -98,3 +100,11 @@ def test_the_one_city_that_matters_is_found_among_thousands_of_indicators(spark,
     rows = complete_inputs(spark.range(3000).selectExpr(*cells), columns)
     ranked = trees.forest_importances(rows, columns, ForestSettings(trees=20), seed=1)
     assert tuples(ranked.where("importance > 0")) == [("city_dear", 1.0, 1)] and widths == [1]
+
+
+def test_boosting_sums_few_rows_in_few_tasks_and_grows_the_very_same_tree(homes):
+    rows = checkpoint(trees.LevelIndicators.learn(homes, COLUMNS).with_arrays(homes, COLUMNS).repartition(4))
+    grower = growing.Grower(rows, Binning([np.linspace(0, 1, 31)] * 2, [5, 10]), BoostingSettings(depth=3), 4)
+    with closing(growing.Residuals(grower.blocks())) as residuals:
+        assert residuals.blocks.rdd.getNumPartitions() == 1
+        assert grower.trees(residuals.blocks)[0].tolist() == grower.trees(grower.blocks())[0].tolist()
