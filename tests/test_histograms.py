@@ -1,5 +1,7 @@
 """The shortcuts that tasks take when they sum rows per node and bin, against the plain way."""
 
+import gc
+import weakref
 from types import SimpleNamespace
 
 import numpy as np
@@ -73,3 +75,20 @@ def test_no_block_is_sent_while_rows_are_still_arriving(monkeypatch):
     first = next(blocks)
     assert next(arriving, None) is None
     assert [block["rows"][0].as_py() for block in (first, *blocks)] == [BLOCK_ROWS] * 3
+
+
+def test_after_a_pass_a_worker_collects_the_garbage_of_tasks_without_walking_its_libraries(monkeypatch, request):
+    request.addfinalizer(gc.unfreeze)
+    level = {"binning": BINNING, "trees": [], "searches": [], "depth": 0, "seed": None}
+    list(histograms.histograms([], **level))
+    outside_a_task = len(gc.get_objects())
+    monkeypatch.setattr(histograms.TaskContext, "get", SimpleNamespace)
+    list(histograms.histograms([], **level))
+    assert len(gc.get_objects()) < outside_a_task / 100
+
+    cycle = histograms.Router([])
+    cycle.own, alive = cycle, weakref.ref(cycle)
+    list(histograms.histograms([], **level))
+    del cycle
+    gc.collect()
+    assert alive() is None
