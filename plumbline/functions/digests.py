@@ -16,7 +16,12 @@ def cells_digest(cells: Column) -> Column:
 
 def row_digest(schema: StructType, names: Sequence[str]) -> Column:
     """A digest that is equal exactly for equal values in `names`, so that shuffles need not carry them."""
-    return cells_digest(F.expr(f"array({', '.join(_lossless_text(schema[name]) for name in names)})"))
+    return cells_digest(_lossless_cells(schema, names))
+
+
+def row_hash(schema: StructType, names: Sequence[str]) -> Column:
+    """Eight bytes that are equal for equal values in `names`. Unlike a digest, other rows may have the same."""
+    return F.xxhash64(_lossless_cells(schema, names))
 
 
 def shuffle_key(seed: int, key: Sequence[str]) -> Column:
@@ -24,6 +29,10 @@ def shuffle_key(seed: int, key: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(str(seed)), *(column(name).cast("string") for name in key)), 256)
 
 
+def _lossless_cells(schema: StructType, names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(_lossless_text(schema[name]) for name in names)})")
+
+
 def _lossless_text(field: StructField) -> str:
     if isinstance(field.dataType, BinaryType):
         return f"hex({quoted(field.name)})"

@@ -1,7 +1,7 @@
 """Finding rows, and whole deliveries, that come more than once.
 
 Rows are compared by digest, so shuffles carry 32 bytes instead of the row, and copies are counted on the
-map side before they are shuffled.
+map side before they are shuffled. Where repeats are sought, a hash of 8 bytes first rules out most rows.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.digests import row_digest
+from plumbline.functions.digests import row_digest, row_hash
 from plumbline.operators.columns import with_columns_once
-from plumbline.operators.lookup import join_lookup
+from plumbline.operators.lookup import join_lookup, sift
 from plumbline.operators.ordering import top_rows, with_running_total
 from plumbline.runtime import checkpoint
 
@@ -24,23 +24,36 @@ def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return digests.agg(F.count("*").alias("row_count"), (F.count("*") - F.count_distinct("digest")).alias("repeats"))
 
 
+def sift_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal another in `columns`, with all their copies, and those that surely come once.
+
+    Only hashes are shuffled. `rows` are read again for either part, and must not change.
+    """
+    hashed = with_columns_once(rows, {"_row_hash": row_hash(rows.schema, columns)})
+    shared = hashed.groupBy("_row_hash").count().where("count > 1")
+    likely, single = sift(hashed, shared, ["_row_hash"])
+    return likely.drop("_row_hash"), single.drop("_row_hash")
+
+
 def first_repeat(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row: the number of `repeats`, and `first_key`, the smallest key that repeats a smaller one.
 
     The first repeat cannot lie beyond the last copy of any repeated row. Counting finds that bound, and
     only the rows up to it are then ranked.
     """
-    digests = _digests(rows, columns, key)
+    likely, _ = sift_repeats(rows, columns)
+    digests = _digests(likely, columns, key)
     groups = digests.groupBy("_digest").agg(F.count("*").alias("copies"), F.max(key).alias("last_key"))
     repeats, bound = groups.where("copies > 1").agg(F.sum(F.col("copies") - 1), F.min("last_key")).first()
-    early = _digests(rows.where(F.col(key) <= F.lit(bound)), columns, key)
+    early = _digests(likely.where(F.col(key) <= F.lit(bound)), columns, key)
     second_copies = top_rows(early, [key], 2, by=["_digest"]).where("place = 2")
     return second_copies.agg(F.lit(repeats or 0).cast("bigint").alias("repeats"), F.min(key).alias("first_key"))
 
 
 def repeated_rows(rows: DataFrame, key: str, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """`key` and `carry` of each row that equals one of smaller key; the struct `first` has the same of the first."""
-    digests = checkpoint(_digests(rows, columns, key, *carry))
+    likely, _ = sift_repeats(rows, columns)
+    digests = checkpoint(_digests(likely, columns, key, *carry))
     groups = digests.groupBy("_digest").agg(
         F.count("*").alias("copies"),
         F.struct(*(F.min_by(name, key).alias(name) for name in (key, *carry))).alias("first"),

@@ -50,6 +50,13 @@ def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
     lookup, lookup_bytes = _measured(lookup)
     if lookup_bytes <= BROADCAST_BYTES:
         return join_lookup(rows, lookup, on, how="left", lookup_bytes=lookup_bytes)
+    likely, others = sift(rows, lookup, on)
+    joined = checkpoint(join_lookup(likely, lookup, on, how="left", lookup_bytes=lookup_bytes))
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may have a partner in `lookup`, by a Bloom filter of bounded size, and those that have none."""
     hashed = f"xxhash64({', '.join(map(quoted, on))})"
     word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})").alias("_word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
@@ -57,8 +64,7 @@ def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
     marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     passes = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
     likely, others = (marked.where(side).drop("_word", "_bits") for side in (passes, ~passes))
-    joined = checkpoint(join_lookup(likely, lookup, on, how="left", lookup_bytes=lookup_bytes))
-    return joined.unionByName(others, allowMissingColumns=True)
+    return likely, others
 
 
 def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:

@@ -18,6 +18,7 @@ from plumbline.errors import DataError
 from plumbline.functions.digests import row_digest, shuffle_key
 from plumbline.functions.names import quoted
 from plumbline.operators.columns import require_columns, with_columns_once
+from plumbline.operators.duplicates import sift_repeats
 from plumbline.runtime import as_tuples, checkpoint, task_count
 
 TRAIN, TEST = "train", "test"
@@ -89,6 +90,13 @@ def with_content_key(rows: DataFrame, name: str) -> DataFrame:
     return runs.withColumn("_copy_no", copy_no).select(*map(quoted, rows.columns), key)
 
 
+def with_content_key_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """The same key for `rows` that can be read several times. Most that come only once stay where they are read."""
+    likely, single = sift_repeats(rows, rows.columns)
+    key = F.concat(F.base64(row_digest(rows.schema, rows.columns)), F.lit(":1"))
+    return with_content_key(likely, name).union(with_columns_once(single, {"_first_copy": key}))
+
+
 def with_folds(rows: DataFrame, key: Sequence[str], folds: int, seed: int) -> DataFrame:
     """Add `fold`: the row at position i in hash order is in fold i mod `folds`.
 

@@ -21,7 +21,7 @@ from plumbline.operators.file_quality import checked_records, file_verdicts
 from plumbline.operators.lookup import join_lookup, join_sparse_lookup
 from plumbline.operators.prepare import find_rows_to_set_aside, judge_rows, kept_rows, outcome_counts
 from plumbline.operators.quality import enforce, failing_rows, validation_report
-from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key
+from plumbline.operators.splitting import TEST, TRAIN, split_by_key, with_content_key_in_place
 from plumbline.operators.type_inference import column_types, with_types
 from plumbline.plans.run import Run
 from plumbline.runtime import in_parallel, scratch_space
@@ -265,4 +265,4 @@ def split(run: Run, table: StoredTable, key: Sequence[str]) -> tuple[StoredTable
 
 def _write_keyed(run: Run, texts: DataFrame) -> StoredTable:
     require_columns(texts, needed_columns(run.settings.rules), "CSV table")
-    return run.write(RAW, with_content_key(texts, CONTENT_KEY))
+    return run.write(RAW, with_content_key_in_place(texts, CONTENT_KEY))
