@@ -80,6 +80,14 @@ class Search(NamedTuple):
     lines: Sequence[int] = ()
 
 
+class Step(NamedTuple):
+    """A boosted tree of this `depth`, whose prediction is taken off the labels at this `weight`."""
+
+    tree: np.ndarray
+    depth: int
+    weight: float
+
+
 class Router:
     """Leads the rows of some blocks down trees. A rule is tested once, however many nodes and trees have it."""
 
@@ -181,8 +189,9 @@ def histograms(
     searches: Sequence[Search],
     depth: int,
     seed: int | None,
+    steps: Sequence[Step] = (),
 ) -> Iterator[pa.RecordBatch]:
-    """The `HISTOGRAMS` of blocks: rows per node and bin, and the sums of labels where there are any.
+    """The `HISTOGRAMS` of blocks: rows per node and bin, and where there are any, the sums of labels less `steps`.
 
     With a `seed`, each tree counts a row as often as its bootstrap sample has it, which is Poisson with mean 1. Sums
     are given for each `task` that packed the blocks, so their rounding does not depend on how many tasks read them.
@@ -194,7 +203,7 @@ def histograms(
         for block_no, codes, labels in zip(batch["block_no"], batch["codes"], batch["labels"])
     ]
     for task, own in groupby(blocks, lambda block: block[0] >> 32):
-        for search_no, cells in enumerate(_summed_cells(own, binning, trees, searches, depth, seed)):
+        for search_no, cells in enumerate(_summed_cells(own, binning, trees, searches, depth, seed, steps)):
             source = {"search": np.int32(search_no), "task": np.int32(task)}
             yield pa.RecordBatch.from_pylist([source | _packed_cells(cells.real, cells.imag)])
 
@@ -228,16 +237,14 @@ def best_splits(
         yield pa.RecordBatch.from_pylist([row])
 
 
-def residual_step(tree: np.ndarray, depth: int, weight: float, code_type: np.dtype) -> Callable:
-    """A UDF that takes a tree's weighted prediction off the `labels` of blocks, and sums their `squares` anew."""
-    steps = weight * (tree["sum"] / tree["count"])
+def residual_step(steps: Sequence[Step], code_type: np.dtype) -> Callable:
+    """A UDF that takes `steps` off the `labels` of blocks, and sums their `squares` anew."""
 
     def residual_UDF(codes: pa.Array, labels: pa.Array) -> pa.Array:
         _freeze_libraries()
         left = []
         for own, values in (_unpacked(*block, code_type) for block in zip(codes, labels)):
-            ends, (paths,) = Router([own]).paths(tree, depth)
-            left.append(_packed(values - _at(steps[ends], paths)))
+            left += map(_packed, _less(Router([own]), [values], steps))
         return pa.array(left, pa.struct({"labels": pa.binary(), "squares": pa.float64()}))
 
     return residual_UDF
@@ -253,6 +260,15 @@ def _freeze_libraries() -> None:
         gc.freeze()
 
 
+def _less(router: Router, all_labels: Sequence[np.ndarray], steps: Sequence[Step]) -> Sequence[np.ndarray]:
+    """Steps are taken one by one, so rounding does not depend on how many are taken in a pass."""
+    for tree, depth, weight in steps:
+        ends, all_paths = router.paths(tree, depth)
+        predictions = (weight * (tree["sum"] / tree["count"]))[ends]
+        all_labels = [labels - _at(predictions, paths) for labels, paths in zip(all_labels, all_paths)]
+    return all_labels
+
+
 def _summed_cells(
     blocks: Iterable[tuple[int, np.ndarray, np.ndarray]],
     binning: Binning,
@@ -260,12 +276,14 @@ def _summed_cells(
     searches: Sequence[Search],
     depth: int,
     seed: int | None,
+    steps: Sequence[Step],
 ) -> Iterator[np.ndarray]:
     """Per search, its histograms as complex numbers: one addition then counts a row and sums its label."""
     block_nos, all_codes, all_labels = zip(*blocks)
     size, nodes = sum(map(len, all_labels)), max(len(search.summed) for search in searches)
     joint = JointBins(binning, min(size // (_ROWS_PER_JOINT_BIN * nodes), _JOINT_BINS) if size > BLOCK_ROWS else 0)
     router, joint_codes = Router(all_codes), [joint.codes(codes) for codes in all_codes]
+    all_labels = _less(router, all_labels, steps)
     shares = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
     times_drawn = np.repeat(np.arange(12, dtype=np.uint8), np.diff(np.rint(2**16 * shares), prepend=0).astype(int))
     never_drawn = int(times_drawn.searchsorted(1))

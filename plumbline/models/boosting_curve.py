@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.histograms import Binning
+from plumbline.functions.histograms import Binning, Step
 from plumbline.models.ensembles import as_ensemble
 from plumbline.models.growing import STORED_EVERY, Grower, Residuals
 from plumbline.models.trees import FoldMeans, TreeRegressor, laid_out, layout_tasks, vector_columns, with_arrays
@@ -86,7 +86,8 @@ def boost_until_stalled(
         errors = [residuals.measured]
         while len(errors) <= settings.rounds and not has_stalled([each for _, each in errors], settings.patience):
             trees += grower.trees(residuals.blocks)
-            residuals.move_to(grower.less(residuals.blocks, trees[-1], rate), store=len(errors) % STORED_EVERY == 0)
+            left = grower.less(residuals.blocks, [Step(trees[-1], settings.depth, rate)])
+            residuals.move_to(left, store=len(errors) % STORED_EVERY == 0)
             errors.append(residuals.measured)
 
     best = min(range(len(errors)), key=lambda round_no: errors[round_no][1])

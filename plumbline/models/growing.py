@@ -6,7 +6,7 @@ however many indicators it has, so the work is rows times columns and does not g
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import Any
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import histograms
-from plumbline.functions.histograms import NODE, SPLIT, Binning, Search
+from plumbline.functions.histograms import NODE, SPLIT, Binning, Search, Step
 from plumbline.operators.inputs import LABEL
 from plumbline.runtime import as_tuples, small_frame, task_count, temporary_checkpoint
 from plumbline.settings import BoostingSettings, ForestSettings
@@ -27,6 +27,8 @@ NUMBERS, INDICATORS = "_numbers", "_indicators"
 
 # The residuals are written to the shared folder after so many rounds, which keeps their lineage short.
 STORED_EVERY = 10
+# Caching the residuals anew is a pass of its own. Until so many trees wait for it, tasks take them off as they sum.
+CACHED_EVERY = 4
 # Boosting takes hundreds of passes. Starting a task for fewer rows than this takes longer than summing them.
 ROUND_TASK_ROWS = 400_000
 # A task sums into so many cells at a time. A level that has more is searched in parts.
@@ -47,15 +49,18 @@ class Grower:
         rows = self._rows.selectExpr(NUMBERS, INDICATORS, LABEL, trains)
         return rows.mapInArrow(partial(histograms.packed_blocks, binning=self._binning), histograms.BLOCKS)
 
-    def trees(self, blocks: DataFrame, count: int = 1, seed: int | None = None) -> list[np.ndarray]:
-        """Fit trees to the labels of `blocks`; with a `seed`, each on a bootstrap sample of its own."""
+    def trees(
+        self, blocks: DataFrame, count: int = 1, seed: int | None = None, steps: Sequence[Step] = ()
+    ) -> list[np.ndarray]:
+        """Fit trees to the labels of `blocks` less `steps`; with a `seed`, each on a bootstrap sample of its own."""
+        summed = partial(histograms.histograms, binning=self._binning, seed=seed, steps=steps)
         training = blocks.where("trains").selectExpr("block_no", "codes", "labels")
         trees, searches = [_leaves(0, 1) for _ in range(count)], [Search(tree_no) for tree_no in range(count)]
         found, depth = None, 0
         with ExitStack() as files:
             while searches and depth < max(self._shape.depth, 1):
-                level = {"binning": self._binning, "trees": trees, "searches": searches, "depth": depth, "seed": seed}
-                per_task = training.mapInArrow(partial(histograms.histograms, **level), histograms.HISTOGRAMS)
+                level = partial(summed, trees=trees, searches=searches, depth=depth)
+                per_task = training.mapInArrow(level, histograms.HISTOGRAMS)
                 found = self._best_splits(per_task, found, searches)
                 if isinstance(found, DataFrame):
                     with files.pop_all():
@@ -66,9 +71,9 @@ class Grower:
                 depth += 1
         return trees
 
-    def less(self, blocks: DataFrame, tree: np.ndarray, weight: float) -> DataFrame:
-        """The blocks with the tree's weighted prediction taken off their labels."""
-        step = histograms.residual_step(tree, self._shape.depth, weight, self._binning.code_type())
+    def less(self, blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
+        """The blocks with `steps` taken off their labels."""
+        step = histograms.residual_step(steps, self._binning.code_type())
         left = F.arrow_udf(step, "labels binary, squares double")("codes", "labels")
         return blocks.withColumn("left", left).selectExpr("block_no", "trains", "rows", "codes", "left.*")
 

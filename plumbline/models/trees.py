@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import TooFewRowsError
-from plumbline.functions.histograms import Binning
+from plumbline.functions.histograms import Binning, Step
 from plumbline.functions.names import quoted
 from plumbline.models.ensembles import VECTOR, Ensemble, as_ensemble
-from plumbline.models.growing import INDICATORS, NUMBERS, STORED_EVERY, Grower, Residuals
+from plumbline.models.growing import CACHED_EVERY, INDICATORS, NUMBERS, STORED_EVERY, Grower, Residuals
 from plumbline.models.linear import PREDICTION
 from plumbline.operators.columns import name_at, stack, with_columns_once
 from plumbline.operators.encoding import indicator_numbers, with_indicator_vector
@@ -223,12 +223,14 @@ def grow(vectors: DataFrame, settings: ModelSettings) -> Ensemble:
     binning = _binning(vectors, shape.bins)
     grower = Grower(vectors, binning, shape, vectors.rdd.getNumPartitions())
     if settings.name != FOREST:
-        trees, weights = [], [1.0] + [shape.learning_rate] * (shape.rounds - 1)
+        trees, steps, weights = [], [], [1.0] + [shape.learning_rate] * (shape.rounds - 1)
         with closing(Residuals(grower.blocks())) as residuals:
             for round_no, weight in enumerate(weights, 1):
-                trees += grower.trees(residuals.blocks)
-                if round_no < shape.rounds:
-                    residuals.move_to(grower.less(residuals.blocks, trees[-1], weight), round_no % STORED_EVERY == 0)
+                trees += grower.trees(residuals.blocks, steps=steps)
+                steps, store = [*steps, Step(trees[-1], shape.depth, weight)], round_no % STORED_EVERY == 0
+                if round_no < shape.rounds and (store or len(steps) == CACHED_EVERY):
+                    residuals.move_to(grower.less(residuals.blocks, steps), store)
+                    steps = []
         return as_ensemble(spark, GBTRegressionModel, trees, weights, binning)
 
     with temporary_checkpoint(grower.blocks()) as blocks:

@@ -108,3 +108,22 @@ def test_boosting_sums_few_rows_in_few_tasks_and_grows_the_very_same_tree(homes)
     with closing(growing.Residuals(grower.blocks())) as residuals:
         assert residuals.blocks.rdd.getNumPartitions() == 1
         assert grower.trees(residuals.blocks)[0].tolist() == grower.trees(grower.blocks())[0].tolist()
+
+
+def test_boosting_caches_its_residuals_every_few_rounds_and_predicts_the_very_same(homes, monkeypatch):
+    stored, move_to = [], growing.Residuals.move_to
+
+    def watched(residuals, blocks, store):
+        stored.append(store)
+        move_to(residuals, blocks, store)
+
+    monkeypatch.setattr(growing.Residuals, "move_to", watched)
+    indicators = trees.LevelIndicators.learn(homes, COLUMNS)
+    rows = checkpoint(trees.laid_out(homes, lambda rows: indicators.with_arrays(rows, COLUMNS), 901))
+    settings = ModelSettings(BOOSTING, boosting=BoostingSettings(rounds=12, depth=2, bins=16))
+    seldom = trees.grow(rows, settings)
+    assert stored == [True, False, False, True]
+
+    monkeypatch.setattr(trees, "CACHED_EVERY", 1)
+    vectors = indicators.with_vector(homes, COLUMNS)
+    assert predictions(seldom.transform(vectors)) == predictions(trees.grow(rows, settings).transform(vectors))
