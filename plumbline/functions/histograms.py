@@ -209,11 +209,11 @@ def histograms(
 
 
 def best_splits(
-    batches: Iterable[pa.RecordBatch], starts: np.ndarray, searches: Sequence[Search], leaf_rows: int
+    batches: Iterable[pa.RecordBatch], starts: np.ndarray, searches: Sequence[Search], leaf_rows: int, last: bool
 ) -> Iterator[pa.RecordBatch]:
     """Add up `HISTOGRAMS` that come in order, and give each search's `SPLITS` with its whole histograms.
 
-    As in `packed_blocks`, nothing is sent before all is read.
+    Only the next level reads these, so the `last` gives none. As in `packed_blocks`, all is read before any is sent.
     """
     parts = (part for batch in batches for no in range(len(batch)) for part in batch.slice(no, 1).to_pylist())
     found = []
@@ -224,13 +224,13 @@ def best_splits(
             if part["task"] == PARENTS:
                 parents = _unpacked_cells(part, starts[-1])[:, search.lines]
             else:
-                cells += _unpacked_cells(part, starts[-1])
+                _add_cells(cells, part)
         if parents is not None:
             places, smaller = np.subtract(search.summed, search.first), cells
             cells = np.empty((2, 2 * len(places), starts[-1]))
             cells[:, places], cells[:, places ^ 1] = smaller, parents - smaller
             cells[1] *= cells[0] > 0
-        whole = _packed_cells(*cells)
+        whole = {"counts": b"", "sums": b""} if last else _packed_cells(*cells)
         splits = _splits(*cells, starts, leaf_rows)
         found.append({"search": np.int32(search_no), "splits": splits.tobytes()} | whole)
     for row in found:
@@ -315,19 +315,19 @@ def _splits(counts: np.ndarray, sums: np.ndarray, starts: np.ndarray, leaf_rows:
 
     Every indicator is given the column after the numbers.
     """
-    node, cell = np.nonzero(counts > 0)
-    node, cell = node[cell != starts[-2]], cell[cell != starts[-2]]
+    filled, least = counts > 0, max(leaf_rows, 1)
+    filled[:, starts[-2]] = False
     # A split parts one indicator from the rest, or all bins of a number up to one.
     for start, end in zip(starts[:-2], starts[1:]):
         for cells in (counts, sums):
             cells[:, start:end] = cells[:, start:end].cumsum(axis=1)
     all_rows, all_sum = counts[:, starts[1] - 1], sums[:, starts[1] - 1]
-    allowed = np.minimum(counts[node, cell], all_rows[node] - counts[node, cell]) >= max(leaf_rows, 1)
-    node, cell = node[allowed], cell[allowed]
-    rows, total = counts[node, cell], sums[node, cell]
-    gap = total / rows - (all_sum[node] - total) / (all_rows[node] - rows)
+    allowed = np.flatnonzero(filled & (counts >= least) & (counts <= all_rows[:, None] - least))
+    node, rows, total = allowed // counts.shape[1], _at(counts.ravel(), allowed), _at(sums.ravel(), allowed)
+    mean, other_rows = total / rows, _at(all_rows, node) - rows
+    gap = mean - (_at(all_sum, node) - total) / other_rows
     gains = np.zeros(counts.shape)
-    gains[node, cell] = (np.abs(gap) > _ROUNDING * np.abs(total / rows)) * gap**2 * (rows * (all_rows[node] - rows))
+    gains.ravel()[allowed] = (np.abs(gap) > _ROUNDING * np.abs(mean)) * gap**2 * (rows * other_rows)
 
     node, cell, splits = np.arange(len(gains)), gains.argmax(axis=1), np.zeros(len(gains), SPLIT)
     column, is_number = starts.searchsorted(cell, "right") - 1, cell < starts[-2]
@@ -365,17 +365,28 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _packed_cells(counts: np.ndarray, sums: np.ndarray) -> dict:
-    """A line's cells are mostly empty or nearly so: counts are compressed, and only filled cells have a sum."""
-    counts = counts.astype(np.uint32)
-    packed = counts.nbytes.to_bytes(8) + pa.compress(counts.ravel(), "zstd", asbytes=True)
-    return {"counts": packed, "sums": sums[counts > 0].tobytes()}
+    """A line's cells are mostly empty: a bit tells which are filled, and only these have a count and a sum."""
+    is_filled = counts > 0
+    filled = np.flatnonzero(is_filled)
+    own = counts.reshape(-1)[filled].astype(np.uint32)
+    packed = counts.size.to_bytes(8) + own.tobytes() + np.packbits(is_filled).tobytes()
+    return {"counts": packed, "sums": sums.reshape(-1)[filled].tobytes()}
+
+
+def _add_cells(cells: np.ndarray, part: dict) -> None:
+    """Add packed counts and sums to `cells`, without touching those that the part leaves empty."""
+    sums = np.frombuffer(part["sums"])
+    counts = np.frombuffer(part["counts"], np.uint32, len(sums), offset=8)
+    bits = np.frombuffer(part["counts"], np.uint8, offset=8 + counts.nbytes)
+    filled = np.flatnonzero(np.unpackbits(bits).view(bool))
+    for whole, own in zip(cells.reshape(2, -1), (counts.astype(float), sums)):
+        np.add.at(whole, filled, own)
 
 
 def _unpacked_cells(part: dict, width: int) -> np.ndarray:
-    counts = np.frombuffer(pa.decompress(part["counts"][8:], int.from_bytes(part["counts"][:8]), "zstd"), np.uint32)
-    cells, filled = np.zeros((2, len(counts))), np.flatnonzero(counts > 0)
-    cells[0, filled], cells[1, filled] = counts[filled], np.frombuffer(part["sums"])
-    return cells.reshape(2, -1, width)
+    cells = np.zeros((2, int.from_bytes(part["counts"][:8]) // width, width))
+    _add_cells(cells, part)
+    return cells
 
 
 def _packed(labels: np.ndarray) -> dict:

@@ -61,7 +61,7 @@ class Grower:
             while searches and depth < max(self._shape.depth, 1):
                 level = partial(summed, trees=trees, searches=searches, depth=depth)
                 per_task = training.mapInArrow(level, histograms.HISTOGRAMS)
-                found = self._best_splits(per_task, found, searches)
+                found = self._best_splits(per_task, found, searches, depth)
                 if isinstance(found, DataFrame):
                     with files.pop_all():
                         found = files.enter_context(temporary_checkpoint(found))
@@ -78,11 +78,12 @@ class Grower:
         return blocks.withColumn("left", left).selectExpr("block_no", "trains", "rows", "codes", "left.*")
 
     def _best_splits(
-        self, per_task: DataFrame, above: pa.Table | DataFrame | None, searches: list[Search]
+        self, per_task: DataFrame, above: pa.Table | DataFrame | None, searches: list[Search], depth: int
     ) -> pa.Table | DataFrame:
         """A level's `SPLITS`, given those `above`. Tasks are added in order, so that rounding is always the same."""
         spark, starts = per_task.sparkSession, self._binning.starts()
-        choose = partial(histograms.best_splits, starts=starts, searches=searches, leaf_rows=self._shape.leaf_rows)
+        leaf_rows, last = self._shape.leaf_rows, depth + 1 >= self._shape.depth
+        choose = partial(histograms.best_splits, starts=starts, searches=searches, leaf_rows=leaf_rows, last=last)
         links = [(no, histograms.PARENTS, search.parent) for no, search in enumerate(searches) if above is not None]
         cells = self._tasks * int(starts[-1]) * sum(len(search.summed) for search in searches)
         if cells <= FETCHED_CELLS and not isinstance(above, DataFrame):

@@ -127,3 +127,21 @@ def test_boosting_caches_its_residuals_every_few_rounds_and_predicts_the_very_sa
     monkeypatch.setattr(trees, "CACHED_EVERY", 1)
     vectors = indicators.with_vector(homes, COLUMNS)
     assert predictions(seldom.transform(vectors)) == predictions(trees.grow(rows, settings).transform(vectors))
+
+
+@pytest.mark.parametrize("fetched_cells", [0, growing.FETCHED_CELLS])
+def test_a_forest_keeps_histograms_only_for_a_level_that_follows(homes, monkeypatch, fetched_cells):
+    kept, best_splits = [], growing.Grower._best_splits
+
+    def watched(*level):
+        found = best_splits(*level)
+        rows = (found if fetched_cells else found.toArrow()).to_pylist()
+        kept.append(sum(bool(row["counts"] or row["sums"]) for row in rows))
+        return found
+
+    monkeypatch.setattr(growing, "FETCHED_CELLS", fetched_cells)
+    monkeypatch.setattr(growing.Grower, "_best_splits", watched)
+    rows = trees.LevelIndicators.learn(homes, COLUMNS).with_arrays(homes, COLUMNS).coalesce(1)
+    grower = growing.Grower(rows, Binning([np.linspace(0, 1, 31)] * 2, [5, 10]), ForestSettings(depth=3), 1)
+    assert [len(tree) for tree in grower.trees(grower.blocks(), 5, seed=42)] == [15] * 5
+    assert kept == [5, 5, 0]
