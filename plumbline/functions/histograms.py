@@ -8,7 +8,7 @@ import gc
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
 BLOCK_ROWS = 2**15
+# A single search is summed over so many blocks at a time, as they arrive.
+RUN_BLOCKS = 8
 
 BLOCKS = "block_no long, trains boolean, rows long, codes binary, labels binary, squares double"
 HISTOGRAMS = "search int, task int, counts binary, sums binary"
@@ -195,15 +197,23 @@ def histograms(
 
     With a `seed`, each tree counts a row as often as its bootstrap sample has it, which is Poisson with mean 1. Sums
     are given for each `task` that packed the blocks, so their rounding does not depend on how many tasks read them.
+    As in `packed_blocks`, nothing is sent before all is read.
     """
     _freeze_libraries()
-    blocks = [
+    level = (binning, trees, searches, depth, seed, steps)
+    blocks = (
         (block_no.as_py(), *_unpacked(codes, labels, binning.code_type()))
         for batch in batches
         for block_no, codes, labels in zip(batch["block_no"], batch["codes"], batch["labels"])
-    ]
-    for task, own in groupby(blocks, lambda block: block[0] >> 32):
-        for search_no, cells in enumerate(_summed_cells(own, binning, trees, searches, depth, seed, steps)):
+    )
+
+    def read(own: Iterator[tuple]) -> Iterable[np.ndarray]:
+        if len(searches) > 1:
+            return _summed_cells(list(own), *level)
+        return [sum(cells for run in batched(own, RUN_BLOCKS) for cells in _summed_cells(run, *level))]
+
+    for task, all_cells in [(task, read(own)) for task, own in groupby(blocks, lambda block: block[0] >> 32)]:
+        for search_no, cells in enumerate(all_cells):
             source = {"search": np.int32(search_no), "task": np.int32(task)}
             yield pa.RecordBatch.from_pylist([source | _packed_cells(cells.real, cells.imag)])
 
@@ -238,15 +248,18 @@ def best_splits(
 
 
 def residual_step(steps: Sequence[Step], code_type: np.dtype) -> Callable:
-    """A UDF that takes `steps` off the `labels` of blocks, and sums their `squares` anew."""
+    """A UDF that takes `steps` off the `labels` of blocks, and sums their `squares` anew. It too reads all first."""
 
-    def residual_UDF(codes: pa.Array, labels: pa.Array) -> pa.Array:
-        _freeze_libraries()
+    def left_of(codes: pa.Array, labels: pa.Array) -> pa.Array:
         left = []
         for own, values in (_unpacked(*block, code_type) for block in zip(codes, labels)):
             left += map(_packed, _less(Router([own]), [values], steps))
         return pa.array(left, pa.struct({"labels": pa.binary(), "squares": pa.float64()}))
 
+    def residual_UDF(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        _freeze_libraries()
+        yield from [left_of(*batch) for batch in batches]
+
     return residual_UDF
 
 

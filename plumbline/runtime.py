@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,11 @@ from plumbline.errors import DataError, SettingsError
 _ROW_BYTES, _BATCH_BYTES = 2**10, 2**23
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
+_BATCH_LIMIT, _SHORT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+# Per session, the batch limit that each open `short_arrow_batches` has found. The first is the session's own.
+_FOUND_LIMITS: dict[SparkSession, list[str | None]] = {}
+_LIMITS_LOCK = threading.Lock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """Start a session on this machine, for tests and trials."""
@@ -112,6 +118,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python a few megabytes at a time. Large values otherwise make every task grow large buffers anew.
+
+    The session gets its own limit back when the last of any concurrent users is done.
+    """
+    with _LIMITS_LOCK:
+        found = _FOUND_LIMITS.setdefault(spark, [])
+        found.append(spark.conf.get(_BATCH_LIMIT, None))
+        spark.conf.set(_BATCH_LIMIT, _SHORT_BATCH)
+    try:
+        yield
+    finally:
+        with _LIMITS_LOCK:
+            limit = found.pop()
+            if not found:
+                del _FOUND_LIMITS[spark]
+            if limit is None:
+                spark.conf.unset(_BATCH_LIMIT)
+            else:
+                spark.conf.set(_BATCH_LIMIT, limit)
+
+
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Submit independent Spark jobs together and return their results in order. Any failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -145,3 +145,26 @@ def test_a_forest_keeps_histograms_only_for_a_level_that_follows(homes, monkeypa
     grower = growing.Grower(rows, Binning([np.linspace(0, 1, 31)] * 2, [5, 10]), ForestSettings(depth=3), 1)
     assert [len(tree) for tree in grower.trees(grower.blocks(), 5, seed=42)] == [15] * 5
     assert kept == [5, 5, 0]
+
+
+def test_boosting_gives_each_core_one_task_per_pass_until_that_grows_too_large(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for millions_per_core, tasks in [(4, cores), (10, 2 * cores)]:
+        millions = millions_per_core * cores
+        blocks = spark.range(millions, numPartitions=millions).selectExpr("1000000 AS rows")
+        with closing(growing.Residuals(blocks)) as residuals:
+            assert (residuals.blocks.rdd.getNumPartitions(), residuals.measured) == (tasks, millions)
+
+
+@pytest.mark.parametrize("own_limit", [None, "32m"])
+def test_batches_are_short_only_until_the_last_of_overlapping_fits_ends_or_fails(own_session, own_limit):
+    name, blocks = "spark.sql.execution.arrow.maxBytesPerBatch", own_session.range(2).toDF("rows")
+    if own_limit:
+        own_session.conf.set(name, own_limit)
+    first, second = growing.Residuals(blocks), growing.Residuals(blocks)
+    first.close()
+    with pytest.raises(ZeroDivisionError):
+        growing.Residuals(blocks, lambda _: 1 / 0)
+    assert own_session.conf.get(name) == "2m"
+    second.close()
+    assert own_session.conf.get(name, None) == own_limit

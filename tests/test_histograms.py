@@ -92,3 +92,25 @@ def test_after_a_pass_a_worker_collects_the_garbage_of_tasks_without_walking_its
     del cycle
     gc.collect()
     assert alive() is None
+
+
+def test_a_single_tree_is_summed_over_all_blocks_while_only_a_few_are_held(monkeypatch):
+    random, unpacked, seen, held = np.random.default_rng(2), histograms._unpacked, [], []
+    codes, labels = random_codes(random, 200_000), random.random(200_000)
+
+    def watched(*block):
+        arrays = unpacked(*block)
+        seen.append(weakref.ref(arrays[0]))
+        held.append(sum(alive() is not None for alive in seen))
+        return arrays
+
+    monkeypatch.setattr(histograms, "_unpacked", watched)
+    pieces = enumerate(zip(np.hsplit(codes, 100), np.hsplit(labels, 100)))
+    blocks = [{"block_no": no, "codes": own.tobytes(), "labels": values.tobytes()} for no, (own, values) in pieces]
+    level = {"binning": BINNING, "trees": [random_tree(random, 0)], "searches": [Search(0)], "depth": 0, "seed": None}
+    (found,) = histograms.histograms([pa.RecordBatch.from_pylist(blocks)], **level)
+    assert len(held) == 100 and max(held) < 20
+    cells = histograms._unpacked_cells(found.to_pylist()[0], BINNING.starts()[-1])
+    for summed, terms in zip(cells[:, 0], (None, labels)):
+        expected = [np.bincount(own, terms, bins) for own, bins in zip(codes, [*BINS, 10])]
+        assert summed == pytest.approx(np.concatenate(expected), rel=1e-12)
